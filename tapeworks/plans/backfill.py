@@ -13,11 +13,12 @@ from tapeworks.sources.scratch import materialize
 _DELIVERY_ORDER = ("written_at", "object_key", "position")
 
 
-def backfill_facts(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
+def backfill_facts(warehouse: Warehouse, objects: DataFrame, update_summary: bool = False) -> DataFrame:
     """Insert the first delivered copy of each trade in ``objects`` that is not stored yet.
 
     Stored facts stay as they are, and a second call inserts nothing. Returns the inserted facts,
-    each with the ``object_key`` that it came from.
+    each with the ``object_key`` that it came from. ``update_summary`` recomputes the hours of all
+    delivered trades, not just of the inserted ones, so that a rerun completes an interrupted call.
     """
     # A few rows can hold most of the text, so the bodies are evened out before they are parsed.
     payloads = cut_payloads(with_folder(objects.hint("rebalance")), "body")
@@ -28,4 +29,6 @@ def backfill_facts(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
     missing = delivered.join(warehouse.stored_keys(delivered), list(TRADE_KEY), "left_anti")
     inserted = materialize(trade_facts(missing, *FOLDER_COLUMNS, "object_key"))
     warehouse.facts.append(warehouse.facts.rebalanced(inserted.drop("object_key")))
+    if update_summary:
+        warehouse.resummarise(trade_facts(delivered))
     return inserted

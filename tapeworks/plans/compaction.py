@@ -1,11 +1,20 @@
 """Rewriting the archive's many small, joined files as few line-delimited ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.operators.codec import cut_payloads
 from tapeworks.schemas import FOLDER_COLUMNS
-from tapeworks.sources.archive import by_hour, folder_inventory, with_folder, write_lines
+from tapeworks.sources.archive import by_hour, folder_inventory, read_objects, with_folder, write_lines
+from tapeworks.sources.files import Folder
+
+
+def compact_folder(spark: SparkSession, archive: str, target: str) -> DataFrame:
+    """:func:`compact_archive` for the files of one archive, into another that lies apart from it."""
+    source_path, target_path = (Folder(spark, path).qualified().rstrip("/") + "/" for path in (archive, target))
+    if source_path.startswith(target_path) or target_path.startswith(source_path):
+        raise ValueError("the target must not overlap the archive that is being compacted")
+    return compact_archive(read_objects(spark, archive), target)
 
 
 def compact_archive(objects: DataFrame, target: str) -> DataFrame:
@@ -14,7 +23,7 @@ def compact_archive(objects: DataFrame, target: str) -> DataFrame:
     The objects are only read, and a rerun replaces the hours that it writes. Returns, per source
     hour, the number of source files and the lines, bytes and files found in the target.
     """
-    sources = with_folder(objects)
+    sources = with_folder(objects).where(F.col("hour").isNotNull())
     # Whole objects are dealt out before they are cut, so an hour never gains files.
     payloads = cut_payloads(by_hour(sources.select("body", *FOLDER_COLUMNS)), "body")
     write_lines(payloads.select("payload", *FOLDER_COLUMNS), target, "overwrite")

@@ -3,3 +3,22 @@
 Each one runs a job or an analysis over the whole of the input tables in ``data_dir``. Jobs that
 store something do so in a fresh scratch folder and return what they stored.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tapeworks.queries import health, ingest, live, loads, market, quality
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: function
+        for module in (ingest, live, loads, quality, health, market)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -6,10 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session that prints times in UTC; the rest is up to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+def build_session(app_name: str) -> SparkSession:
+    """Get or create a session that prints times in UTC and serves no web page.
+
+    Everything else, the master included, is up to ``spark-submit``.
+    """
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 @contextmanager

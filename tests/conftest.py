@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.made_up import Feed, write_odd_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,3 +30,13 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def feed(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path / "stream_records.parquet")
