@@ -13,13 +13,15 @@ from tapeworks.schemas import INPUT_TABLES
 
 
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
-    """Run a DuckDB statement over the input tables of a data folder."""
+    """Run a DuckDB statement over the input tables of a data folder. Those that it lacks are empty."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name, schema in INPUT_TABLES.items():
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            else:
+                connection.execute(f"CREATE TABLE {name} ({schema})")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -27,13 +27,17 @@ def test_trades_flow_from_publishing_to_checked_tables(spark, run, tmp_path, cap
     run("sql --warehouse ~/warehouse --output ~/result 'SELECT trade_count, avg_price_usd FROM hourly_summary'")
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(2, 15.0)]
 
-    assert run("check --warehouse ~/warehouse") == 0
+    def check(warehouse):
+        status = run(f"check --warehouse ~/{warehouse}")
+        return status, [line for line in capsys.readouterr().out.splitlines() if line.endswith("failures")]
+
+    assert check("warehouse") == (1, ["staging.trade_id unique: 1 failures"])
     run("rebuild --archive ~/archive --warehouse ~/warehouse")
-    assert run("check --warehouse ~/warehouse") == 1
-    assert "facts.trade_id unique: 1 failures" in capsys.readouterr().out
+    assert check("warehouse") == (1, ["staging.trade_id unique: 1 failures", "facts.trade_id unique: 1 failures"])
 
     run("backfill --bucket ~/compacted --warehouse ~/recovered")
     assert rows_of(spark.read.parquet(f"{tmp_path}/recovered/hourly_summary").select("trade_count")) == [(2,)]
+    assert check("recovered") == (0, [])
 
 
 @pytest.mark.parametrize(

@@ -88,7 +88,8 @@ def test_reconciling_equals_a_full_build_and_can_be_repeated(spark, warehouse):
         refresh(warehouse, frame(spark, [*TRADES[2:], *TRADES[2:], resent]), NOON)
         assert fact_ids(warehouse) == [1, 2, 3, 4, 5, 6]
         assert_same_rows(measures(warehouse), FULL_SUMMARY)
-    assert failed_checks(warehouse) == []
+    # Staging shows the feed as it came, so the four resent trades fail its check and no other.
+    assert failed_checks(warehouse) == [("staging", "trade_id", "unique", 4)]
 
 
 def test_a_rerun_repairs_a_stop_between_facts_and_summary(spark, warehouse):
