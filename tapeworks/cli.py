@@ -17,7 +17,7 @@ from tapeworks.operators.serving import key_census, served_prices
 from tapeworks.operators.ticks import decode_tick_fields, live_ticks, market_ticks, watermarked_averages
 from tapeworks.operators.trades import landing_days
 from tapeworks.plans.backfill import backfill_facts
-from tapeworks.plans.compaction import compact_folder
+from tapeworks.plans.compaction import compact_archive
 from tapeworks.plans.refresh import Strategy, land_then_refresh, rebuild, refresh
 from tapeworks.plans.warehouse import Warehouse
 from tapeworks.queries import all_queries
@@ -53,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     source, trigger, raw, clock, strategy, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    source.add_argument("--stream", required=True, help="a folder of records, or a Kafka topic")
+    source.add_argument("--stream", required=True, help="a folder of records, a Kafka topic or a Kinesis stream")
     source.add_argument("--format", default="parquet", help="the Spark source (default: %(default)s)")
     source.add_argument("--option", action="append", default=[], nargs=2, metavar=("KEY", "VALUE"))
     trigger.add_argument("--once", action="store_true", help="work off the backlog and stop")
@@ -72,7 +72,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("publish", _publish, "stream", shared=[raw])
     add("land", _land, "archive", "checkpoint", shared=stream)
     add("route", _route, "output", "checkpoint", shared=stream)
-    add("compact", _compact, "archive", "target", shared=[result])
+    compact = add("compact", _compact, "archive", "target", shared=[result])
+    compact.add_argument(
+        "--hours", nargs=2, type=datetime.fromisoformat, metavar=("FIRST", "END"), help="UTC times (default: all)"
+    )
 
     live = add("live-prices", _live_prices, "store", "checkpoint-root", shared=stream)
     live.add_argument("--job-name", default="live-prices")
@@ -90,10 +93,12 @@ def build_parser() -> argparse.ArgumentParser:
     scheduled = add("refresh", _refresh, "warehouse", shared=[raw, clock, strategy])
     scheduled.add_argument("--lookback-days", type=int, help="landing days to restage besides today")
     add("rebuild", _rebuild, "warehouse", shared=[raw])
-    add("land-and-refresh", _land_and_refresh, "archive", "checkpoint", "warehouse", shared=[source, strategy])
+    both = add("land-and-refresh", _land_and_refresh, "archive", "checkpoint", "warehouse", shared=[source, strategy])
+    both.add_argument("--as-of", type=datetime.fromisoformat, help="stage as a refresh then would (default: all days)")
     add("backfill", _backfill, "bucket", "warehouse", shared=[result])
 
     add("check", _check, "warehouse")
+    add("audit", _audit, "warehouse", shared=[result])
     add("freshness", _freshness, shared=[raw, clock])
     add("prices", _prices, "store", shared=[result])
     add("keys", _keys, "store", shared=[result])
@@ -126,7 +131,7 @@ def _route(spark: SparkSession, arguments: Arguments) -> None:
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Copy an archive into few line-delimited files per hour."""
-    _deliver(compact_folder(spark, arguments.archive, arguments.target), arguments)
+    _deliver(compact_archive(spark, arguments.archive, arguments.target, arguments.hours), arguments)
 
 
 def _live_prices(spark: SparkSession, arguments: Arguments) -> None:
@@ -204,9 +209,10 @@ def _rebuild(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _land_and_refresh(spark: SparkSession, arguments: Arguments) -> None:
-    """Archive the stream's backlog, then refresh the warehouse from the whole archive."""
+    """Archive the stream's backlog, then refresh the warehouse from the archive."""
     records, warehouse = _records(spark, arguments), Warehouse(spark, arguments.warehouse)
-    land_then_refresh(records, arguments.archive, arguments.checkpoint, warehouse, Strategy(arguments.strategy))
+    strategy = Strategy(arguments.strategy)
+    land_then_refresh(records, arguments.archive, arguments.checkpoint, warehouse, strategy, arguments.as_of)
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
@@ -224,6 +230,11 @@ def _check(spark: SparkSession, arguments: Arguments) -> int:
     return 0 if all(outcome.passed for outcome in outcomes) else 1
 
 
+def _audit(spark: SparkSession, arguments: Arguments) -> None:
+    """List the summary hours that disagree with the stored facts."""
+    _deliver(Warehouse(spark, arguments.warehouse).audit_summary(), arguments)
+
+
 def _freshness(spark: SparkSession, arguments: Arguments) -> int:
     """Judge the age of the newest raw trade. Exits with 1 if it is over an hour."""
     outcome = freshness_at(_raw(spark, arguments), [arguments.as_of]).first()

@@ -12,7 +12,10 @@ _NUMERIC_TEXT = r"^ *+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infini
 
 def to_number(text: Column) -> Column:
     """The nearest double, or null if the text is not numeric."""
-    return F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double"))
+    # Between two digits the cast is strict but for hexadecimals, which spares most rows the pattern.
+    has_digit_ends = (text >= "0") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    is_plain = has_digit_ends & ~text.startswith("0x") & ~text.startswith("0X")
+    return F.when(is_plain | text.rlike(_NUMERIC_TEXT), text.try_cast("double"))
 
 
 def is_finite(number: Column) -> Column:

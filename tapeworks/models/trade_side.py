@@ -51,8 +51,7 @@ def _price_patterns(trades: DataFrame) -> DataFrame:
         F.count("label").alias("examples"),
         F.count_if("label").alias("sells"),
     )
-    measures = [name for name in instants.columns if name not in _INSTANT]
-    linked = with_previous(instants, ["symbol"], "e_time", floor_to(F.col("e_time"), HOUR), measures)
+    linked = with_previous(instants, ["symbol"], "e_time", floor_to(F.col("e_time"), HOUR), ["first_price"])
 
     pause = F.col("e_time") - F.col("previous.e_time")
     pattern = F.concat_ws(

@@ -53,12 +53,16 @@ def decode_messages(
     return decoded.drop("_parsed")
 
 
-def validate_records(records: DataFrame) -> DataFrame:
-    """Add ``error_type``: why a record's ``data`` cannot be typed, or null if it can."""
+def record_error() -> Column:
+    """Why a decoded record cannot be typed, or null if it can."""
     p, q = F.col("p"), F.col("q")
     bad_number = (p.isNotNull() & to_number(p).isNull()) | (q.isNotNull() & to_number(q).isNull())
-    error_type = F.when(F.col("is_corrupt"), MALFORMED_JSON).when(bad_number, BAD_NUMBER)
-    return decode_messages(records).select(*records.columns, error_type.alias("error_type"))
+    return F.when(F.col("is_corrupt"), MALFORMED_JSON).when(bad_number, BAD_NUMBER)
+
+
+def validate_records(records: DataFrame) -> DataFrame:
+    """Add each record's :func:`record_error` as ``error_type``."""
+    return decode_messages(records).select(*records.columns, record_error().alias("error_type"))
 
 
 def cut_payloads(rows: DataFrame, text: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.numbers import is_finite, to_number
-from tapeworks.functions.times import HOUR, MINUTE, calendar_ms, period_start
-from tapeworks.operators.ordered import order_statistics, percentile_rank, with_previous
+from tapeworks.functions.times import DAY, HOUR, MINUTE, calendar_ms, floor_to, period_start
+from tapeworks.operators.ordered import order_statistics, percentile_rank, value_counts, with_previous
 from tapeworks.operators.relational import evaluate_once
 from tapeworks.operators.trades import TRADE_KEY, with_event_time
 from tapeworks.schemas import FOLDER_COLUMNS
@@ -20,7 +20,7 @@ def id_gaps(raw: DataFrame) -> DataFrame:
         F.min("e_time").alias("first_ms"), F.max("e_time").alias("last_ms")
     )
     block = F.shiftright("trade_id", _ID_BLOCK_BITS)
-    linked = with_previous(ids, ["symbol"], "trade_id", block, ["first_ms", "last_ms"])
+    linked = with_previous(ids, ["symbol"], "trade_id", block, ["last_ms"])
     first_missing = F.try_add("previous.trade_id", F.lit(1))
     return linked.where(first_missing < F.col("trade_id")).select(
         "symbol",
@@ -37,7 +37,7 @@ def conflicting_copies(raw: DataFrame) -> DataFrame:
     versions = _identified(raw).groupBy(*TRADE_KEY, "e_time", "p", "q", "m").agg(
         F.count("*").alias("copies"), F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")
     )
-    trades = versions.groupBy(*TRADE_KEY).agg(
+    trades = versions.groupBy("symbol", "trade_id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.min("first").alias("first_arrival"),
@@ -76,10 +76,11 @@ def hourly_latency(raw: DataFrame) -> DataFrame:
     )
     ranks = {f"p{percent}_ms": percentile_rank(percent) for percent in (50, 95, 99)}
     percentiles = order_statistics(delays, ["arrival_hour"], "latency", **ranks)
-    extremes = delays.groupBy("arrival_hour").agg(
+    counted = value_counts(delays, ["arrival_hour"], "latency")
+    extremes = counted.groupBy("arrival_hour").agg(
         F.min(latency).alias("min_ms"),
         F.max(latency).alias("max_ms"),
-        F.count_if(latency > MINUTE).alias("over_minute"),
+        F.sum(F.when(latency > MINUTE, F.col("copies")).otherwise(0)).alias("over_minute"),
     )
     return percentiles.join(extremes, "arrival_hour").select(
         "arrival_hour", "row_count", "min_ms", *ranks, "max_ms", "over_minute"
@@ -101,6 +102,27 @@ def folder_drift(raw: DataFrame) -> DataFrame:
     )
 
 
+def landing_pauses(raw: DataFrame, longer_than_ms: int = 5 * MINUTE) -> DataFrame:
+    """Each long stretch in which nothing at all landed, and the rows of the minute that ended it.
+
+    A quiet market resumes with a trickle of fresh trades. A stalled delivery resumes with a backlog
+    whose ``oldest_event`` reaches back into the pause.
+    """
+    if longer_than_ms < MINUTE:
+        raise ValueError("pauses shorter than a minute cannot be found")
+    minutes = raw.groupBy(floor_to(F.unix_millis("arrival_ts"), MINUTE).alias("minute_ms")).agg(
+        F.min("arrival_ts").alias("resumed_at"),
+        F.max("arrival_ts").alias("last_landing"),
+        F.count("*").alias("rows_on_resuming"),
+        F.timestamp_millis(F.min(calendar_ms(F.col("e_time")))).alias("oldest_event"),
+    )
+    linked = with_previous(minutes, [], "minute_ms", floor_to(F.col("minute_ms"), DAY), ["last_landing"])
+    pause = F.unix_millis("resumed_at") - F.unix_millis("previous.last_landing")
+    return linked.where(pause > longer_than_ms).select(
+        "previous.last_landing", "resumed_at", pause.alias("pause_ms"), "rows_on_resuming", "oldest_event"
+    )
+
+
 def _identified(messages: DataFrame) -> DataFrame:
     known = messages.where(F.col("s").isNotNull() & F.col("t").isNotNull())
     return known.withColumnsRenamed({"s": "symbol", "t": "trade_id"})

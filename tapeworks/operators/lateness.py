@@ -4,6 +4,8 @@ The live job keeps no trace of the ticks that it drops. Here each trigger interv
 stands for one micro-batch, whose watermark trails the newest tick of all earlier batches.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,25 @@ def batch_statistics(records: DataFrame) -> DataFrame:
     return counts.join(numbers, "batch_start").select("batch_id", *counts.columns)
 
 
+def losses_by_allowance(records: DataFrame, allowances_seconds: Sequence[int]) -> DataFrame:
+    """How many ticks the live job would drop with each of these lateness allowances."""
+    placed = _placed(records).where(F.col("tick_time").isNotNull())
+    cells = materialize(
+        placed.groupBy("batch_start", _window_of_tick().alias("window_start")).agg(
+            F.count("*").alias("ticks"), F.max("tick_time").alias("last_tick")
+        )
+    )
+    allowance = F.explode(F.lit(sorted(set(allowances_seconds))).cast("array<bigint>"))
+    held_until = F.timestamp_millis(F.unix_millis("window_start") + F.col("allowance_seconds") * SECOND)
+    late = F.sum(F.when(_has_expired(held_until), F.col("ticks")).otherwise(0))
+    return (
+        cells.join(_with_watermark(_batches(cells), lateness_ms=0), "batch_start")
+        .withColumn("allowance_seconds", allowance)
+        .groupBy("allowance_seconds")
+        .agg(F.sum("ticks").alias("tick_count"), late.alias("late_count"), (late / F.sum("ticks")).alias("late_share"))
+    )
+
+
 def _placed(records: DataFrame) -> DataFrame:
     """Every record with its batch. The tick columns are null in a record that is no tick."""
     is_tick = F.col("is_valid") & F.col("tick_time").isNotNull()
@@ -92,8 +113,8 @@ def _batches(cells: DataFrame) -> DataFrame:
     return cells.groupBy("batch_start").agg(F.max("last_tick").alias("newest_tick"))
 
 
-def _with_watermark(batches: DataFrame) -> DataFrame:
-    mark = F.timestamp_millis(F.unix_millis("newest_tick") - LATENESS_MS)
+def _with_watermark(batches: DataFrame, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    mark = F.timestamp_millis(F.unix_millis("newest_tick") - lateness_ms)
     return with_earlier_max(batches, [], "batch_start", _day_of_batch(), "watermark", mark)
 
 

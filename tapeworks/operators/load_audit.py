@@ -17,34 +17,40 @@ _DATE_PARTS = ("year", "month", "day")
 
 
 def run_ledger(trades: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each successful run, the rows that it staged and appended and the mark that it left."""
-    starts = _run_starts(trades, runs)
-    loaded = (
-        _with_first_run(trades, starts, "inner")
-        .where(_outcome() == "loaded")
-        .groupBy("started_at")
-        .agg(F.count("*").alias("loaded_rows"))
-    )
+    """For each successful run, the rows that it staged and appended and the mark that it left.
+
+    The trades are read once, into a count per run and event second.
+    """
+    starts = _run_starts(runs)
+    first_staged = _with_first_run(trades, starts, "inner").groupBy("started_at", "event_timestamp")
+    seconds = materialize(first_staged.agg(F.count("*").alias("trades")))
+    marked = _with_mark(starts, seconds)
     day_so_far = Window.partitionBy("day_us").orderBy("start_us")
-    totals = starts.withColumn("staged_rows", F.sum("new_rows").over(day_so_far))
+    totals = (
+        marked.join(seconds, "started_at", "left")
+        .groupBy(*marked.columns)
+        .agg(F.sum("trades").alias("new"), F.sum(F.when(_outcome() == "loaded", F.col("trades"))).alias("loaded"))
+        .withColumn("staged", F.sum("new").over(day_so_far))
+    )
     # Of runs that start at the same instant, the first leaves nothing for the others.
-    appended = F.when(F.col("run_id") == F.col("first_run_id"), F.col("loaded_rows"))
-    return (
-        _successful(runs)
-        .join(totals.join(loaded, "started_at", "left"), "started_at")
-        .select(
-            "run_id",
-            "started_at",
-            F.coalesce("staged_rows", F.lit(0)).alias("staged_rows"),
-            F.coalesce(appended, F.lit(0)).alias("appended_rows"),
-            F.greatest("mark", "newest").alias("high_water_mark"),
-        )
+    appended = F.when(F.col("run_id") == F.col("first_run_id"), F.col("loaded"))
+    return totals.join(_successful(runs), "started_at").select(
+        "run_id",
+        "started_at",
+        F.coalesce("staged", F.lit(0)).alias("staged_rows"),
+        F.coalesce(appended, F.lit(0)).alias("appended_rows"),
+        F.greatest("mark", "newest").alias("high_water_mark"),
     )
 
 
 def load_outcomes(trades: DataFrame, runs: DataFrame) -> DataFrame:
-    """Count each symbol's trades as ``loaded``, ``same_second``, ``late`` or ``never_staged``."""
-    matched = _with_first_run(trades, _run_starts(trades, runs), "left")
+    """Count each symbol's trades as ``loaded``, ``same_second``, ``late`` or ``never_staged``.
+
+    One pass over the trades finds the marks and a second judges by them. Both shuffle only totals.
+    """
+    starts = _run_starts(runs)
+    marked = materialize(_with_mark(starts, _with_first_run(trades, starts, "inner")))
+    matched = _with_first_run(trades, marked, "left")
     return matched.groupBy("symbol", _outcome().alias("outcome")).agg(F.count("*").alias("trade_count"))
 
 
@@ -52,9 +58,9 @@ def _successful(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("status") == "SUCCEEDED")
 
 
-def _run_starts(trades: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per start time: the count and ``newest`` of the rows first staged then, and the ``mark`` before."""
-    starts = (
+def _run_starts(runs: DataFrame) -> DataFrame:
+    """One row per start time of a successful run, with the previous such time of the same day."""
+    return (
         _successful(runs)
         .groupBy("started_at")
         .agg(F.min("run_id").alias("first_run_id"))
@@ -62,13 +68,13 @@ def _run_starts(trades: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumn("day_us", floor_to(F.col("start_us"), _DAY_US))
         .withColumn("previous_us", F.lag("start_us").over(Window.partitionBy("day_us").orderBy("start_us")))
     )
-    first_staged = (
-        _with_first_run(trades, starts, "inner")
-        .groupBy("started_at")
-        .agg(F.count("*").alias("new_rows"), F.max("event_timestamp").alias("newest"))
-    )
-    measured = materialize(starts.join(first_staged, "started_at", "left"))
-    return materialize(with_earlier_max(measured, [], "start_us", F.col("day_us"), "mark", F.col("newest")))
+
+
+def _with_mark(starts: DataFrame, first_staged: DataFrame) -> DataFrame:
+    """Add the ``newest`` time among the rows first staged at each start, and the ``mark`` before it."""
+    newest = first_staged.groupBy("started_at").agg(F.max("event_timestamp").alias("newest"))
+    measured = starts.join(newest, "started_at", "left")
+    return with_earlier_max(measured, [], "start_us", F.col("day_us"), "mark", F.col("newest"))
 
 
 def _with_first_run(trades: DataFrame, starts: DataFrame, how: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 A window partitioned by symbol would sort that symbol's entire history in a single task. These
 operators cut each series into blocks, such as days, and run the window inside each block. What a
-block needs from earlier ones comes from a second, tiny window over one summary row per block.
+block needs from earlier ones comes from a second, tiny window over a row or two per block.
 
 ``keys`` name the series and may be empty. ``order`` is unique within a series, and ``block`` never
-falls as it rises. None of them may be null.
+falls as it rises. A row with a null in any of them belongs to no series and is left out.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tapeworks.operators.relational import without_nulls
+
 Rank = Callable[[Column], Column]
 """Turns a group's row count into a position in ascending order, counted from 1."""
 
@@ -26,17 +28,29 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: a struct of the preceding row's ``order`` and ``columns``, if there is one."""
-    row = F.struct(order, *columns)
-    carried = _with_carry(rows, keys, block, F.max, row)
-    previous = F.coalesce(F.lag(row).over(_inside_block(keys, order)), "_carry")
-    return carried.withColumn("previous", previous).drop("_block", "_carry")
+    inside = _inside_block(keys, order)
+    linked = (
+        _in_blocks(rows, keys, order, block)
+        .withColumn("_row", F.struct(order, *columns))
+        .withColumns({"previous": F.lag("_row").over(inside), "_next": F.lead(order).over(inside)})
+    )
+    opens_block = F.col("previous").isNull()
+    # Among the ends of all blocks, each first row directly follows the last of the block before.
+    first_rows = (
+        linked.where(opens_block | F.col("_next").isNull())
+        .withColumn("_opens", opens_block)
+        .withColumn("previous", F.lag("_row").over(Window.partitionBy(*keys).orderBy(order)))
+        .where("_opens")
+    )
+    result = [*rows.columns, "previous"]
+    return linked.where(~opens_block).select(result).union(first_rows.select(result))
 
 
 def with_earlier_max(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str, value: Column
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the strictly earlier rows of the series."""
-    carried = _with_carry(rows, keys, block, F.max, value)
+    carried = _with_carry(_in_blocks(rows, keys, order, block), keys, F.max, value)
     earlier = _inside_block(keys, order).rowsBetween(Window.unboundedPreceding, -1)
     greatest = F.greatest(F.max(value).over(earlier), "_carry")
     return carried.withColumn(name, greatest).drop("_block", "_carry")
@@ -46,24 +60,29 @@ def with_position(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the number of earlier rows in the series."""
-    carried = _with_carry(rows, keys, block, F.sum, F.lit(1))
+    carried = _with_carry(_in_blocks(rows, keys, order, block), keys, F.sum, F.lit(1))
     position = F.coalesce("_carry", F.lit(0)) + F.row_number().over(_inside_block(keys, order)) - 1
     return carried.withColumn(name, position).drop("_block", "_carry")
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``copies`` of each non-null ``value`` in each group, counted before the shuffle."""
+    return without_nulls(rows, *keys, value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+
+
 def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks: Rank) -> DataFrame:
     """Each group's ``row_count`` and the exact finite ``value`` at each of the named ranks.
 
-    Equal values are counted before the shuffle. A histogram of narrow value ranges then shows
-    which ranges hold a wanted rank, and only those are sorted.
+    A histogram of the :func:`value_counts` in narrow ranges shows which ranges hold a wanted rank,
+    and only those are sorted.
     """
     number = F.col(value)
     magnitude = F.floor((F.log(F.abs(number.cast("double"))) - _LOG_FLOOR) * _BLOCKS_PER_LOG_UNIT)
-    block = F.when(number > 0, magnitude).when(number < 0, -magnitude).otherwise(0)
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")).withColumn("_block", block)
+    block = F.coalesce(F.when(number > 0, magnitude).otherwise(-magnitude), F.lit(0))
+    counted = value_counts(rows, keys, value).withColumn("_block", block)
 
     group = Window.partitionBy(*keys)
-    histogram = counted.groupBy(*keys, "_block").agg(F.sum("_copies").alias("_size"))
+    histogram = counted.groupBy(*keys, "_block").agg(F.sum("copies").alias("_size"))
     histogram = histogram.withColumns(
         {
             "_below": F.sum("_size").over(group.orderBy("_block")) - F.col("_size"),
@@ -76,7 +95,7 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **ranks:
     )
 
     ranked = counted.join(histogram.where(holds_rank), [*keys, "_block"]).withColumn(
-        "_reached", F.sum("_copies").over(_inside_block(keys, value))
+        "_reached", F.sum("copies").over(_inside_block(keys, value))
     )
     return ranked.groupBy(*keys).agg(
         F.max("row_count").alias("row_count"),
@@ -89,15 +108,14 @@ def percentile_rank(percent: int) -> Rank:
     return lambda count: F.greatest(F.ceil(count * percent / 100), F.lit(1))
 
 
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
+    return without_nulls(rows.withColumn("_block", block), *keys, order, "_block")
+
+
 def _with_carry(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Column,
-    aggregate: Callable[[Column], Column],
-    value: Column,
+    blocked: DataFrame, keys: Sequence[str], aggregate: Callable[[Column], Column], value: Column
 ) -> DataFrame:
-    """Add ``_block`` and ``_carry``, the aggregate of ``value`` over all earlier blocks."""
-    blocked = rows.withColumn("_block", block)
+    """Add ``_carry``, the aggregate of ``value`` over all earlier blocks."""
     totals = blocked.groupBy(*keys, "_block").agg(aggregate(value).alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.select(*keys, "_block", aggregate(F.col("_total")).over(earlier).alias("_carry"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.numbers import is_finite
 from tapeworks.functions.times import DAY, HOUR, MINUTE, SECOND, floor_to
 from tapeworks.operators.ordered import order_statistics, percentile_rank, with_previous
-from tapeworks.operators.relational import join_groups
+from tapeworks.operators.relational import join_groups, without_nulls
 from tapeworks.operators.summary import side_quantities, trade_hour
 from tapeworks.operators.ticks import WINDOW_MS, window_averages
 from tapeworks.sources.scratch import materialize
@@ -80,8 +80,9 @@ def exponential_smoothing(averages: DataFrame, weight: float = 0.1) -> DataFrame
 
     inside = Window.partitionBy("symbol", "block").orderBy("window_start")
     scale = F.pow(keep, windows_per_block - step)
+    blocked = averages.withColumn("block", floor_to(F.unix_millis("window_start"), windows_per_block * WINDOW_MS))
     solved = (
-        averages.withColumn("block", floor_to(F.unix_millis("window_start"), windows_per_block * WINDOW_MS))
+        without_nulls(blocked, "symbol", "block")
         .withColumn("step", F.row_number().over(inside))
         .withColumn("gain", F.sum(weight * price * scale).over(inside) / scale)
     )
@@ -119,7 +120,7 @@ def against_served_price(ticks: DataFrame) -> DataFrame:
     """
     day = floor_to(F.unix_millis("window_end"), DAY)
     windows = window_averages(ticks).drop("window_start")
-    served = with_previous(windows, ["symbol"], "window_end", day, ["tick_count", "avg_price"]).select(
+    served = with_previous(windows, ["symbol"], "window_end", day, ["avg_price"]).select(
         "symbol",
         F.unix_millis("window_end").alias("own_end_ms"),
         "tick_count",

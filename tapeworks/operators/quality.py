@@ -51,6 +51,16 @@ def values_outside(rows: DataFrame, column: str, accepted: Sequence[str]) -> Dat
     return counted.select(F.lit(column).alias("column_name"), "value", "row_count")
 
 
+def rejection_counts(quarantine: DataFrame) -> DataFrame:
+    """Per landing day and cause: the rejected rows, the different payloads among them, and when."""
+    return quarantine.groupBy("landing_day", "error_type").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("payload").alias("distinct_payloads"),
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"),
+    )
+
+
 def check_tables(
     tables: Mapping[str, DataFrame], checks: Mapping[str, TableChecks] = WAREHOUSE_CHECKS
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Relational building blocks that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,14 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
+def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
+    """Drop rows with a null key before a plan branches, where a join would drop them in one branch.
+
+    Spark shares a scan and its shuffle between two branches only if their plans are identical.
+    """
+    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in names)))
+
+
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ascending ``order``, nulls first, reduced before the shuffle."""
     return _one_per_key(rows, keys, F.min_by, order)

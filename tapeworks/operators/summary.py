@@ -63,6 +63,28 @@ def hourly_summary(facts: DataFrame) -> DataFrame:
     ).select(*SUMMARY_COLUMNS, "trade_month")
 
 
+def summary_drift(summary: DataFrame, facts: DataFrame) -> DataFrame:
+    """The symbol-hours that a stored summary gets wrong, with a ``finding`` for each.
+
+    An hour is ``missing`` from the summary, an ``orphan`` without facts, ``repeated`` in several
+    rows, or else ``miscounted``.
+    """
+    claimed = summary.select("symbol", "trade_hour", "trade_count", F.lit(False).alias("is_fact"))
+    actual = facts.select("symbol", trade_hour(), F.lit(0).alias("trade_count"), F.lit(True).alias("is_fact"))
+    hours = claimed.union(actual).groupBy("symbol", "trade_hour").agg(
+        F.count_if(~F.col("is_fact")).alias("summary_rows"),
+        F.sum("trade_count").alias("summarised_trades"),
+        F.count_if("is_fact").alias("fact_trades"),
+    )
+    finding = (
+        F.when(F.col("summary_rows") == 0, "missing")
+        .when(F.col("fact_trades") == 0, "orphan")
+        .when(F.col("summary_rows") > 1, "repeated")
+        .when(F.col("summarised_trades") != F.col("fact_trades"), "miscounted")
+    )
+    return hours.withColumn("finding", finding).where(F.col("finding").isNotNull())
+
+
 def calendar_rollup(trades: DataFrame) -> DataFrame:
     """Day and month totals per symbol, added up from hourly sums so that means stay per trade."""
     hours = trades.groupBy("symbol", floor_to(F.col("e_time"), HOUR).alias("hour_ms")).agg(

@@ -19,7 +19,8 @@ MISSING_SYMBOL = "missing_symbol"
 MISSING_ID = "missing_id"
 MISSING_TIME = "missing_time"
 
-TRADE_KEY = ("symbol", "trade_id")
+# The id leads because sorts and joins compare the first key cheaply, and symbols mostly tie.
+TRADE_KEY = ("trade_id", "symbol")
 STAGED_COLUMNS = (
     "symbol",
     "price_usd",
@@ -44,8 +45,6 @@ TRADE = (
     "event_timestamp timestamp, is_buyer_maker boolean, trade_side string"
 )
 
-_SYMBOL_SLOTS = 65_536
-
 
 def landing_days(as_of: datetime, lookback_days: int) -> list[date]:
     """The UTC day of ``as_of`` and the ``lookback_days`` before it, oldest first."""
@@ -129,20 +128,6 @@ def first_copies(staged: DataFrame) -> DataFrame:
     return least_per_key(staged, TRADE_KEY, order)
 
 
-def within_id_ranges(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored trades that could be copies of incoming ones, found without shuffling them.
-
-    Ids count up within a symbol, so a load covers a narrow range of each symbol's ids. The ranges
-    are kept per hash slot of the symbol, which fixes the size of the broadcast.
-    """
-    slot = F.pmod(F.xxhash64("symbol"), _SYMBOL_SLOTS)
-    ranges = incoming.groupBy(slot.alias("_slot")).agg(
-        F.min("trade_id").alias("_least"), F.max("trade_id").alias("_greatest")
-    )
-    in_range = (slot == F.col("_slot")) & F.col("trade_id").between(F.col("_least"), F.col("_greatest"))
-    return stored.join(F.broadcast(ranges), in_range, "left_semi")
-
-
 def valued_trades(messages: DataFrame) -> DataFrame:
     """Typed trades with a symbol and a positive, finite price and quantity, and their value."""
     typed = type_trades(messages.where(F.col("s").isNotNull()))

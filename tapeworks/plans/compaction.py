@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from tapeworks.operators.codec import cut_payloads
 from tapeworks.schemas import FOLDER_COLUMNS
-from tapeworks.sources.archive import by_hour, folder_inventory, read_objects, with_folder, write_lines
+from tapeworks.sources.archive import HourRange, by_hour, folder_inventory, read_files, write_lines
 from tapeworks.sources.files import Folder
 
 
-def compact_folder(spark: SparkSession, archive: str, target: str) -> DataFrame:
-    """:func:`compact_archive` for the files of one archive, into another that lies apart from it."""
+def compact_archive(spark: SparkSession, archive: str, target: str, hours: HourRange | None = None) -> DataFrame:
+    """:func:`compact_files` for all or some ``hours`` of an archive, into another that lies apart."""
     source_path, target_path = (Folder(spark, path).qualified().rstrip("/") + "/" for path in (archive, target))
     if source_path.startswith(target_path) or target_path.startswith(source_path):
         raise ValueError("the target must not overlap the archive that is being compacted")
-    return compact_archive(read_objects(spark, archive), target)
+    return compact_files(read_files(spark, archive, hours), target, hours)
 
 
-def compact_archive(objects: DataFrame, target: str) -> DataFrame:
-    """Write each payload in ``objects``, readable or not, as one line of the archive ``target``.
+def compact_files(files: DataFrame, target: str, hours: HourRange | None = None) -> DataFrame:
+    """Write each payload of the ``files``, readable or not, as one line of the archive ``target``.
 
-    The objects are only read, and a rerun replaces the hours that it writes. Returns, per source
-    hour, the number of source files and the lines, bytes and files found in the target.
+    A file is a ``body`` and its folder, which lies within ``hours`` if those are given. A rerun
+    replaces the hours that it writes. Returns, per source hour, the number of source files and the
+    lines, bytes and files found in the target.
     """
-    sources = with_folder(objects).where(F.col("hour").isNotNull())
-    # Whole objects are dealt out before they are cut, so an hour never gains files.
-    payloads = cut_payloads(by_hour(sources.select("body", *FOLDER_COLUMNS)), "body")
+    # Whole files are dealt out before they are cut, so an hour never gains files.
+    payloads = cut_payloads(by_hour(files.select("body", *FOLDER_COLUMNS)), "body")
     write_lines(payloads.select("payload", *FOLDER_COLUMNS), target, "overwrite")
 
-    before = sources.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("source_files"))
-    after = folder_inventory(objects.sparkSession, target).withColumnRenamed("file_count", "output_files")
+    before = files.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("source_files"))
+    after = folder_inventory(files.sparkSession, target, hours).withColumnRenamed("file_count", "output_files")
     return before.join(after, list(FOLDER_COLUMNS), "left").fillna(0)

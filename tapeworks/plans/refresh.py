@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tapeworks.plans.warehouse import Warehouse
 from tapeworks.sources.archive import read_messages
+from tapeworks.sources.parquet import write_together
 from tapeworks.streaming.landing import start_landing
 
 
@@ -36,10 +37,8 @@ def load_facts(
     reconciling = strategy is Strategy.RECONCILE
     lookback_days = strategy.lookback_days if lookback_days is None else lookback_days
     warehouse.stage(raw, as_of, lookback_days, require_identity=reconciling)
-    if reconciling:
-        warehouse.reconcile_facts()
-    else:
-        warehouse.append_facts()
+    load = warehouse.reconcile_facts if reconciling else warehouse.append_facts
+    write_together(warehouse.spark, load, warehouse.quarantine_staged)
 
 
 def refresh(
@@ -60,7 +59,7 @@ def refresh(
 def rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace all three tables with the whole of ``raw``, repeats included."""
     warehouse.stage(raw)
-    warehouse.rebuild_from_staging()
+    write_together(warehouse.spark, warehouse.rebuild_from_staging, warehouse.quarantine_staged)
 
 
 def land_then_refresh(
@@ -69,7 +68,8 @@ def land_then_refresh(
     checkpoint: str,
     warehouse: Warehouse,
     strategy: Strategy = Strategy.RECONCILE,
+    as_of: datetime | None = None,
 ) -> None:
-    """Archive what the record stream holds now, then refresh from all of the archive's files."""
+    """Archive what the record stream holds now, then :func:`refresh` from the archive's files."""
     start_landing(records, archive, checkpoint, every=None).awaitTermination()
-    refresh(warehouse, read_messages(records.sparkSession, archive), None, strategy)
+    refresh(warehouse, read_messages(records.sparkSession, archive), as_of, strategy)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.times import from_epoch_ms
 from tapeworks.operators.quality import check_tables
-from tapeworks.operators.summary import SUMMARY, hourly_summary, trade_hour
+from tapeworks.operators.summary import SUMMARY, hourly_summary, summary_drift, trade_hour
 from tapeworks.operators.trades import (
     STAGED_COLUMNS,
     TRADE,
@@ -18,9 +18,10 @@ from tapeworks.operators.trades import (
     original_payload,
     screen_trades,
     trade_facts,
-    within_id_ranges,
 )
 from tapeworks.schemas import FOLDER, FOLDER_COLUMNS
+from tapeworks.sources.id_ranges import possible_copies
+from tapeworks.sources.parquet import write_together
 from tapeworks.sources.tables import ParquetTable
 
 _STAGING = (
@@ -45,6 +46,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.staging = ParquetTable(spark, f"{root}/staged_trades", _STAGING, "verdict")
         self.quarantine = ParquetTable(spark, f"{root}/quarantined_trades", _QUARANTINE, "landing_day")
         self.facts = ParquetTable(spark, f"{root}/trade_facts", _FACTS, "event_date")
@@ -66,6 +68,10 @@ class Warehouse:
         tables = {"staging": self.staged(), "facts": self.facts.read(), "summary": self.summary.read()}
         return check_tables(tables)
 
+    def audit_summary(self) -> DataFrame:
+        """The symbol-hours in which the stored summary does not count the stored facts just once."""
+        return summary_drift(self.summary.read(), self.facts.read())
+
     def stage(
         self,
         raw: DataFrame,
@@ -76,26 +82,28 @@ class Warehouse:
         """Replace staging with the trades that landed on the day of ``as_of``, or on any if None.
 
         Accepted and rejected rows are written side by side, so the raw text is parsed only once.
-        The rejected ones are then copied to the quarantine, which outlasts the run.
         """
         if as_of is not None:
             raw = landed_recently(raw, as_of, lookback_days)
         self.staging.replace(_with_verdict(raw, require_identity))
+
+    def quarantine_staged(self) -> None:
+        """Copy the rows that :meth:`stage` rejected to the quarantine, which outlasts the run."""
         self._keep_rejected(self.staging.read([_REJECTED]))
 
-    def set_aside(self, raw: DataFrame) -> None:
+    def quarantine_raw(self, raw: DataFrame, require_identity: bool = False) -> None:
         """Quarantine the rows that cannot be loaded, for loads that do not go through staging."""
-        self._keep_rejected(_with_verdict(raw).where(F.col("error_type").isNotNull()))
+        self._keep_rejected(_with_verdict(raw, require_identity).where(F.col("error_type").isNotNull()))
 
     def rebuild_facts(self, raw: DataFrame) -> None:
         """Replace the fact table with every loadable raw row, repeats included."""
-        self.set_aside(raw)
-        self.facts.replace(trade_facts(loadable_trades(raw), *FOLDER_COLUMNS))
+        facts = trade_facts(loadable_trades(raw), *FOLDER_COLUMNS)
+        write_together(self.spark, lambda: self.facts.replace(facts), lambda: self.quarantine_raw(raw))
 
     def rebuild_summary(self, raw: DataFrame) -> None:
         """Replace the summary with that of every loadable raw row, repeats included."""
-        self.set_aside(raw)
-        self.summary.replace(hourly_summary(trade_facts(loadable_trades(raw))))
+        summary = hourly_summary(trade_facts(loadable_trades(raw)))
+        write_together(self.spark, lambda: self.summary.replace(summary), lambda: self.quarantine_raw(raw))
 
     def rebuild_from_staging(self) -> None:
         """Replace the facts with what is staged, and the summary with that of those facts."""
@@ -147,7 +155,7 @@ class Warehouse:
 
     def stored_keys(self, incoming: DataFrame) -> DataFrame:
         """The distinct keys of the stored facts that ``incoming`` trades might repeat."""
-        return within_id_ranges(self.facts.read().select(*TRADE_KEY), incoming).distinct()
+        return possible_copies(self.facts, trade_facts(incoming)).select(*TRADE_KEY).distinct()
 
     def _keep_rejected(self, rejected: DataFrame) -> None:
         """Runs screen whole landing days, so replacing by day lists each rejected row once."""

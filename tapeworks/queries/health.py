@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.models.baselines import learn_limits
-from tapeworks.operators import alarms
+from tapeworks.operators import alarms, stream_load
 from tapeworks.operators.trades import market_trades
 from tapeworks.sources.datasets import read_table, stream_table
 from tapeworks.sources.scratch import scratch_path
@@ -69,6 +69,16 @@ def learned_alarm_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_limits(_metrics(spark, data_dir))
 
 
+def stream_health_metrics(spark: SparkSession, data_dir: str, resource: str = "record-stream") -> DataFrame:
+    """Health samples measured from the record stream itself, for alarms without a metrics service."""
+    return stream_load.health_samples(read_table(spark, data_dir, "stream_records"), resource)
+
+
+def stream_shard_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record stream's peak load in every hour, and the number of shards that it calls for."""
+    return stream_load.shard_demand(read_table(spark, data_dir, "stream_records"))
+
+
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "health_metrics")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.operators.codec import decode_messages, encode_records
 from tapeworks.operators.ticks import decode_tick_fields, type_ticks
-from tapeworks.plans.compaction import compact_archive
+from tapeworks.plans.compaction import compact_files
 from tapeworks.schemas import FOLDER_COLUMNS, MESSAGE_COLUMNS, STREAM_RECORDS
 from tapeworks.sources import archive
 from tapeworks.sources.datasets import read_table, restore_archive, stream_table
@@ -79,4 +79,4 @@ def read_archive_hours(
 def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the delivered trade files as few line-delimited ones, and report on each hour."""
     objects = archive.trade_objects(read_table(spark, data_dir, "archive_objects"))
-    return compact_archive(objects, scratch_path(spark, "compacted"))
+    return compact_files(archive.with_folder(objects), scratch_path(spark, "compacted"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import as_utc
+from tapeworks.operators.quality import rejection_counts
 from tapeworks.operators.summary import SUMMARY_COLUMNS
 from tapeworks.operators.trades import TRADE_COLUMNS, loadable_trades, trade_facts
 from tapeworks.plans.backfill import backfill_facts
@@ -15,6 +16,7 @@ from tapeworks.plans.warehouse import Warehouse
 from tapeworks.schemas import FOLDER_COLUMNS
 from tapeworks.sources.archive import read_messages
 from tapeworks.sources.datasets import read_table, restore_archive, stream_table
+from tapeworks.sources.parquet import write_together
 from tapeworks.sources.scratch import scratch_path
 
 TODAY = datetime(2025, 1, 1)
@@ -41,6 +43,7 @@ def stage_trades(spark: SparkSession, data_dir: str, as_of: datetime = TODAY) ->
     """The staging table: the trades that landed on the day of ``as_of``, renamed and typed."""
     warehouse = _new_warehouse(spark)
     warehouse.stage(read_table(spark, data_dir, "raw_trades"), as_of)
+    warehouse.quarantine_staged()
     return warehouse.staged()
 
 
@@ -105,9 +108,11 @@ def append_new_columns(spark: SparkSession, data_dir: str, widened_at: datetime
     trades = loadable_trades(raw).withColumnsRenamed(order_ids)
     is_earlier = F.col("arrival_ts") < F.lit(as_utc(widened_at))
 
-    warehouse.set_aside(raw)
-    warehouse.facts.append(trade_facts(trades.where(is_earlier), *FOLDER_COLUMNS))
-    warehouse.facts.append(trade_facts(trades.where(~is_earlier), *FOLDER_COLUMNS, *order_ids.values()))
+    def load_twice() -> None:
+        warehouse.facts.append(trade_facts(trades.where(is_earlier), *FOLDER_COLUMNS))
+        warehouse.facts.append(trade_facts(trades.where(~is_earlier), *FOLDER_COLUMNS, *order_ids.values()))
+
+    write_together(spark, load_twice, lambda: warehouse.quarantine_raw(raw))
     return warehouse.facts.read().select(*TRADE_COLUMNS, *order_ids.values())
 
 
@@ -119,6 +124,18 @@ def backfill_missing_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*TRADE_COLUMNS, "object_key")
 
 
+def summary_drift_audit(spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = SCHEDULE) -> DataFrame:
+    """The summary hours that disagree with the facts after scheduled append-only refreshes."""
+    return _replay(spark, data_dir, schedule, refresh, Strategy.APPEND).audit_summary()
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reconciling load of all history sets aside, by landing day and cause."""
+    warehouse = _new_warehouse(spark)
+    warehouse.quarantine_raw(read_table(spark, data_dir, "raw_trades"), require_identity=True)
+    return rejection_counts(warehouse.quarantine.read())
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 

@@ -13,17 +13,18 @@ from tapeworks.operators.trades import loadable_trades, trade_facts, with_event_
 from tapeworks.plans.warehouse import Warehouse
 from tapeworks.queries.loads import TODAY
 from tapeworks.sources.datasets import read_table
+from tapeworks.sources.parquet import write_together
 from tapeworks.sources.scratch import scratch_path
 
 FRESHNESS_CHECKS = (datetime(2025, 1, 2, 0, 10), datetime(2025, 1, 2, 0, 45), datetime(2025, 1, 2, 1, 30))
+ALLOWANCES_SECONDS = (0, 10, 30, 60, 300, 3600, 86_400)
 
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: datetime = TODAY) -> DataFrame:
     """Build staging, facts and summary, and evaluate every check declared on them."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     raw = read_table(spark, data_dir, "raw_trades")
-    warehouse.stage(raw, as_of)
-    warehouse.rebuild_facts(raw)
+    write_together(spark, lambda: warehouse.stage(raw, as_of), lambda: warehouse.rebuild_facts(raw))
     warehouse.summary.replace(hourly_summary(warehouse.facts.read()))
     return warehouse.check()
 
@@ -83,6 +84,13 @@ def micro_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.batch_statistics(read_table(spark, data_dir, "stream_records"))
 
 
+def lateness_tradeoff(
+    spark: SparkSession, data_dir: str, allowances_seconds: Sequence[int] = ALLOWANCES_SECONDS
+) -> DataFrame:
+    """The ticks that the live job would drop with shorter and longer lateness allowances."""
+    return lateness.losses_by_allowance(read_table(spark, data_dir, "stream_records"), allowances_seconds)
+
+
 def stream_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades in the stream against those in the raw table, to find losses and differing prices."""
     records = read_table(spark, data_dir, "stream_records")
@@ -110,5 +118,10 @@ def landing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.folder_drift(read_table(spark, data_dir, "raw_trades"))
 
 
+def landing_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of over five minutes in which nothing landed, and the backlog that followed."""
+    return feed_audit.landing_pauses(read_table(spark, data_dir, "raw_trades"))
+
+
 def _timed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return loadable_trades(with_event_time(read_table(spark, data_dir, "raw_trades")))

@@ -1,7 +1,7 @@
 """What each query returns, stated in DuckDB SQL over the input tables. Tests compare the two.
 
-``<query>.sql`` states the query of that name. In any file, ``@name`` stands for the subquery in
-``shared/<name>.sql``. The statements aim to be obviously right and make no effort to scale.
+``<query>.sql`` states the query of that name. In any file, ``@name`` stands for the subquery or
+constant in ``shared/<name>.sql``. The statements aim to be obviously right, not to scale.
 """
 
 import re

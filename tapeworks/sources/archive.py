@@ -25,29 +25,16 @@ def read_lines(spark: SparkSession, archive: str, hours: HourRange | None = None
 
     Folders are found anew on every call. No file outside ``hours`` is opened.
     """
-    root = Folder(spark, archive)
-    # A streamed archive has a log of its committed files, which Spark consults only at the root.
-    if hours is None or (root / "_spark_metadata").exists():
-        folders = [root]
-    else:
-        folders = [root / name for name in _folder_names(hours)]
-    paths = [folder.path for folder in folders if folder.exists()]
-    if not paths:
-        if not root.exists():
-            raise FileNotFoundError(f"there is no archive at {archive}")
-        return no_rows(spark, f"line string, {FOLDER}, arrival_ts timestamp")
-
-    files = spark.read.schema(_FILE_SCHEMA).option("basePath", archive).text(paths)
-    if hours is not None:
-        first, end = (f"{_next_hour_start(moment):%Y%m%d%H}" for moment in hours)
-        files = files.where((F.concat(*FOLDER_COLUMNS) >= first) & (F.concat(*FOLDER_COLUMNS) < end))
-    return files.select(
-        F.col("value").alias("line"),
-        *FOLDER_COLUMNS,
-        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+    return _read_text(spark, archive, hours).select(
+        F.col("value").alias("line"), *FOLDER_COLUMNS, F.col("written_at").alias("arrival_ts")
     )
 
 
+def read_files(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
+    """Each file of the archive as one ``body``, with its folder."""
+    return _read_text(spark, archive, hours, whole_files=True).select(F.col("value").alias("body"), *FOLDER_COLUMNS)
+
+
 def read_messages(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
     """One row per archived payload: the raw trade columns, ``payload`` and ``is_corrupt``."""
     return decode_messages(cut_payloads(read_lines(spark, archive, hours), "line"), "payload")
@@ -107,20 +94,39 @@ def write_lines(lines: DataFrame, archive: str, mode: str) -> None:
     writer.partitionBy(*FOLDER_COLUMNS).text(archive)
 
 
-def folder_inventory(spark: SparkSession, archive: str) -> DataFrame:
+def folder_inventory(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
     """Files, lines and bytes (without line ends) in each hourly folder that has any line."""
     return (
-        spark.read.schema(_FILE_SCHEMA)
-        .text(archive)
+        _read_text(spark, archive, hours)
         .groupBy(*FOLDER_COLUMNS)
         .agg(
             F.count("*").alias("line_count"),
             F.sum(F.octet_length("value")).alias("line_bytes"),
-            F.count_distinct("_metadata.file_name").alias("file_count"),
+            F.count_distinct("file_name").alias("file_count"),
         )
     )
 
 
+def _read_text(spark: SparkSession, archive: str, hours: HourRange | None, whole_files: bool = False) -> DataFrame:
+    root = Folder(spark, archive)
+    # A streamed archive has a log of its committed files, which Spark consults only at the root.
+    if hours is None or (root / "_spark_metadata").exists():
+        folders = [root]
+    else:
+        folders = [root / name for name in _folder_names(hours)]
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
+        if not root.exists():
+            raise FileNotFoundError(f"there is no archive at {archive}")
+        return no_rows(spark, f"{_FILE_SCHEMA}, file_name string, written_at timestamp")
+
+    files = spark.read.schema(_FILE_SCHEMA).option("basePath", archive).text(paths, wholetext=whole_files)
+    if hours is not None:
+        first, end = (f"{_next_hour_start(moment):%Y%m%d%H}" for moment in hours)
+        files = files.where((F.concat(*FOLDER_COLUMNS) >= first) & (F.concat(*FOLDER_COLUMNS) < end))
+    return files.select("*", "_metadata.file_name", F.col("_metadata.file_modification_time").alias("written_at"))
+
+
 def _folder_names(hours: HourRange) -> Iterator[str]:
     """The fewest day and hour folders that cover exactly ``hours``."""
     moment, end = map(_next_hour_start, hours)

@@ -1,5 +1,6 @@
 """Folder lookups on whichever file system Spark reads: local, HDFS or an object store."""
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,12 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def fingerprint(self) -> str:
+        """A digest that changes when files are added or all are replaced, from one listing."""
+        entries = self._file_system.listStatus(self._location)
+        first = (entries[0].getPath().getName(), entries[0].getModificationTime()) if len(entries) else None
+        return hashlib.sha256(repr((len(entries), first)).encode()).hexdigest()[:16]
+
     def qualified(self) -> str:
         """The absolute path with its scheme, so that two spellings of a folder compare equal."""
         return self._file_system.makeQualified(self._location).toString()

@@ -1,7 +1,9 @@
 """The one place where Parquet is read and written, so that every table has the same settings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +29,14 @@ def write_parquet(
         writer.partitionBy(*partition_by).parquet(path)
 
 
+def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run writes to different tables side by side. An error is raised once all of them have ended."""
+    with scoped_settings(spark, left_unset(spark, WRITE_DEFAULTS)), ThreadPoolExecutor(len(writes)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for outcome in outcomes:
+        outcome.result()
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a job's output, which is empty until the job first writes something."""
     if Folder(spark, path).exists():

@@ -20,14 +20,17 @@ def read_record_stream(
 ) -> DataFrame:
     """Stream records from the oldest one retained.
 
-    ``location`` is a folder of files in ``source_format``, or a topic if the format is ``kafka``.
-    ``options`` go to the Spark source.
+    ``location`` is a folder of files in ``source_format``, a topic if the format is ``kafka``, or a
+    stream name if it is ``kinesis``. ``options`` go to the Spark source, and a broker's connector
+    must be on the class path.
     """
-    reader = spark.readStream.format(source_format)
+    reader, options = spark.readStream.format(source_format), options or {}
     if source_format == "kafka":
-        reader = reader.options(subscribe=location, startingOffsets="earliest")
-        return from_kafka(reader.options(**(options or {})).load())
-    return reader.schema(STREAM_RECORDS).options(**(options or {})).load(location)
+        return from_kafka(reader.options(subscribe=location, startingOffsets="earliest").options(**options).load())
+    if source_format == "kinesis":
+        reader = reader.options(streamName=location, startingPosition="TRIM_HORIZON")
+        return from_kinesis(reader.options(**options).load())
+    return reader.schema(STREAM_RECORDS).options(**options).load(location)
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -41,6 +44,16 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def from_kinesis(rows: DataFrame) -> DataFrame:
+    """The same for a Kinesis source. Its sequence numbers exceed 64 bits, so they are hashed."""
+    return rows.select(
+        F.xxhash64("partitionKey", "sequenceNumber").alias("sequence_number"),
+        "data",
+        F.col("partitionKey").alias("partition_key"),
+        F.col("approximateArrivalTimestamp").alias("arrival_ts"),
+    )
+
+
 def publish_records(records: DataFrame, folder: str) -> None:
     """Append ``(partition_key, data)`` records to a stream folder. A write error is raised.
 

@@ -50,6 +50,11 @@ class ParquetTable:
         values = rows.select(self.partition_column).distinct()
         return [row[0] for row in values.select(F.col(self.partition_column).cast("string")).collect()]
 
+    def fingerprint(self, partition: str) -> str:
+        """A name that changes whenever the partition gains files or is rewritten."""
+        folder = Folder(self.spark, f"{self.path}/{self.partition_column}={partition}")
+        return f"{partition}-{folder.fingerprint()}"
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing any other."""
         paths = list(self._folders(partitions).values())

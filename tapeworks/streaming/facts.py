@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeworks.operators.codec import decode_messages
 from tapeworks.operators.relational import least_per_key
-from tapeworks.operators.trades import TRADE, TRADE_KEY, screen_trades, trade_facts, within_id_ranges
+from tapeworks.operators.trades import TRADE, TRADE_KEY, screen_trades, trade_facts
+from tapeworks.sources.id_ranges import possible_copies
 from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.runtime import start_batches
 
@@ -56,7 +57,7 @@ def _keep_first_copies(candidates: DataFrame, facts: ParquetTable) -> None:
     In this order a replay finishes an interrupted batch, and adds nothing to a finished one.
     """
     firsts = least_per_key(candidates, TRADE_KEY, _ARRIVAL_ORDER).alias("new")
-    stored = within_id_ranges(facts.read(), candidates).alias("old")
+    stored = possible_copies(facts, candidates).alias("old")
     same_trade = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in TRADE_KEY]
     new_arrival, old_arrival = (F.struct(*(f"{side}.{name}" for name in _ARRIVAL_ORDER)) for side in ("new", "old"))
 

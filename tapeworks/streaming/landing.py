@@ -13,6 +13,9 @@ from tapeworks.streaming.runtime import start_query
 
 FLUSH_INTERVAL = "60 seconds"
 
+# About 50 MB. Compaction and backfill read a file as one value, so a backlog must not make it huge.
+_LINES_PER_FILE = 250_000
+
 _GOOD = "good"
 _ERRORS = "errors"
 _ROUTED = f"{STREAM_RECORDS}, route string, {FOLDER}, error_type string"
@@ -25,7 +28,8 @@ def start_landing(
     lines = records.withColumns(folder_parts(F.col("arrival_ts"))).select(
         single_line(F.col("data")).alias("value"), *FOLDER_COLUMNS
     )
-    writer = lines.writeStream.format("text").partitionBy(*FOLDER_COLUMNS).option("path", archive)
+    writer = lines.writeStream.format("text").partitionBy(*FOLDER_COLUMNS)
+    writer = writer.options(path=archive, maxRecordsPerFile=_LINES_PER_FILE)
     return start_query(records.sparkSession, writer, checkpoint, every)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import HOUR
-from tapeworks.plans.compaction import compact_folder
+from tapeworks.plans.compaction import compact_archive
 from tapeworks.queries.ingest import compact_raw_archive
 from tapeworks.queries.sql import shared_statement
 from tapeworks.sources.archive import read_lines, read_objects, read_raw_table, register_raw_table
@@ -88,16 +88,26 @@ def test_compaction_can_be_rerun_and_leaves_its_source(spark, tmp_path):
     files = {path: path.read_bytes() for path in source.rglob("*") if path.is_file()}
 
     for _ in range(2):
-        report = compact_folder(spark, str(source), target).drop("year", "month", "day")
+        report = compact_archive(spark, str(source), target).drop("year", "month", "day")
         assert rows_of(report) == [("00", 5, 15, 95, 1), ("01", 1, 0, 0, 0)]
     assert_same_rows(read_raw_table(spark, target), read_raw_table(spark, str(source)))
     assert files == {path: path.read_bytes() for path in source.rglob("*") if path.is_file()}
 
 
+def test_compacting_some_hours_keeps_the_others(spark, tmp_path):
+    source, target = tmp_path / "source", str(tmp_path / "target")
+    for hour in (-1, 0, 1):
+        put(source, hour, "file", f'{{"t":{hour}}}')
+    for hour in (-1, 1):
+        report = compact_archive(spark, str(source), target, (at(hour * HOUR), at((hour + 1) * HOUR)))
+        assert rows_of(report.select("source_files", "line_count")) == [(1, 1)]
+    assert rows_of(read_raw_table(spark, target).select("t")) == [(-1,), (1,)]
+
+
 @pytest.mark.parametrize("target", ["source", "source/inside", "source/../source/", "."])
 def test_compaction_refuses_to_overwrite_its_source(spark, tmp_path, target):
     with pytest.raises(ValueError, match="overlap"):
-        compact_folder(spark, str(tmp_path / "source"), f"{tmp_path}/{target}")
+        compact_archive(spark, str(tmp_path / "source"), f"{tmp_path}/{target}")
 
 
 def test_compaction_accounts_for_every_delivered_piece(spark, odd_data):

@@ -16,7 +16,7 @@ from tapeworks.operators.codec import cut_payloads, decode_messages, encode_reco
 from tapeworks.queries.ingest import publish_trade_records
 from tapeworks.schemas import MESSAGE, MESSAGE_COLUMNS, MESSAGE_FIELDS, STREAM_RECORDS
 from tapeworks.sources.parquet import read_parquet
-from tapeworks.sources.records import from_kafka, publish_records
+from tapeworks.sources.records import from_kafka, from_kinesis, publish_records
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import T0, at, frame, trade
 
@@ -87,6 +87,13 @@ def test_kafka_rows_become_records_with_distinct_numbers(spark):
     assert rows_of(from_kafka(rows)) == [(5, b"{}", "k", at(0)), (2**48 + 5, b"", "", at(1))]
 
 
+def test_kinesis_rows_become_records_with_distinct_numbers(spark):
+    schema = "data binary, partitionKey string, sequenceNumber string, approximateArrivalTimestamp timestamp"
+    records = from_kinesis(frame(spark, [(b"{}", "k", "4" * 55 + digit, at(0)) for digit in "01"], schema))
+    assert records.dtypes == [tuple(field.split()) for field in STREAM_RECORDS.split(", ")]
+    assert records.select("sequence_number").distinct().count() == 2
+
+
 def test_validation_prefers_malformed_json_to_a_bad_number(spark):
     expected = [
         ('{"p":"abc","t":"x"}', "malformed_json"),
@@ -107,6 +114,7 @@ def test_only_plain_numerals_are_numeric(spark):
     numeric = [(" 1.5 ", 1.5), ("+.5", 0.5), ("5.", 5.0), ("-1E-2", -0.01), ("1e999", math.inf), ("NaN", math.nan)]
     numeric += [("-Infinity", -math.inf), (" +Infinity", math.inf), ("007", 7.0)]
     others = ["", " ", ".", "-", "1e", "1d", "2f", "0x1p3", "inf", "nan", "-NaN", "1\n", "\t1", "1 2", "1.2.3", None]
+    others += ["0X1P3", "1_0", "1,5", "1e1.5", "1\x001", "1\u0661"]
     expected = numeric + [(text, None) for text in others]
     texts = frame(spark, [row[:1] for row in expected], "text string")
     assert_same_rows(texts.select("text", to_number(F.col("text"))), expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapeworks.session import scoped_settings
 from tapeworks.sources.datasets import stream_table
 from tapeworks.sources.files import Folder
+from tapeworks.sources.parquet import write_together
 from tapeworks.sources.scratch import materialize, scratch_path
 from tapeworks.sources.snapshots import SnapshotTable
 from tapeworks.sources.tables import ParquetTable
@@ -113,3 +114,12 @@ def test_a_table_stored_as_a_folder_streams_and_leaves_the_session_as_it_was(spa
     start_batches(records, lambda batch, _: counts.append(batch.count()), checkpoint, None).awaitTermination()
     assert counts == [2]
     assert spark.conf.getAll == settings
+
+
+def test_writes_run_together_finish_before_an_error_is_raised(spark, table, tmp_path):
+    other = ParquetTable(spark, str(tmp_path / "other"), SCHEMA, "day")
+    settings = spark.conf.getAll
+    with pytest.raises(WRITE_ERRORS, match="disk full"):
+        write_together(spark, lambda: table.replace(failing(table.read())), lambda: other.append(table.read()))
+    assert rows_of(other.read()) == rows_of(table.read()) != []
+    assert spark.conf.getAll == settings

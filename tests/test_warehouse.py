@@ -69,6 +69,7 @@ def test_appending_loses_late_trades_and_repeats_the_last_hour(spark, warehouse)
     hours = measures(warehouse).select("trade_hour", "total_quantity")
     assert rows_of(hours) == [(at(0), 2.5), (at(0), 3.0), (at(HOUR), 1.0)]
     assert failed_checks(warehouse) == [("summary", "summary_id", "unique", 1)]
+    assert rows_of(warehouse.audit_summary()) == [("AAA", at(0), 2, 4, 3, "repeated")]
 
     load_facts(warehouse, frame(spark, TRADES), NOON, Strategy.APPEND)
     assert fact_ids(warehouse) == [1, 2, 4, 5]
@@ -100,10 +101,17 @@ def test_a_rerun_repairs_a_stop_between_facts_and_summary(spark, warehouse):
     assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))
 
 
+def test_the_audit_finds_a_summary_that_the_facts_have_left_behind(spark, warehouse):
+    warehouse.rebuild_summary(frame(spark, [TRADES[0], TRADES[5], trade(9, 0, s="GONE", e_time=None)]))
+    warehouse.rebuild_facts(frame(spark, TRADES))
+    findings = warehouse.audit_summary().select("symbol", "trade_hour", "finding")
+    assert rows_of(findings) == [("AAA", at(0), "miscounted"), ("AAA", at(HOUR), "missing"), ("GONE", None, "orphan")]
+
+
 def test_staging_is_replaced_while_the_quarantine_lasts(spark, warehouse):
     raw = frame(spark, [trade(1, -DAY), trade(2, -DAY, "n/a"), trade(None, 0), trade(4, 0, e_time=None), TRADES[-1]])
     for as_of in (at(-DAY), NOON, NOON):
-        warehouse.stage(raw, as_of, require_identity=True)
+        load_facts(warehouse, raw, as_of, lookback_days=0)
     warehouse.register_views()
 
     assert spark.sql("SELECT * FROM staged_trades").isEmpty()
