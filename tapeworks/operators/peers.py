@@ -4,8 +4,8 @@ Series are only ever compared inside *tiles* of bounded size, and a tile yields
 A first pass over random tiles gives each symbol a peer to beat. Random hyperplanes (Charikar,
 "Similarity estimation techniques from rounding algorithms", 2002) then sort the series into buckets,
 several times over. The angle to a peer that would be clearly better tells how many of these hash
-tables a symbol must search in order to miss it only rarely. A symbol that would need more tables
-than there are buckets is compared with every series instead.
+tables a symbol must search in order to miss it only rarely. The symbols that would need the most
+tables are compared with every series instead, where that is the cheaper way.
 """
 
 import math
@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SEED = 7
 # This hash table has no hyperplanes, so its one bucket holds every series.
 _EXHAUSTIVE_TABLE = 0
+# Series are made dense for hashing about 64 MB at a time, however long the history is.
+_DENSE_CELLS = 1 << 23
 
 
 def closest_peers(
@@ -55,8 +57,8 @@ def closest_peers(
         needs = series.join(found, "symbol", "left").withColumn(
             "tables", _tables_needed(F.col("correlation") + tolerance, bits, miss_rate)
         )
-        hashed_tiles = _tiles_of_buckets(_bucket_entries(needs, bits, hour_count), tile_size)
-        better = _best_per_tile(hashed_tiles.join(series, "symbol"), hour_count)
+        entries = _bucket_entries(needs, _cheapest_table_count(needs, tile_size), bits, hour_count)
+        better = _best_per_tile(_tiles_of_buckets(entries, tile_size).join(series, "symbol"), hour_count)
         found = greatest_per_key(found.union(better), ["symbol"], ["correlation", "peer"])
     return series.select("symbol", "return_count").join(found, "symbol")
 
@@ -84,12 +86,22 @@ def _tables_needed(correlation: Column, bits: int, miss_rate: float) -> Column:
     return F.when(correlation >= 1, 0).when(tables <= 2**bits, F.ceil(tables))
 
 
-def _bucket_entries(needs: DataFrame, bits: int, hour_count: int) -> DataFrame:
+def _cheapest_table_count(needs: DataFrame, tile_size: int) -> int:
+    """A table costs one pass over all series, and so does each tile of symbols left without enough."""
+    symbols_needing = dict(needs.groupBy("tables").count().collect())
+    unserved, passes = sum(symbols_needing.values()), {}
+    for table_count in sorted({0, *symbols_needing} - {None}):
+        unserved -= symbols_needing.get(table_count, 0)
+        passes[table_count] = table_count + math.ceil(unserved / tile_size)
+    return min(passes, key=passes.get)
+
+
+def _bucket_entries(needs: DataFrame, table_count: int, bits: int, hour_count: int) -> DataFrame:
     """Each symbol's bucket in every table, and whether it ``seeks`` a peer there."""
-    table_count = needs.agg(F.max("tables")).first()[0] or 0
+    step = max(_DENSE_CELLS // hour_count, 1)
 
     def hash_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
             vectors = _unit_vectors(batch, hour_count)
             for table in range(table_count + 1):
                 plane_count = 0 if table == _EXHAUSTIVE_TABLE else bits
@@ -102,9 +114,8 @@ def _bucket_entries(needs: DataFrame, bits: int, hour_count: int) -> DataFrame:
         hash_series, "symbol string, tables bigint, table bigint, bucket bigint"
     )
     is_exhaustive = F.col("table") == _EXHAUSTIVE_TABLE
-    seeks = F.when(F.col("tables").isNull(), is_exhaustive).otherwise(
-        ~is_exhaustive & (F.col("table") <= F.col("tables"))
-    )
+    in_own_tables = ~is_exhaustive & (F.col("table") <= F.col("tables"))
+    seeks = F.when(F.col("tables") <= table_count, in_own_tables).otherwise(is_exhaustive)
     return materialize(entries.select("symbol", "table", "bucket", seeks.alias("seeks")))
 
 

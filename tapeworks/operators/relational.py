@@ -1,6 +1,6 @@
 """Relational building blocks that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -33,17 +33,17 @@ def without_nulls(rows: DataFrame, *names: str) -> DataFrame:
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ascending ``order``, nulls first, reduced before the shuffle."""
-    return _one_per_key(rows, keys, F.min_by, order)
+    return _one_per_key(rows, keys, F.min, order)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The last row of each key in ascending ``order``, nulls first, reduced before the shuffle."""
-    return _one_per_key(rows, keys, F.max_by, order)
+    return _one_per_key(rows, keys, F.max, order)
 
 
-def nulls_last(*names: str) -> list[Column]:
+def nulls_last(*names: str) -> list[Column | str]:
     """An ``order`` over these columns in which null follows every value."""
-    return [term for name in names for term in (F.col(name).isNull(), F.col(name))]
+    return [term for name in names for term in (F.col(name).isNull(), name)]
 
 
 def join_groups(
@@ -82,7 +82,11 @@ def join_groups(
     return spread.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order: Sequence[Column | str]) -> DataFrame:
-    rest = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*rest), F.struct(*order)).alias("_row"))
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column], order: Sequence[Column | str]
+) -> DataFrame:
+    """The other columns follow the order in one struct, so they settle ties the same way on a retry."""
+    placed = {*keys, *(term for term in order if isinstance(term, str))}
+    row = F.struct(*order, *(name for name in rows.columns if name not in placed))
+    picked = rows.groupBy(*keys).agg(pick(row).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))

@@ -17,7 +17,7 @@ HourRange = tuple[datetime, datetime]
 
 _HOUR_FOLDER = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/hour=(\d\d)/"
 _TRADE_OBJECT_KEY = rf"^raw/trades/{_HOUR_FOLDER}[^/]+\z"
-_FILE_SCHEMA = f"value string, {FOLDER}"
+_FILE_SCHEMA = f"{FOLDER}, value string"
 
 
 def read_lines(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
@@ -108,25 +108,29 @@ def folder_inventory(spark: SparkSession, archive: str, hours: HourRange | None
 
 
 def _read_text(spark: SparkSession, archive: str, hours: HourRange | None, whole_files: bool = False) -> DataFrame:
-    root = Folder(spark, archive)
-    # A streamed archive has a log of its committed files, which Spark consults only at the root.
-    if hours is None or (root / "_spark_metadata").exists():
-        folders = [root]
-    else:
-        folders = [root / name for name in _folder_names(hours)]
-    paths = [folder.path for folder in folders if folder.exists()]
-    if not paths:
-        if not root.exists():
-            raise FileNotFoundError(f"there is no archive at {archive}")
+    paths = _existing_paths(spark, archive, hours)
+    reader = spark.read.schema(_FILE_SCHEMA).option("basePath", archive)
+    files = reader.text(paths, wholetext=whole_files) if paths else None
+    # Spark moves the folder columns behind the text only if it finds a file in an hourly folder.
+    if files is None or files.columns[0] != "value":
         return no_rows(spark, f"{_FILE_SCHEMA}, file_name string, written_at timestamp")
-
-    files = spark.read.schema(_FILE_SCHEMA).option("basePath", archive).text(paths, wholetext=whole_files)
     if hours is not None:
         first, end = (f"{_next_hour_start(moment):%Y%m%d%H}" for moment in hours)
         files = files.where((F.concat(*FOLDER_COLUMNS) >= first) & (F.concat(*FOLDER_COLUMNS) < end))
     return files.select("*", "_metadata.file_name", F.col("_metadata.file_modification_time").alias("written_at"))
 
 
+def _existing_paths(spark: SparkSession, archive: str, hours: HourRange | None) -> list[str]:
+    root = Folder(spark, archive)
+    if not root.exists():
+        raise FileNotFoundError(f"there is no archive at {archive}")
+    # A streamed archive has a log of its committed files, which Spark consults only at the root.
+    if hours is None or (root / "_spark_metadata").exists():
+        return [archive]
+    folders = (root / name for name in _folder_names(hours))
+    return [folder.path for folder in folders if folder.exists()]
+
+
 def _folder_names(hours: HourRange) -> Iterator[str]:
     """The fewest day and hour folders that cover exactly ``hours``."""
     moment, end = map(_next_hour_start, hours)

@@ -61,6 +61,16 @@ def test_a_range_of_hours_lists_no_other_file(spark, tmp_path):
     assert read_raw_table(spark, str(tmp_path), (at(5 * HOUR), at(99 * HOUR))).isEmpty()
 
 
+def test_an_archive_without_files_is_empty(spark, feed, tmp_path):
+    streamed, delivered = tmp_path / "streamed", tmp_path / "delivered"
+    start_landing(feed.stream(), str(streamed), str(tmp_path / "checkpoint"), every=None).awaitTermination()
+    (delivered / "year=2025/month=01/day=01/hour=00").mkdir(parents=True)
+    for archive in (streamed, delivered):
+        assert read_raw_table(spark, str(archive)).isEmpty()
+        assert read_raw_table(spark, str(archive), (at(0), at(HOUR))).isEmpty()
+        assert compact_archive(spark, str(archive), str(tmp_path / "target")).isEmpty()
+
+
 def test_a_missing_archive_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_raw_table(spark, str(tmp_path / "mistyped"), (at(0), at(HOUR)))
