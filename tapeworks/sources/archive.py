@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.times import as_utc
 from tapeworks.operators.codec import cut_payloads, decode_messages
 from tapeworks.schemas import FOLDER, FOLDER_COLUMNS, MESSAGE_COLUMNS
-from tapeworks.sources.files import Folder
+from tapeworks.sources.files import Folder, count_input_files
 from tapeworks.sources.parquet import no_rows
 
 HourRange = tuple[datetime, datetime]
@@ -17,7 +17,7 @@ HourRange = tuple[datetime, datetime]
 
 _HOUR_FOLDER = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/hour=(\d\d)/"
 _TRADE_OBJECT_KEY = rf"^raw/trades/{_HOUR_FOLDER}[^/]+\z"
-_FILE_SCHEMA = f"{FOLDER}, value string"
+_FILE_SCHEMA = f"value string, {FOLDER}"
 
 
 def read_lines(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
@@ -111,8 +111,8 @@ def _read_text(spark: SparkSession, archive: str, hours: HourRange | None, whole
     paths = _existing_paths(spark, archive, hours)
     reader = spark.read.schema(_FILE_SCHEMA).option("basePath", archive)
     files = reader.text(paths, wholetext=whole_files) if paths else None
-    # Spark moves the folder columns behind the text only if it finds a file in an hourly folder.
-    if files is None or files.columns[0] != "value":
+    # Without any file, Spark would take the folder columns for further columns of the text.
+    if files is None or count_input_files(files) == 0:
         return no_rows(spark, f"{_FILE_SCHEMA}, file_name string, written_at timestamp")
     if hours is not None:
         first, end = (f"{_next_hour_start(moment):%Y%m%d%H}" for moment in hours)

@@ -3,7 +3,7 @@
 import hashlib
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -60,6 +60,11 @@ class OwnedFolder(Folder):
         self._file_system.deleteOnExit(self._location)
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())`` without fetching each name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def literal_glob(path: str) -> str:
     """A glob that matches just ``path``. File streams accept a single file only in this form."""
     escaped = re.sub(r"[\\*?\[\]{},]", lambda match: "\\" + match.group(), path.rstrip("/"))
