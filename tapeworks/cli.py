@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
 from importlib import import_module
 
@@ -96,6 +96,8 @@ def build_parser() -> argparse.ArgumentParser:
     both = add("land-and-refresh", _land_and_refresh, "archive", "checkpoint", "warehouse", shared=[source, strategy])
     both.add_argument("--as-of", type=datetime.fromisoformat, help="stage as a refresh then would (default: all days)")
     add("backfill", _backfill, "bucket", "warehouse", shared=[result])
+    tidy = add("compact-facts", _compact_facts, "warehouse")
+    tidy.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY", help="an event date")
 
     add("check", _check, "warehouse")
     add("audit", _audit, "warehouse", shared=[result])
@@ -221,6 +223,11 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(backfill_facts(warehouse, read_objects(spark, arguments.bucket), update_summary=True), arguments)
 
 
+def _compact_facts(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite some days of the fact table as few sorted files. Run it between refreshes."""
+    Warehouse(spark, arguments.warehouse).compact_facts(arguments.days)
+
+
 def _check(spark: SparkSession, arguments: Arguments) -> int:
     """Evaluate the warehouse's column checks. Exits with 1 if any fails."""
     outcomes = Warehouse(spark, arguments.warehouse).check().collect()

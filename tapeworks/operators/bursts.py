@@ -49,3 +49,11 @@ def join_fragments(fragments: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
         )
         .select(*BURST_COLUMNS)
     )
+
+
+def burst_changes(known: DataFrame, ticks: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """The bursts that further ticks bring about (``is_new``), and the ``known`` ones that they absorb."""
+    merged = join_fragments(burst_fragments(ticks, gap_ms).unionByName(known), gap_ms)
+    both = merged.withColumn("sign", F.lit(1)).unionByName(known.withColumn("sign", F.lit(-1)))
+    net = both.groupBy(*BURST_COLUMNS).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+    return net.select(*BURST_COLUMNS, (F.col("sign") > 0).alias("is_new"))

@@ -20,6 +20,7 @@ def backfill_facts(warehouse: Warehouse, objects: DataFrame, update_summary: boo
     each with the ``object_key`` that it came from. ``update_summary`` recomputes the hours of all
     delivered trades, not just of the inserted ones, so that a rerun completes an interrupted call.
     """
+    warehouse.facts.recover()
     # A few rows can hold most of the text, so the bodies are evened out before they are parsed.
     payloads = cut_payloads(with_folder(objects.hint("rebalance")), "body")
     candidates = loadable_trades(decode_messages(payloads, "payload"), require_identity=True)

@@ -36,6 +36,7 @@ def load_facts(
     """Stage the landing days that end at ``as_of``, or all if it is None, and load the facts."""
     reconciling = strategy is Strategy.RECONCILE
     lookback_days = strategy.lookback_days if lookback_days is None else lookback_days
+    warehouse.facts.recover()
     warehouse.stage(raw, as_of, lookback_days, require_identity=reconciling)
     load = warehouse.reconcile_facts if reconciling else warehouse.append_facts
     write_together(warehouse.spark, load, warehouse.quarantine_staged)

@@ -1,6 +1,7 @@
 """The stored tables of the batch path, and the loads that fill them."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tapeworks.operators.trades import (
 from tapeworks.schemas import FOLDER, FOLDER_COLUMNS
 from tapeworks.sources.id_ranges import possible_copies
 from tapeworks.sources.parquet import write_together
-from tapeworks.sources.tables import ParquetTable
+from tapeworks.sources.tables import ParquetTable, Partition
 
 _STAGING = (
     "symbol string, price_usd double, quantity double, trade_id bigint, event_timestamp timestamp, "
@@ -142,17 +143,30 @@ class Warehouse:
         self.resummarise(trade_facts(self.staged()))
 
     def resummarise(self, trades: DataFrame) -> None:
-        """Replace the summary rows of the symbols and hours in which ``trades`` lie."""
+        """Replace the summary rows of the symbols and hours in which ``trades`` lie.
+
+        A month that the summary lacks, be it new or lost in an interrupted swap, is built in full.
+        """
         days = [day for day in self.facts.partitions_of(trades) if day is not None]
-        if not days:
+        months = set(map(_month_of, days))
+        if not months:
             return
-        months = {f"{day[:7]}-01" for day in days}
+        absent = months - set(self.summary.partitions())
+        built = hourly_summary(self.facts.read(day for day in self.facts.partitions() if _month_of(day) in absent))
+
         affected = trades.select("symbol", trade_hour()).distinct()
-        fresh = hourly_summary(self.facts.read(days)).join(affected, _SYMBOL_HOUR, "inner")
+        revised = hourly_summary(self.facts.read(day for day in days if _month_of(day) not in absent))
         kept = self.summary.read(months).join(affected, _SYMBOL_HOUR, "left_anti")
-        merged = fresh.unionByName(kept, allowMissingColumns=True)
+        merged = built.unionByName(revised.join(affected, _SYMBOL_HOUR)).unionByName(kept, allowMissingColumns=True)
         self.summary.replace(self.summary.rebalanced(merged), months)
 
+    def compact_facts(self, days: Iterable[date]) -> None:
+        """Rewrite the small files that frequent loads leave in these days as few large ones.
+
+        Each file is sorted by symbol and time, so that queries on either can skip most of it.
+        """
+        self.facts.compact([day.isoformat() for day in days], order=["symbol", "event_timestamp"])
+
     def stored_keys(self, incoming: DataFrame) -> DataFrame:
         """The distinct keys of the stored facts that ``incoming`` trades might repeat."""
         return possible_copies(self.facts, trade_facts(incoming)).select(*TRADE_KEY).distinct()
@@ -173,6 +187,10 @@ def high_water_mark(table: ParquetTable, column: str) -> datetime | None:
     return None
 
 
+def _month_of(day: Partition) -> Partition:
+    return day and f"{day[:7]}-01"
+
+
 def _is_past(mark: datetime | None, target: ParquetTable) -> Column:
     """Which trades an append takes. Only an empty target takes those without a time."""
     if mark is not None:

@@ -1,5 +1,6 @@
 """Stored tables: plain Parquet folders with one partition column, readable by any engine."""
 
+import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -16,6 +17,7 @@ Partition = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADDED_COLUMNS = "_added_columns"
+_SAFETY_COPIES = "_safety_copies"
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,7 @@ class ParquetTable:
         Keys are non-null and are matched within a partition, so ``drop`` needs the partition
         column too. Both inputs are read more than once. Repeating the call changes nothing.
         """
+        self.recover()
         if not self.partitions():
             self.append(self.rebalanced(rows))
             return
@@ -102,17 +105,41 @@ class ParquetTable:
         touched = self.partitions_of(outdated)
         if touched:
             kept = self.read(touched).join(outdated, match, "left_anti")
-            self.replace(self.rebalanced(rows.unionByName(kept, allowMissingColumns=True)), touched)
+            self._replace_from_copy(self.rebalanced(rows.unionByName(kept, allowMissingColumns=True)), touched)
 
     def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Take out the stored rows that have the keys and partition of any of ``rows``."""
         if self.partitions():
             self.upsert(no_rows(self.spark, self.schema()), keys, drop=rows)
 
+    def compact(self, partitions: Sequence[Partition], order: Sequence[str]) -> None:
+        """Rewrite the partitions with the same rows, in files of even size that are sorted by ``order``."""
+        self.recover()
+        rows = self.rebalanced(self.read(partitions)).sortWithinPartitions(self.partition_column, *order)
+        self._replace_from_copy(rows, partitions)
+
+    def recover(self) -> None:
+        """Put back any partition that was lost when an upsert or compaction died while swapping it."""
+        copies = Folder(self.spark, f"{self.path}/{_SAFETY_COPIES}")
+        for folder in (copies / name for name in reversed(copies.names())):
+            lost = set(self._at(folder).partitions()) - set(self.partitions())
+            if lost and (folder / "_SUCCESS").exists():
+                self.replace_partitions(self._at(folder).read(lost))
+
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition becomes one file and a large one is split by size."""
         return rows.hint("rebalance", self.partition_column)
 
+    def _replace_from_copy(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        """Spark deletes a partition before it moves the new one in, so a copy outlasts that moment."""
+        folder = Folder(self.spark, f"{self.path}/{_SAFETY_COPIES}").create_child(str(time.time_ns()))
+        self._at(folder).append(rows)
+        self.replace(self._at(folder).read(), partitions)
+        folder.remove()
+
+    def _at(self, folder: Folder) -> "ParquetTable":
+        return ParquetTable(self.spark, folder.path, self.declared_schema, self.partition_column)
+
     def _match_columns(self, keys: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*keys, self.partition_column]))
 

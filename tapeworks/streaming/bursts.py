@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeworks.functions.times import utc_date
-from tapeworks.operators.bursts import BURST_COLUMNS, BURSTS, GAP_MS, burst_fragments, join_fragments
+from tapeworks.functions.times import utc_hour_label
+from tapeworks.operators.bursts import BURST_COLUMNS, BURSTS, GAP_MS, burst_changes
 from tapeworks.operators.ticks import decode_tick_fields, market_ticks
 from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.runtime import Journal, start_batches
@@ -14,8 +14,8 @@ UPDATE_INTERVAL = "30 seconds"
 
 
 def bursts_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Bursts by the day on which they end, so that those still open lie in the newest partitions."""
-    return ParquetTable(spark, path, f"{BURSTS}, end_date date", "end_date")
+    """Bursts by the hour in which they end, so that those still open lie in the newest partitions."""
+    return ParquetTable(spark, path, f"{BURSTS}, end_hour string", "end_hour")
 
 
 def start_bursts(
@@ -29,11 +29,9 @@ def start_bursts(
     journal = Journal(records.sparkSession, checkpoint, "bursts")
 
     def merge(ticks: DataFrame, batch_id: int) -> None:
-        reopened = _within_reach(table, ticks)
-        merged = join_fragments(burst_fragments(ticks).unionByName(reopened))
-        both = merged.withColumn("stays", F.lit(True)).unionByName(reopened.withColumn("stays", F.lit(False)))
-        changes = journal.decide(batch_id, both.withColumn("end_date", utc_date(F.unix_millis("burst_end"))))
-        table.upsert(changes.where("stays").drop("stays"), ["symbol", "burst_start"], drop=changes)
+        changes = burst_changes(_within_reach(table, ticks), ticks)
+        changes = journal.decide(batch_id, changes.withColumn("end_hour", utc_hour_label(F.col("burst_end"))))
+        table.upsert(changes.where("is_new").drop("is_new"), ["symbol", "burst_start"], drop=changes)
 
     ticks = market_ticks(decode_tick_fields(records)).select("symbol", "trade_time_ms", "price")
     return start_batches(ticks, merge, checkpoint, every)
@@ -41,11 +39,11 @@ def start_bursts(
 
 def _within_reach(table: ParquetTable, ticks: DataFrame) -> DataFrame:
     """The stored bursts that end no more than a gap before their symbol's earliest new tick."""
-    days = table.partitions()
-    if not days:
+    hours = table.partitions()
+    if not hours:
         return table.read().select(*BURST_COLUMNS)
-    reach = F.min("trade_time_ms") - GAP_MS
-    first_day = ticks.agg(utc_date(reach).cast("string")).first()[0]
-    recent = table.read([day for day in days if first_day is not None and day >= first_day])
-    reaches = ticks.groupBy("symbol").agg(F.timestamp_millis(reach).alias("reach"))
+    reach = F.timestamp_millis(F.min("trade_time_ms") - GAP_MS)
+    first_hour = ticks.agg(utc_hour_label(reach)).first()[0]
+    recent = table.read([hour for hour in hours if first_hour is not None and hour >= first_hour])
+    reaches = ticks.groupBy("symbol").agg(reach.alias("reach"))
     return recent.join(reaches, "symbol").where(F.col("burst_end") >= F.col("reach")).select(*BURST_COLUMNS)

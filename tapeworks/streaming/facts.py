@@ -37,6 +37,7 @@ def start_fact_load(
     Copies may arrive any time apart, so the table itself is the memory and not streaming state,
     which would have to grow forever or forget.
     """
+    facts.recover()
 
     def load(screened: DataFrame, batch_id: int) -> None:
         is_rejected = F.col("error_type").isNotNull()

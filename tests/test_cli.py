@@ -22,8 +22,11 @@ def test_trades_flow_from_publishing_to_checked_tables(spark, run, tmp_path, cap
     write_tables(tmp_path, raw_trades=TRADES)
     run("publish --raw-table ~/raw_trades.parquet --stream ~/stream")
     run("land --stream ~/stream --archive ~/archive --checkpoint ~/landing --once")
-    run("compact --archive ~/archive --target ~/compacted")
+    run("compact --archive ~/archive --target ~/compacted --hours 2024-12-31T23 2025-01-01T01")
     run("refresh --archive ~/compacted --warehouse ~/warehouse --as-of 2025-01-01T00:10")
+    run("compact-facts --warehouse ~/warehouse 2025-01-01")
+    run("audit --warehouse ~/warehouse --output ~/findings")
+    assert spark.read.parquet(f"{tmp_path}/findings").isEmpty()
     run("sql --warehouse ~/warehouse --output ~/result 'SELECT trade_count, avg_price_usd FROM hourly_summary'")
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(2, 15.0)]
 

@@ -1,5 +1,6 @@
 """Stored tables, snapshots and scratch folders."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -59,6 +60,30 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert table.read(["2024-12-30"]).inputFiles() == monday_files
 
 
+def test_an_upsert_that_dies_between_delete_and_rename_loses_nothing(spark, table, monkeypatch):
+    def die_halfway(self, _rows, _partitions):
+        shutil.rmtree(f"{self.path}/day={TUESDAY}")
+        raise OSError("power cut")
+
+    new_row = frame(spark, [(5, "new", TUESDAY)], SCHEMA)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(ParquetTable, "replace", die_halfway)
+        table.upsert(new_row, ["id"])
+    table.upsert(new_row, ["id"])
+    table.upsert(frame(spark, [(5, "newer", TUESDAY)], SCHEMA), ["id"])
+    table.recover()
+    assert rows_of(spark.read.parquet(table.path).drop("day")) == [(1, "a"), (2, "b"), (3, "c"), (5, "newer")]
+
+
+def test_compaction_leaves_one_sorted_file_with_the_same_rows(spark, table):
+    table.append(frame(spark, [(9, "z", TUESDAY), (0, "y", TUESDAY), (0, "y", TUESDAY)], SCHEMA).repartition(3))
+    before = rows_of(table.read())
+    table.compact([str(TUESDAY), "2030-01-01"], order=["id"])
+    tuesday = table.read([str(TUESDAY)])
+    assert rows_of(table.read()) == before
+    assert len(tuesday.inputFiles()) == 1 and [row.id for row in tuesday.collect()] == [0, 0, 2, 9]
+
+
 def test_added_columns_survive_narrower_writes(spark, table):
     table.append(frame(spark, [(4, "d", TUESDAY, 9)], f"{SCHEMA}, extra int"))
     table.upsert(frame(spark, [(2, "changed", TUESDAY)], SCHEMA), ["id"])

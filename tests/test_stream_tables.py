@@ -80,6 +80,16 @@ def test_late_ticks_extend_and_bridge_bursts(spark, feed, follow, tmp_path):
     assert table.read().count() == 4
 
 
+def test_a_late_tick_rewrites_only_the_hour_of_its_burst(spark, feed, tmp_path):
+    table, files = bursts_table(spark, str(tmp_path / "bursts")), []
+    for delivery in (ticks((10, 1), (4000, 2)), ticks((20, 3))):
+        feed.deliver(*delivery)
+        start_bursts(feed.stream(), table, str(tmp_path / "checkpoint"), None).awaitTermination()
+        files.append(table.read(["2025-01-01T01"]).inputFiles())
+    assert files[0] == files[1] != []
+    assert rows_of(table.read().select("tick_count")) == [(1,), (2,)]
+
+
 def test_alerts_follow_the_final_averages(spark, feed, follow, tmp_path):
     table = alerts_table(spark, str(tmp_path / "alerts"))
     follow(

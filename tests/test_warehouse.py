@@ -1,5 +1,7 @@
 """The batch path on seven trades that show where appending and reconciling differ."""
 
+import shutil
+
 import pytest
 
 from tapeworks.functions.times import DAY, HOUR, MINUTE
@@ -101,6 +103,13 @@ def test_a_rerun_repairs_a_stop_between_facts_and_summary(spark, warehouse):
     assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))
 
 
+def test_a_rerun_rebuilds_a_summary_month_lost_in_an_interrupted_swap(spark, warehouse):
+    refresh(warehouse, frame(spark, [trade(8, -DAY), trade(9, 9 * DAY), *TRADES]), None)
+    shutil.rmtree(f"{warehouse.summary.path}/trade_month=2025-01-01")
+    refresh(warehouse, frame(spark, TRADES), NOON)
+    assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))
+
+
 def test_the_audit_finds_a_summary_that_the_facts_have_left_behind(spark, warehouse):
     warehouse.rebuild_summary(frame(spark, [TRADES[0], TRADES[5], trade(9, 0, s="GONE", e_time=None)]))
     warehouse.rebuild_facts(frame(spark, TRADES))
