@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapeworks.functions.numbers import is_finite
 from tapeworks.functions.times import DAY, MINUTE, SECOND, floor_to, period_start
 from tapeworks.operators.ordered import with_earlier_max, with_position, with_previous
+from tapeworks.operators.relational import as_lookup
 
 ALARM = "ALARM"
 OK = "OK"
@@ -64,18 +65,14 @@ def match_rules(metrics: DataFrame, rules: Sequence[AlarmRule] = STANDARD_RULES)
 
 
 def match_rule_table(metrics: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair samples with a table of rules, ignoring those that cannot be evaluated.
-
-    A rule without a resource watches each resource. Spark broadcasts the rules if their size
-    allows it, and otherwise splits the shuffle partitions of a busy metric.
-    """
+    """Pair samples with the usable ones of a table of rules. A rule without a resource watches each."""
     valid = rules.where(
         F.col("statistic").isin(*_STATISTICS)
         & F.col("comparison").isin(*_COMPARISONS)
         & (F.col("period_seconds") >= 1)
     ).withColumnsRenamed({"alarm_name": "alarm", "resource": "scope"})
     in_scope = F.col("scope").isNull() | (F.col("scope") == F.col("resource"))
-    return usable_samples(metrics).join(valid, "metric").where(in_scope)
+    return usable_samples(metrics).join(as_lookup(valid), "metric").where(in_scope)
 
 
 def period_totals(matched: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.times import DAY, MINUTE, SECOND, as_utc, calendar_ms, floor_to, whole_second
 from tapeworks.operators.ordered import with_earlier_max
+from tapeworks.operators.relational import as_lookup
 
 # The ages, in seconds, beyond which the raw table counts as stale.
 WARN_AFTER_SECONDS = 1800
@@ -36,7 +37,7 @@ def freshness_at_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     minute = floor_to(arrival, MINUTE * 1000)
     in_span = (minute == F.col("minute_us")) & (arrival >= F.col("from_us")) & (arrival < F.col("start_us"))
     last_instant = F.coalesce("start_us", minute + MINUTE * 1000) - 1
-    landed = raw.join(spans, in_span, "left").select(
+    landed = raw.join(as_lookup(spans), in_span, "left").select(
         last_instant.alias("instant_us"), calendar_ms(F.col("e_time")).alias("e_time")
     )
 

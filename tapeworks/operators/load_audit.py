@@ -7,13 +7,13 @@ run lifts the high-water mark to the row's time or beyond. So each row is matche
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import DAY, MINUTE, floor_to, folder_parts
+from tapeworks.functions.times import DAY, MINUTE, floor_to, utc_date
 from tapeworks.operators.ordered import with_earlier_max
+from tapeworks.operators.relational import as_lookup
 from tapeworks.sources.scratch import materialize
 
 _DAY_US = DAY * 1000
 _MINUTE_US = MINUTE * 1000
-_DATE_PARTS = ("year", "month", "day")
 
 
 def run_ledger(trades: DataFrame, runs: DataFrame) -> DataFrame:
@@ -85,22 +85,22 @@ def _with_first_run(trades: DataFrame, starts: DataFrame, how: str) -> DataFrame
     """
     first_minute = floor_to(F.coalesce("previous_us", "day_us"), _MINUTE_US)
     minutes = F.sequence(first_minute, floor_to(F.col("start_us"), _MINUTE_US), F.lit(_MINUTE_US))
-    run_date = folder_parts(F.col("started_at"))
-    schedule = starts.select(
-        "*",
-        F.explode(minutes).alias("minute_us"),
-        *(run_date[part].alias(f"run_{part}") for part in _DATE_PARTS),
-    )
+    run_date = utc_date(F.unix_millis("started_at")).cast("string")
+    schedule = starts.select("*", F.explode(minutes).alias("minute_us"), run_date.alias("run_date"))
 
     arrival = F.unix_micros("arrival_ts")
-    landing_day = F.unix_date(F.concat_ws("-", *_DATE_PARTS).try_cast("date")).cast("bigint") * _DAY_US
+    landing_date = F.concat_ws("-", "year", "month", "day")
+    midnight = F.unix_date(landing_date.try_cast("date")).cast("bigint") * _DAY_US
+    placed = trades.withColumns(
+        {"landing_date": landing_date, "ready_us": floor_to(F.greatest(arrival, midnight), _MINUTE_US)}
+    )
     conditions = [
-        *(F.col(part) == F.col(f"run_{part}") for part in _DATE_PARTS),
-        floor_to(F.greatest(arrival, landing_day), _MINUTE_US) == F.col("minute_us"),
+        F.col("ready_us") == F.col("minute_us"),
+        F.col("landing_date") == F.col("run_date"),
         arrival < F.col("start_us"),
         F.col("previous_us").isNull() | (arrival >= F.col("previous_us")),
     ]
-    return trades.join(schedule, conditions, how)
+    return placed.join(as_lookup(schedule), conditions, how)
 
 
 def _outcome() -> Column:

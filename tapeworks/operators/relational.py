@@ -7,7 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.sources.scratch import materialize
+
 ROWS_PER_TASK = 500_000
+BROADCAST_ROWS = 500_000
 
 # A group outside this many largest ones holds under a ten-thousandth of the rows.
 _SPLIT_GROUPS = 10_000
@@ -46,6 +49,15 @@ def nulls_last(*names: str) -> list[Column | str]:
     return [term for name in names for term in (F.col(name).isNull(), name)]
 
 
+def as_lookup(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Prepare a narrow table that is normally small, such as a schedule, for joining to a large one.
+
+    It is broadcast if a count shows at most ``max_rows``. Beyond that it is stored, because Spark
+    splits the skewed partitions of a join only if both sides come straight from a shuffle.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else materialize(rows)
+
+
 def join_groups(
     rows: DataFrame,
     groups: DataFrame,

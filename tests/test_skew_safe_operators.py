@@ -13,7 +13,7 @@ from tapeworks.functions.times import DAY
 from tapeworks.operators.components import component_sizes
 from tapeworks.operators.ordered import order_statistics, percentile_rank, with_earlier_max, with_position, with_previous
 from tapeworks.operators.price_series import exponential_smoothing
-from tapeworks.operators.relational import join_groups
+from tapeworks.operators.relational import as_lookup, join_groups
 from tapeworks.operators.ticks import WINDOW_MS
 from tapeworks.operators.value_bars import value_bars
 from tapeworks.queries import market
@@ -73,6 +73,21 @@ def test_a_large_group_of_copies_is_joined_in_many_tasks(spark):
     assert max(Counter(task for key, _, task in placed if key == -1).values()) < 1000
 
 
+@pytest.mark.parametrize("max_rows", [1000, 10])
+def test_a_lookup_spreads_a_hot_key_whether_or_not_it_is_broadcast(spark, max_rows):
+    ids = spark.range(0, 30_000, numPartitions=16)
+    rows = ids.withColumn("key", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 100))
+    lookup = spark.range(200).groupBy((F.col("id") % 100).alias("key")).count()
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with scoped_settings(spark, SMALL_TASKS | small_partitions):
+        tasks = rows_of(rows.join(as_lookup(lookup, max_rows), "key").select("id", F.spark_partition_id()))
+    assert len(tasks) == 30_000
+    assert max(Counter(task for _, task in tasks).values()) < 6000
+
+
 def plain_bars(trades, threshold):
     bars = []
     ordered = sorted(trades, key=lambda row: (*row[:2], row[2] is not None, row[2] or 0, *row[3:]))
