@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeworks.functions.times import SECOND
 from tapeworks.operators.codec import encode_records
 from tapeworks.operators.freshness import freshness_at
+from tapeworks.operators.quality import PER_SYMBOL_CHECKS, WAREHOUSE_CHECKS
 from tapeworks.operators.serving import key_census, served_prices
 from tapeworks.operators.ticks import decode_tick_fields, live_ticks, market_ticks, watermarked_averages
 from tapeworks.operators.trades import landing_days
@@ -99,7 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
     tidy = add("compact-facts", _compact_facts, "warehouse")
     tidy.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY", help="an event date")
 
-    add("check", _check, "warehouse")
+    check = add("check", _check, "warehouse")
+    check.add_argument("--ids-per-symbol", action="store_true", help="let different symbols share a trade id")
     add("audit", _audit, "warehouse", shared=[result])
     add("freshness", _freshness, shared=[raw, clock])
     add("prices", _prices, "store", shared=[result])
@@ -230,7 +232,8 @@ def _compact_facts(spark: SparkSession, arguments: Arguments) -> None:
 
 def _check(spark: SparkSession, arguments: Arguments) -> int:
     """Evaluate the warehouse's column checks. Exits with 1 if any fails."""
-    outcomes = Warehouse(spark, arguments.warehouse).check().collect()
+    checks = PER_SYMBOL_CHECKS if arguments.ids_per_symbol else WAREHOUSE_CHECKS
+    outcomes = Warehouse(spark, arguments.warehouse).check(checks).collect()
     for outcome in outcomes:
         verdict = "passed" if outcome.passed else f"{outcome.failures} failures"
         print(f"{outcome.table_name}.{outcome.column_name} {outcome.check_name}: {verdict}")

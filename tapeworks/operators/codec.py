@@ -69,5 +69,10 @@ def cut_payloads(rows: DataFrame, text: str) -> DataFrame:
     """Replace a column of delivered text by one row per ``payload`` in it, with its ``position``."""
     others = [name for name in rows.columns if name != text]
     pieces = rows.select(*others, F.posexplode(split_payloads(F.col(text))).alias("position", "payload"))
-    stripped = pieces.withColumn("payload", F.btrim("payload", F.lit(WHITE_SPACE)))
+    return strip_payloads(pieces)
+
+
+def strip_payloads(rows: DataFrame) -> DataFrame:
+    """Remove the white space around each ``payload``, and the rows that hold nothing else."""
+    stripped = rows.withColumn("payload", F.btrim("payload", F.lit(WHITE_SPACE)))
     return stripped.where(F.col("payload") != "")

@@ -33,7 +33,7 @@ def late_ticks(records: DataFrame) -> DataFrame:
 
 def update_log(records: DataFrame) -> DataFrame:
     """Every published update: a window's running count and mean after each batch that adds to it."""
-    cells = _cells(records)
+    cells = materialize(_cells(records))
     accepted = cells.join(_with_watermark(_batches(cells)), "batch_start").where(
         F.col("window_start").isNotNull() & ~_has_expired(F.col("window_start"))
     )
@@ -50,7 +50,7 @@ def update_log(records: DataFrame) -> DataFrame:
 
 def batch_statistics(records: DataFrame) -> DataFrame:
     """Per batch: the records read, the ticks among them, those dropped and the rows published."""
-    cells = _cells(records)
+    cells = _window_cells(records)
     batches = _batches(cells)
     is_late = _has_expired(F.col("window_start"))
     counts = (
@@ -60,7 +60,7 @@ def batch_statistics(records: DataFrame) -> DataFrame:
             F.sum("records").alias("record_count"),
             F.sum("ticks").alias("tick_count"),
             F.sum(F.when(is_late, F.col("ticks")).otherwise(0)).alias("late_count"),
-            F.count_if((F.col("ticks") > 0) & ~is_late).alias("row_count"),
+            F.sum(F.when(is_late, 0).otherwise(F.col("symbols"))).alias("row_count"),
         )
     )
     numbers = with_position(batches.select("batch_start"), [], "batch_start", _day_of_batch(), "batch_id")
@@ -69,12 +69,7 @@ def batch_statistics(records: DataFrame) -> DataFrame:
 
 def losses_by_allowance(records: DataFrame, allowances_seconds: Sequence[int]) -> DataFrame:
     """How many ticks the live job would drop with each of these lateness allowances."""
-    placed = _placed(records).where(F.col("tick_time").isNotNull())
-    cells = materialize(
-        placed.groupBy("batch_start", _window_of_tick().alias("window_start")).agg(
-            F.count("*").alias("ticks"), F.max("tick_time").alias("last_tick")
-        )
-    )
+    cells = _window_cells(records).where(F.col("ticks") > 0)
     allowance = F.explode(F.lit(sorted(set(allowances_seconds))).cast("array<bigint>"))
     held_until = F.timestamp_millis(F.unix_millis("window_start") + F.col("allowance_seconds") * SECOND)
     late = F.sum(F.when(_has_expired(held_until), F.col("ticks")).otherwise(0))
@@ -97,16 +92,24 @@ def _placed(records: DataFrame) -> DataFrame:
 
 
 def _cells(records: DataFrame) -> DataFrame:
-    """One stored row per batch, symbol and window, so that payloads are parsed only once."""
-    grouped = _placed(records).groupBy("batch_start", "symbol", _window_of_tick().alias("window_start"))
-    return materialize(
-        grouped.agg(
-            F.count("*").alias("records"),
-            F.count("tick_time").alias("ticks"),
-            F.sum("price").alias("price_sum"),
-            F.max("tick_time").alias("last_tick"),
-        )
+    """One row per batch, symbol and window."""
+    return _placed(records).groupBy("batch_start", "symbol", _window_of_tick().alias("window_start")).agg(
+        F.count("*").alias("records"),
+        F.count("tick_time").alias("ticks"),
+        F.sum("price").alias("price_sum"),
+        F.max("tick_time").alias("last_tick"),
+    )
+
+
+def _window_cells(records: DataFrame) -> DataFrame:
+    """One stored row per batch and window. Payloads are parsed once, and even a huge batch is small."""
+    totals = _cells(records).groupBy("batch_start", "window_start").agg(
+        F.sum("records").alias("records"),
+        F.sum("ticks").alias("ticks"),
+        F.count("symbol").alias("symbols"),
+        F.max("last_tick").alias("last_tick"),
     )
+    return materialize(totals)
 
 
 def _batches(cells: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Column checks on the warehouse tables. They report failures and never change or stop anything."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import or_
 
@@ -13,9 +13,12 @@ from tapeworks.operators.trades import BUY, SELL
 
 @dataclass(frozen=True)
 class TableChecks:
+    """The checks on one table. A ``unique`` column may repeat where ``unique_within`` columns differ."""
+
     not_null: Sequence[str] = ()
     unique: Sequence[str] = ()
     accepted_values: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    unique_within: Sequence[str] = ()
 
 
 REQUIRED_TRADE_COLUMNS = ("symbol", "trade_id", "price_usd", "quantity", "event_timestamp")
@@ -28,6 +31,8 @@ WAREHOUSE_CHECKS = {
     "facts": TableChecks(REQUIRED_TRADE_COLUMNS, ["trade_id"], {"trade_side": TRADE_SIDES}),
     "summary": TableChecks(["summary_id", "symbol", "trade_hour"], ["summary_id"]),
 }
+# The same for a feed of many symbols that each number their own trades.
+PER_SYMBOL_CHECKS = {table: replace(checks, unique_within=["symbol"]) for table, checks in WAREHOUSE_CHECKS.items()}
 
 
 def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,9 +43,9 @@ def null_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.where(F.col("column_name").isNotNull())
 
 
-def repeated_values(rows: DataFrame, column: str, *details: Column) -> DataFrame:
+def repeated_values(rows: DataFrame, column: str, *details: Column, within: Sequence[str] = ()) -> DataFrame:
     """The non-null values that occur more than once, with ``row_count`` and any further aggregates."""
-    counted = rows.where(F.col(column).isNotNull()).groupBy(column)
+    counted = rows.where(F.col(column).isNotNull()).groupBy(column, *within)
     return counted.agg(F.count("*").alias("row_count"), *details).where(F.col("row_count") > 1)
 
 
@@ -72,7 +77,8 @@ def check_tables(
             nulls = {name: F.count_if(F.col(name).isNull()) for name in declared.not_null}
             outcomes.append(_outcomes(rows, table, "not_null", nulls))
         for name in declared.unique:
-            outcomes.append(_outcomes(repeated_values(rows, name), table, "unique", {name: F.count("*")}))
+            repeated = repeated_values(rows, name, within=declared.unique_within)
+            outcomes.append(_outcomes(repeated, table, "unique", {name: F.count("*")}))
         for name, accepted in declared.accepted_values.items():
             outside = values_outside(rows, name, accepted)
             outcomes.append(_outcomes(outside, table, "accepted_values", {name: F.count("*")}))

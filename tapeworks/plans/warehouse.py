@@ -1,13 +1,13 @@
 """The stored tables of the batch path, and the loads that fill them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import from_epoch_ms
-from tapeworks.operators.quality import check_tables
+from tapeworks.operators.quality import WAREHOUSE_CHECKS, TableChecks, check_tables
 from tapeworks.operators.summary import SUMMARY, hourly_summary, summary_drift, trade_hour
 from tapeworks.operators.trades import (
     STAGED_COLUMNS,
@@ -64,10 +64,10 @@ class Warehouse:
         self.facts.read().createOrReplaceTempView("trade_facts")
         self.summary.read().createOrReplaceTempView("hourly_summary")
 
-    def check(self) -> DataFrame:
+    def check(self, checks: Mapping[str, TableChecks] = WAREHOUSE_CHECKS) -> DataFrame:
         """The outcome of every column check declared on staging, facts and summary."""
         tables = {"staging": self.staged(), "facts": self.facts.read(), "summary": self.summary.read()}
-        return check_tables(tables)
+        return check_tables(tables, checks)
 
     def audit_summary(self) -> DataFrame:
         """The symbol-hours in which the stored summary does not count the stored facts just once."""

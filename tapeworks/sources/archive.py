@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import as_utc
-from tapeworks.operators.codec import cut_payloads, decode_messages
+from tapeworks.operators.codec import cut_payloads, decode_messages, strip_payloads
 from tapeworks.schemas import FOLDER, FOLDER_COLUMNS, MESSAGE_COLUMNS
 from tapeworks.sources.files import Folder, count_input_files
 from tapeworks.sources.parquet import no_rows
@@ -36,8 +36,16 @@ def read_files(spark: SparkSession, archive: str, hours: HourRange | None = None
 
 
 def read_messages(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
-    """One row per archived payload: the raw trade columns, ``payload`` and ``is_corrupt``."""
-    return decode_messages(cut_payloads(read_lines(spark, archive, hours), "line"), "payload")
+    """One row per archived payload: the raw trade columns, ``payload`` and ``is_corrupt``.
+
+    The landing job writes one payload per line. In files of any other origin they may be joined.
+    """
+    lines = read_lines(spark, archive, hours)
+    if _is_streamed(Folder(spark, archive)):
+        payloads = strip_payloads(lines.withColumnRenamed("line", "payload"))
+    else:
+        payloads = cut_payloads(lines, "line").drop("position")
+    return decode_messages(payloads, "payload")
 
 
 def read_raw_table(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
@@ -124,13 +132,17 @@ def _existing_paths(spark: SparkSession, archive: str, hours: HourRange | None)
     root = Folder(spark, archive)
     if not root.exists():
         raise FileNotFoundError(f"there is no archive at {archive}")
-    # A streamed archive has a log of its committed files, which Spark consults only at the root.
-    if hours is None or (root / "_spark_metadata").exists():
+    # Spark consults a streamed archive's log of committed files only when reading from the root.
+    if hours is None or _is_streamed(root):
         return [archive]
     folders = (root / name for name in _folder_names(hours))
     return [folder.path for folder in folders if folder.exists()]
 
 
+def _is_streamed(archive: Folder) -> bool:
+    return (archive / "_spark_metadata").exists()
+
+
 def _folder_names(hours: HourRange) -> Iterator[str]:
     """The fewest day and hour folders that cover exactly ``hours``."""
     moment, end = map(_next_hour_start, hours)

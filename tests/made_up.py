@@ -37,6 +37,7 @@ _ODD_PAYLOADS = (
     *('{"s":"HOT","p":{"a":}}', '{"s":"HOT","t":1.0}', '{"s":"HOT","t":9223372036854775808}', '{"m":1}'),
     *('{"s":"HOT","t":{"s":"X"},"p":2.5,"q":0.000012}', '{"s":7,"p":true}', '{"t":8}{"t":9}', '{"t":8} and more'),
     *(' {\r\n"s" : "\\u96f2",\n"E":"pending","p":"1"}', '{"S":"HOT","via":{"s":"X","p":"1","T":1}}'),
+    *('{"s":"FIRST","E":1,"p":"1"}{"s":"SECOND","E":2,"p":"2"}', '{"s":"BRACES","note":"} {","E":3,"p":"3"}'),
 )
 
 

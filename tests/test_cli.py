@@ -43,6 +43,12 @@ def test_trades_flow_from_publishing_to_checked_tables(spark, run, tmp_path, cap
     assert check("recovered") == (0, [])
 
 
+def test_symbols_may_share_trade_ids_only_if_the_check_is_told_so(run, tmp_path):
+    write_tables(tmp_path, raw_trades=[trade(1, 0), trade(1, 0, s="BBB")])
+    run("rebuild --raw-table ~/raw_trades.parquet --warehouse ~/warehouse")
+    assert (run("check --warehouse ~/warehouse"), run("check --warehouse ~/warehouse --ids-per-symbol")) == (1, 0)
+
+
 @pytest.mark.parametrize(
     ("as_of", "status"), [("00:30:15", "pass"), ("00:30:16", "warn"), ("01:00:15", "warn"), ("01:00:16", "error")]
 )
