@@ -160,12 +160,13 @@ class Warehouse:
         merged = built.unionByName(revised.join(affected, _SYMBOL_HOUR)).unionByName(kept, allowMissingColumns=True)
         self.summary.replace(self.summary.rebalanced(merged), months)
 
-    def compact_facts(self, days: Iterable[date]) -> None:
-        """Rewrite the small files that frequent loads leave in these days as few large ones.
+    def compact_facts(self, days: Iterable[date] | None = None) -> None:
+        """Rewrite the small files that frequent loads leave in these days, or in all, as few large ones.
 
         Each file is sorted by symbol and time, so that queries on either can skip most of it.
         """
-        self.facts.compact([day.isoformat() for day in days], order=["symbol", "event_timestamp"])
+        partitions = self.facts.partitions() if days is None else [day.isoformat() for day in days]
+        self.facts.compact(partitions, order=["symbol", "event_timestamp"])
 
     def stored_keys(self, incoming: DataFrame) -> DataFrame:
         """The distinct keys of the stored facts that ``incoming`` trades might repeat."""

@@ -124,6 +124,14 @@ def backfill_missing_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*TRADE_COLUMNS, "object_key")
 
 
+def compact_trade_facts(spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = SCHEDULE) -> DataFrame:
+    """The facts of scheduled appends, rewritten as few files per day that are sorted by symbol and time."""
+    warehouse = _replay(spark, data_dir, schedule, load_facts, Strategy.APPEND)
+    warehouse.compact_facts()
+    warehouse.register_views()
+    return warehouse.facts.read().select(*TRADE_COLUMNS, "event_date")
+
+
 def summary_drift_audit(spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = SCHEDULE) -> DataFrame:
     """The summary hours that disagree with the facts after scheduled append-only refreshes."""
     return _replay(spark, data_dir, schedule, refresh, Strategy.APPEND).audit_summary()

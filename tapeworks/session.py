@@ -21,6 +21,12 @@ def build_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and then put back what the session had."""

@@ -7,6 +7,7 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeworks.session import runs_locally
 from tapeworks.sources.files import Folder
 from tapeworks.sources.parquet import write_parquet
 
@@ -38,10 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if context.master == "local" or context.master.startswith("local["):
+    if runs_locally(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tapeworks.session import left_unset, scoped_settings
+from tapeworks.session import left_unset, runs_locally, scoped_settings
 from tapeworks.sources.files import Folder, OwnedFolder
 from tapeworks.sources.parquet import WRITE_DEFAULTS, write_parquet
 
@@ -41,8 +41,12 @@ def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    defaults = dict(_DEFAULTS)
+    if runs_locally(spark):
+        # State partitions are never coalesced, and one machine cannot commit 200 within a trigger.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so they need to hold only until then.
-    with scoped_settings(spark, {**left_unset(spark, _DEFAULTS), **_PROMPT_WATERMARK}):
+    with scoped_settings(spark, {**left_unset(spark, defaults), **_PROMPT_WATERMARK}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

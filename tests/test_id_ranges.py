@@ -23,7 +23,7 @@ def facts(spark, tmp_path):
     """Six days in which a busy and a quiet symbol count up through ranges of very different size."""
     table = ParquetTable(spark, str(tmp_path / "facts"), SCHEMA, "event_date")
     steps = {"BUSY": 1_000_000, "QUIET": 10}
-    rows = [(symbol, n * step + extra, day(n)) for symbol, step in steps.items() for n in range(1, 7) for extra in (0, 5)]
+    rows = [(symbol, n * step + gap, day(n)) for symbol, step in steps.items() for n in range(1, 7) for gap in (0, 5)]
     table.append(frame(spark, rows, SCHEMA).coalesce(1))
     return table
 

@@ -99,7 +99,8 @@ def assert_good_clusters(profiles):
     features, clusters = np.array([row[1:4] for row in profiles]), np.array([row[4] for row in profiles])
     points = (features - features.mean(axis=0)) / np.where(np.ptp(features, axis=0), features.std(axis=0), np.inf)
     assert set(clusters) == {0, 1, 2, 3}
-    distances = ((points[:, None] - [points[clusters == cluster].mean(axis=0) for cluster in range(4)]) ** 2).sum(axis=2)
+    means = [points[clusters == cluster].mean(axis=0) for cluster in range(4)]
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.98
     assert distances[np.arange(len(points)), clusters].sum() <= 0.6 * (points**2).sum()
 

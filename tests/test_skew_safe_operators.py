@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tapeworks.functions.times import DAY
 from tapeworks.operators.components import component_sizes
-from tapeworks.operators.ordered import order_statistics, percentile_rank, with_earlier_max, with_position, with_previous
+from tapeworks.operators.ordered import (
+    order_statistics,
+    percentile_rank,
+    with_earlier_max,
+    with_position,
+    with_previous,
+)
 from tapeworks.operators.price_series import exponential_smoothing
 from tapeworks.operators.relational import as_lookup, join_groups
 from tapeworks.operators.ticks import WINDOW_MS
@@ -32,7 +38,8 @@ SMALL_TASKS = {
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_blocked_windows_equal_plain_ones(spark, keys):
     rng = random.Random(1)
-    values = [(rng.choice("aaab"), step, rng.choice([None, rng.randrange(999)])) for step in rng.sample(range(999), 150)]
+    steps = rng.sample(range(999), 150)
+    values = [(rng.choice("aaab"), step, rng.choice([None, rng.randrange(999)])) for step in steps]
     rows = frame(spark, values, "key string, step bigint, value bigint")
     block, series = F.floor(F.col("step") / 25), Window.partitionBy(*keys).orderBy("step")
 
