@@ -21,13 +21,15 @@ _FILE_SCHEMA = f"value string, {FOLDER}"
 
 
 def read_lines(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
-    """Each ``line`` of the archive, with its folder and its file's time as ``arrival_ts``.
+    """Each ``line`` of the archive, with its folder and ``arrival_ts``.
 
-    Folders are found anew on every call. No file outside ``hours`` is opened.
+    A line arrived when its file was written, but no later than the end of its folder's hour, since
+    files may have been copied or compacted. Folders are found anew on every call, and no file
+    outside ``hours`` is opened.
     """
-    return _read_text(spark, archive, hours).select(
-        F.col("value").alias("line"), *FOLDER_COLUMNS, F.col("written_at").alias("arrival_ts")
-    )
+    hour_end = F.concat(F.concat_ws("-", "year", "month", "day"), F.lit("T"), "hour", F.lit(":59:59.999999Z"))
+    arrival = F.least("written_at", hour_end.try_cast("timestamp")).alias("arrival_ts")
+    return _read_text(spark, archive, hours).select(F.col("value").alias("line"), *FOLDER_COLUMNS, arrival)
 
 
 def read_files(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:

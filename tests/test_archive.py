@@ -1,5 +1,6 @@
 """Landing, reading and compacting the raw archive. The broken payloads are made up for these tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tapeworks.queries.sql import shared_statement
 from tapeworks.sources.archive import read_lines, read_objects, read_raw_table, register_raw_table
 from tapeworks.streaming.landing import read_errors, read_good_records, start_landing, start_routing
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.made_up import at
+from tests.made_up import T0, at
 
 
 def put(archive: Path, hour: int, name: str, text: str) -> None:
@@ -61,6 +62,13 @@ def test_a_range_of_hours_lists_no_other_file(spark, tmp_path):
     assert read_raw_table(spark, str(tmp_path), (at(5 * HOUR), at(99 * HOUR))).isEmpty()
 
 
+def test_a_file_copied_later_still_arrived_within_its_hour(spark, tmp_path):
+    put(tmp_path, 0, "file", "{}")
+    assert rows_of(read_lines(spark, str(tmp_path)).select("arrival_ts")) == [(at(HOUR - 0.001),)]
+    os.utime(next(tmp_path.rglob("file")), (T0 / 1000 + 5,) * 2)
+    assert rows_of(read_lines(spark, str(tmp_path)).select("arrival_ts")) == [(at(5000),)]
+
+
 def test_an_archive_without_files_is_empty(spark, feed, tmp_path):
     streamed, delivered = tmp_path / "streamed", tmp_path / "delivered"
     start_landing(feed.stream(), str(streamed), str(tmp_path / "checkpoint"), every=None).awaitTermination()
