@@ -25,3 +25,9 @@ def is_finite(number: Column) -> Column:
 
 def is_positive_finite(number: Column) -> Column:
     return (number > 0) & (number < math.inf)
+
+
+def log_ratio(numerator: Column, denominator: Column) -> Column:
+    """The natural logarithm of a ratio of positive numbers, even if the ratio itself is out of range."""
+    ratio = numerator / denominator
+    return F.when(is_positive_finite(ratio), F.log(ratio)).otherwise(F.log(numerator) - F.log(denominator))

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeworks.functions.numbers import log_ratio
 from tapeworks.sources.scratch import materialize
 
 FEATURES = ("log_trades", "mean_log_value", "log_price_range")
@@ -29,7 +30,7 @@ def trading_profiles(trades: DataFrame, clusters: int = 4, min_trades: int = 20)
         .agg(
             F.count("*").alias("trades"),
             F.avg(F.log(price) + F.log("quantity")).alias("mean_log_value"),
-            F.log(F.max(price) / F.min(price)).alias("log_price_range"),
+            log_ratio(F.max(price), F.min(price)).alias("log_price_range"),
         )
         .where(F.col("trades") >= min_trades)
         .withColumn("log_trades", F.log("trades"))

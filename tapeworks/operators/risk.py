@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeworks.functions.numbers import log_ratio
 from tapeworks.functions.times import DAY, HOUR, MINUTE, floor_to, utc_date
 from tapeworks.operators.candles import closing_prices
 from tapeworks.operators.ordered import order_statistics, percentile_rank, with_previous
@@ -17,9 +18,8 @@ def daily_volatility(trades: DataFrame) -> DataFrame:
     minutes = (
         closing_prices(trades, MINUTE)
         .withColumn("event_date", utc_date(F.col("start_ms")))
-        .withColumns(
-            {"change": F.log(close / F.lag(close).over(today)), "of_peak": close / F.max(close).over(today)}
-        )
+        .withColumns({"previous": F.lag(close).over(today), "of_peak": close / F.max(close).over(today)})
+        .withColumn("change", log_ratio(close, F.col("previous")))
     )
     return minutes.groupBy("symbol", "event_date").agg(
         F.count("*").alias("traded_minutes"),
@@ -32,7 +32,7 @@ def hourly_returns(trades: DataFrame) -> DataFrame:
     """``(symbol, hour_ms, log_return)``: each hourly close against the symbol's previous one."""
     block = floor_to(F.col("start_ms"), 30 * DAY)
     closes = with_previous(closing_prices(trades, HOUR), ["symbol"], "start_ms", block, ["close"])
-    change = F.log(F.col("close") / F.col("previous.close"))
+    change = log_ratio(F.col("close"), F.col("previous.close"))
     returns = closes.select("symbol", F.col("start_ms").alias("hour_ms"), change.alias("log_return"))
     return returns.where(F.col("log_return").isNotNull())
 

@@ -1,5 +1,6 @@
 """Stored tables: plain Parquet folders with one partition column, readable by any engine."""
 
+import logging
 import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADDED_COLUMNS = "_added_columns"
 _SAFETY_COPIES = "_safety_copies"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -145,7 +148,9 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         self._admit_columns(rows.schema)
+        started = time.monotonic()
         write_parquet(rows, self.path, [self.partition_column], mode)
+        logger.info("%s to %s took %.1f s", mode, self.path, time.monotonic() - started)
 
     def _admit_columns(self, incoming: StructType) -> None:
         """Note new columns in a file without rows, so that readers need not open every footer."""

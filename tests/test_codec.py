@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tapeworks.functions.numbers import to_number
+from tapeworks.functions.numbers import log_ratio, to_number
 from tapeworks.functions.times import folder_parts, parse_iso_instant, utc_text, whole_second
 from tapeworks.operators.codec import cut_payloads, decode_messages, encode_records, validate_records
 from tapeworks.queries.ingest import publish_trade_records
@@ -120,6 +120,12 @@ def test_only_plain_numerals_are_numeric(spark):
     assert_same_rows(texts.select("text", to_number(F.col("text"))), expected)
 
 
+def test_a_log_ratio_stays_finite_where_the_ratio_does_not(spark):
+    expected = [(6.0, 3.0, math.log(2)), (1e300, 1e-300, 600 * math.log(10)), (1e-300, 1e300, -600 * math.log(10))]
+    pairs = frame(spark, [row[:2] for row in expected], "above double, below double")
+    assert_same_rows(pairs.select("*", log_ratio(F.col("above"), F.col("below"))), expected)
+
+
 def test_clock_readings_are_floored_and_absurd_ones_are_null(spark):
     expected = [(T0 + 999, at(0)), (-1, datetime(1969, 12, 31, 23, 59, 59)), (2**63 - 1, None), (-(2**63), None)]
     readings = frame(spark, [row[:1] for row in expected], "ms bigint")
