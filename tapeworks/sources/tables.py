@@ -19,6 +19,7 @@ Partition = str | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADDED_COLUMNS = "_added_columns"
 _SAFETY_COPIES = "_safety_copies"
+_RECOVERED = "_recovered"
 
 logger = logging.getLogger(__name__)
 
@@ -122,12 +123,16 @@ class ParquetTable:
         self._replace_from_copy(rows, partitions)
 
     def recover(self) -> None:
-        """Put back any partition that was lost when an upsert or compaction died while swapping it."""
+        """Put back any partition that was lost when an upsert or compaction died while swapping it.
+
+        A copy left by such a run is used once only, so that a partition expired later stays away.
+        """
         copies = Folder(self.spark, f"{self.path}/{_SAFETY_COPIES}")
         for folder in (copies / name for name in reversed(copies.names())):
-            lost = set(self._at(folder).partitions()) - set(self.partitions())
-            if lost and (folder / "_SUCCESS").exists():
-                self.replace_partitions(self._at(folder).read(lost))
+            if (folder / "_SUCCESS").exists() and not (folder / _RECOVERED).exists():
+                if lost := set(self._at(folder).partitions()) - set(self.partitions()):
+                    self.replace_partitions(self._at(folder).read(lost))
+                folder.create_child(_RECOVERED)
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition becomes one file and a large one is split by size."""

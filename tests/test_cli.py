@@ -91,6 +91,13 @@ def test_landing_and_refreshing_in_one_command(spark, run, feed, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/tables/trade_facts").count() == 2
 
 
+def test_landing_and_refreshing_can_stage_just_the_current_day(spark, run, feed, tmp_path):
+    feed.deliver(trade(1, -HOUR), trade(2, 0))
+    folders = f"--stream {feed.folder} --archive ~/archive --checkpoint ~/checkpoint --warehouse ~/tables"
+    run(f"land-and-refresh {folders} --strategy append --as-of 2025-01-01T00:10")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tables/trade_facts").select("trade_id")) == [(2,)]
+
+
 def test_alarms_as_a_job_and_as_a_query(spark, run, tmp_path, capsys):
     Feed(spark, tmp_path / "health_metrics.parquet", "health_metrics").deliver_rows([("failed_runs", "a", at(0), 1.0)])
     run("alarm-status --metrics ~/health_metrics.parquet --table ~/status --checkpoint ~/checkpoint --once")

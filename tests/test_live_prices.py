@@ -15,6 +15,7 @@ from tapeworks.operators.ticks import decode_tick_fields, live_ticks, watermarke
 from tapeworks.queries.live import live_prices, upsert_serving_snapshot
 from tapeworks.queries.sql import shared_statement
 from tapeworks.schemas import SERVING_SNAPSHOT
+from tapeworks.session import scoped_settings
 from tapeworks.sources.serving_store import ServingStore
 from tapeworks.streaming.prices import start_live_prices
 from tapeworks.streaming.runtime import start_batches
@@ -121,6 +122,19 @@ def test_the_job_resumes_and_replays_a_batch_that_the_store_refused(feed, store,
     assert store.read().inputFiles() == files
 
 
+def test_a_local_job_keeps_one_state_partition_per_core_unless_told_otherwise(spark, feed, store, tmp_path):
+    def state_partitions(job_name):
+        job = start_live_prices(job_name, feed.stream(), store, str(tmp_path), every=None)
+        job.awaitTermination()
+        return job.lastProgress.stateOperators[0].numShufflePartitions
+
+    feed.deliver(tick(1, 10))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert state_partitions("chosen") == 3
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        assert state_partitions("default") == spark.sparkContext.defaultParallelism
+
+
 def test_only_changed_keys_reach_the_mirror(spark, feed, store, tmp_path):
     outbox = tmp_path / "outbox"
     outbox.mkdir()

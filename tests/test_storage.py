@@ -74,6 +74,10 @@ def test_an_upsert_that_dies_between_delete_and_rename_loses_nothing(spark, tabl
     table.recover()
     assert rows_of(spark.read.parquet(table.path).drop("day")) == [(1, "a"), (2, "b"), (3, "c"), (5, "newer")]
 
+    shutil.rmtree(f"{table.path}/day={TUESDAY}")
+    table.recover()
+    assert str(TUESDAY) not in table.partitions(), "a partition expired on purpose must stay away"
+
 
 def test_compaction_leaves_one_sorted_file_with_the_same_rows(spark, table):
     table.append(frame(spark, [(9, "z", TUESDAY), (0, "y", TUESDAY), (0, "y", TUESDAY)], SCHEMA).repartition(3))
