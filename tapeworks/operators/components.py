@@ -1,13 +1,13 @@
 """Connected components of links between integer ids, within each symbol.
 
 Links between nearby ids are dealt to the same task, which solves its share on its own. What is
-left is a far smaller graph of those partial groups. While even that is too large for one task it is
-contracted at random (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020),
-which takes a number of passes logarithmic in its size, however long its chains are.
+left is a far smaller graph of those partial groups. That is contracted at random (Boegeholz, Brand
+and Todor, "In-database connected component analysis", 2020), which takes a number of passes
+logarithmic in its size, however long its chains are.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.operators.relational import ROWS_PER_TASK, join_groups
-from tapeworks.sources.scratch import materialize
+from tapeworks.sources.scratch import materialize, working_tables
 
 # The helpers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,17 +28,16 @@ _ID_RANGE_BITS = 14
 
 def component_sizes(links: DataFrame, links_per_piece: int = ROWS_PER_TASK) -> DataFrame:
     """Reduce distinct ``(symbol, left, right)`` links to ``(symbol, least_node, nodes, links)``."""
-    dealt = links.repartition("symbol", *(F.shiftright(end, _ID_RANGE_BITS) for end in ("left", "right")))
     # A node has one row for each piece that it occurs in, and is counted under its least root.
     occurrences = Window.partitionBy("symbol", "node").orderBy("root")
     partial_groups = materialize(
-        _solve_pieces(dealt, links_per_piece)
+        solve_pieces(links, links_per_piece)
         .withColumns({"home": F.first("root").over(occurrences), "seen": F.row_number().over(occurrences)})
         .groupBy("symbol", "root", "home")
         .agg(F.count_if(F.col("seen") == 1).alias("nodes"), F.sum("links").alias("links"))
     )
     bridges = partial_groups.where(F.col("root") != F.col("home"))
-    labels = _labels(bridges.select("symbol", "root", "home").toDF(*links.columns), links_per_piece)
+    labels = component_labels(bridges.select("symbol", "root", "home").toDF(*links.columns), ["symbol"])
     return (
         partial_groups.join(labels.withColumnRenamed("node", "root"), ["symbol", "root"], "left")
         .groupBy("symbol", F.coalesce("label", "root").alias("label"))
@@ -47,49 +46,70 @@ def component_sizes(links: DataFrame, links_per_piece: int = ROWS_PER_TASK) -> D
     )
 
 
-def _labels(links: DataFrame, links_per_piece: int, depth: int = 0) -> DataFrame:
-    """``(symbol, node, label)`` for each linked node; the label is one node of its component."""
-    if links.count() <= links_per_piece:
-        solved = _solve_pieces(links.repartition("symbol"), links_per_piece)
-        return solved.select("symbol", "node", F.col("root").alias("label"))
+def component_labels(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, node, label)`` for each node of ``(*keys, left, right)`` links.
 
+    The label is one node of the component. ``links`` is read more than once, so it should be stored.
+    """
+    with working_tables(links.sparkSession) as store:
+        levels = []
+        while not levels or not links.isEmpty():
+            levels.append(store(_leaders(links, keys, draw=len(levels))))
+            links = store(_contract(links, levels[-1], keys))
+
+        labels = levels.pop().select(*keys, "node", F.col("leader").alias("label"))
+        for leaders in reversed(levels):
+            followed = leaders.join(labels.withColumnRenamed("node", "leader"), [*keys, "leader"], "left")
+            labels = followed.select(*keys, "node", F.coalesce("label", "leader").alias("label"))
+        return materialize(labels)
+
+
+def _leaders(links: DataFrame, keys: Sequence[str], draw: int) -> DataFrame:
+    """Each node's ``degree``, and as its ``leader`` whichever of it and its neighbours draws lowest."""
     both_ways = F.stack(F.lit(2), "left", "right", "right", "left").alias("node", "neighbour")
-    node_draw, neighbour_draw = (F.xxhash64(F.lit(depth), end) for end in ("node", "neighbour"))
+    node_draw, neighbour_draw = (F.xxhash64(F.lit(draw), end) for end in ("node", "neighbour"))
     luckier = F.when(node_draw < neighbour_draw, F.col("node")).otherwise(F.col("neighbour"))
-    leaders = materialize(
-        links.select("symbol", both_ways)
-        .groupBy("symbol", "node")
+    return (
+        links.select(*keys, both_ways)
+        .groupBy(*keys, "node")
         .agg(F.min_by(luckier, F.least(node_draw, neighbour_draw)).alias("leader"), F.count("*").alias("degree"))
     )
 
-    contracted = links
+
+def _contract(links: DataFrame, leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct links that remain between different leaders."""
     for end in ("left", "right"):
-        led = join_groups(contracted, leaders.withColumnRenamed("node", end), ["symbol", end], "degree")
-        contracted = led.withColumn(end, F.col("leader")).select(*links.columns)
-    remaining = contracted.where(F.col("left") != F.col("right")).select(
-        "symbol", F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+        led = join_groups(links, leaders.withColumnRenamed("node", end), [*keys, end], "degree")
+        links = led.withColumn(end, F.col("leader")).select(*keys, "left", "right")
+    return (
+        links.where(F.col("left") != F.col("right"))
+        .select(*keys, F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+        .distinct()
     )
 
-    above = _labels(materialize(remaining.distinct()), links_per_piece, depth + 1)
-    followed = leaders.join(above.withColumnRenamed("node", "leader"), ["symbol", "leader"], "left")
-    return materialize(followed.select("symbol", "node", F.coalesce("label", "leader").alias("label")))
 
+def solve_pieces(links: DataFrame, links_per_piece: int) -> DataFrame:
+    """Each node of each piece, with the least node that it reaches there and the links it starts.
 
-def _solve_pieces(links: DataFrame, links_per_piece: int) -> DataFrame:
-    """Each node of each piece, with the least node that it reaches there and the links it starts."""
+    Pieces are cut from sorted links at exact counts, so a retried task returns the same rows.
+    """
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece, size = [], 0
+        piece, room = [], links_per_piece
         for batch in batches:
+            while len(batch) >= room:
+                yield _solve_piece(pa.concat_batches([*piece, batch[:room]]))
+                batch, piece, room = batch[room:], [], links_per_piece
             piece.append(batch)
-            size += len(batch)
-            if size >= links_per_piece:
-                yield _solve_piece(pa.concat_batches(piece))
-                piece, size = [], 0
-        if size:
+            room -= len(batch)
+        if room < links_per_piece:
             yield _solve_piece(pa.concat_batches(piece))
 
-    return links.mapInArrow(solve, "symbol string, node bigint, root bigint, links bigint")
+    return (
+        links.repartition("symbol", *(F.shiftright(end, _ID_RANGE_BITS) for end in ("left", "right")))
+        .sortWithinPartitions("symbol", "left", "right")
+        .mapInArrow(solve, "symbol string, node bigint, root bigint, links bigint")
+    )
 
 
 def _solve_piece(links: pa.RecordBatch) -> pa.RecordBatch:

@@ -56,6 +56,16 @@ def with_earlier_max(
     return carried.withColumn(name, greatest).drop("_block", "_carry")
 
 
+def with_earlier_sum(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str, value: Column
+) -> DataFrame:
+    """Add ``name``: the total of the integer ``value`` over the strictly earlier rows of the series."""
+    carried = _with_carry(_in_blocks(rows, keys, order, block), keys, F.sum, value)
+    so_far = _inside_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = F.coalesce("_carry", F.lit(0)) + F.sum(value).over(so_far) - value
+    return carried.withColumn(name, earlier).drop("_block", "_carry")
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str
 ) -> DataFrame:

@@ -49,6 +49,14 @@ def nulls_last(*names: str) -> list[Column | str]:
     return [term for name in names for term in (F.col(name).isNull(), name)]
 
 
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Each row ``times`` times, numbered from 0 in ``name``. Many tasks share a very large count."""
+    last = times.cast("bigint") - 1
+    runs = rows.where(times > 0).withColumn("_run", F.explode(F.sequence(F.lit(0), last, F.lit(ROWS_PER_TASK))))
+    numbers = F.sequence("_run", F.least(F.col("_run") + (ROWS_PER_TASK - 1), last))
+    return runs.repartition(*runs.columns).withColumn(name, F.explode(numbers)).drop("_run")
+
+
 def as_lookup(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Prepare a narrow table that is normally small, such as a schedule, for joining to a large one.
 

@@ -2,17 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeworks.session import runs_locally
-from tapeworks.sources.files import Folder
+from tapeworks.session import left_unset, runs_locally, scoped_settings
+from tapeworks.sources.files import Folder, OwnedFolder
 from tapeworks.sources.parquet import write_parquet
 
+Store = Callable[[DataFrame], DataFrame]
+"""Computes rows once into a table and returns a scan of it."""
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 
 
@@ -33,9 +41,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, pins results that a retry could change, and gives the optimizer a true
     size to check before it broadcasts.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A :func:`materialize` whose tables are removed when the block ends. No result may refer to them."""
+    folder = OwnedFolder(spark, scratch_path(spark, "work"))
+    try:
+        yield lambda rows: _store(rows, f"{folder.path}/{uuid.uuid4().hex[:12]}")
+    finally:
+        folder.remove()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with scoped_settings(spark, left_unset(spark, _FREE_SHUFFLES)):
+        write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
