@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeworks.llm.documents import one_row_per_id
 from tapeworks.llm.exact import mark_exact_copies
 from tapeworks.llm.jaccard import jaccard_components
+from tapeworks.llm.licenses import fit_license_classifier, scan_licenses
+from tapeworks.llm.line_templates import drop_template_lines
+from tapeworks.llm.mixing import mix_sources, rotating_weights
+from tapeworks.llm.packing import pack_into_batches
 from tapeworks.llm.quality import apply_quality_rules
+from tapeworks.llm.sharding import assign_shards, equal_text_links
 from tapeworks.llm.substrings import remove_repeated_passages
-from tapeworks.llm.text import words
+from tapeworks.llm.text import or_empty, words
+from tapeworks.llm.tokens import token_count
+from tapeworks.llm.warc import archived_pages, read_warc, write_warc
+from tapeworks.sources.scratch import scratch_path
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -47,3 +56,48 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of its exact copies stays and how many there are."""
     marked = mark_exact_copies(read_corpus(spark, data_dir))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def length_bucket_packing(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The batch and slot of every sequence of up to 4,096 tokens, in 16 buckets of least padding."""
+    return pack_into_batches(read_corpus(spark, data_dir), token_count("text", vocabulary))
+
+
+def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of near-equal bytes that keep equal texts together.
+
+    ``law`` says that bytes are what is balanced. A shard then depends on all documents, so
+    ``grown_shard``, where a document would go if there were one more, is null.
+    """
+    docs = read_corpus(spark, data_dir)
+    checksums = one_row_per_id(docs).select("doc_id", F.crc32(or_empty("text").cast("binary")).alias("text_crc32"))
+    return (
+        assign_shards(docs, equal_text_links(docs))
+        .join(checksums, "doc_id")
+        .withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+        .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and the paragraphs in which it does."""
+    docs = read_corpus(spark, data_dir)
+    return scan_licenses(docs, fit_license_classifier(docs)).select("doc_id", "license", "licenses", "notices")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines whose template is in ten or more documents, and what it lost."""
+    return drop_template_lines(read_corpus(spark, data_dir)).select("doc_id", "text", "removed_lines", "templates")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of each document for a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
+    docs = read_corpus(spark, data_dir)
+    return mix_sources(docs, rotating_weights(docs)).documents.drop("source")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, repeated payloads as revisits, and describe each record as it is read back."""
+    archive = scratch_path(spark, "warc")
+    write_warc(read_corpus(spark, data_dir, "pages"), archive)
+    return archived_pages(read_warc(spark, archive)).drop("url", "payload")

@@ -34,12 +34,6 @@ def without_lines(text: Column, numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, let(lines(text), rejoin)).otherwise(text)
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to the end of its word number ``count``, with its own white space."""
-    spaced_words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    return F.array_join(F.slice(spaced_words, 1, count.cast("int")), "")
-
-
 def ngram_hashes(tokens: Column, width: int) -> Column:
     """A 64-bit hash of each run of ``width`` tokens, in order. ``tokens`` should come from :func:`let`."""
     openers = F.slice(tokens, 1, F.greatest(F.size(tokens) - (width - 1), F.lit(0)))
