@@ -1,5 +1,7 @@
 """Grouping symbols into trading profiles by k-means."""
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +11,18 @@ from tapeworks.sources.scratch import materialize
 
 FEATURES = ("log_trades", "mean_log_value", "log_price_range")
 
-_SEED = 7
-_SEEDING_SAMPLE = 2048
-_SEEDING_ATTEMPTS = 10
-_SEEDING_STEPS = 30
-_MAX_PASSES = 100
-# In standard deviations: centres that move less than this have settled.
-_SETTLED = 0.005
+_ATTEMPTS = 8
+_TRIAL_PASSES = 3
+# The fit has settled once a pass moves no more than this share of the symbols to another cluster.
+_SETTLED_SHARE = 0.01
 
 
 def trading_profiles(trades: DataFrame, clusters: int = 4, min_trades: int = 20) -> DataFrame:
     """Each sufficiently traded symbol's features and its ``cluster`` among the standardised ones.
 
-    Lloyd's passes run over all symbols. They start from centres chosen on a fixed-size sample that
-    is picked by hash, so the grouping does not depend on how the input is partitioned.
+    Seeding and Lloyd's passes are aggregates over all symbols. Draws are hashes of the symbol, so
+    the grouping does not depend on how the input is partitioned. Every cluster is used, given as
+    many different points.
     """
     price = F.col("price_usd")
     symbols = materialize(
@@ -36,12 +36,14 @@ def trading_profiles(trades: DataFrame, clusters: int = 4, min_trades: int = 20)
         .withColumn("log_trades", F.log("trades"))
         .select("symbol", *FEATURES)
     )
-    points = symbols.withColumn("point", _standardised(symbols))
-    sample = points.orderBy(F.xxhash64("symbol"), "symbol").limit(_SEEDING_SAMPLE).select("point").collect()
-    if not sample:
+    if symbols.isEmpty():
         return symbols.withColumn("cluster", F.lit(0))
-    centres = _settle(points, _starting_centres(np.array([row.point for row in sample]), clusters))
-    return points.select(*symbols.columns, _nearest(centres).alias("cluster"))
+    points = materialize(symbols.withColumn("point", _standardised(symbols)))
+    attempts = _starting_centres(points, clusters)
+    for _ in range(_TRIAL_PASSES):
+        attempts, costs = _lloyd_pass(points, attempts)
+    centres = _settle(points, attempts[costs.argmin()])
+    return points.select(*symbols.columns, _nearest(_constant(centres)).alias("cluster"))
 
 
 def _standardised(symbols: DataFrame) -> Column:
@@ -55,42 +57,67 @@ def _standardised(symbols: DataFrame) -> Column:
     )
 
 
-def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    means = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))))
-    for _ in range(_MAX_PASSES):
-        moved = centres.copy()
-        for cluster, mean in points.groupBy(_nearest(centres)).agg(means).collect():
-            moved[cluster] = np.round(mean, 8)
-        if np.abs(moved - centres).max() < _SETTLED:
+def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
+    """Several k-means++ starts side by side, with one aggregate for each centre.
+
+    Every symbol waits an exponential time at the rate of its squared distance, and the first is drawn.
+    """
+    attempts = np.empty((_ATTEMPTS, 0, len(FEATURES)))
+    for turn in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("symbol", "attempt", F.lit(turn)), 11) + 0.5) / 2.0**53
+        wait = F.try_divide(-F.log(uniform), F.coalesce(F.array_min(_distances(F.col("centres"))), F.lit(1.0)))
+        drawn = dict(_by_attempt(points, attempts).groupBy("attempt").agg(F.min_by("point", wait)).collect())
+        if None in drawn.values():
             break
-        centres = moved
-    return centres
+        attempts = np.hstack([attempts, [[drawn[attempt]] for attempt in range(_ATTEMPTS)]])
+    return attempts
+
 
+def _settle(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Centres whose clusters all have members, nearly all of them closest to their own cluster's mean."""
+    while True:
+        (means,), _ = _lloyd_pass(points, centres[None])
+        cluster = _nearest(_constant(centres))
+        moves = (cluster != _nearest(_constant(means))).cast("double")
+        moving_share, used = points.agg(F.avg(moves), F.size(F.collect_set(cluster))).first()
+        if moving_share <= _SETTLED_SHARE and used == len(centres):
+            return centres
+        centres = means
+
+
+def _lloyd_pass(points: DataFrame, attempts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each attempt's cluster means and its cost. An empty cluster restarts at the worst served point."""
+    gap = F.array_min(_distances(F.col("centres")))
+    mean = F.array(*(F.round(F.avg(F.col("point")[axis]), 10) for axis in range(len(FEATURES))))
+    clusters = (
+        _by_attempt(points, attempts)
+        .groupBy("attempt", _nearest(F.col("centres")).alias("cluster"))
+        .agg(mean.alias("mean"), F.sum(gap).alias("cost"), F.max(F.struct(gap, "point")).alias("farthest"))
+        .collect()
+    )
+    means, costs = np.empty_like(attempts), np.zeros(len(attempts))
+    for row in sorted(clusters, key=lambda row: row.farthest):
+        means[row.attempt] = row.farthest.point
+    for row in clusters:
+        means[row.attempt, row.cluster] = row.mean
+        costs[row.attempt] += row.cost
+    # Single precision hides the digits that depend on the order of summation.
+    return means, costs.astype(np.float32)
 
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: list[float]) -> Column:
-        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
 
-    distances = F.array(*map(distance, centres.tolist()))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _by_attempt(points: DataFrame, attempts: np.ndarray) -> DataFrame:
+    return points.select("symbol", "point", F.posexplode(_constant(attempts)).alias("attempt", "centres"))
 
 
-def _starting_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The tightest of several k-means++ starts, each improved on the sample."""
-    random = np.random.default_rng(_SEED)
+def _nearest(centres: Column) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+def _distances(centres: Column) -> Column:
+    axes = range(len(FEATURES))
+    return F.transform(centres, lambda centre: sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in axes))
 
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters and (gaps := distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_SEEDING_STEPS):
-            members = distances(centres).argmin(axis=1)
-            for cluster in np.unique(members):
-                centres[cluster] = sample[members == cluster].mean(axis=0)
-        return centres
 
-    attempts = (attempt() for _ in range(_SEEDING_ATTEMPTS))
-    return min(attempts, key=lambda centres: distances(centres).min(axis=1).sum())
+def _constant(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)

@@ -85,7 +85,7 @@ def test_clusters_are_tight_and_settled(spark, data_dir):
     assert_good_clusters(profiles)
 
 
-def test_clusters_of_more_symbols_than_are_sampled_do_not_depend_on_partitioning(spark):
+def test_clusters_of_many_symbols_do_not_depend_on_partitioning(spark):
     rng = random.Random(8)
     sizes = {f"S{number}": rng.lognormvariate(0, 2) for number in range(5000)}
     trades = [(symbol, rng.uniform(1, 9), size) for symbol, size in sizes.items() for _ in range(2)]
@@ -95,6 +95,13 @@ def test_clusters_of_more_symbols_than_are_sampled_do_not_depend_on_partitioning
     assert_same_rows(trading_profiles(rows.repartition(3), min_trades=2), profiles)
 
 
+def test_three_outliers_among_many_equal_symbols_get_clusters_of_their_own(spark):
+    sizes = {7: 10.0, 15_000: 1000.0, 29_999: 1e6}
+    trades = [(f"S{number}", 1.0, sizes.get(number, 1.0)) for number in range(30_000)]
+    profiles = trading_profiles(frame(spark, trades, "symbol string, price_usd double, quantity double"), min_trades=1)
+    assert rows_of(profiles.groupBy("cluster").count().select("count")) == [(1,), (1,), (1,), (29_997,)]
+
+
 def assert_good_clusters(profiles):
     features, clusters = np.array([row[1:4] for row in profiles]), np.array([row[4] for row in profiles])
     points = (features - features.mean(axis=0)) / np.where(np.ptp(features, axis=0), features.std(axis=0), np.inf)
