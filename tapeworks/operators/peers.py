@@ -1,169 +1,163 @@
 """For each symbol, another whose hourly returns correlate most with its own, without all pairs.
 
-Series are only ever compared inside *tiles* of bounded size, and a tile yields one row per symbol.
-A first pass over random tiles gives each symbol a peer to beat. Random hyperplanes (Charikar,
-"Similarity estimation techniques from rounding algorithms", 2002) then sort the series into buckets,
-several times over. The angle to a peer that would be clearly better tells how many of these hash
-tables a symbol must search in order to miss it only rarely. The symbols that would need the most
-tables are compared with every series instead, where that is the cheaper way.
+A hash table gives each series a string of cross-polytope codes (Andoni and others, "Practical and
+optimal LSH for angular distance", 2015). Sorted by that string, similar series lie close together,
+and each is compared only within its *tile* of neighbours. So a table costs the same number of pairs
+per symbol, however the symbols are distributed. Tables are added until a sample of fixed size, whose
+best possible correlations are known, shows that enough symbols have come close to theirs.
 """
 
+import logging
 import math
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapeworks.functions.times import DAY, floor_to
 from tapeworks.operators.ordered import with_position
 from tapeworks.operators.relational import greatest_per_key
 from tapeworks.operators.risk import MIN_RETURNS
-from tapeworks.sources.scratch import materialize
+from tapeworks.sources.scratch import materialize, working_tables
 
 # The helpers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEED = 7
-# This hash table has no hyperplanes, so its one bucket holds every series.
-_EXHAUSTIVE_TABLE = 0
+_FIRST_TABLES = 4
+# A code is the one of 16 random directions along which a series reaches furthest, and the sign.
+_DIRECTIONS, _CODE_BITS, _CODES = 16, 5, 6
+# Were only 90 percent of all symbols served well, a sample this large would show 96 once in 100,000 tries.
+_AUDITED_SYMBOLS = 400
 # Series are made dense for hashing about 64 MB at a time, however long the history is.
 _DENSE_CELLS = 1 << 23
+_PEERS = pa.schema({"symbol": pa.string(), "peer": pa.string(), "correlation": pa.float64()})
+
+Batches = Iterator[pa.RecordBatch]
+
+logger = logging.getLogger(__name__)
 
 
 def closest_peers(
-    returns: DataFrame, tile_size: int = 1024, tolerance: float = 0.05, miss_rate: float = 0.02
+    returns: DataFrame, tile_size: int = 64, tolerance: float = 0.05, miss_rate: float = 0.04
 ) -> DataFrame:
     """``(symbol, return_count, peer, correlation)`` for each symbol with enough, varying returns.
 
     The correlation is exact, over all hours in which any symbol has a return, a missing one being 0.
-    The chance that another peer beats it by over ``tolerance`` is at most ``miss_rate``. ``returns``
-    is read more than once.
+    The search goes on until at most ``miss_rate`` of the audited symbols have a peer that another
+    would beat by over ``tolerance``. ``returns`` is read more than once.
     """
     hours = returns.select("hour_ms").distinct()
     hour_count = hours.count()
-    series = materialize(_eligible_series(returns, hours))
-    tile_count = max(math.ceil(series.count() / tile_size), 1)
-
-    everyone = F.lit(True)
-    first_tiles = series.withColumns({"tile": _share(tile_count), "seeks": everyone, "offered": everyone})
-    found = _best_per_tile(first_tiles, hour_count)
-    if tile_count > 1:
-        found = materialize(found)
-        bits = math.ceil(math.log2(tile_count))
-        needs = series.join(found, "symbol", "left").withColumn(
-            "tables", _tables_needed(F.col("correlation") + tolerance, bits, miss_rate)
-        )
-        entries = _bucket_entries(needs, _cheapest_table_count(needs, tile_size), bits, hour_count)
-        better = _best_per_tile(_tiles_of_buckets(entries, tile_size).join(series, "symbol"), hour_count)
-        found = greatest_per_key(found.union(better), ["symbol"], ["correlation", "peer"])
-    return series.select("symbol", "return_count").join(found, "symbol")
+    with working_tables(returns.sparkSession) as store:
+        series = store(_eligible_series(returns, hours))
+        symbol_count = series.count()
+        audited = store(_best_possible(series, math.ceil(symbol_count / _AUDITED_SYMBOLS), hour_count))
+        misses = F.avg((F.col("possible") - F.col("correlation") > tolerance).cast("double"))
+
+        found, tables = None, range(_FIRST_TABLES)
+        while True:
+            offers = _search_tables(series, tables, tile_size, hour_count)
+            offers = offers if found is None else offers.union(found)
+            found = store(greatest_per_key(offers, ["symbol"], ["correlation", "peer"]))
+            missed = audited.join(found, "symbol").agg(misses).first()[0]
+            if symbol_count < 2 or (found.count() == symbol_count and missed <= miss_rate):
+                break
+            tables = range(tables.stop, tables.stop + max(tables.stop // 2, _FIRST_TABLES))
+
+        pairs = tables.stop * symbol_count * (min(tile_size, symbol_count) - 1)
+        logger.info("%d symbols took %d tables and at most %d comparisons", symbol_count, tables.stop, pairs)
+        return materialize(series.select("symbol", "return_count").join(found, "symbol"))
 
 
 def _eligible_series(returns: DataFrame, hours: DataFrame) -> DataFrame:
     """Each symbol's returns as a sparse vector, with at most one entry per hour."""
     slots = with_position(hours, [], "hour_ms", floor_to(F.col("hour_ms"), 30 * DAY), "slot")
     return (
-        returns.join(slots, "hour_ms")
+        returns.join(slots.withColumn("slot", F.col("slot").cast("int")), "hour_ms")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("return_count"),
             (F.min("log_return") < F.max("log_return")).alias("varies"),
-            F.collect_list(F.struct("slot", "log_return")).alias("entries"),
+            F.sort_array(F.collect_list(F.struct("slot", "log_return"))).alias("entries"),
         )
         .where((F.col("return_count") >= MIN_RETURNS) & F.col("varies"))
         .select("symbol", "return_count", "entries.slot", "entries.log_return")
     )
 
 
-def _tables_needed(correlation: Column, bits: int, miss_rate: float) -> Column:
-    """How many tables it takes for a series this close to share a bucket; null if too many."""
-    shares_bucket = F.pow(1 - F.acos(correlation) / math.pi, bits)
-    tables = F.try_divide(F.lit(math.log(miss_rate)), F.log1p(-shares_bucket))
-    return F.when(correlation >= 1, 0).when(tables <= 2**bits, F.ceil(tables))
+def _best_possible(series: DataFrame, blocks: int, hour_count: int) -> DataFrame:
+    """``(symbol, possible)``: the highest correlation of each audited symbol, against all series in blocks."""
 
+    def compare(block: pa.Table) -> pa.Table:
+        is_audited = block["is_audited"].to_numpy()
+        return pa.Table.from_batches([_best_offers(block.filter(is_audited), block.filter(~is_audited), hour_count)])
 
-def _cheapest_table_count(needs: DataFrame, tile_size: int) -> int:
-    """A table costs one pass over all series, and so does each tile of symbols left without enough."""
-    symbols_needing = dict(needs.groupBy("tables").count().collect())
-    unserved, passes = sum(symbols_needing.values()), {}
-    for table_count in sorted({0, *symbols_needing} - {None}):
-        unserved -= symbols_needing.get(table_count, 0)
-        passes[table_count] = table_count + math.ceil(unserved / tile_size)
-    return min(passes, key=passes.get)
+    sample = series.orderBy(F.xxhash64(F.lit(_SEED), "symbol"), "symbol").limit(_AUDITED_SYMBOLS)
+    everywhere = {"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "is_audited": F.lit(True)}
+    once = {"block": F.pmod(F.hash("symbol"), F.lit(blocks)), "is_audited": F.lit(False)}
+    blocked = sample.withColumns(everywhere).union(series.withColumns(once))
+    best = blocked.groupBy("block").applyInArrow(compare, from_arrow_schema(_PEERS))
+    return best.groupBy("symbol").agg(F.max("correlation").alias("possible"))
 
 
-def _bucket_entries(needs: DataFrame, table_count: int, bits: int, hour_count: int) -> DataFrame:
-    """Each symbol's bucket in every table, and whether it ``seeks`` a peer there."""
-    step = max(_DENSE_CELLS // hour_count, 1)
+def _search_tables(series: DataFrame, tables: range, tile_size: int, hour_count: int) -> DataFrame:
+    """Each symbol's best peer in its tile of each of these tables."""
 
-    def hash_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
+        step = max(_DENSE_CELLS // hour_count, 1)
         for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
             vectors = _unit_vectors(batch, hour_count)
-            for table in range(table_count + 1):
-                plane_count = 0 if table == _EXHAUSTIVE_TABLE else bits
-                planes = np.random.default_rng([_SEED, table]).standard_normal((hour_count, plane_count))
-                buckets = (vectors @ planes > 0) @ (1 << np.arange(plane_count))
-                columns = [batch["symbol"], batch["tables"], np.full(len(batch), table), buckets]
-                yield pa.record_batch(columns, names=["symbol", "tables", "table", "bucket"])
-
-    entries = needs.select("symbol", "slot", "log_return", "tables").mapInArrow(
-        hash_series, "symbol string, tables bigint, table bigint, bucket bigint"
+            for table in tables:
+                yield batch.append_column("key", pa.array(_sort_keys(vectors, table)))
+
+    def search(batches: Batches) -> Batches:
+        for batch in batches:
+            bounds = np.flatnonzero(np.diff(batch["key"].to_numpy() >> (_CODES * _CODE_BITS), prepend=-1, append=-1))
+            for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
+                tiles = np.array_split(np.arange(start, stop), math.ceil((stop - start) / tile_size))
+                yield pa.concat_batches([_best_offers(tile, tile, hour_count) for tile in map(batch.take, tiles)])
+
+    vectors = series.drop("return_count")
+    # Series with equal codes meet in a new order in each table, and may be spread over several tasks.
+    order = ["key", F.xxhash64("key", "symbol")]
+    return (
+        vectors.mapInArrow(encode, "symbol string, slot array<int>, log_return array<double>, key bigint")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(search, from_arrow_schema(_PEERS))
     )
-    is_exhaustive = F.col("table") == _EXHAUSTIVE_TABLE
-    in_own_tables = ~is_exhaustive & (F.col("table") <= F.col("tables"))
-    seeks = F.when(F.col("tables") <= table_count, in_own_tables).otherwise(is_exhaustive)
-    return materialize(entries.select("symbol", "table", "bucket", seeks.alias("seeks")))
 
 
-def _tiles_of_buckets(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each bucket that anyone searches into a grid: ``lanes`` of seekers by ``shards`` of offers."""
-    grids = entries.groupBy("table", "bucket").agg(
-        F.ceil(F.count_if("seeks") / tile_size).alias("lanes"), F.ceil(F.count("*") / tile_size).alias("shards")
-    )
-    placed = entries.join(grids.where(F.col("lanes") > 0), ["table", "bucket"])
-
-    def side(rows: DataFrame, own: str, other: str, seeking: bool) -> DataFrame:
-        spread = rows.withColumn(own, _share(F.col(f"{own}s")))
-        copied = spread.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        tile = F.array("table", "bucket", "lane", "shard").alias("tile")
-        return copied.select("symbol", tile, F.lit(seeking).alias("seeks"), F.lit(not seeking).alias("offered"))
-
-    return side(placed.where("seeks"), "lane", "shard", True).union(side(placed, "shard", "lane", False))
-
-
-def _best_per_tile(tiles: DataFrame, hour_count: int) -> DataFrame:
-    """For each series that ``seeks``, the best of the other ones ``offered`` in its tile."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        seekers, offers = tile.filter(tile["seeks"]), tile.filter(tile["offered"]).sort_by("symbol")
-        correlations = _unit_vectors(seekers, hour_count) @ _unit_vectors(offers, hour_count).T
-        is_self = seekers["symbol"].to_numpy()[:, None] == offers["symbol"].to_numpy()
-        correlations = np.where(is_self, -np.inf, correlations.clip(-1, 1))
-        has_peer = np.isfinite(correlations).any(axis=1)
-        best = correlations[has_peer].argmax(axis=1) if has_peer.any() else np.empty(0, np.int64)
-        return pa.table(
-            {
-                "symbol": seekers["symbol"].filter(has_peer),
-                "peer": offers["symbol"].take(best),
-                "correlation": correlations[has_peer, best],
-            }
-        )
+def _sort_keys(vectors: np.ndarray, table: int) -> np.ndarray:
+    """The table's number, followed by the bits of each vector's codes in that table."""
+    directions = np.random.default_rng([_SEED, table]).standard_normal((_CODES, vectors.shape[1], _DIRECTIONS))
+    keys = np.full(len(vectors), table, np.int64)
+    for reach in vectors @ directions:
+        keys = keys << _CODE_BITS | np.hstack([reach, -reach]).argmax(axis=1)
+    return keys
+
 
-    return tiles.groupBy("tile").applyInArrow(search, "symbol string, peer string, correlation double")
+def _best_offers(seekers: pa.Table | pa.RecordBatch, offers: pa.Table | pa.RecordBatch, hours: int) -> pa.RecordBatch:
+    """For each of the ``seekers``, the best of the other series among ``offers``, if there is any."""
+    names, offered = (np.array(rows["symbol"].to_pylist(), object) for rows in (seekers, offers))
+    correlations = (_unit_vectors(seekers, hours) @ _unit_vectors(offers, hours).T).clip(-1, 1)
+    correlations[names[:, None] == offered] = -np.inf
+    has_peer = np.isfinite(correlations).any(axis=1)
+    best = correlations[has_peer].argmax(axis=1) if has_peer.any() else np.empty(0, np.int64)
+    return pa.record_batch([names[has_peer], offered[best], correlations[has_peer, best]], schema=_PEERS)
 
 
 def _unit_vectors(series: pa.Table | pa.RecordBatch, hour_count: int) -> np.ndarray:
     """Centred series of length 1, whose dot products are their Pearson correlations."""
     vectors = np.zeros((len(series), hour_count))
-    for vector, slots, values in zip(vectors, series["slot"], series["log_return"], strict=True):
-        vector[slots.values.to_numpy()] = values.values.to_numpy()
+    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["slot"]).to_numpy())
+    vectors[rows, pc.list_flatten(series["slot"]).to_numpy()] = pc.list_flatten(series["log_return"]).to_numpy()
     vectors -= vectors.mean(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _share(count: int | Column) -> Column:
-    return F.pmod(F.xxhash64("symbol"), count)

@@ -1,5 +1,6 @@
 """Approximate results stay within their stated error of the exact ones."""
 
+import logging
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
@@ -117,5 +118,14 @@ def test_hashing_finds_nearly_the_best_peer_among_many_symbols(spark):
     assert (shortfalls(found, returns) <= 0.05).mean() >= 0.98
 
 
+def test_uncorrelated_symbols_find_peers_without_comparing_all_pairs(spark, caplog):
+    caplog.set_level(logging.INFO, "tapeworks")
+    series = np.random.default_rng(8).standard_normal((2000, 24))
+    returns = [(f"S{n}", hour * HOUR, float(value)) for n, row in enumerate(series) for hour, value in enumerate(row)]
+    found = rows_of(closest_peers(frame(spark, returns, RETURNS), tile_size=32))
+    assert (shortfalls(found, returns) <= 0.05).mean() >= 0.9
+    assert caplog.records[-1].args[-1] < 2000**2 / 3
+
+
 def test_a_lone_symbol_has_no_peer(spark):
     assert closest_peers(frame(spark, [("AAA", hour * HOUR, hour / 100) for hour in range(12)], RETURNS)).isEmpty()
