@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.numbers import is_finite
@@ -17,6 +17,8 @@ from tapeworks.sources.scratch import materialize
 _LOG_UNDERFLOW = -745.2
 # How far a weight may shrink within one block of a smoothed series and still be divided by safely.
 _LOG_BLOCK_DECAY = -250.0
+# Prices under 1 are summed this much larger, so that no such weight makes them underflow.
+_LIFT = 2.0**500
 
 
 def rolling_average(ticks: DataFrame, span_seconds: int = 10) -> DataFrame:
@@ -80,11 +82,15 @@ def exponential_smoothing(averages: DataFrame, weight: float = 0.1) -> DataFrame
 
     inside = Window.partitionBy("symbol", "block").orderBy("window_start")
     scale = F.pow(keep, windows_per_block - step)
+
+    def gain(prices: Column) -> Column:
+        return F.sum(weight * F.coalesce(prices, F.lit(0.0)) * scale).over(inside) / scale
+
     blocked = averages.withColumn("block", floor_to(F.unix_millis("window_start"), windows_per_block * WINDOW_MS))
     solved = (
         without_nulls(blocked, "symbol", "block")
         .withColumn("step", F.row_number().over(inside))
-        .withColumn("gain", F.sum(weight * price * scale).over(inside) / scale)
+        .withColumn("gain", gain(F.when(price >= 1, price)) + gain(F.when(price < 1, price * _LIFT)) / _LIFT)
     )
     blocks = solved.groupBy("symbol", "block").agg(
         F.max(step).alias("steps"), F.max_by("gain", step).alias("gain"), F.min_by(price, step).alias("first")

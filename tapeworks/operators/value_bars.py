@@ -3,9 +3,9 @@
 Where a bar ends depends on where the last one did, so the definition is sequential. The work is
 nevertheless spread evenly, whatever share of the trades one symbol has, in three steps:
 
-1. A range shuffle cuts the ordered trades into *stretches* of at most one Arrow batch. A bar that
-   is open on entering a stretch can only close within its first few trades, its *head*. For each of
-   those trades the stretch notes how many bars would follow and where the last, open one starts.
+1. A range shuffle deals out the ordered trades, and a symbol's share of a task is a *stretch*. A bar
+   that is open on entering a stretch can only close within its first few trades, its *head*. For each
+   of those trades the stretch notes how many bars would follow and where the last, open one starts.
 2. One pass per symbol over these notes, a bar's worth of numbers per stretch, finds the open total
    and the bar number with which each stretch is really entered.
 3. All stretches cut their bars side by side, and the parts of bars that span stretches are joined.
@@ -44,6 +44,10 @@ _PART = pa.schema(
     ]
 )
 
+# A stretch is held in memory, so one that has reached this many trades goes on as another.
+_STRETCH_TRADES = 1_000_000
+_STRETCHES_PER_BATCH = 10_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -51,17 +55,7 @@ def value_bars(trades: DataFrame, threshold: float = 10_000.0) -> DataFrame:
     """One row per bar. No trade is split, no excess carries over, and the last bar may be open."""
     if not 0 < threshold < np.inf:
         raise ValueError("the threshold must be positive and finite")
-    order = ["symbol", "e_time", "trade_id", "price_usd", "quantity"]
-    # Exact copies of a trade are interchangeable, so their input partition may separate them.
-    ordered = (
-        trades.select(*order, F.spark_partition_id().alias("origin"))
-        .repartitionByRange(*order, "origin")
-        .sortWithinPartitions(*order)
-        .select("symbol", "e_time", "price_usd", (F.col("price_usd") * F.col("quantity")).alias("value"))
-    )
-    stretches = materialize(
-        ordered.mapInArrow(lambda batches: _cut_stretches(batches, threshold), from_arrow_schema(_STRETCH))
-    )
+    stretches = materialize(noted_stretches(trades, threshold))
     entries = (
         stretches.select("symbol", "stretch", *_NOTES)
         .repartition("symbol")
@@ -84,18 +78,45 @@ def value_bars(trades: DataFrame, threshold: float = 10_000.0) -> DataFrame:
     )
 
 
+def noted_stretches(trades: DataFrame, threshold: float) -> DataFrame:
+    """One row per stretch, with its trades and the notes that are all that the pass per symbol reads."""
+    order = ["symbol", "e_time", "trade_id", "price_usd", "quantity"]
+    # Exact copies of a trade are interchangeable, so their input partition may separate them.
+    return (
+        trades.select(*order, F.spark_partition_id().alias("origin"))
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
+        .select("symbol", "e_time", "price_usd", (F.col("price_usd") * F.col("quantity")).alias("value"))
+        .mapInArrow(lambda batches: _cut_stretches(batches, threshold), from_arrow_schema(_STRETCH))
+    )
+
+
 def _cut_stretches(batches: Batches, threshold: float) -> Batches:
     number = TaskContext.get().partitionId() << 32
-    for batch in batches:
+    for batch in _long_batches(batches):
         times, prices, values = (batch[name].to_numpy() for name in ("e_time", "price_usd", "value"))
-        symbols = pc.run_end_encode(batch["symbol"])
+        symbols = pc.run_end_encode(batch["symbol"].cast(pa.large_string()).combine_chunks())
         stretches, start = [], 0
         for symbol, end in zip(symbols.values.to_pylist(), symbols.run_ends.to_pylist(), strict=True):
             trades = {"times": times[start:end], "prices": prices[start:end], "values": values[start:end]}
             notes = _note_exits(trades["values"], threshold)
             stretches.append({"symbol": symbol, "stretch": number, **trades, **notes})
             number, start = number + 1, end
-        yield pa.RecordBatch.from_pylist(stretches, _STRETCH)
+            if len(stretches) == _STRETCHES_PER_BATCH or end == len(batch):
+                yield pa.RecordBatch.from_pylist(stretches, _STRETCH)
+                stretches = []
+
+
+def _long_batches(batches: Batches) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= _STRETCH_TRADES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
 
 
 def _note_exits(values: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
@@ -161,13 +182,21 @@ def _next_starts(values: np.ndarray, threshold: float) -> np.ndarray:
     """For a bar starting at each position, where the next one starts; itself if it stays open.
 
     Differences of prefix sums settle nearly every position. Where their rounding error could
-    change the answer, the bar is added up trade by trade.
+    change the answer, the bar is added up trade by trade, and only once within a run of equal trades.
     """
-    prefix = _running_totals(0.0, np.minimum(values, 2 * threshold))
-    slack = 4 * len(prefix) * np.finfo(np.float64).eps * (prefix[-1] + threshold)
+    capped = np.minimum(values, 2 * threshold)
+    prefix = _running_totals(0.0, capped)
+    unit = np.spacing(prefix[-1] + threshold)
+    never_rounds = threshold % unit == 0 and not np.any(capped % unit)
+    slack = 0.0 if never_rounds else 8 * len(prefix) * unit
     ends = np.searchsorted(prefix, prefix + threshold + slack)
-    for start in np.flatnonzero(ends != np.searchsorted(prefix, prefix + threshold - slack)):
-        ends[start] = start + 1 + np.searchsorted(np.cumsum(values[start : ends[start]]), threshold)
+    unsure = np.flatnonzero(ends != np.searchsorted(prefix, prefix + threshold - slack))
+    run = np.cumsum(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+    for start in unsure:
+        if start and ends[start - 1] < len(values) and run[start - 1] == run[ends[start - 1]]:
+            ends[start] = ends[start - 1] + 1
+        else:
+            ends[start] = start + 1 + np.searchsorted(np.cumsum(values[start : ends[start]]), threshold)
     return np.where(ends > len(values), np.arange(len(prefix)), ends)
 
 

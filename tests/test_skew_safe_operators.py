@@ -10,18 +10,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import DAY
-from tapeworks.operators.components import component_sizes
+from tapeworks.operators.components import component_sizes, solve_pieces
 from tapeworks.operators.ordered import (
     order_statistics,
     percentile_rank,
     with_earlier_max,
+    with_earlier_sum,
     with_position,
     with_previous,
 )
 from tapeworks.operators.price_series import exponential_smoothing
-from tapeworks.operators.relational import as_lookup, join_groups
+from tapeworks.operators.relational import ROWS_PER_TASK, as_lookup, join_groups, repeat_rows
 from tapeworks.operators.ticks import WINDOW_MS
-from tapeworks.operators.value_bars import value_bars
+from tapeworks.operators.value_bars import noted_stretches, value_bars
 from tapeworks.queries import market
 from tapeworks.queries.sql import shared_statement
 from tapeworks.session import scoped_settings
@@ -49,6 +50,15 @@ def test_blocked_windows_equal_plain_ones(spark, keys):
     assert_same_rows(peak, rows.select("step", F.max("value").over(series.rowsBetween(Window.unboundedPreceding, -1))))
     position = with_position(rows, keys, "step", block, "position").select("step", "position")
     assert_same_rows(position, rows.select("step", F.row_number().over(series) - 1))
+    total = with_earlier_sum(rows, keys, "step", block, "total", F.col("step")).select("step", "total")
+    assert_same_rows(total, rows.select("step", F.sum("step").over(series) - F.col("step")))
+
+
+def test_rows_are_repeated_and_numbered_without_gaps(spark):
+    counts = [0, 1, ROWS_PER_TASK, 2 * ROWS_PER_TASK + 1]
+    repeated = repeat_rows(frame(spark, zip(counts), "times bigint"), F.col("times"), "number")
+    totals = repeated.groupBy("times").agg(F.count("*"), F.sum("number"))
+    assert rows_of(totals) == [(count, count, count * (count - 1) // 2) for count in counts[1:]]
 
 
 def test_order_statistics_equal_sorting(spark):
@@ -132,6 +142,17 @@ def test_value_bars_equal_a_plain_loop_to_the_last_bit(spark):
         assert rows_of(value_bars(rows.repartition(5), threshold=1.0)) == rows_of(plain_bars(trades, 1.0))
 
 
+@pytest.mark.parametrize("value", [0.5, 0.1])
+def test_bars_longer_than_a_batch_pass_on_a_few_bars_worth_of_notes_per_task(spark, value):
+    trades = [("HOT", ms, ms, 1.0, value) for ms in range(80_000)]
+    rows = frame(spark, trades, "symbol string, e_time bigint, trade_id bigint, price_usd double, quantity double")
+    with scoped_settings(spark, SMALL_TASKS):
+        assert rows_of(value_bars(rows, threshold=200 * value)) == rows_of(plain_bars(trades, 200 * value))
+        noted = sum(F.size(name) for name in ("head", "tail", "bars_after", "tail_start"))
+        stretches, numbers = noted_stretches(rows, 200 * value).agg(F.count("*"), F.sum(noted)).first()
+    assert stretches <= 8 and numbers <= 8 * 4 * 201
+
+
 def test_value_bars_of_odd_trades(spark, odd_data):
     trades = f"SELECT symbol, e_time, trade_id, price_usd, quantity FROM ({shared_statement('market_trades')})"
     expected = plain_bars(rows_of(run_sql(odd_data, trades)), 10_000)
@@ -168,6 +189,13 @@ def test_components_survive_long_scattered_chains_and_hubs(spark):
         assert_same_rows(found, plain_components(links))
 
 
+def test_reordered_links_give_the_same_pieces(spark):
+    rng = random.Random(6)
+    links = list({("AAA", rng.randrange(300), rng.randrange(300)) for _ in range(400)})
+    orders = (frame(spark, ordered, "symbol string, left bigint, right bigint") for ordered in (links, links[::-1]))
+    assert_same_rows(*(solve_pieces(ordered, links_per_piece=50) for ordered in orders))
+
+
 def test_linked_orders_of_odd_trades(spark, odd_data):
     links = [row for row in rows_of(run_sql(odd_data, "SELECT s, b, a FROM raw_trades")) if None not in row]
     assert_same_rows(market.linked_orders(spark, odd_data), plain_components(links))
@@ -192,6 +220,13 @@ def test_smoothing_equals_the_recurrence(spark, weight):
     assert_same_rows(exponential_smoothing(rows, weight), plain_smoothing(averages, weight))
 
 
+def test_smoothing_holds_over_the_whole_range_of_doubles(spark):
+    series = {"tiny": [1e-250] * 5, "huge": [1e308] * 5, "rising": [1e-300, 2e-300, 1.0, 1e300]}
+    averages = [(name, at(n * WINDOW_MS), price) for name, prices in series.items() for n, price in enumerate(prices)]
+    found = rows_of(exponential_smoothing(frame(spark, averages, "symbol string, window_start timestamp, avg_price double")))
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in plain_smoothing(averages, 0.1)], 1e-9, abs=0)
+
+
 def test_smoothed_prices_of_odd_trades(spark, odd_data):
     averages = f"""SELECT symbol, window_start, avg(price) FROM ({shared_statement("raw_ticks")})
                    WHERE price > 0 AND isfinite(price) GROUP BY ALL"""
