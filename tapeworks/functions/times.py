@@ -11,6 +11,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# A timestamp is 64 bits of microseconds. The last month is left for the bounds of periods and windows.
+_FURTHEST_MS = (2**63 - 1) // 1000 - 32 * DAY
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -24,13 +26,15 @@ def epoch_ms(moment: datetime) -> int:
     return (as_utc(moment) - _EPOCH) // timedelta(milliseconds=1)
 
 
-def from_epoch_ms(ms: int) -> datetime:
-    return _EPOCH + timedelta(milliseconds=ms)
+def calendar_ms(ms: Column) -> Column:
+    """Null for a clock reading that no timestamp can hold, some 292,000 years from 1970."""
+    return F.when(ms.between(-_FURTHEST_MS, _FURTHEST_MS), ms)
 
 
-def calendar_ms(ms: Column) -> Column:
-    """Null for a clock reading outside the years 1 to 9999, so that it cannot overflow a job."""
-    return F.when(ms.between(epoch_ms(datetime.min), epoch_ms(datetime.max)), ms)
+def time_order(label: str) -> tuple[int, str]:
+    """A sort key for dates and hours as text, whose years may have a sign or over four digits."""
+    year, month, rest = label.rsplit("-", 2)
+    return int(year), month + rest
 
 
 def floor_to(value: Column, step: int | Column) -> Column:
@@ -49,7 +53,7 @@ def whole_second(ms: Column) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ms / DAY).cast("int"))
+    return F.date_from_unix_date((floor_to(ms, DAY) / DAY).cast("int"))
 
 
 def folder_parts(instant: Column) -> dict[str, Column]:
@@ -64,6 +68,11 @@ def folder_parts(instant: Column) -> dict[str, Column]:
     }
 
 
+def folder_date() -> Column:
+    """The day of a row's archive folder as ``yyyy-MM-dd`` text."""
+    return F.concat_ws("-", "year", "month", "day")
+
+
 def utc_text(instant: Column) -> Column:
     """The instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     ms = F.unix_millis(instant)
@@ -79,7 +88,7 @@ def utc_text(instant: Column) -> Column:
 
 
 def utc_hour_label(instant: Column) -> Column:
-    """The instant's UTC hour as ``yyyy-MM-ddTHH``, which sorts in time order and fits a path."""
+    """The instant's UTC hour as ``yyyy-MM-ddTHH``, which fits a path."""
     ms = F.unix_millis(instant)
     return F.concat(utc_date(ms).cast("string"), F.lit("T"), _clock_digits(ms, HOUR, 24))
 
@@ -101,7 +110,7 @@ def parse_iso_instant(text: Column) -> Column:
 
 
 def _clock_digits(ms: Column, unit_ms: int, units_per_turn: int) -> Column:
-    return _padded(F.pmod(F.floor(ms / unit_ms), units_per_turn), 2)
+    return _padded(F.pmod(F.floor(F.pmod(ms, DAY) / unit_ms), units_per_turn), 2)
 
 
 def _padded(number: Column, width: int) -> Column:

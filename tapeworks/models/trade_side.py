@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import HOUR, MINUTE, epoch_ms, floor_to
+from tapeworks.functions.times import MINUTE, epoch_ms
 from tapeworks.operators.candles import ordered_price
 from tapeworks.operators.ordered import with_previous
 from tapeworks.operators.relational import join_groups
@@ -13,6 +13,8 @@ from tapeworks.operators.trades import BUY, SELL
 from tapeworks.sources.scratch import materialize
 
 _INSTANT = ["symbol", "e_time"]
+# Instants are ordered in blocks of about 70 minutes.
+_BLOCK_BITS = 22
 
 
 def infer_sides(trades: DataFrame, train_before: datetime) -> DataFrame:
@@ -51,9 +53,9 @@ def _price_patterns(trades: DataFrame) -> DataFrame:
         F.count("label").alias("examples"),
         F.count_if("label").alias("sells"),
     )
-    linked = with_previous(instants, ["symbol"], "e_time", floor_to(F.col("e_time"), HOUR), ["first_price"])
+    linked = with_previous(instants, ["symbol"], "e_time", F.shiftright("e_time", _BLOCK_BITS), ["first_price"])
 
-    pause = F.col("e_time") - F.col("previous.e_time")
+    pause = F.try_subtract("e_time", "previous.e_time")
     pattern = F.concat_ws(
         " ",
         F.signum(F.col("last_price") - F.col("first_price")).cast("int"),

@@ -7,7 +7,7 @@ from tapeworks.functions.numbers import is_finite, to_number
 from tapeworks.functions.times import DAY, HOUR, MINUTE, calendar_ms, floor_to, period_start
 from tapeworks.operators.ordered import order_statistics, percentile_rank, value_counts, with_previous
 from tapeworks.operators.relational import evaluate_once
-from tapeworks.operators.trades import TRADE_KEY, with_event_time
+from tapeworks.operators.trades import TRADE_KEY
 from tapeworks.schemas import FOLDER_COLUMNS
 
 # Gaps are sought within runs of 65,536 consecutive ids, and then between those runs.
@@ -71,8 +71,8 @@ def compare_sources(streamed: DataFrame, raw: DataFrame) -> DataFrame:
 def hourly_latency(raw: DataFrame) -> DataFrame:
     """Exact percentiles, per arrival hour, of the milliseconds from a trade's event to its landing."""
     arrival_ms, latency = F.unix_millis("arrival_ts"), F.col("latency")
-    delays = with_event_time(raw).select(
-        period_start(arrival_ms, HOUR).alias("arrival_hour"), (arrival_ms - F.col("e_time")).alias("latency")
+    delays = raw.where(F.col("e_time").isNotNull()).select(
+        period_start(arrival_ms, HOUR).alias("arrival_hour"), F.try_subtract(arrival_ms, "e_time").alias("latency")
     )
     ranks = {f"p{percent}_ms": percentile_rank(percent) for percent in (50, 95, 99)}
     percentiles = order_statistics(delays, ["arrival_hour"], "latency", **ranks)

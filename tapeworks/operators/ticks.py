@@ -1,6 +1,6 @@
 """Price ticks and their window averages: the rules of the live path, in batch or on a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.functions.numbers import is_positive_finite, to_number
@@ -14,6 +14,9 @@ LATENESS_MS = 10 * SECOND
 AVERAGES = "symbol string, window_start timestamp, window_end timestamp, tick_count bigint, avg_price double"
 AVERAGE_COLUMNS = ("symbol", "window_start", "window_end", "tick_count", "avg_price")
 
+# More milliseconds than lie between the earliest timestamp and 1970.
+_BEFORE_ALL_MS = 10**16
+
 
 def decode_tick_fields(records: DataFrame) -> DataFrame:
     """Decode only the three message fields that the live path reads."""
@@ -66,13 +69,22 @@ def watermarked_averages(
 
     One watermark for all symbols trails the newest tick by ``lateness_ms``. A window that ends at
     or before it leaves the state and takes no more ticks.
+
+    Spark's watermark starts at 1970, and would drop anything earlier even from a backlog. So the
+    state runs on a clock of its own, shifted by whole slides. For that to fit in a timestamp, each
+    millisecond counts as a microsecond there.
     """
-    window = F.window("tick_time", f"{width_ms} milliseconds", f"{slide_ms or width_ms} milliseconds")
+    slide_ms = slide_ms or width_ms
+    shift = _BEFORE_ALL_MS - _BEFORE_ALL_MS % slide_ms
+
+    def real_time(bound: str) -> Column:
+        return F.timestamp_millis(F.unix_micros(bound) - shift)
+
     return (
-        ticks.select("symbol", "price", "tick_time")
-        .withWatermark("tick_time", f"{lateness_ms} milliseconds")
-        .groupBy("symbol", window)
+        ticks.select("symbol", "price", F.timestamp_micros(F.unix_millis("tick_time") + shift).alias("state_time"))
+        .withWatermark("state_time", f"{lateness_ms} microseconds")
+        .groupBy("symbol", F.window("state_time", f"{width_ms} microseconds", f"{slide_ms} microseconds"))
         .agg(F.count("*").alias("tick_count"), F.avg("price").alias("avg_price"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .withColumns({"window_start": real_time("window.start"), "window_end": real_time("window.end")})
         .select(*AVERAGE_COLUMNS)
     )

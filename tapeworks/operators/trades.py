@@ -9,7 +9,7 @@ from tapeworks.functions.messages import message_json
 from tapeworks.functions.numbers import is_positive_finite, to_number
 from tapeworks.functions.times import as_utc, calendar_ms, utc_date, whole_second
 from tapeworks.operators.codec import BAD_NUMBER, MALFORMED_JSON
-from tapeworks.operators.relational import evaluate_once, least_per_key, nulls_last
+from tapeworks.operators.relational import evaluate_once, greatest_per_key, least_per_key, nulls_last
 from tapeworks.schemas import FOLDER_COLUMNS
 
 BUY = "BUY"
@@ -124,8 +124,12 @@ def trade_facts(trades: DataFrame, *extra: str | Column) -> DataFrame:
 
 def first_copies(staged: DataFrame) -> DataFrame:
     """One row per trade: the copy that landed first, with ties settled by its contents."""
-    order = ["arrival_ts", "e_time", *nulls_last("price_usd", "quantity", "is_buyer_maker")]
-    return least_per_key(staged, TRADE_KEY, order)
+    return least_per_key(staged, TRADE_KEY, _landing_order())
+
+
+def last_copies(staged: DataFrame) -> DataFrame:
+    """One row per trade: the copy that is last in the order of :func:`first_copies`."""
+    return greatest_per_key(staged, TRADE_KEY, _landing_order())
 
 
 def valued_trades(messages: DataFrame) -> DataFrame:
@@ -136,10 +140,19 @@ def valued_trades(messages: DataFrame) -> DataFrame:
 
 
 def with_event_time(messages: DataFrame) -> DataFrame:
-    """The rows that have a usable event time."""
+    """The rows whose event time can be given as a timestamp."""
     return messages.where(F.col("e_time").isNotNull() & calendar_ms(F.col("e_time")).isNotNull())
 
 
+def clocked_trades(messages: DataFrame) -> DataFrame:
+    """The :func:`valued_trades` with any event time at all, for analytics that keep it an integer."""
+    return valued_trades(messages.where(F.col("e_time").isNotNull()))
+
+
 def market_trades(messages: DataFrame) -> DataFrame:
     """The input of the market analytics: :func:`valued_trades` that have an event time."""
     return valued_trades(with_event_time(messages))
+
+
+def _landing_order() -> list[Column | str]:
+    return ["arrival_ts", "e_time", *nulls_last("price_usd", "quantity", "is_buyer_maker")]
