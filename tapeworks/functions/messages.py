@@ -1,4 +1,7 @@
-"""The JSON wire format of trade messages."""
+"""The JSON wire format of trade messages.
+
+Cutting and decoding are written as SQL over SQL expressions, so that catalog views share them.
+"""
 
 from collections.abc import Sequence
 
@@ -7,13 +10,17 @@ from pyspark.sql import functions as F
 
 from tapeworks.schemas import MESSAGE_FIELDS
 
-WHITE_SPACE = " \t\n\x0b\f\r"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt_text')"
+)
+_TEXT_KEYS = {field.column: field.key for field in MESSAGE_FIELDS if field.type == "string"}
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt_text",
-}
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+_NUMBER_AS_TEXT = rf"""((?<!\\)"(?:[espq]|\\u00(?:65|7[013]))"\s*+:\s*+){_NUMBER}"""
+# The JSON parser refuses a number of over 1,000 digits, even under a key that nobody reads.
+_LONG_NUMBER_SIZE = 1000
+_OTHER_TOKEN = rf"""[^"\d-]++|"(?:[^"\\]++|\\.)*+"|[-+.eE\d]{{1,{_LONG_NUMBER_SIZE - 1}}}+(?![-+.eE\d])"""
+_LONG_NUMBER = rf"\G((?:{_OTHER_TOKEN})*+){_NUMBER}"
 
 
 def message_json() -> Column:
@@ -21,28 +28,51 @@ def message_json() -> Column:
     return F.to_json(F.struct(*(F.col(field.column).alias(field.key) for field in MESSAGE_FIELDS)))
 
 
-def parse_message(text: Column, columns: Sequence[str]) -> Column:
+def with_quoted_numbers(text: str) -> str:
+    """Put quotes around the bare numbers that the parser would round, respell or refuse."""
+    quoted = f"""regexp_replace({text}, r'{_NUMBER_AS_TEXT}', '$1"$2"')"""
+    all_quoted = f"""regexp_replace({quoted}, r'{_LONG_NUMBER}', '$1"$2"')"""
+    return f"if(octet_length({text}) > {_LONG_NUMBER_SIZE}, {all_quoted}, {quoted})"
+
+
+def parse_message(text: str, columns: Sequence[str]) -> str:
     """A struct of the wanted message columns and ``corrupt_text``, which is null if all is well.
 
     The parsed struct is renamed by position, so keys that differ only by case need no
     case-sensitive session.
     """
     fields = [field for field in MESSAGE_FIELDS if field.column in columns]
-    by_key = ", ".join(f"{field.key} {field.type}" for field in fields)
-    by_column = ", ".join(f"{field.column} {field.type}" for field in fields)
-    parsed = F.from_json(text, f"{by_key}, corrupt_text string", _STRICT_JSON)
-    return parsed.cast(f"struct<{by_column}, corrupt_text string>")
+    by_key = "".join(f"{field.key} {field.type}, " for field in fields)
+    by_column = "".join(f"{field.column} {field.type}, " for field in fields)
+    parsed = f"from_json({with_quoted_numbers(text)}, '{by_key}corrupt_text string', {_STRICT_JSON})"
+    return f"cast({parsed} AS struct<{by_column}corrupt_text string>)"
+
 
+def message_field(text: str, parsed: str, column: str) -> str:
+    """One column of the message in ``text``, given its :func:`parse_message`."""
+    value = f"{parsed}.{column}"
+    if column in _TEXT_KEYS:
+        # A nested value is taken from the text as it came, in which no number has gained quotes.
+        nested = f"coalesce(get_json_object({text}, '$.{_TEXT_KEYS[column]}'), {value})"
+        value = f"if(startswith({value}, '{{') OR startswith({value}, '['), {nested}, {value})"
+    # The parser can salvage fields from around a syntax error, which must not pass as a message.
+    is_readable = f"{parsed}.corrupt_text IS NULL OR json_object_keys({parsed}.corrupt_text) IS NOT NULL"
+    return f"CASE WHEN {is_readable} THEN {value} END"
 
-def as_written(text: Column, key: str, parsed: Column) -> Column:
-    """Undo the parser's rewriting of a bare number such as 0.00001 into 1.0E-5."""
-    written = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "string")
-    return F.when(parsed.contains("E"), F.coalesce(written, parsed)).otherwise(parsed)
 
+def begins_with_object(text: str) -> str:
+    """Whether a stripped payload begins with a complete JSON object, whatever its fields."""
+    return f"startswith({text}, '{{') AND {parse_message(text, ())}.corrupt_text IS NULL"
 
-def split_payloads(body: Column) -> Column:
+
+def split_payloads(body: str) -> str:
     """Cut delivered text at line breaks and between joined objects, as in ``{...}{...}``."""
-    return F.split(F.regexp_replace(body, r"\}\s*+\{", "}\n{"), r"[\r\n]")
+    return rf"split(regexp_replace({body}, r'\}}\s*+\{{', '}}\n{{'), r'[\r\n]')"
+
+
+def stripped(payload: str) -> str:
+    """The payload without the white space around it."""
+    return rf"btrim({payload}, ' \t\n\u000b\u000c\r')"
 
 
 def single_line(payload: Column) -> Column:

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.messages import (
-    WHITE_SPACE,
-    as_written,
-    message_json,
-    parse_message,
-    split_payloads,
-)
+from tapeworks.functions.messages import message_field, message_json, parse_message, split_payloads, stripped
 from tapeworks.functions.numbers import to_number
 from tapeworks.operators.relational import evaluate_once
 from tapeworks.schemas import MESSAGE_COLUMNS
@@ -21,14 +15,13 @@ BAD_NUMBER = "bad_number"
 
 
 def encode_records(trades: DataFrame) -> DataFrame:
-    """Add each trade's UTF-8 JSON as ``data``, and its ``partition_key``.
+    """Add each trade's UTF-8 JSON as ``data``, and its ``partition_key``."""
+    return with_partition_key(trades.withColumn("data", message_json().cast("binary")))
 
-    The key is the event time. Without one it is a digest of the payload, which a retry repeats.
-    """
-    encoded = trades.withColumn("data", message_json().cast("binary"))
-    return encoded.withColumn(
-        "partition_key", F.coalesce(F.col("e_time").cast("string"), F.sha2("data", 256))
-    )
+
+def with_partition_key(records: DataFrame) -> DataFrame:
+    """The key is the event time. Without one it is a digest of the ``data``, which a retry repeats."""
+    return records.withColumn("partition_key", F.coalesce(F.col("e_time").cast("string"), F.sha2("data", 256)))
 
 
 def decode_messages(
@@ -39,18 +32,10 @@ def decode_messages(
     A wrongly typed field is null and the others stand. A payload that does not begin with a
     complete JSON object gives only nulls. Both are corrupt; a blank payload is not.
     """
-    text = F.col(payload).cast("string")
-    parsed = evaluate_once(rows, _parsed=parse_message(text, columns))
-    is_corrupt = F.col("_parsed.corrupt_text").isNotNull()
-    # The parser can salvage fields from around a syntax error, which must not pass as a message.
-    is_readable = F.when(is_corrupt, F.json_object_keys(text).isNotNull()).otherwise(True)
-
-    def field(name: str) -> Column:
-        value = F.col(f"_parsed.{name}")
-        return F.when(is_readable, as_written(text, name, value) if name in ("p", "q") else value)
-
-    decoded = parsed.withColumns({**{name: field(name) for name in columns}, "is_corrupt": is_corrupt})
-    return decoded.drop("_parsed")
+    text = f"cast({payload} AS string)"
+    parsed = evaluate_once(rows, _parsed=F.expr(parse_message(text, columns)))
+    fields = {name: F.expr(message_field(text, "_parsed", name)) for name in columns}
+    return parsed.withColumns({**fields, "is_corrupt": F.col("_parsed.corrupt_text").isNotNull()}).drop("_parsed")
 
 
 def record_error() -> Column:
@@ -68,11 +53,10 @@ def validate_records(records: DataFrame) -> DataFrame:
 def cut_payloads(rows: DataFrame, text: str) -> DataFrame:
     """Replace a column of delivered text by one row per ``payload`` in it, with its ``position``."""
     others = [name for name in rows.columns if name != text]
-    pieces = rows.select(*others, F.posexplode(split_payloads(F.col(text))).alias("position", "payload"))
+    pieces = rows.select(*others, F.posexplode(F.expr(split_payloads(text))).alias("position", "payload"))
     return strip_payloads(pieces)
 
 
 def strip_payloads(rows: DataFrame) -> DataFrame:
     """Remove the white space around each ``payload``, and the rows that hold nothing else."""
-    stripped = rows.withColumn("payload", F.btrim("payload", F.lit(WHITE_SPACE)))
-    return stripped.where(F.col("payload") != "")
+    return rows.withColumn("payload", F.expr(stripped("payload"))).where(F.col("payload") != "")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +20,24 @@ WRITE_DEFAULTS = {
 }
 
 
+def write_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply ``WRITE_DEFAULTS`` within a block, except where the session has chosen otherwise."""
+    return scoped_settings(spark, left_unset(spark, WRITE_DEFAULTS))
+
+
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "append"
 ) -> None:
     """Write ``rows``. Overwriting a partitioned table swaps only the partitions that they fill."""
     spark = rows.sparkSession
     writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    with scoped_settings(spark, left_unset(spark, WRITE_DEFAULTS)):
+    with write_defaults(spark):
         writer.partitionBy(*partition_by).parquet(path)
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
     """Run writes to different tables side by side. An error is raised once all of them have ended."""
-    with scoped_settings(spark, left_unset(spark, WRITE_DEFAULTS)), ThreadPoolExecutor(len(writes)) as pool:
+    with write_defaults(spark), ThreadPoolExecutor(len(writes)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
     for outcome in outcomes:
         outcome.result()

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeworks.schemas import STREAM_RECORDS
-from tapeworks.sources.parquet import read_parquet, write_parquet
+from tapeworks.sources.files import Folder
+from tapeworks.sources.parquet import write_defaults
 
 # A Kafka offset is unique only within its partition, which takes the bits above these.
 _OFFSET_BITS = 48
+# The most digits that a Kinesis sequence number may have.
+_KINESIS_DIGITS = 129
 
 
 def read_record_stream(
@@ -45,28 +48,58 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 
 
 def from_kinesis(rows: DataFrame) -> DataFrame:
-    """The same for a Kinesis source. Its sequence numbers exceed 64 bits, so they are hashed."""
+    """The same for a Kinesis source. Its numbers exceed 64 bits, so they stay text, padded to keep their order."""
     return rows.select(
-        F.xxhash64("partitionKey", "sequenceNumber").alias("sequence_number"),
+        F.lpad("sequenceNumber", _KINESIS_DIGITS, "0").alias("sequence_number"),
         "data",
         F.col("partitionKey").alias("partition_key"),
         F.col("approximateArrivalTimestamp").alias("arrival_ts"),
     )
 
 
-def publish_records(records: DataFrame, folder: str) -> None:
-    """Append ``(partition_key, data)`` records to a stream folder. A write error is raised.
+def to_kafka(records: DataFrame) -> DataFrame:
+    """Give records the columns that Spark's Kafka sink expects."""
+    return records.select(F.col("partition_key").cast("binary").alias("key"), F.col("data").alias("value"))
 
-    Records are numbered above those already there, with gaps. They arrive now unless they bring
-    an ``arrival_ts`` of their own.
+
+def to_kinesis(records: DataFrame) -> DataFrame:
+    """The same for a Kinesis sink."""
+    return records.select(F.col("partition_key").alias("partitionKey"), "data")
+
+
+def publish_records(
+    records: DataFrame, location: str, sink_format: str = "parquet", options: Mapping[str, str] | None = None
+) -> None:
+    """Append ``(partition_key, data)`` records to any Spark sink. A write error is raised.
+
+    ``location``, the format and ``options`` mean what they do for :func:`read_record_stream`. A broker
+    numbers and times its records itself. For any other sink that is done here.
     """
-    published = read_parquet(records.sparkSession, folder, STREAM_RECORDS)
-    first_number = published.agg(F.coalesce(F.max("sequence_number") + 1, F.lit(0))).first()[0]
+    options = options or {}
+    if sink_format == "kafka":
+        rows, address = to_kafka(records), {"topic": location}
+    elif sink_format == "kinesis":
+        rows, address = to_kinesis(records), {"streamName": location}
+    else:
+        rows = _numbered(records, _next_number(records.sparkSession, location, sink_format, options))
+        address = {"path": location}
+    with write_defaults(records.sparkSession):
+        rows.write.format(sink_format).options(**address).options(**options).mode("append").save()
+
+
+def _next_number(spark: SparkSession, folder: str, file_format: str, options: Mapping[str, str]) -> int:
+    if not Folder(spark, folder).exists():
+        return 0
+    published = spark.read.format(file_format).schema(STREAM_RECORDS).options(**options).load(folder)
+    return published.agg(F.coalesce(F.max("sequence_number") + 1, F.lit(0))).first()[0]
+
+
+def _numbered(records: DataFrame, first_number: int) -> DataFrame:
+    """Numbers have gaps. Records arrive now, unless they bring an ``arrival_ts`` of their own."""
     arrival = F.col("arrival_ts") if "arrival_ts" in records.columns else F.current_timestamp()
-    numbered = records.select(
+    return records.select(
         (F.monotonically_increasing_id() + first_number).alias("sequence_number"),
         "data",
         "partition_key",
         arrival.alias("arrival_ts"),
     )
-    write_parquet(numbered, folder)

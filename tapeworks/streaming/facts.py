@@ -13,16 +13,18 @@ from tapeworks.streaming.runtime import start_batches
 
 LOAD_INTERVAL = "60 seconds"
 
-_ARRIVAL = "arrival_ts timestamp, sequence_number bigint"
+_ARRIVAL = "arrival_ts timestamp, sequence_number {}"
 _ARRIVAL_ORDER = ("arrival_ts", "sequence_number")
 
 
-def facts_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, f"{TRADE}, {_ARRIVAL}, event_date date", "event_date")
+def facts_table(spark: SparkSession, path: str, number_type: str = "bigint") -> ParquetTable:
+    """``number_type`` is that of the source's sequence numbers, here and in the quarantine."""
+    return ParquetTable(spark, path, f"{TRADE}, {_ARRIVAL.format(number_type)}, event_date date", "event_date")
 
 
-def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, f"{_ARRIVAL}, error_type string, data binary, batch_id bigint", "batch_id")
+def quarantine_table(spark: SparkSession, path: str, number_type: str = "bigint") -> ParquetTable:
+    schema = f"{_ARRIVAL.format(number_type)}, error_type string, data binary, batch_id bigint"
+    return ParquetTable(spark, path, schema, "batch_id")
 
 
 def start_fact_load(

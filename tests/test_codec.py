@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import datetime
+from unittest.mock import MagicMock
 
 import pytest
 from hypothesis import given, settings
@@ -20,6 +20,8 @@ from tapeworks.sources.records import from_kafka, from_kinesis, publish_records
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import T0, at, frame, trade
 
+LONG_NUMBER = "7" * 1200
+
 # Payload, the fields that it yields, and whether it is corrupt.
 DECODINGS = [
     ('{"e":"x","E":1,"t":2,"T":3,"m":true,"M":false}', dict(e="x", e_time=1, t=2, t_time=3, m=True, m_ignore=False), 0),
@@ -35,6 +37,12 @@ DECODINGS = [
     ('{"p":"1E5","s":" \\u96f2\\n"}', {"p": "1E5", "s": " 雲\n"}, 0),
     ('{"t":8}{"t":9}', {"t": 8}, 0),
     ('{"S":"AAA","via":{"s":"BBB"},"corrupt_text":"x"}', {}, 0),
+    ('{"s":0.00001,"e" : -0.10 ,"p":1e999}', {"s": "0.00001", "e": "-0.10", "p": "1e999"}, 0),
+    ('{"\\u0070":1234567890.123456789012,"t":5}', {"p": "1234567890.123456789012", "t": 5}, 0),
+    ('{"s":{"p":1},"q":[2],"p":3,"e":"x\\"p\\":4,"}', {"s": '{"p":1}', "q": "[2]", "p": "3", "e": 'x"p":4,'}, 0),
+    ('{"p":01}', {}, 1),
+    (f'{{"x":[{LONG_NUMBER},-{LONG_NUMBER}],"s":":{LONG_NUMBER},","t":1}}', {"s": f":{LONG_NUMBER},", "t": 1}, 0),
+    (f'{{"t":{LONG_NUMBER},"p":{LONG_NUMBER}}}', {"p": LONG_NUMBER}, 1),
 ]
 
 FIELD_VALUES = {"string": st.text(), "bigint": st.integers(-(2**63), 2**63 - 1), "boolean": st.booleans()}
@@ -87,11 +95,35 @@ def test_kafka_rows_become_records_with_distinct_numbers(spark):
     assert rows_of(from_kafka(rows)) == [(5, b"{}", "k", at(0)), (2**48 + 5, b"", "", at(1))]
 
 
-def test_kinesis_rows_become_records_with_distinct_numbers(spark):
+def test_kinesis_numbers_keep_their_order(spark):
     schema = "data binary, partitionKey string, sequenceNumber string, approximateArrivalTimestamp timestamp"
-    records = from_kinesis(frame(spark, [(b"{}", "k", "4" * 55 + digit, at(0)) for digit in "01"], schema))
-    assert records.dtypes == [tuple(field.split()) for field in STREAM_RECORDS.split(", ")]
-    assert records.select("sequence_number").distinct().count() == 2
+    numbers = ["9", "10", *("4" * 55 + digit for digit in "01234")]
+    records = from_kinesis(frame(spark, [(number.encode(), "k", number, at(0)) for number in numbers], schema))
+    assert records.columns == [field.split()[0] for field in STREAM_RECORDS.split(", ")]
+    assert [row.data.decode() for row in records.orderBy("sequence_number").collect()] == numbers
+
+
+def test_brokers_get_keys_and_payloads_in_the_fields_that_they_expect(spark, monkeypatch):
+    records, sent = frame(spark, [(1, b"{}", "k", at(0))], STREAM_RECORDS), []
+    writer = MagicMock()
+    for step in (writer.format, writer.options, writer.mode):
+        step.return_value = writer
+    monkeypatch.setattr(type(records), "write", property(lambda rows: sent.append(rows.first().asDict()) or writer))
+    for broker in ("kafka", "kinesis"):
+        publish_records(records, "trades", broker, {"retries": "3"})
+    assert sent == [{"key": b"k", "value": b"{}"}, {"partitionKey": "k", "data": b"{}"}]
+    options = [call.kwargs for call in writer.options.call_args_list]
+    assert options == [{"topic": "trades"}, {"retries": "3"}, {"streamName": "trades"}, {"retries": "3"}]
+    assert writer.save.call_count == 2
+
+
+def test_the_sinks_format_and_options_are_the_callers(spark, tmp_path):
+    records = frame(spark, [(1, b"{}", "k", at(0))], STREAM_RECORDS).coalesce(1)
+    for _ in range(2):
+        publish_records(records, str(tmp_path / "stream"), "json", {"compression": "gzip"})
+    published = spark.read.schema(STREAM_RECORDS).json(f"{tmp_path}/stream/*.json.gz")
+    assert rows_of(published) == [(0, b"{}", "k", at(0)), (1, b"{}", "k", at(0))]
+    publish_records(records, "not a folder", "noop")
 
 
 def test_validation_prefers_malformed_json_to_a_bad_number(spark):
@@ -126,10 +158,11 @@ def test_a_log_ratio_stays_finite_where_the_ratio_does_not(spark):
     assert_same_rows(pairs.select("*", log_ratio(F.col("above"), F.col("below"))), expected)
 
 
-def test_clock_readings_are_floored_and_absurd_ones_are_null(spark):
-    expected = [(T0 + 999, at(0)), (-1, datetime(1969, 12, 31, 23, 59, 59)), (2**63 - 1, None), (-(2**63), None)]
+def test_clock_readings_are_floored_over_the_whole_range_of_a_timestamp(spark):
+    expected = [(T0 + 999, T0), (-1, -1000), (T0 * 1000 + 1, T0 * 1000), (-9 * 10**15 - 1, -9 * 10**15 - 1000)]
+    expected += [(2**63 - 1, None), (-(2**63), None)]
     readings = frame(spark, [row[:1] for row in expected], "ms bigint")
-    assert_same_rows(readings.select("ms", whole_second(F.col("ms"))), expected)
+    assert_same_rows(readings.select("ms", F.unix_millis(whole_second(F.col("ms")))), expected)
 
 
 def test_times_are_read_and_written_in_utc(spark):
