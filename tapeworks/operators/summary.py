@@ -13,6 +13,10 @@ SUMMARY = (
     "buy_quantity double, sell_quantity double, buy_ratio double"
 )
 SUMMARY_COLUMNS = tuple(field.split()[0] for field in SUMMARY.split(", "))
+SYMBOL_HOUR = ["symbol", "trade_hour"]
+
+# Sums of the same doubles in another order agree to within this share.
+_ROUNDING = 1e-9
 
 
 def trade_hour() -> Column:
@@ -63,6 +67,17 @@ def hourly_summary(facts: DataFrame) -> DataFrame:
     ).select(*SUMMARY_COLUMNS, "trade_month")
 
 
+def changed_hours(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``(symbol, trade_hour, trade_month)`` wherever two summaries do not have one row each, equal but for rounding."""
+    both = stored.select(*fresh.columns, F.lit(-1).alias("side")).union(fresh.withColumn("side", F.lit(1)))
+    agrees = (F.count("*") == 2) & (F.sum("side") == 0)
+    for name in SUMMARY_COLUMNS[SUMMARY_COLUMNS.index("trade_count") :]:
+        low, high = F.min(name), F.max(name)
+        close = (low == high) | (high - low <= _ROUNDING * F.least(F.abs(low), F.abs(high)))
+        agrees &= (F.count(name) == 0) | ((F.count(name) == 2) & close)
+    return both.groupBy(*SYMBOL_HOUR, "trade_month").agg(agrees.alias("agrees")).where(~F.col("agrees")).drop("agrees")
+
+
 def summary_drift(summary: DataFrame, facts: DataFrame) -> DataFrame:
     """The symbol-hours that a stored summary gets wrong, with a ``finding`` for each.
 

@@ -1,14 +1,15 @@
 """The stored tables of the batch path, and the loads that fill them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import from_epoch_ms
+from tapeworks.functions.times import folder_date, time_order, utc_date
 from tapeworks.operators.quality import WAREHOUSE_CHECKS, TableChecks, check_tables
-from tapeworks.operators.summary import SUMMARY, hourly_summary, summary_drift, trade_hour
+from tapeworks.operators.summary import SUMMARY, SYMBOL_HOUR, changed_hours, hourly_summary, summary_drift, trade_hour
 from tapeworks.operators.trades import (
     STAGED_COLUMNS,
     TRADE,
@@ -23,7 +24,8 @@ from tapeworks.operators.trades import (
 from tapeworks.schemas import FOLDER, FOLDER_COLUMNS
 from tapeworks.sources.id_ranges import possible_copies
 from tapeworks.sources.parquet import write_together
-from tapeworks.sources.tables import ParquetTable, Partition
+from tapeworks.sources.scratch import working_tables
+from tapeworks.sources.tables import ParquetTable, Partition, Rewrite
 
 _STAGING = (
     "symbol string, price_usd double, quantity double, trade_id bigint, event_timestamp timestamp, "
@@ -34,9 +36,15 @@ _QUARANTINE = f"error_type string, payload string, arrival_ts timestamp, {FOLDER
 _FACTS = f"{TRADE}, {FOLDER}, event_date date"
 _SUMMARY = f"{SUMMARY}, trade_month date"
 
-_ACCEPTED = "accepted"
-_REJECTED = "rejected"
-_SYMBOL_HOUR = ["symbol", "trade_hour"]
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+
+
+class Mark(NamedTuple):
+    """An instant and its UTC date. Unlike a ``datetime``, it may lie in any year."""
+
+    epoch_ms: int
+    day: str
 
 
 class Warehouse:
@@ -55,7 +63,7 @@ class Warehouse:
 
     def staged(self) -> DataFrame:
         """The trades accepted by the last :meth:`stage`."""
-        return self.staging.read([_ACCEPTED]).select(*STAGED_COLUMNS)
+        return self.staging.read([ACCEPTED]).select(*STAGED_COLUMNS)
 
     def register_views(self) -> None:
         """Expose the tables, as they are now, to ``spark.sql`` under their folder names."""
@@ -90,15 +98,15 @@ class Warehouse:
 
     def quarantine_staged(self) -> None:
         """Copy the rows that :meth:`stage` rejected to the quarantine, which outlasts the run."""
-        self._keep_rejected(self.staging.read([_REJECTED]))
+        self._keep_rejected(self.staging.read())
 
     def quarantine_raw(self, raw: DataFrame, require_identity: bool = False) -> None:
         """Quarantine the rows that cannot be loaded, for loads that do not go through staging."""
-        self._keep_rejected(_with_verdict(raw, require_identity).where(F.col("error_type").isNotNull()))
+        self._keep_rejected(_with_verdict(raw, require_identity))
 
     def rebuild_facts(self, raw: DataFrame) -> None:
         """Replace the fact table with every loadable raw row, repeats included."""
-        facts = trade_facts(loadable_trades(raw), *FOLDER_COLUMNS)
+        facts = self._as_facts(loadable_trades(raw))
         write_together(self.spark, lambda: self.facts.replace(facts), lambda: self.quarantine_raw(raw))
 
     def rebuild_summary(self, raw: DataFrame) -> None:
@@ -108,9 +116,16 @@ class Warehouse:
 
     def rebuild_from_staging(self) -> None:
         """Replace the facts with what is staged, and the summary with that of those facts."""
-        self.facts.replace(trade_facts(self.staged(), *FOLDER_COLUMNS))
+        self.facts.replace(self._as_facts(self.staged()))
         self.summary.replace(hourly_summary(self.facts.read()))
 
+    def add_trades(self, raw: DataFrame) -> None:
+        """Append every loadable raw row, whatever its time, and build the months that they fall in anew."""
+        with working_tables(self.spark) as store:
+            facts = store(self._as_facts(loadable_trades(raw)))
+            self.facts.append(facts)
+            self._build_months({*map(_month_of, self.facts.partitions_of(facts))})
+
     def append_facts(self) -> None:
         """Append the staged trades that are later than every stored one.
 
@@ -118,21 +133,21 @@ class Warehouse:
         """
         mark = high_water_mark(self.facts, "event_timestamp")
         newer = self.staged().where(_is_past(mark, self.facts))
-        self.facts.append(trade_facts(newer, *FOLDER_COLUMNS))
+        self.facts.append(self._as_facts(newer))
 
     def append_summary(self) -> None:
         """Summarise the facts after the start of the newest stored hour, which therefore recurs."""
         mark = high_water_mark(self.summary, "trade_hour")
         days = self.facts.partitions()
         if mark is not None:
-            days = [day for day in days if day is not None and day >= mark.date().isoformat()]
+            days = [day for day in days if day is not None and time_order(day) >= time_order(mark.day)]
         self.summary.append(hourly_summary(self.facts.read(days).where(_is_past(mark, self.summary))))
 
     def reconcile_facts(self) -> None:
         """Insert each staged trade that is not stored yet, however old it is."""
-        staged = self.staging.read([_ACCEPTED]).select(*STAGED_COLUMNS, "e_time", "arrival_ts")
+        staged = self.staging.read([ACCEPTED]).select(*STAGED_COLUMNS, "e_time", "arrival_ts")
         unseen = first_copies(staged).join(self.stored_keys(staged), list(TRADE_KEY), "left_anti")
-        self.facts.append(trade_facts(unseen, *FOLDER_COLUMNS))
+        self.facts.append(self._as_facts(unseen))
 
     def reconcile_summary(self) -> None:
         """Recompute the symbol-hours of the staged trades from the facts, and keep the others.
@@ -143,22 +158,29 @@ class Warehouse:
         self.resummarise(trade_facts(self.staged()))
 
     def resummarise(self, trades: DataFrame) -> None:
-        """Replace the summary rows of the symbols and hours in which ``trades`` lie.
+        """Bring the summary rows of the symbols and hours in which ``trades`` lie in line with the facts.
 
-        A month that the summary lacks, be it new or lost in an interrupted swap, is built in full.
+        Only those hours are aggregated, and a month is written only if one of them has changed. A
+        month that the summary lacks, be it new or lost in an interrupted swap, is built in full.
         """
-        days = [day for day in self.facts.partitions_of(trades) if day is not None]
-        months = set(map(_month_of, days))
-        if not months:
-            return
-        absent = months - set(self.summary.partitions())
-        built = hourly_summary(self.facts.read(day for day in self.facts.partitions() if _month_of(day) in absent))
-
-        affected = trades.select("symbol", trade_hour()).distinct()
-        revised = hourly_summary(self.facts.read(day for day in days if _month_of(day) not in absent))
-        kept = self.summary.read(months).join(affected, _SYMBOL_HOUR, "left_anti")
-        merged = built.unionByName(revised.join(affected, _SYMBOL_HOUR)).unionByName(kept, allowMissingColumns=True)
-        self.summary.replace(self.summary.rebalanced(merged), months)
+        days, stored_months = self._days_of(trades), self.summary.partitions()
+        self._build_absent_months(days)
+        if days := [day for day in days if _month_of(day) in stored_months]:
+            with working_tables(self.spark) as store:
+                fresh = store(hourly_summary(_in_hours(self.facts.read(days), trades)))
+                stored = self.summary.read(map(_month_of, days)).join(fresh, SYMBOL_HOUR, "left_semi")
+                self._replace_hours(fresh, fresh, self.summary.partitions_of(changed_hours(stored, fresh)))
+
+    def restate_summary(self, trades: DataFrame, correct: Rewrite) -> None:
+        """Replace the summary hours in which ``trades`` lie by those of the corrected facts. Emptied ones go."""
+        days = self._days_of(trades)
+        self._build_absent_months(days)
+        fresh = hourly_summary(_in_hours(correct(self.facts.read(days)), trades))
+        self._replace_hours(_hours_of(trades), fresh, {*map(_month_of, days)})
+
+    def summary_of(self, trades: DataFrame) -> DataFrame:
+        """The stored summary rows of the symbols and hours in which ``trades`` lie."""
+        return self.summary.read(map(_month_of, self._days_of(trades))).join(_hours_of(trades), SYMBOL_HOUR, "left_semi")
 
     def compact_facts(self, days: Iterable[date] | None = None) -> None:
         """Rewrite the small files that frequent loads leave in these days, or in all, as few large ones.
@@ -172,30 +194,60 @@ class Warehouse:
         """The distinct keys of the stored facts that ``incoming`` trades might repeat."""
         return possible_copies(self.facts, trade_facts(incoming)).select(*TRADE_KEY).distinct()
 
-    def _keep_rejected(self, rejected: DataFrame) -> None:
-        """Runs screen whole landing days, so replacing by day lists each rejected row once."""
-        landing_day = F.concat_ws("-", "year", "month", "day").alias("landing_day")
-        rows = rejected.select("error_type", "payload", "arrival_ts", *FOLDER_COLUMNS, landing_day)
-        self.quarantine.replace_partitions(self.quarantine.rebalanced(rows))
+    def _as_facts(self, trades: DataFrame) -> DataFrame:
+        return self.facts.rebalanced(trade_facts(trades, *FOLDER_COLUMNS))
+
+    def _days_of(self, trades: DataFrame) -> list[str]:
+        return [day for day in self.facts.partitions_of(trades) if day is not None]
+
+    def _build_absent_months(self, days: Iterable[str]) -> None:
+        self._build_months({*map(_month_of, days)} - {*self.summary.partitions()})
+
+    def _build_months(self, months: Collection[Partition]) -> None:
+        if months:
+            facts = self.facts.read(day for day in self.facts.partitions() if _month_of(day) in months)
+            self.summary.replace_partitions(self.summary.rebalanced(hourly_summary(facts)))
 
+    def _replace_hours(self, hours: DataFrame, fresh: DataFrame, months: Collection[Partition]) -> None:
+        if months:
+            kept = self.summary.read(months).join(hours, SYMBOL_HOUR, "left_anti")
+            revised = fresh.where(F.col("trade_month").cast("string").isin(*months))
+            self.summary.replace(self.summary.rebalanced(revised.unionByName(kept, allowMissingColumns=True)), months)
 
-def high_water_mark(table: ParquetTable, column: str) -> datetime | None:
+    def _keep_rejected(self, screened: DataFrame) -> None:
+        """Runs screen whole landing days. Each of those is replaced, also if it no longer has a rejected row."""
+        dated = screened.withColumn("landing_day", folder_date())
+        rejected = dated.where(F.col("verdict") == REJECTED).select(self.quarantine.declared().names)
+        days = self.quarantine.partitions() and self.quarantine.partitions_of(dated)
+        self.quarantine.replace(self.quarantine.rebalanced(rejected), days)
+
+
+def high_water_mark(table: ParquetTable, column: str) -> Mark | None:
     """The newest time in a table partitioned by that time, read from its newest partition alone."""
-    for partition in sorted(filter(None, table.partitions()), reverse=True):
-        newest_ms = table.read([partition]).agg(F.unix_millis(F.max(column))).first()[0]
-        if newest_ms is not None:
-            return from_epoch_ms(newest_ms)
+    newest_ms = F.unix_millis(F.max(column))
+    for partition in sorted(filter(None, table.partitions()), key=time_order, reverse=True):
+        mark = Mark(*table.read([partition]).agg(newest_ms, utc_date(newest_ms).cast("string")).first())
+        if mark.epoch_ms is not None:
+            return mark
     return None
 
 
 def _month_of(day: Partition) -> Partition:
-    return day and f"{day[:7]}-01"
+    return day and f"{day[:-2]}01"
+
+
+def _hours_of(trades: DataFrame) -> DataFrame:
+    return trades.select("symbol", trade_hour()).distinct()
+
+
+def _in_hours(facts: DataFrame, trades: DataFrame) -> DataFrame:
+    return facts.withColumn("trade_hour", trade_hour()).join(_hours_of(trades), SYMBOL_HOUR, "left_semi")
 
 
-def _is_past(mark: datetime | None, target: ParquetTable) -> Column:
+def _is_past(mark: Mark | None, target: ParquetTable) -> Column:
     """Which trades an append takes. Only an empty target takes those without a time."""
     if mark is not None:
-        return F.col("event_timestamp") > F.lit(mark)
+        return F.col("event_timestamp") > F.timestamp_millis(F.lit(mark.epoch_ms))
     if not target.partitions() or target.read().isEmpty():
         return F.lit(True)
     return F.col("event_timestamp").isNotNull()
@@ -209,5 +261,5 @@ def _with_verdict(raw: DataFrame, require_identity: bool = False) -> DataFrame:
         "arrival_ts",
         "error_type",
         F.when(is_rejected, original_payload(raw)).alias("payload"),
-        F.when(is_rejected, _REJECTED).otherwise(_ACCEPTED).alias("verdict"),
+        F.when(is_rejected, REJECTED).otherwise(ACCEPTED).alias("verdict"),
     )

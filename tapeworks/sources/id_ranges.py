@@ -2,7 +2,7 @@
 
 A resent trade may bear another event time, so its stored copy can lie in any day. But ids count up
 within a symbol, so each day holds a narrow range of them. Those ranges are noted beside the table,
-and a day is read only if incoming trades fall on it or overlap its ranges.
+and a day is read only if incoming trades fall on it or have an id inside its ranges.
 
 The notes are a cache that no writer has to maintain. Each is filed under the fingerprint of the
 files that it describes, so a day whose files have changed is simply noted again.
@@ -17,6 +17,8 @@ from tapeworks.sources.tables import ParquetTable
 
 _NOTES = "symbol string, least_id bigint, greatest_id bigint, fingerprint string"
 _SYMBOL_SLOTS = 65_536
+# Incoming ids meet the notes in blocks of 4,096 consecutive ones.
+_ID_BLOCK_BITS = 12
 
 
 def possible_copies(facts: ParquetTable, incoming: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def possible_copies(facts: ParquetTable, incoming: DataFrame) -> DataFrame:
 
 
 def _overlapping_days(facts: ParquetTable, days: Sequence[str], incoming: DataFrame) -> list[str]:
-    """Those of ``days`` in which a symbol's range of ids meets its range among ``incoming``."""
+    """Those of ``days`` in which a symbol's range of ids holds one of its ``incoming`` ids."""
     if not days:
         return []
     notes = ParquetTable(facts.spark, f"{facts.path}/_id_ranges", _NOTES, "fingerprint")
@@ -39,9 +41,13 @@ def _overlapping_days(facts: ParquetTable, days: Sequence[str], incoming: DataFr
         fresh = _take_notes(facts, {day_of[fingerprint]: fingerprint for fingerprint in unnoted})
         notes.replace_partitions(notes.rebalanced(fresh))
 
-    wanted = _id_ranges(incoming, "symbol").toDF("symbol", "from_id", "to_id")
-    ranges_meet = (F.col("least_id") <= F.col("to_id")) & (F.col("greatest_id") >= F.col("from_id"))
-    met = notes.read(day_of).join(wanted, "symbol").where(ranges_meet)
+    blocks = incoming.groupBy("symbol", F.shiftright("trade_id", _ID_BLOCK_BITS)).agg(
+        F.min("trade_id").alias("from_id"), F.max("trade_id").alias("to_id"), F.collect_set("trade_id").alias("ids")
+    )
+    least, greatest = F.col("least_id"), F.col("greatest_id")
+    ranges_meet = (least <= F.col("to_id")) & (greatest >= F.col("from_id"))
+    holds_an_id = F.exists("ids", lambda trade_id: trade_id.between(least, greatest))
+    met = notes.read(day_of).join(blocks, "symbol").where(ranges_meet & holds_an_id)
     return [day_of[fingerprint] for fingerprint in notes.partitions_of(met)]
 
 

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -16,6 +16,8 @@ from tapeworks.sources.parquet import no_rows, write_parquet
 Partition = str | None
 """A value of the partition column, as text."""
 
+Rewrite = Callable[[DataFrame], DataFrame]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ADDED_COLUMNS = "_added_columns"
 _SAFETY_COPIES = "_safety_copies"
@@ -24,6 +26,10 @@ _RECOVERED = "_recovered"
 logger = logging.getLogger(__name__)
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A table with a single writer.
@@ -37,9 +43,12 @@ class ParquetTable:
     declared_schema: str
     partition_column: str
 
+    def declared(self) -> StructType:
+        return StructType.fromDDL(self.declared_schema)
+
     def schema(self) -> StructType:
         """The declared columns, followed by those that later loads have added."""
-        schema = StructType.fromDDL(self.declared_schema)
+        schema = self.declared()
         added = Folder(self.spark, f"{self.path}/{_ADDED_COLUMNS}")
         if any(name.endswith(".parquet") for name in added.names()):
             for field in self.spark.read.parquet(f"{added.path}/*.parquet", mergeSchema=True).schema:
@@ -75,6 +84,11 @@ class ParquetTable:
         stored = self.read(self.partitions_of(rows))
         return stored.join(rows, self._match_columns(keys), "left_semi").select(stored.columns)
 
+    def create(self) -> None:
+        """Give a table that was never written a file without rows, from which other readers learn its columns."""
+        if not self.partitions():
+            self._write_nothing(f"{self.path}/{self.partition_column}={_NULL_PARTITION}")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any. Older rows read null in the columns that are new."""
         self._write(rows, "append")
@@ -91,8 +105,7 @@ class ParquetTable:
         for folder, files in zip(folders, files_before, strict=True):
             received_no_rows = folder.names() == files
             if received_no_rows:
-                nothing = no_rows(self.spark, self.schema()).drop(self.partition_column)
-                write_parquet(nothing, folder.path, mode="overwrite")
+                self._write_nothing(folder.path)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], drop: DataFrame | None = None) -> None:
         """Store ``rows`` in place of those with the same keys, and take out the keys in ``drop``.
@@ -116,11 +129,13 @@ class ParquetTable:
         if self.partitions():
             self.upsert(no_rows(self.spark, self.schema()), keys, drop=rows)
 
-    def compact(self, partitions: Sequence[Partition], order: Sequence[str]) -> None:
-        """Rewrite the partitions with the same rows, in files of even size that are sorted by ``order``."""
+    def compact(self, partitions: Sequence[Partition], order: Sequence[str], keep: Rewrite = _unchanged) -> None:
+        """Rewrite the partitions, or what is to ``keep`` of them, as files that each hold a sorted range of ``order``."""
         self.recover()
-        rows = self.rebalanced(self.read(partitions)).sortWithinPartitions(self.partition_column, *order)
-        self._replace_from_copy(rows, partitions)
+        keys = [self.partition_column, *order]
+        self._replace_from_copy(
+            keep(self.read(partitions)), partitions, lambda rows: rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        )
 
     def recover(self) -> None:
         """Put back any partition that was lost when an upsert or compaction died while swapping it.
@@ -138,13 +153,17 @@ class ParquetTable:
         """Arrange rows so that a small partition becomes one file and a large one is split by size."""
         return rows.hint("rebalance", self.partition_column)
 
-    def _replace_from_copy(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+    def _replace_from_copy(self, rows: DataFrame, partitions: Iterable[Partition], arrange: Rewrite = _unchanged) -> None:
         """Spark deletes a partition before it moves the new one in, so a copy outlasts that moment."""
         folder = Folder(self.spark, f"{self.path}/{_SAFETY_COPIES}").create_child(str(time.time_ns()))
         self._at(folder).append(rows)
-        self.replace(self._at(folder).read(), partitions)
+        self.replace(arrange(self._at(folder).read()), partitions)
         folder.remove()
 
+    def _write_nothing(self, partition_path: str) -> None:
+        nothing = no_rows(self.spark, self.schema()).drop(self.partition_column)
+        write_parquet(nothing, partition_path, mode="overwrite")
+
     def _at(self, folder: Folder) -> "ParquetTable":
         return ParquetTable(self.spark, folder.path, self.declared_schema, self.partition_column)
 

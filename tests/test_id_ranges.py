@@ -39,6 +39,11 @@ def test_only_days_with_the_same_date_or_ids_are_read(spark, facts):
     assert spark.read.parquet(facts.path).count() == 24
 
 
+def test_one_old_resend_among_new_trades_opens_only_its_own_day(facts):
+    assert days_read(facts, ("QUIET", 15, day(6)), ("QUIET", 66, day(6)), ("QUIET", 67, day(6))) == {1, 6}
+    assert days_read(facts, ("BUSY", 2_000_000, day(2)), ("BUSY", 6_000_009, day(6))) == {2, 6}
+
+
 def test_unchanged_days_are_noted_once(facts):
     days_read(facts, ("QUIET", 70, day(7)))
     notes = set(Path(facts.path, "_id_ranges").rglob("*.parquet"))

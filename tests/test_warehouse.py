@@ -9,9 +9,11 @@ from tapeworks.operators.candles import hourly_candles
 from tapeworks.operators.summary import hourly_summary
 from tapeworks.operators.trades import loadable_trades
 from tapeworks.plans.backfill import backfill_facts
+from tapeworks.plans.corrections import apply_corrections
 from tapeworks.plans.refresh import Strategy, load_facts, rebuild, refresh
 from tapeworks.plans.warehouse import Warehouse
 from tapeworks.schemas import ARCHIVE_OBJECTS
+from tapeworks.sources.tables import ParquetTable
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import at, frame, payload_of, trade
 
@@ -95,6 +97,48 @@ def test_reconciling_equals_a_full_build_and_can_be_repeated(spark, warehouse):
     assert failed_checks(warehouse) == [("staging", "trade_id", "unique", 4)]
 
 
+def test_a_run_rewrites_only_the_months_in_which_an_hour_has_changed(spark, warehouse):
+    def files(month):
+        return warehouse.summary.read([month]).inputFiles()
+
+    raw = [trade(8, -HOUR, "0.1"), trade(9, -HOUR, "NaN", s="BBB"), trade(10, -HOUR, None, s="CCC"), *TRADES]
+    refresh(warehouse, frame(spark, raw), NOON)
+    december, january = files("2024-12-01"), files("2025-01-01")
+    refresh(warehouse, frame(spark, raw), NOON)
+    assert (files("2024-12-01"), files("2025-01-01")) == (december, january)
+    refresh(warehouse, frame(spark, [*raw, trade(11, 0)]), NOON)
+    assert files("2024-12-01") == december and files("2025-01-01") != january
+    assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))
+
+
+def test_a_corrected_row_leaves_the_quarantine(spark, warehouse):
+    rebuild(warehouse, frame(spark, [trade(1, -DAY, "n/a"), trade(2, 0, "n/a")]))
+    rebuild(warehouse, frame(spark, [trade(1, -DAY, "n/a"), trade(2, 0, "5")]))
+    assert rows_of(warehouse.quarantine.read().select("landing_day")) == [("2024-12-31",)]
+    warehouse.rebuild_facts(frame(spark, [trade(1, -DAY, "4"), trade(2, 0, "5")]))
+    assert warehouse.quarantine.read().isEmpty() and fact_ids(warehouse) == [1, 2]
+
+
+def test_corrections_move_trades_empty_hours_and_survive_a_stop(spark, warehouse, monkeypatch):
+    def stop(*_arguments, **_options):
+        raise OSError("power cut")
+
+    resends = [trade(5, 40 * DAY, "120", landed_ms=3 * HOUR), trade(1, 900, "102", landed_ms=3 * HOUR)]
+    raw = frame(spark, [*TRADES, *resends])
+    refresh(warehouse, raw, None)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(ParquetTable, "upsert", stop)
+        apply_corrections(warehouse, raw)
+    restated = apply_corrections(warehouse, raw).select("trade_hour", "corrected_trades", "trade_count", "total_volume_usd")
+    assert rows_of(restated) == [(at(HOUR), 1, 0, None), (at(40 * DAY), 1, 1, 120.0)]
+    assert fact_ids(warehouse) == [1, 2, 3, 4, 5, 6]
+    assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))
+
+    files = warehouse.facts.read().inputFiles(), warehouse.summary.read().inputFiles()
+    assert apply_corrections(warehouse, raw).isEmpty()
+    assert (warehouse.facts.read().inputFiles(), warehouse.summary.read().inputFiles()) == files
+
+
 def test_a_rerun_repairs_a_stop_between_facts_and_summary(spark, warehouse):
     refresh(warehouse, frame(spark, [trade(9, 9 * DAY), *TRADES[:1]]), None)
     load_facts(warehouse, frame(spark, TRADES), NOON)
