@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeworks.functions.times import utc_date
+from tapeworks.functions.times import utc_hour_label
 from tapeworks.operators.alarms import (
     ALARM,
     PERIOD_KEY,
@@ -19,6 +19,7 @@ from tapeworks.operators.alarms import (
     match_rules,
     period_totals,
 )
+from tapeworks.sources.change_log import ChangeLog
 from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.runtime import Journal, start_batches
 
@@ -42,19 +43,19 @@ def start_alarm_status(
     """Keep each series' newest period and its number of breaching periods.
 
     A sample counts however late it is, so the totals of past periods are kept in a table beside the
-    checkpoint. A micro-batch reads and rewrites only the days that it has samples for.
+    checkpoint. A micro-batch reads only the hours that it has samples for, and writes the periods it changes.
     """
     spark = metrics.sparkSession
-    periods = ParquetTable(spark, f"{checkpoint}/periods", f"{PERIOD_TOTALS}, period_date date", "period_date")
+    periods = ChangeLog(spark, f"{checkpoint}/periods", f"{PERIOD_TOTALS}, hour string", "hour", PERIOD_KEY)
     period_journal = Journal(spark, checkpoint, "periods")
     status_journal = Journal(spark, checkpoint, "status")
 
     def update(samples: DataFrame, batch_id: int) -> None:
         fresh = _dated(period_totals(samples))
-        before = periods.matching(fresh, PERIOD_KEY)
+        before = periods.matching(fresh)
         after = period_journal.decide(batch_id, _dated(combine_totals(fresh.unionByName(before))))
         advanced = status_journal.decide(batch_id, _advance(status.matching(after, SERIES), before, after))
-        periods.upsert(after, PERIOD_KEY)
+        periods.upsert(after)
         status.upsert(advanced, SERIES)
 
     return start_batches(match_rules(metrics, rules), update, checkpoint, every)
@@ -78,4 +79,4 @@ def _advance(status: DataFrame, before: DataFrame, after: DataFrame) -> DataFram
 
 
 def _dated(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("period_date", utc_date(F.unix_millis("period_start")))
+    return totals.withColumn("hour", utc_hour_label(F.col("period_start")))

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeworks.functions.times import utc_hour_label
+from tapeworks.functions.times import time_order, utc_hour_label
 from tapeworks.operators.bursts import BURST_COLUMNS, BURSTS, GAP_MS, burst_changes
+from tapeworks.operators.relational import greatest_per_key
 from tapeworks.operators.ticks import decode_tick_fields, market_ticks
-from tapeworks.sources.tables import ParquetTable
+from tapeworks.sources.change_log import ChangeLog
 from tapeworks.streaming.runtime import Journal, start_batches
 
 UPDATE_INTERVAL = "30 seconds"
 
+_BURST_KEY = ["symbol", "burst_start"]
 
-def bursts_table(spark: SparkSession, path: str) -> ParquetTable:
+
+def bursts_table(spark: SparkSession, path: str) -> ChangeLog:
     """Bursts by the hour in which they end, so that those still open lie in the newest partitions."""
-    return ParquetTable(spark, path, f"{BURSTS}, end_hour string", "end_hour")
+    return ChangeLog(spark, path, f"{BURSTS}, end_hour string", "end_hour", _BURST_KEY)
 
 
 def start_bursts(
-    records: DataFrame, table: ParquetTable, checkpoint: str, every: str | None = UPDATE_INTERVAL
+    records: DataFrame, table: ChangeLog, checkpoint: str, every: str | None = UPDATE_INTERVAL
 ) -> StreamingQuery:
     """Extend, join or start stored bursts with each micro-batch.
 
@@ -30,20 +33,22 @@ def start_bursts(
 
     def merge(ticks: DataFrame, batch_id: int) -> None:
         changes = burst_changes(_within_reach(table, ticks), ticks)
-        changes = journal.decide(batch_id, changes.withColumn("end_hour", utc_hour_label(F.col("burst_end"))))
-        table.upsert(changes.where("is_new").drop("is_new"), ["symbol", "burst_start"], drop=changes)
+        changes = changes.withColumn("end_hour", utc_hour_label(F.col("burst_end")))
+        # A burst that has only grown takes the place of its earlier self.
+        changes = greatest_per_key(changes, [*_BURST_KEY, "end_hour"], ["is_new"])
+        table.upsert(journal.decide(batch_id, changes.withColumn("is_deleted", ~F.col("is_new")).drop("is_new")))
 
     ticks = market_ticks(decode_tick_fields(records)).select("symbol", "trade_time_ms", "price")
     return start_batches(ticks, merge, checkpoint, every)
 
 
-def _within_reach(table: ParquetTable, ticks: DataFrame) -> DataFrame:
+def _within_reach(table: ChangeLog, ticks: DataFrame) -> DataFrame:
     """The stored bursts that end no more than a gap before their symbol's earliest new tick."""
     hours = table.partitions()
     if not hours:
         return table.read().select(*BURST_COLUMNS)
     reach = F.timestamp_millis(F.min("trade_time_ms") - GAP_MS)
     first_hour = ticks.agg(utc_hour_label(reach)).first()[0]
-    recent = table.read([hour for hour in hours if first_hour is not None and hour >= first_hour])
+    recent = table.read([hour for hour in hours if first_hour and time_order(hour) >= time_order(first_hour)])
     reaches = ticks.groupBy("symbol").agg(reach.alias("reach"))
     return recent.join(reaches, "symbol").where(F.col("burst_end") >= F.col("reach")).select(*BURST_COLUMNS)

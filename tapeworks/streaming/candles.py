@@ -4,30 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeworks.functions.times import utc_date
+from tapeworks.functions.times import utc_hour_label
 from tapeworks.operators.candles import CANDLE_KEY, HOURLY_CANDLES, combine_candles, hourly_candles
 from tapeworks.operators.codec import decode_messages
 from tapeworks.operators.trades import market_trades
-from tapeworks.sources.tables import ParquetTable
+from tapeworks.sources.change_log import ChangeLog
 from tapeworks.streaming.runtime import Journal, start_batches
 
 UPDATE_INTERVAL = "60 seconds"
 
 
-def candles_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, f"{HOURLY_CANDLES}, trade_date date", "trade_date")
+def candles_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, f"{HOURLY_CANDLES}, candle_hour string", "candle_hour", CANDLE_KEY)
 
 
 def start_candles(
-    records: DataFrame, table: ParquetTable, checkpoint: str, every: str | None = UPDATE_INTERVAL
+    records: DataFrame, table: ChangeLog, checkpoint: str, every: str | None = UPDATE_INTERVAL
 ) -> StreamingQuery:
     """Fold each micro-batch into the stored candles. With no watermark, no trade is ever too late."""
     journal = Journal(records.sparkSession, checkpoint, "candles")
 
     def fold(trades: DataFrame, batch_id: int) -> None:
         fresh = _dated(hourly_candles(trades))
-        combined = combine_candles(fresh.unionByName(table.matching(fresh, CANDLE_KEY)))
-        table.upsert(journal.decide(batch_id, _dated(combined)), CANDLE_KEY)
+        combined = combine_candles(fresh.unionByName(table.matching(fresh)))
+        table.upsert(journal.decide(batch_id, _dated(combined)))
 
     trades = market_trades(decode_messages(records))
     needed = trades.select("symbol", "trade_id", "event_timestamp", "price_usd", "quantity")
@@ -35,4 +35,4 @@ def start_candles(
 
 
 def _dated(candles: DataFrame) -> DataFrame:
-    return candles.withColumn("trade_date", utc_date(F.unix_millis("trade_hour")))
+    return candles.withColumn("candle_hour", utc_hour_label(F.col("trade_hour")))

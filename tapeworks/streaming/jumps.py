@@ -14,8 +14,8 @@ from tapeworks.operators.ticks import (
     market_ticks,
     watermarked_averages,
 )
+from tapeworks.sources.change_log import ChangeLog
 from tapeworks.sources.snapshots import SnapshotTable
-from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.prices import PUBLISH_INTERVAL
 from tapeworks.streaming.runtime import start_batches
 
@@ -27,28 +27,28 @@ _WINDOW = "symbol string, window_end timestamp, avg_price double"
 _ALERT = f"{_WINDOW}, previous_window_end timestamp, previous_avg_price double, price_ratio double"
 
 
-def alerts_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, f"{_ALERT}, alert_date date", "alert_date")
+def alerts_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, f"{_ALERT}, alert_date date", "alert_date", _WINDOW_KEY)
 
 
 def start_jump_alerts(
-    records: DataFrame, alerts: ParquetTable, checkpoint: str, every: str | None = PUBLISH_INTERVAL
+    records: DataFrame, alerts: ChangeLog, checkpoint: str, every: str | None = PUBLISH_INTERVAL
 ) -> StreamingQuery:
     """Keep one alert per window whose average jumped from that of the symbol's previous window.
 
     An alert is raised while its window is still open, and withdrawn if further ticks undo it. To
     compare windows the job remembers, beside its checkpoint, each symbol's open windows and its
-    last closed one.
+    last closed one. Only alerts that a batch raises, revises or withdraws are written. That happens
+    before the windows are remembered, so a replay finds the same changes or, once all is stored, none.
     """
     memory = SnapshotTable(records.sparkSession, f"{checkpoint}/windows", f"{_WINDOW}, batch_id bigint")
 
     def judge(averages: DataFrame, batch_id: int) -> None:
         changed = averages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        unchanged = _still_needed(memory.read(), batch_id).join(changed, _WINDOW_KEY, "left_anti")
-        memory.write(changed.unionByName(unchanged))
-
-        compared = _compare_neighbours(memory.read())
-        alerts.upsert(compared.where(~F.col("price_ratio").between(*CALM_RATIOS)), _WINDOW_KEY, drop=compared)
+        before = _still_needed(memory.read(), batch_id)
+        after = changed.unionByName(before.join(changed, _WINDOW_KEY, "left_anti"))
+        alerts.upsert(_alert_changes(before, after))
+        memory.write(after)
 
     averages = watermarked_averages(market_ticks(decode_tick_fields(records)))
     return start_batches(averages.select(*_WINDOW_KEY, "avg_price"), judge, checkpoint, every)
@@ -65,14 +65,22 @@ def _still_needed(windows: DataFrame, batch_id: int) -> DataFrame:
     return windows.where(~is_closed).union(greatest_per_key(windows.where(is_closed), ["symbol"], ["window_end"]))
 
 
-def _compare_neighbours(windows: DataFrame) -> DataFrame:
-    end_ms = F.unix_millis("window_end")
-    linked = with_previous(windows, ["symbol"], "window_end", floor_to(end_ms, DAY), ["avg_price"])
-    return linked.where(F.col("previous").isNotNull()).select(
-        *_WINDOW_KEY,
+def _alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The alerts in which two states of the windows differ, those that are gone marked ``is_deleted``."""
+    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    end_ms, is_after = F.unix_millis("window_end"), F.col("is_after")
+    ratio = F.col("avg_price") / F.col("previous.avg_price")
+    alert = F.struct(
         "avg_price",
         F.col("previous.window_end").alias("previous_window_end"),
         F.col("previous.avg_price").alias("previous_avg_price"),
-        (F.col("avg_price") / F.col("previous.avg_price")).alias("price_ratio"),
-        utc_date(end_ms).alias("alert_date"),
+        ratio.alias("price_ratio"),
+    )
+    return (
+        with_previous(both, ["symbol", "is_after"], "window_end", floor_to(end_ms, DAY), ["avg_price"])
+        .where(~ratio.between(*CALM_RATIOS))
+        .groupBy(*_WINDOW_KEY)
+        .agg(F.max(F.when(~is_after, alert)).alias("old"), F.max(F.when(is_after, alert)).alias("new"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(*_WINDOW_KEY, "new.*", utc_date(end_ms).alias("alert_date"), F.col("new").isNull().alias("is_deleted"))
     )

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeworks.functions.times import utc_hour_label
 from tapeworks.operators.serving import price_records
 from tapeworks.operators.ticks import AVERAGES, decode_tick_fields, live_ticks, watermarked_averages
+from tapeworks.sources.change_log import ChangeLog
 from tapeworks.sources.serving_store import KeyValueClient, ServingStore
-from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.runtime import job_checkpoint, start_batches
 
 PUBLISH_INTERVAL = "10 seconds"
@@ -53,18 +53,16 @@ def log_batch(job_name: str, batch: DataFrame, batch_id: int) -> int:
     return row_count
 
 
-def averages_table(spark: SparkSession, path: str) -> ParquetTable:
-    """Window averages by hour, so that a micro-batch rewrites only the hour that is still open."""
-    return ParquetTable(spark, path, f"{AVERAGES}, window_hour string", "window_hour")
+def averages_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, f"{AVERAGES}, window_hour string", "window_hour", ["symbol", "window_start"])
 
 
 def start_average_history(
-    averages: DataFrame, table: ParquetTable, checkpoint: str, every: str | None = PUBLISH_INTERVAL
+    averages: DataFrame, table: ChangeLog, checkpoint: str, every: str | None = PUBLISH_INTERVAL
 ) -> StreamingQuery:
     """Keep the last update of every window of a stream of ``watermarked_averages``."""
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        by_hour = changed.withColumn("window_hour", utc_hour_label(F.col("window_start")))
-        table.upsert(by_hour, ["symbol", "window_start"])
+        table.upsert(changed.withColumn("window_hour", utc_hour_label(F.col("window_start"))))
 
     return start_batches(averages, store, checkpoint, every)

@@ -3,17 +3,20 @@
 import shutil
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tapeworks.session import scoped_settings
+from tapeworks.sources.change_log import ChangeLog
 from tapeworks.sources.datasets import stream_table
 from tapeworks.sources.files import Folder
 from tapeworks.sources.parquet import write_together
-from tapeworks.sources.scratch import materialize, scratch_path
+from tapeworks.sources.scratch import materialize, scratch_path, working_tables
 from tapeworks.sources.snapshots import SnapshotTable
 from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.runtime import start_batches
@@ -88,6 +91,36 @@ def test_compaction_leaves_one_sorted_file_with_the_same_rows(spark, table):
     assert len(tuesday.inputFiles()) == 1 and [row.id for row in tuesday.collect()] == [0, 0, 2, 9]
 
 
+def test_a_day_compacted_into_several_files_is_sorted_in_each(spark, table):
+    scattered = spark.range(20_000, numPartitions=7).select(F.xxhash64("id").alias("id"), F.lit("v").alias("value"))
+    table.append(scattered.withColumn("day", F.lit(TUESDAY)))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.compact([str(TUESDAY)], order=["id"])
+    files = sorted(pq.read_table(file)["id"].to_pylist() for file in Path(table.path).glob(f"day={TUESDAY}/*.parquet"))
+    ids = [value for file in files for value in file]
+    assert len(files) > 1 and len(ids) == 20_001 and ids == sorted(ids)
+
+
+def test_a_change_log_writes_only_changes_and_compacts_to_its_current_rows(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), SCHEMA, "day", ["id"])
+    log.upsert(frame(spark, [(n, "old", MONDAY) for n in range(100)], SCHEMA))
+    changes = frame(spark, [(0, None, MONDAY, True), (1, "new", MONDAY, False)], f"{SCHEMA}, is_deleted boolean")
+    for _ in range(2):
+        ChangeLog(spark, str(tmp_path), SCHEMA, "day", ["id"]).upsert(changes)
+    current = [(1, "new", MONDAY), *((n, "old", MONDAY) for n in range(2, 100))]
+    assert rows_of(log.read()) == current and log.files.read().count() == 104
+    assert rows_of(log.matching(changes)) == current[:1]
+    log.compact([str(MONDAY)])
+    assert rows_of(log.read()) == current and log.files.read().count() == 99
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    with working_tables(spark) as store:
+        folder = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def test_added_columns_survive_narrower_writes(spark, table):
     table.append(frame(spark, [(4, "d", TUESDAY, 9)], f"{SCHEMA}, extra int"))
     table.upsert(frame(spark, [(2, "changed", TUESDAY)], SCHEMA), ["id"])

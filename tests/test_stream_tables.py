@@ -6,7 +6,6 @@ from pyspark.errors import StreamingQueryException
 from tapeworks.functions.times import DAY, HOUR, MINUTE, SECOND
 from tapeworks.operators.ticks import WINDOW_MS, decode_tick_fields, market_ticks, watermarked_averages
 from tapeworks.queries.sql import statements
-from tapeworks.sources.tables import ParquetTable
 from tapeworks.streaming.alarm_status import start_alarm_status, status_table
 from tapeworks.streaming.bursts import bursts_table, start_bursts
 from tapeworks.streaming.candles import candles_table, start_candles
@@ -25,7 +24,7 @@ def follow(tmp_path, monkeypatch):
     """
 
     def run(start, table, statement, deliver, deliveries, last_write="upsert"):
-        write = getattr(ParquetTable, last_write)
+        write = getattr(type(table), last_write)
 
         def write_then_fail(self, *arguments, **options):
             write(self, *arguments, **options)
@@ -36,7 +35,7 @@ def follow(tmp_path, monkeypatch):
             deliver(delivery)
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-                    patch.setattr(ParquetTable, last_write, write_then_fail)
+                    patch.setattr(type(table), last_write, write_then_fail)
                     start(str(tmp_path / "checkpoint")).awaitTermination()
             start(str(tmp_path / "checkpoint")).awaitTermination()
             expected = run_sql(tmp_path, statements()[statement])
@@ -49,6 +48,10 @@ def ticks(*seconds_and_prices, symbol="AAA"):
     return [trade(None, int(second * SECOND), str(price), s=symbol) for second, price in seconds_and_prices]
 
 
+def averages_of(records):
+    return watermarked_averages(market_ticks(decode_tick_fields(records)))
+
+
 def test_late_trades_correct_past_candles(spark, feed, follow, tmp_path):
     table = candles_table(spark, str(tmp_path / "candles"))
     follow(
@@ -158,3 +161,32 @@ def test_late_samples_revise_past_periods_but_not_the_current_state(spark, follo
             ],
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("open_table", "start"),
+    [
+        (averages_table, lambda records, *rest: start_average_history(averages_of(records), *rest)),
+        (alerts_table, start_jump_alerts),
+        (candles_table, start_candles),
+        (bursts_table, start_bursts),
+    ],
+)
+def test_one_more_tick_writes_one_row_however_full_the_hour_is(spark, feed, tmp_path, open_table, start):
+    table, written = open_table(spark, str(tmp_path / "table")), []
+    crowd = [tick for n in range(200) for tick in ticks((1, 10), (11, 20), (21, 30), symbol=f"S{n}")]
+    for delivery in (crowd, ticks((22, 50), symbol="S0")):
+        feed.deliver(*delivery)
+        start(feed.stream(), table, str(tmp_path / "checkpoint"), None).awaitTermination()
+        written.append(set(table.files.read().inputFiles()))
+    assert written[0] < written[1] and spark.read.parquet(*written[1] - written[0]).count() == 1
+
+
+def test_one_more_sample_writes_one_period_however_full_the_day_is(spark, tmp_path):
+    metrics, written = Feed(spark, tmp_path / "metrics", "health_metrics"), []
+    table = status_table(spark, str(tmp_path / "status"))
+    for minutes in (range(120), [119]):
+        metrics.deliver_rows(("consumer_lag_ms", "a", at(minute * MINUTE), 5.0) for minute in minutes)
+        start_alarm_status(metrics.stream(), table, str(tmp_path / "checkpoint"), None).awaitTermination()
+        written.append(set(map(str, tmp_path.glob("checkpoint/periods/*/*.parquet"))))
+    assert written[0] < written[1] and spark.read.parquet(*written[1] - written[0]).count() == 1
