@@ -5,28 +5,46 @@ from pyspark.sql import functions as F
 
 from tapeworks.operators.codec import cut_payloads
 from tapeworks.schemas import FOLDER_COLUMNS
-from tapeworks.sources.archive import HourRange, by_hour, folder_inventory, read_files, write_lines
+from tapeworks.sources.archive import (
+    LINES_PER_FILE,
+    Framing,
+    HourRange,
+    by_hour,
+    declare_lines,
+    declared_framing,
+    folder_inventory,
+    read_files,
+    split_lines,
+    write_lines,
+)
 from tapeworks.sources.files import Folder
 
 
-def compact_archive(spark: SparkSession, archive: str, target: str, hours: HourRange | None = None) -> DataFrame:
+def compact_archive(
+    spark: SparkSession, archive: str, target: str, hours: HourRange | None = None, framing: Framing | None = None
+) -> DataFrame:
     """:func:`compact_files` for all or some ``hours`` of an archive, into another that lies apart."""
     source_path, target_path = (Folder(spark, path).qualified().rstrip("/") + "/" for path in (archive, target))
     if source_path.startswith(target_path) or target_path.startswith(source_path):
         raise ValueError("the target must not overlap the archive that is being compacted")
-    return compact_files(read_files(spark, archive, hours), target, hours)
+    return compact_files(read_files(spark, archive, hours), target, framing or declared_framing(spark, archive), hours)
 
 
-def compact_files(files: DataFrame, target: str, hours: HourRange | None = None) -> DataFrame:
+def compact_files(files: DataFrame, target: str, framing: Framing, hours: HourRange | None = None) -> DataFrame:
     """Write each payload of the ``files``, readable or not, as one line of the archive ``target``.
 
-    A file is a ``body`` and its folder, which lies within ``hours`` if those are given. A rerun
-    replaces the hours that it writes. Returns, per source hour, the number of source files and the
-    lines, bytes and files found in the target.
+    A file is a ``body`` and its folder, which lies within ``hours`` if those are given. The target
+    reads as the same messages as files of this ``framing`` do. A rerun replaces the hours that it
+    writes. Returns, per source hour, the number of source files and the lines, bytes and files found
+    in the target.
     """
     # Whole files are dealt out before they are cut, so an hour never gains files.
-    payloads = cut_payloads(by_hour(files.select("body", *FOLDER_COLUMNS)), "body")
-    write_lines(payloads.select("payload", *FOLDER_COLUMNS), target, "overwrite")
+    dealt = by_hour(files.select("body", *FOLDER_COLUMNS))
+    if framing is Framing.LINES:
+        declare_lines(files.sparkSession, target)
+        write_lines(split_lines(dealt, "body"), target, "overwrite", LINES_PER_FILE)
+    else:
+        write_lines(cut_payloads(dealt, "body").select("payload", *FOLDER_COLUMNS), target, "overwrite")
 
     before = files.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("source_files"))
     after = folder_inventory(files.sparkSession, target, hours).withColumnRenamed("file_count", "output_files")

@@ -1,12 +1,13 @@
 """The scheduled refresh: staging, then facts, then summary. A failed step ends the run."""
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
+from tapeworks.operators.trades import landing_days
 from tapeworks.plans.warehouse import Warehouse
-from tapeworks.sources.archive import read_messages
+from tapeworks.sources.archive import HourRange, read_messages
 from tapeworks.sources.parquet import write_together
 from tapeworks.streaming.landing import start_landing
 
@@ -26,6 +27,12 @@ class Strategy(Enum):
         return 1 if self is Strategy.RECONCILE else 0
 
 
+def staged_hours(as_of: datetime, lookback_days: int) -> HourRange:
+    """The landing hours that a run at ``as_of`` stages, and so the only ones that it need list."""
+    first_hour = datetime.combine(landing_days(as_of, lookback_days)[0], time.min)
+    return first_hour, first_hour + timedelta(days=lookback_days + 1)
+
+
 def load_facts(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -63,6 +70,13 @@ def rebuild(warehouse: Warehouse, raw: DataFrame) -> None:
     write_together(warehouse.spark, warehouse.rebuild_from_staging, warehouse.quarantine_staged)
 
 
+def load_delivery(warehouse: Warehouse, raw: DataFrame, newest_day: date | None) -> None:
+    """Add every trade in folders that were never loaded, repeats included, and stage their ``newest_day``."""
+    if newest_day is not None:
+        warehouse.stage(raw, datetime.combine(newest_day, time.min))
+    write_together(warehouse.spark, lambda: warehouse.add_trades(raw), lambda: warehouse.quarantine_raw(raw))
+
+
 def land_then_refresh(
     records: DataFrame,
     archive: str,
@@ -73,4 +87,5 @@ def land_then_refresh(
 ) -> None:
     """Archive what the record stream holds now, then :func:`refresh` from the archive's files."""
     start_landing(records, archive, checkpoint, every=None).awaitTermination()
-    refresh(warehouse, read_messages(records.sparkSession, archive), as_of, strategy)
+    hours = as_of and staged_hours(as_of, strategy.lookback_days)
+    refresh(warehouse, read_messages(records.sparkSession, archive, hours), as_of, strategy)

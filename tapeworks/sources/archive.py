@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import as_utc
+from tapeworks.functions.times import as_utc, folder_date
 from tapeworks.operators.codec import cut_payloads, decode_messages, strip_payloads
 from tapeworks.schemas import FOLDER, FOLDER_COLUMNS, MESSAGE_COLUMNS
 from tapeworks.sources.files import Folder, count_input_files
@@ -15,21 +16,61 @@ from tapeworks.sources.parquet import no_rows
 HourRange = tuple[datetime, datetime]
 """The landing hours that start at or after the first time and before the second."""
 
-_HOUR_FOLDER = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/hour=(\d\d)/"
-_TRADE_OBJECT_KEY = rf"^raw/trades/{_HOUR_FOLDER}[^/]+\z"
+HOUR_FOLDER = r"year=(\d{4})/month=(\d\d)/day=(\d\d)/hour=(\d\d)/"
+_TRADE_OBJECT_KEY = rf"^raw/trades/{HOUR_FOLDER}[^/]+\z"
 _FILE_SCHEMA = f"value string, {FOLDER}"
+_LINES_DECLARED = "_one_payload_per_line"
+# In this encoding each byte is one character, so any bytes survive being split as text.
+_BYTEWISE = "ISO-8859-1"
 
+# About 50 MB. A landed file is read as one value, so a backlog must not make it huge.
+LINES_PER_FILE = 250_000
 
-def read_lines(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
+
+class Framing(Enum):
+    """How the payloads in an archive's files are told apart."""
+
+    LINES = "lines"
+    """Each line is one payload, byte for byte, whatever it holds. The landing job writes this."""
+
+    JOINED = "joined"
+    """Payloads may also follow each other directly, as a delivery service leaves them."""
+
+
+def declare_lines(spark: SparkSession, archive: str) -> None:
+    """Record in an archive that its framing is ``LINES``."""
+    (Folder(spark, archive) / _LINES_DECLARED).create()
+
+
+def declared_framing(spark: SparkSession, archive: str) -> Framing:
+    """The framing that the archive's writer declared, ``JOINED`` if it declared none."""
+    return Framing.LINES if (Folder(spark, archive) / _LINES_DECLARED).exists() else Framing.JOINED
+
+
+def read_lines(
+    spark: SparkSession, archive: str, hours: HourRange | None = None, framing: Framing | None = None
+) -> DataFrame:
     """Each ``line`` of the archive, with its folder and ``arrival_ts``.
 
     A line arrived when its file was written, but no later than the end of its folder's hour, since
-    files may have been copied or compacted. Folders are found anew on every call, and no file
-    outside ``hours`` is opened.
+    files may have been copied or compacted. Folders are found anew on every call, and none outside
+    ``hours`` is listed. Here and below, ``framing`` overrides the declared one.
     """
-    hour_end = F.concat(F.concat_ws("-", "year", "month", "day"), F.lit("T"), "hour", F.lit(":59:59.999999Z"))
+    # Spark's line reader would drop a byte-order mark from the first payload of each file.
+    verbatim = (framing or declared_framing(spark, archive)) is Framing.LINES
+    files = _read_text(spark, archive, hours, whole_files=verbatim)
+    hour_end = F.concat(folder_date(), F.lit("T"), "hour", F.lit(":59:59.999999Z"))
     arrival = F.least("written_at", hour_end.try_cast("timestamp")).alias("arrival_ts")
-    return _read_text(spark, archive, hours).select(F.col("value").alias("line"), *FOLDER_COLUMNS, arrival)
+    dated = files.select("value", *FOLDER_COLUMNS, arrival)
+    return (split_lines(dated, "value") if verbatim else dated).withColumnRenamed("value", "line")
+
+
+def split_lines(files: DataFrame, body: str) -> DataFrame:
+    """Replace a column of whole files by one row for each line in it, changing no byte."""
+    text = F.decode(F.col(body).cast("binary"), _BYTEWISE)
+    unterminated = F.regexp_replace(text, r"\n\z", "")
+    lines = files.where(F.col(body) != "").withColumn(body, F.explode(F.split(unterminated, "\n")))
+    return lines.withColumn(body, F.encode(body, _BYTEWISE).cast("string"))
 
 
 def read_files(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
@@ -37,22 +78,24 @@ def read_files(spark: SparkSession, archive: str, hours: HourRange | None = None
     return _read_text(spark, archive, hours, whole_files=True).select(F.col("value").alias("body"), *FOLDER_COLUMNS)
 
 
-def read_messages(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
-    """One row per archived payload: the raw trade columns, ``payload`` and ``is_corrupt``.
-
-    The landing job writes one payload per line. In files of any other origin they may be joined.
-    """
-    lines = read_lines(spark, archive, hours)
-    if _is_streamed(Folder(spark, archive)):
+def read_messages(
+    spark: SparkSession, archive: str, hours: HourRange | None = None, framing: Framing | None = None
+) -> DataFrame:
+    """One row per archived payload: the raw trade columns, ``payload`` and ``is_corrupt``."""
+    framing = framing or declared_framing(spark, archive)
+    lines = read_lines(spark, archive, hours, framing)
+    if framing is Framing.LINES:
         payloads = strip_payloads(lines.withColumnRenamed("line", "payload"))
     else:
         payloads = cut_payloads(lines, "line").drop("position")
     return decode_messages(payloads, "payload")
 
 
-def read_raw_table(spark: SparkSession, archive: str, hours: HourRange | None = None) -> DataFrame:
+def read_raw_table(
+    spark: SparkSession, archive: str, hours: HourRange | None = None, framing: Framing | None = None
+) -> DataFrame:
     """The archive as a table of message fields and folders. Malformed payloads read as nulls."""
-    return read_messages(spark, archive, hours).select(*MESSAGE_COLUMNS, *FOLDER_COLUMNS)
+    return read_messages(spark, archive, hours, framing).select(*MESSAGE_COLUMNS, *FOLDER_COLUMNS)
 
 
 def register_raw_table(spark: SparkSession, archive: str, name: str = "archived_trades") -> DataFrame:
@@ -77,7 +120,7 @@ def with_folder(objects: DataFrame) -> DataFrame:
     """Add the landing folder that each object's key names, or nulls if it names none."""
     return objects.withColumns(
         {
-            column: F.nullif(F.regexp_extract("object_key", _HOUR_FOLDER, group), F.lit(""))
+            column: F.nullif(F.regexp_extract("object_key", HOUR_FOLDER, group), F.lit(""))
             for group, column in enumerate(FOLDER_COLUMNS, start=1)
         }
     )
@@ -98,9 +141,9 @@ def by_hour(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *FOLDER_COLUMNS)
 
 
-def write_lines(lines: DataFrame, archive: str, mode: str) -> None:
+def write_lines(lines: DataFrame, archive: str, mode: str, lines_per_file: int = 0) -> None:
     """Write one text column into hourly folders. Overwriting replaces just the hours given."""
-    writer = lines.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer = lines.write.mode(mode).options(partitionOverwriteMode="dynamic", maxRecordsPerFile=lines_per_file)
     writer.partitionBy(*FOLDER_COLUMNS).text(archive)
 
 
@@ -134,17 +177,12 @@ def _existing_paths(spark: SparkSession, archive: str, hours: HourRange | None)
     root = Folder(spark, archive)
     if not root.exists():
         raise FileNotFoundError(f"there is no archive at {archive}")
-    # Spark consults a streamed archive's log of committed files only when reading from the root.
-    if hours is None or _is_streamed(root):
+    if hours is None:
         return [archive]
     folders = (root / name for name in _folder_names(hours))
     return [folder.path for folder in folders if folder.exists()]
 
 
-def _is_streamed(archive: Folder) -> bool:
-    return (archive / "_spark_metadata").exists()
-
-
 def _folder_names(hours: HourRange) -> Iterator[str]:
     """The fewest day and hour folders that cover exactly ``hours``."""
     moment, end = map(_next_hour_start, hours)

@@ -38,6 +38,20 @@ class Folder:
         """The absolute path with its scheme, so that two spellings of a folder compare equal."""
         return self._file_system.makeQualified(self._location).toString()
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        if not self._file_system.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
+
+    def hand_over(self, pattern: str, target: "Folder") -> None:
+        """Move the files that match a glob below this folder to the same places below ``target``."""
+        depth = pattern.count("/") + 1
+        matches = self._file_system.globStatus(Folder(self._spark, f"{_escaped(self.path)}/{pattern}")._location)
+        for source in (match.getPath() for match in matches or ()):
+            destination = (target / "/".join(source.toString().split("/")[-depth:]))._location
+            if not (self._file_system.mkdirs(destination.getParent()) and self._file_system.rename(source, destination)):
+                raise OSError(f"cannot move {source.toString()} to {destination.toString()}")
+
     def create_child(self, name: str) -> "OwnedFolder":
         """Make a folder that did not exist before. Only such a folder can be removed again."""
         return OwnedFolder(self._spark, (self / name).path)
@@ -50,8 +64,7 @@ class OwnedFolder(Folder):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        if not self._file_system.mkdirs(self._location):
-            raise OSError(f"cannot create {path}")
+        self.create()
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
@@ -67,6 +80,9 @@ def count_input_files(rows: DataFrame) -> int:
 
 def literal_glob(path: str) -> str:
     """A glob that matches just ``path``. File streams accept a single file only in this form."""
-    escaped = re.sub(r"[\\*?\[\]{},]", lambda match: "\\" + match.group(), path.rstrip("/"))
-    parent, slash, name = escaped.rpartition("/")
+    parent, slash, name = _escaped(path).rpartition("/")
     return f"{parent}{slash}{{{name}}}"
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{},]", lambda match: "\\" + match.group(), path.rstrip("/"))

@@ -1,4 +1,6 @@
-"""Landing the record stream as files. Spark's file sink commits each record exactly once."""
+"""Landing the record stream as files, each record exactly once."""
+
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,29 +10,41 @@ from tapeworks.functions.messages import single_line
 from tapeworks.functions.times import folder_parts
 from tapeworks.operators.codec import validate_records
 from tapeworks.schemas import FOLDER, FOLDER_COLUMNS, STREAM_RECORDS
+from tapeworks.sources.archive import LINES_PER_FILE, declare_lines, write_lines
+from tapeworks.sources.files import Folder
 from tapeworks.sources.parquet import read_parquet
-from tapeworks.streaming.runtime import start_query
+from tapeworks.streaming.runtime import Journal, query_id, start_query
 
 FLUSH_INTERVAL = "60 seconds"
 
-# About 50 MB. Compaction and backfill read a file as one value, so a backlog must not make it huge.
-_LINES_PER_FILE = 250_000
+_LANDED_FILES = "/".join([*(f"{column}=*" for column in FOLDER_COLUMNS), "part-*"])
 
 _GOOD = "good"
 _ERRORS = "errors"
-_ROUTED = f"{STREAM_RECORDS}, route string, {FOLDER}, error_type string"
 
 
 def start_landing(
     records: DataFrame, archive: str, checkpoint: str, every: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
-    """Archive every payload as it came, one per line, under the hour of its arrival."""
-    lines = records.withColumns(folder_parts(F.col("arrival_ts"))).select(
-        single_line(F.col("data")).alias("value"), *FOLDER_COLUMNS
-    )
-    writer = lines.writeStream.format("text").partitionBy(*FOLDER_COLUMNS)
-    writer = writer.options(path=archive, maxRecordsPerFile=_LINES_PER_FILE)
-    return start_query(records.sparkSession, writer, checkpoint, every)
+    """Archive every payload as it came, one per line, under the hour of its arrival.
+
+    A batch is written beside the hourly folders, and its finished files are then moved in. A replay
+    moves what is left of them. No log lists the archive's files, so readers of one day see no other.
+    """
+    spark = records.sparkSession
+    declare_lines(spark, archive)
+
+    @cache
+    def journal() -> Journal:
+        return Journal(spark, f"{archive}/_landing", query_id(spark, checkpoint))
+
+    def land(lines: DataFrame, batch_id: int) -> None:
+        batch = journal().entry(batch_id, lambda path: write_lines(lines, path, "append", LINES_PER_FILE))
+        batch.hand_over(_LANDED_FILES, Folder(spark, archive))
+
+    hourly = records.withColumns(folder_parts(F.col("arrival_ts")))
+    writer = hourly.select(single_line(F.col("data")).alias("value"), *FOLDER_COLUMNS).writeStream.foreachBatch(land)
+    return start_query(spark, writer, checkpoint, every)
 
 
 def start_routing(
@@ -51,11 +65,16 @@ def start_routing(
     return start_query(records.sparkSession, writer.option("path", output), checkpoint, every)
 
 
-def read_errors(spark: SparkSession, output: str) -> DataFrame:
-    """The records that :func:`start_routing` set aside."""
-    return read_parquet(spark, output, _ROUTED).where(F.col("route") == _ERRORS).drop("route")
+def read_errors(spark: SparkSession, output: str, records: str = STREAM_RECORDS) -> DataFrame:
+    """The records, of the schema ``records``, that :func:`start_routing` set aside."""
+    return _read_route(spark, output, records, _ERRORS)
 
 
-def read_good_records(spark: SparkSession, output: str) -> DataFrame:
+def read_good_records(spark: SparkSession, output: str, records: str = STREAM_RECORDS) -> DataFrame:
     """The records that :func:`start_routing` let through."""
-    return read_parquet(spark, output, _ROUTED).where(F.col("route") == _GOOD).drop("route", "error_type")
+    return _read_route(spark, output, records, _GOOD).drop("error_type")
+
+
+def _read_route(spark: SparkSession, output: str, records: str, route: str) -> DataFrame:
+    routed = read_parquet(spark, output, f"{records}, route string, {FOLDER}, error_type string")
+    return routed.where(F.col("route") == route).drop("route")

@@ -37,6 +37,11 @@ def job_checkpoint(root: str, job_name: str) -> str:
     return f"{root.rstrip('/')}/streaming-checkpoints/{job_name}"
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of a query that has started. It lasts as long as the checkpoint, and so do its batch numbers."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first().id
+
+
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -90,6 +95,11 @@ class Journal:
 
     def decide(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """The changes on record for this batch; ``changes`` is computed only if there are none."""
+        entry = self.entry(batch_id, lambda path: write_parquet(changes, path))
+        return changes.sparkSession.read.schema(changes.schema).parquet(entry.path)
+
+    def entry(self, batch_id: int, write: Callable[[str], None]) -> Folder:
+        """The folder on record for this batch. If there is none, a Spark ``write`` fills a new one."""
         prefix = f"batch-{batch_id}-"
         attempts = (self._root / name for name in self._root.names() if name.startswith(prefix))
         entry = next((attempt for attempt in attempts if (attempt / "_SUCCESS").exists()), None)
@@ -97,5 +107,7 @@ class Journal:
             if self._last_written is not None:
                 self._last_written.remove()
             entry = self._last_written = self._root.create_child(prefix + uuid.uuid4().hex)
-            write_parquet(changes, entry.path)
-        return changes.sparkSession.read.schema(changes.schema).parquet(entry.path)
+            write(entry.path)
+            if not (entry / "_SUCCESS").exists():
+                raise OSError(f"{entry.path} has no _SUCCESS file; the committer must write one")
+        return entry

@@ -1,16 +1,19 @@
 """Landing, reading and compacting the raw archive. The broken payloads are made up for these tests."""
 
 import os
+from codecs import BOM_UTF8
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import HOUR
+from tapeworks.functions.times import DAY, HOUR
 from tapeworks.plans.compaction import compact_archive
 from tapeworks.queries.ingest import compact_raw_archive
 from tapeworks.queries.sql import shared_statement
-from tapeworks.sources.archive import read_lines, read_objects, read_raw_table, register_raw_table
+from tapeworks.sources.archive import Framing, read_lines, read_objects, read_raw_table, register_raw_table
+from tapeworks.sources.files import Folder
 from tapeworks.streaming.landing import read_errors, read_good_records, start_landing, start_routing
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import T0, at
@@ -27,20 +30,61 @@ def test_landing_keeps_every_byte_across_restarts(spark, feed, tmp_path):
     for delivery in (
         [(1, b"\xff\xfe not UTF-8", "k", at(-1)), (2, b"", "k", at(0)), (3, b"a\r\nb", "k", at(0))],
         [(4, b"", "k", at(1))],
+        [(5, BOM_UTF8 + b"{}", "k", at(HOUR)), (6, BOM_UTF8 + b"{}", "k", at(HOUR))],
         [],
     ):
         feed.deliver_rows(delivery)
         start_landing(feed.stream(), str(archive), str(tmp_path / "checkpoint"), every=None).awaitTermination()
-    put(archive, 0, "left-by-a-failed-task", "never committed")
+    put(next(archive.glob("_landing/journal/*")) / "batch-9-failed", 0, "part-0", "never committed")
 
     def landed(hours=None):
         return read_lines(spark, str(archive), hours).select(F.col("line").cast("binary"), "day", "hour")
 
     new_year = [(b"", "01", "00"), (b"", "01", "00"), (b"a  b", "01", "00")]
-    assert_same_rows(landed(), [*new_year, (b"\xff\xfe not UTF-8", "31", "23")])
+    assert_same_rows(landed(), [*new_year, (b"\xff\xfe not UTF-8", "31", "23"), *[(BOM_UTF8 + b"{}", "01", "01")] * 2])
     assert_same_rows(landed((at(0), at(HOUR))), new_year)
 
 
+@pytest.mark.parametrize("moved", ["none", "day=01", "day=*"])
+def test_a_batch_that_stops_while_its_files_are_moved_lands_once(spark, feed, tmp_path, monkeypatch, moved):
+    archive, hand_over = str(tmp_path / "archive"), Folder.hand_over
+
+    def land():
+        start_landing(feed.stream(), archive, str(tmp_path / "checkpoint"), every=None).awaitTermination()
+
+    def move_some(self, pattern, target):
+        hand_over(self, pattern.replace("day=*", moved), target)
+        raise OSError("power cut")
+
+    feed.deliver_rows([(1, b"a", "k", at(0)), (2, b"b", "k", at(DAY))])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Folder, "hand_over", move_some)
+        land()
+    land()
+    assert rows_of(read_lines(spark, archive).select("line")) == [("a",), ("b",)]
+    (listed,) = read_lines(spark, archive, (at(DAY), at(2 * DAY))).inputFiles()
+    assert "/archive/year=2025/month=01/day=02/hour=00/part-" in listed
+
+
+def test_a_job_with_a_new_checkpoint_adds_to_the_archive(spark, feed, tmp_path):
+    feed.deliver_rows([(1, b"a", "k", at(0))])
+    for checkpoint in ("first", "second"):
+        start_landing(feed.stream(), str(tmp_path / "archive"), str(tmp_path / checkpoint), None).awaitTermination()
+    assert read_lines(spark, str(tmp_path / "archive")).count() == 2
+
+
+def test_compacting_a_landed_archive_changes_no_message(spark, feed, tmp_path):
+    archive, target = str(tmp_path / "archive"), str(tmp_path / "target")
+    payloads = [b'{"s":"A"}{"s":"B"}', b'{"s":"C","note":"} {"}', b"", b" \xff "]
+    feed.deliver_rows((number, payload, "k", at(0)) for number, payload in enumerate(payloads))
+    start_landing(feed.stream(), archive, str(tmp_path / "checkpoint"), every=None).awaitTermination()
+    compact_archive(spark, archive, target)
+    for folder in (archive, target):
+        assert rows_of(read_raw_table(spark, folder).select("s")) == [(None,), ("A",), ("C",)]
+        assert_same_rows(read_lines(spark, folder).select(F.col("line").cast("binary")), zip(payloads))
+    assert ("B",) in rows_of(read_raw_table(spark, target, framing=Framing.JOINED).select("s"))
+
+
 def test_routing_puts_each_record_in_one_tree_across_restarts(spark, feed, tmp_path):
     output = tmp_path / "routed"
     for delivery in ([(1, b"{}", "k", at(0)), (2, b"{", "k", at(0))], [(3, b'{"p":"n/a"}', "k", at(HOUR))]):
