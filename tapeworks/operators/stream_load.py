@@ -3,25 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import HOUR, MINUTE, SECOND, calendar_ms, floor_to, period_start
+from tapeworks.functions.times import HOUR, MINUTE, SECOND, floor_to, period_start
+from tapeworks.operators.alarms import AlarmRule
 from tapeworks.operators.codec import decode_messages, record_error
 
 # What one shard of a provisioned stream takes in per second.
 SHARD_RECORDS = 1000
 SHARD_BYTES = 1 << 20
 
+LATE_AFTER_MS = MINUTE
+
+# Alarms on the feed's own health. Some stragglers and some bad payloads are normal, so shares are judged.
+EVENT_LAG = AlarmRule("event_lag", "late_event_pct", 60, "avg", "above", 50.0, True)
+BAD_PAYLOADS = AlarmRule("bad_payloads", "valid_payload_pct", 300, "avg", "below", 90.0, True)
+FEED_RULES = (EVENT_LAG, BAD_PAYLOADS)
+
 
 def health_samples(records: DataFrame, resource: str) -> DataFrame:
-    """Three health metrics per arrival minute, in the layout that the alarms read.
+    """Four health metrics per arrival minute, in the layout that alarms such as ``FEED_RULES`` read.
 
-    ``incoming_records`` counts the records, ``delivery_success_pct`` is the share that passes
-    validation, and ``event_lag_ms`` the longest time that an event took to reach the stream.
+    ``incoming_records`` counts the records and ``valid_payload_pct`` is the share that passes
+    validation. Of those with an event time, ``late_event_pct`` is the share that took over a minute
+    to reach the stream, and ``max_event_lag_ms`` the longest that one took.
     """
     arrival_ms = F.unix_millis("arrival_ts")
+    lag = arrival_ms - F.col("e_time").cast("double")
     metrics = {
         "incoming_records": F.count("*"),
-        "delivery_success_pct": 100 * F.count_if(record_error().isNull()) / F.count("*"),
-        "event_lag_ms": F.max(arrival_ms - calendar_ms(F.col("e_time"))),
+        "valid_payload_pct": 100 * F.count_if(record_error().isNull()) / F.count("*"),
+        "late_event_pct": F.try_divide(100 * F.count_if(lag > LATE_AFTER_MS), F.count(lag)),
+        "max_event_lag_ms": F.max(lag),
     }
     return (
         decode_messages(records)
