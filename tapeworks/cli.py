@@ -4,27 +4,31 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeworks.functions.times import SECOND
+from tapeworks.operators.alarms import STANDARD_RULES
 from tapeworks.operators.codec import encode_records
 from tapeworks.operators.freshness import freshness_at
 from tapeworks.operators.quality import PER_SYMBOL_CHECKS, WAREHOUSE_CHECKS
 from tapeworks.operators.serving import key_census, served_prices
+from tapeworks.operators.stream_load import FEED_RULES
 from tapeworks.operators.ticks import decode_tick_fields, live_ticks, market_ticks, watermarked_averages
-from tapeworks.operators.trades import landing_days
 from tapeworks.plans.backfill import backfill_facts
+from tapeworks.plans.catalog import register_tables
 from tapeworks.plans.compaction import compact_archive
-from tapeworks.plans.refresh import Strategy, land_then_refresh, rebuild, refresh
+from tapeworks.plans.corrections import apply_corrections
+from tapeworks.plans.refresh import Strategy, land_then_refresh, rebuild, refresh, staged_hours
+from tapeworks.plans.replay import replay_bucket
 from tapeworks.plans.warehouse import Warehouse
 from tapeworks.queries import all_queries
 from tapeworks.schemas import HEALTH_METRICS, RAW_TRADES
 from tapeworks.session import build_session
-from tapeworks.sources.archive import HourRange, read_messages, read_objects, register_raw_table
+from tapeworks.sources.archive import Framing, HourRange, read_messages, read_objects, register_raw_table
 from tapeworks.sources.parquet import write_parquet
 from tapeworks.sources.records import publish_records, read_record_stream
 from tapeworks.sources.serving_store import ServingStore
@@ -33,6 +37,13 @@ from tapeworks.streaming import alarm_status, bursts, candles, facts, jumps, lan
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], int | None]
 
+_CHANGE_LOGS = {
+    "averages": prices.averages_table,
+    "bursts": bursts.bursts_table,
+    "candles": candles.candles_table,
+    "jumps": jumps.alerts_table,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job named on the command line and return its exit status."""
@@ -53,9 +64,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    source, trigger, raw, clock, strategy, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    source, trigger, framing, clock, strategy, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    framing.add_argument("--framing", type=Framing, metavar="lines|joined", help="default: as the archive declares")
+    raw = argparse.ArgumentParser(add_help=False, parents=[framing])
     source.add_argument("--stream", required=True, help="a folder of records, a Kafka topic or a Kinesis stream")
-    source.add_argument("--format", default="parquet", help="the Spark source (default: %(default)s)")
+    source.add_argument("--format", default="parquet", help="the Spark source or sink (default: %(default)s)")
     source.add_argument("--option", action="append", default=[], nargs=2, metavar=("KEY", "VALUE"))
     trigger.add_argument("--once", action="store_true", help="work off the backlog and stop")
     trigger.add_argument("--every", help='a trigger interval other than the usual one, such as "30 seconds"')
@@ -70,10 +83,11 @@ def build_parser() -> argparse.ArgumentParser:
     result.add_argument("--rows", type=int, default=50, help="rows to print otherwise (default: %(default)s)")
 
     stream = (source, trigger)
-    add("publish", _publish, "stream", shared=[raw])
+    add("publish", _publish, shared=[raw, source])
+    add("replay", _replay, "bucket", "quarantine", shared=[source])
     add("land", _land, "archive", "checkpoint", shared=stream)
     add("route", _route, "output", "checkpoint", shared=stream)
-    compact = add("compact", _compact, "archive", "target", shared=[result])
+    compact = add("compact", _compact, "archive", "target", shared=[framing, result])
     compact.add_argument(
         "--hours", nargs=2, type=datetime.fromisoformat, metavar=("FIRST", "END"), help="UTC times (default: all)"
     )
@@ -90,6 +104,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("bursts", _bursts, "table", "checkpoint", shared=stream)
     add("jumps", _jumps, "table", "checkpoint", shared=stream)
     add("alarm-status", _alarm_status, "metrics", "table", "checkpoint", shared=[trigger])
+    fold = add("compact-log", _compact_log, "table")
+    fold.add_argument("kind", choices=sorted(_CHANGE_LOGS))
+    fold.add_argument("partitions", nargs="+", metavar="PARTITION", help="a past hour (2025-01-01T09) or, for jumps, day")
 
     scheduled = add("refresh", _refresh, "warehouse", shared=[raw, clock, strategy])
     scheduled.add_argument("--lookback-days", type=int, help="landing days to restage besides today")
@@ -97,6 +114,9 @@ def build_parser() -> argparse.ArgumentParser:
     both = add("land-and-refresh", _land_and_refresh, "archive", "checkpoint", "warehouse", shared=[source, strategy])
     both.add_argument("--as-of", type=datetime.fromisoformat, help="stage as a refresh then would (default: all days)")
     add("backfill", _backfill, "bucket", "warehouse", shared=[result])
+    add("correct", _correct, "warehouse", shared=[raw, result])
+    register = add("register", _register, "archive", "warehouse", shared=[framing])
+    register.add_argument("database")
     tidy = add("compact-facts", _compact_facts, "warehouse")
     tidy.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY", help="an event date")
 
@@ -117,8 +137,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Encode raw trades as records and append them to a stream folder."""
-    publish_records(encode_records(_raw(spark, arguments)), arguments.stream)
+    """Encode raw trades as records and append them to a stream."""
+    publish_records(encode_records(_raw(spark, arguments)), arguments.stream, arguments.format, dict(arguments.option))
+
+
+def _replay(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish the messages in a bucket of delivered files again, and set unreadable pieces aside."""
+    options = dict(arguments.option)
+    replay_bucket(spark, arguments.bucket, arguments.stream, arguments.quarantine, arguments.format, options)
 
 
 def _land(spark: SparkSession, arguments: Arguments) -> None:
@@ -135,7 +161,7 @@ def _route(spark: SparkSession, arguments: Arguments) -> None:
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Copy an archive into few line-delimited files per hour."""
-    _deliver(compact_archive(spark, arguments.archive, arguments.target, arguments.hours), arguments)
+    _deliver(compact_archive(spark, arguments.archive, arguments.target, arguments.hours, arguments.framing), arguments)
 
 
 def _live_prices(spark: SparkSession, arguments: Arguments) -> None:
@@ -169,8 +195,10 @@ def _sliding_averages(spark: SparkSession, arguments: Arguments) -> None:
 def _stream_facts(spark: SparkSession, arguments: Arguments) -> None:
     """Load trade facts from the record stream, each trade once."""
     records = _records(spark, arguments)
-    tables = facts.facts_table(spark, arguments.table), facts.quarantine_table(spark, arguments.quarantine)
-    facts.start_fact_load(records, *tables, arguments.checkpoint, **_trigger(arguments)).awaitTermination()
+    number_type = dict(records.dtypes)["sequence_number"]
+    table = facts.facts_table(spark, arguments.table, number_type)
+    quarantine = facts.quarantine_table(spark, arguments.quarantine, number_type)
+    facts.start_fact_load(records, table, quarantine, arguments.checkpoint, **_trigger(arguments)).awaitTermination()
 
 
 def _candles(spark: SparkSession, arguments: Arguments) -> None:
@@ -192,18 +220,23 @@ def _jumps(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _alarm_status(spark: SparkSession, arguments: Arguments) -> None:
-    """Keep the state of the standard alarms current from a folder of metric samples."""
+    """Keep the state of the standard and the feed alarms current from a folder of metric samples."""
     metrics = spark.readStream.schema(HEALTH_METRICS).parquet(arguments.metrics)
     table = alarm_status.status_table(spark, arguments.table)
-    alarm_status.start_alarm_status(metrics, table, arguments.checkpoint, **_trigger(arguments)).awaitTermination()
+    options = {"rules": (*STANDARD_RULES, *FEED_RULES), **_trigger(arguments)}
+    alarm_status.start_alarm_status(metrics, table, arguments.checkpoint, **options).awaitTermination()
+
+
+def _compact_log(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite past partitions of a streamed table with only the last change of each key."""
+    _CHANGE_LOGS[arguments.kind](spark, arguments.table).compact(arguments.partitions)
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Stage the latest landing days and load facts and summary. Meant to run every ten minutes."""
     strategy = Strategy(arguments.strategy)
     lookback_days = strategy.lookback_days if arguments.lookback_days is None else arguments.lookback_days
-    first_hour = datetime.combine(landing_days(arguments.as_of, lookback_days)[0], time.min)
-    raw = _raw(spark, arguments, (first_hour, first_hour + timedelta(days=lookback_days + 1)))
+    raw = _raw(spark, arguments, staged_hours(arguments.as_of, lookback_days))
     refresh(Warehouse(spark, arguments.warehouse), raw, arguments.as_of, strategy, lookback_days)
 
 
@@ -225,6 +258,17 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(backfill_facts(warehouse, read_objects(spark, arguments.bucket), update_summary=True), arguments)
 
 
+def _correct(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace stored trades that were sent again with other contents, and restate their summary hours."""
+    _deliver(apply_corrections(Warehouse(spark, arguments.warehouse), _raw(spark, arguments)), arguments)
+
+
+def _register(spark: SparkSession, arguments: Arguments) -> None:
+    """Name the archive and the warehouse's tables in a database of the session's catalog."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    register_tables(spark, arguments.database, arguments.archive, warehouse, arguments.framing)
+
+
 def _compact_facts(spark: SparkSession, arguments: Arguments) -> None:
     """Rewrite some days of the fact table as few sorted files. Run it between refreshes."""
     Warehouse(spark, arguments.warehouse).compact_facts(arguments.days)
@@ -247,7 +291,11 @@ def _audit(spark: SparkSession, arguments: Arguments) -> None:
 
 def _freshness(spark: SparkSession, arguments: Arguments) -> int:
     """Judge the age of the newest raw trade. Exits with 1 if it is over an hour."""
-    outcome = freshness_at(_raw(spark, arguments), [arguments.as_of]).first()
+    # An archive's older days are parsed only if nothing has landed today or yesterday.
+    for hours in (staged_hours(arguments.as_of, lookback_days=1), None):
+        outcome = freshness_at(_raw(spark, arguments, hours), [arguments.as_of]).select("age_seconds", "status").first()
+        if outcome.age_seconds is not None:
+            break
     age = "there are no trades" if outcome.age_seconds is None else f"the newest trade is {outcome.age_seconds} s old"
     print(f"{outcome.status}: {age}")
     return 1 if outcome.status == "error" else 0
@@ -278,7 +326,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
 
 def _raw(spark: SparkSession, arguments: Arguments, hours: HourRange | None = None) -> DataFrame:
     if arguments.archive:
-        return read_messages(spark, arguments.archive, hours)
+        return read_messages(spark, arguments.archive, hours, arguments.framing)
     return spark.read.schema(RAW_TRADES).parquet(arguments.raw_table)
 
 

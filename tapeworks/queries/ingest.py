@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tapeworks.operators.codec import decode_messages, encode_records
 from tapeworks.operators.ticks import decode_tick_fields, type_ticks
 from tapeworks.plans.compaction import compact_files
+from tapeworks.plans.replay import replay_bucket
 from tapeworks.schemas import FOLDER_COLUMNS, MESSAGE_COLUMNS, STREAM_RECORDS
 from tapeworks.sources import archive
-from tapeworks.sources.datasets import read_table, restore_archive, stream_table
+from tapeworks.sources.datasets import read_table, restore_archive, restore_bucket, stream_table
 from tapeworks.sources.parquet import read_parquet
 from tapeworks.sources.records import publish_records
 from tapeworks.sources.scratch import scratch_path
@@ -79,4 +80,12 @@ def read_archive_hours(
 def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the delivered trade files as few line-delimited ones, and report on each hour."""
     objects = archive.trade_objects(read_table(spark, data_dir, "archive_objects"))
-    return compact_files(archive.with_folder(objects), scratch_path(spark, "compacted"))
+    return compact_files(archive.with_folder(objects), scratch_path(spark, "compacted"), archive.Framing.JOINED)
+
+
+def replay_archive_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every delivered message again, failed deliveries included, and return the sink's records."""
+    root = scratch_path(spark, "replay")
+    replay_bucket(spark, restore_bucket(spark, data_dir), f"{root}/records", f"{root}/quarantine")
+    published = read_parquet(spark, f"{root}/records", STREAM_RECORDS)
+    return decode_messages(published, columns=["e_time"]).select("partition_key", "data", "e_time")

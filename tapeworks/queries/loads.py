@@ -1,22 +1,25 @@
 """The batch path: full builds, scheduled refreshes and backfills, each into a new warehouse."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeworks.functions.times import as_utc
+from tapeworks.functions.times import as_utc, folder_date
 from tapeworks.operators.quality import rejection_counts
 from tapeworks.operators.summary import SUMMARY_COLUMNS
 from tapeworks.operators.trades import TRADE_COLUMNS, loadable_trades, trade_facts
 from tapeworks.plans.backfill import backfill_facts
-from tapeworks.plans.refresh import Strategy, land_then_refresh, load_facts, rebuild, refresh
+from tapeworks.plans.catalog import daily_inventory, register_tables
+from tapeworks.plans.corrections import apply_corrections
+from tapeworks.plans.refresh import Strategy, land_then_refresh, load_delivery, load_facts, rebuild, refresh
 from tapeworks.plans.warehouse import Warehouse
 from tapeworks.schemas import FOLDER_COLUMNS
-from tapeworks.sources.archive import read_messages
+from tapeworks.sources.archive import read_messages, restore_objects, trade_objects, with_folder
 from tapeworks.sources.datasets import read_table, restore_archive, stream_table
-from tapeworks.sources.parquet import write_together
+from tapeworks.sources.parquet import read_parquet, write_parquet, write_together
 from tapeworks.sources.scratch import scratch_path
 
 TODAY = datetime(2025, 1, 1)
@@ -144,6 +147,36 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_counts(warehouse.quarantine.read())
 
 
+def restate_corrected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each trade's first copy, apply its last as a correction, and report the summary hours restated."""
+    warehouse, raw = _new_warehouse(spark), read_table(spark, data_dir, "raw_trades")
+    refresh(warehouse, raw, as_of=None)
+    return apply_corrections(warehouse, raw)
+
+
+def query_tables_by_name(
+    spark: SparkSession, data_dir: str, database: str | None = None, registered_on: datetime = TODAY
+) -> DataFrame:
+    """The rows and symbols per day that another session finds by name, in tables loaded further since."""
+    database = database or f"tapeworks_{uuid.uuid4().hex[:12]}"
+    warehouse, archive = _new_warehouse(spark), scratch_path(spark, "archive")
+    objects = with_folder(trade_objects(read_table(spark, data_dir, "archive_objects")))
+    is_earlier = folder_date() < f"{as_utc(registered_on):%Y-%m-%d}"
+
+    def deliver_and_load(wanted: Column) -> None:
+        restore_objects(objects.where(wanted), archive)
+        newest = objects.where(wanted).agg(F.max(folder_date().try_cast("date"))).first()[0]
+        load_delivery(warehouse, read_messages(spark, archive).where(wanted), newest)
+
+    deliver_and_load(is_earlier)
+    register_tables(spark, database, archive, warehouse)
+    deliver_and_load(~is_earlier)
+
+    report, counts = scratch_path(spark, "inventory"), daily_inventory(spark.newSession(), database)
+    write_parquet(counts, report)
+    return read_parquet(spark, report, counts.schema)
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 

@@ -10,10 +10,13 @@ from tapeworks.models.baselines import score_trading_hours
 from tapeworks.models.profiles import trading_profiles
 from tapeworks.models.trade_side import infer_sides
 from tapeworks.operators import candles, orders, price_series, rankings, risk, sketches
+from tapeworks.operators.backtest import crossover_backtest
+from tapeworks.operators.markouts import markouts
 from tapeworks.operators.peers import closest_peers
 from tapeworks.operators.summary import calendar_rollup
 from tapeworks.operators.ticks import market_ticks, window_averages
 from tapeworks.operators.trades import (
+    clocked_trades,
     loadable_trades,
     market_trades,
     type_trades,
@@ -40,7 +43,7 @@ def gap_filled_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traded_value_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles that close every 10,000 USD traded, so that busy and quiet stretches compare."""
-    return value_bars(_trades(spark, data_dir))
+    return value_bars(clocked_trades(_raw(spark, data_dir)))
 
 
 def daily_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +106,16 @@ def symbol_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.market_beta(_returns(spark, data_dir))
 
 
+def backtest_average_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four moving-average rules would have earned on each symbol, against buying and holding."""
+    return crossover_backtest(_trades(spark, data_dir))
+
+
+def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the price has moved ten seconds, one minute and five minutes after buys and after sells."""
+    return markouts(valued_trades(_raw(spark, data_dir)))
+
+
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, another whose hourly returns move most like its own."""
     return closest_peers(_returns(spark, data_dir))
@@ -130,7 +143,7 @@ def hourly_activity_forecast(spark: SparkSession, data_dir: str, day: datetime =
 
 def infer_trade_side(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """The taker's side as learned from price moves, for unlabelled and for held-out trades."""
-    return infer_sides(_trades(spark, data_dir), train_before)
+    return infer_sides(clocked_trades(_raw(spark, data_dir)), train_before)
 
 
 def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapeworks.schemas import INPUT_TABLES
 from tapeworks.sources.archive import restore_objects, trade_objects
@@ -24,5 +25,14 @@ def restore_archive(spark: SparkSession, data_dir: str) -> str:
     return archive
 
 
+def restore_bucket(spark: SparkSession, data_dir: str) -> str:
+    """Lay all ``archive_objects`` out as a bucket with a raw and an error tree, and return its scratch path."""
+    bucket, objects = scratch_path(spark, "bucket"), read_table(spark, data_dir, "archive_objects")
+    has_failed = F.col("object_key").startswith("errors/")
+    restore_objects(objects.where(~has_failed), f"{bucket}/raw/trades")
+    restore_objects(objects.where(has_failed), f"{bucket}/errors")
+    return bucket
+
+
 def _table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

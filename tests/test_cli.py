@@ -7,7 +7,7 @@ import pytest
 from tapeworks.cli import build_parser, main
 from tapeworks.functions.times import HOUR, SECOND
 from tests.comparison import rows_of
-from tests.made_up import Feed, at, trade, write_tables
+from tests.made_up import Feed, at, payload_of, trade, write_tables
 
 TRADES = [trade(1, 0, "10"), trade(1, 0, "10"), trade(2, 15 * SECOND, "20"), trade(3, -HOUR, "n/a")]
 
@@ -43,6 +43,27 @@ def test_trades_flow_from_publishing_to_checked_tables(spark, run, tmp_path, cap
     assert check("recovered") == (0, [])
 
 
+def test_a_bucket_is_replayed_corrected_and_named(spark, run, tmp_path):
+    (tmp_path / "bucket" / "errors").mkdir(parents=True)
+    (tmp_path / "bucket" / "errors" / "file").write_text(f'{payload_of(TRADES[0])}{{"cut')
+    run("replay --bucket ~/bucket --stream ~/stream --format json --quarantine ~/unreadable")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/unreadable").drop("written_at")) == [("errors/file", 1, '{"cut')]
+
+    run("land-and-refresh --stream ~/stream --format json --archive ~/archive --checkpoint ~/state --warehouse ~/tables")
+    run("register --archive ~/archive --warehouse ~/tables desk")
+    write_tables(tmp_path, raw_trades=[trade(1, 0, "11")])
+    run("correct --raw-table ~/raw_trades.parquet --warehouse ~/tables")
+    assert rows_of(spark.newSession().sql("SELECT avg_price_usd FROM desk.summary")) == [(11.0,)]
+
+
+def test_a_streamed_table_can_be_compacted(spark, run, feed, tmp_path):
+    for delivery in TRADES[:2]:
+        feed.deliver(delivery)
+        run(f"candles --once --table ~/out --stream {feed.folder} --checkpoint ~/checkpoint")
+    run("compact-log --table ~/out candles 2025-01-01T00")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("trade_count")) == [(2,)]
+
+
 def test_symbols_may_share_trade_ids_only_if_the_check_is_told_so(run, tmp_path):
     write_tables(tmp_path, raw_trades=[trade(1, 0), trade(1, 0, s="BBB")])
     run("rebuild --raw-table ~/raw_trades.parquet --warehouse ~/warehouse")
