@@ -107,16 +107,11 @@ def _index(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[DataF
     docs, width = one_row_per_id(docs.select("doc_id", "text")), similarity.shingle_words
     members = store(_members(docs, width, store))
     shared = find_shared_keys(docs, lambda batch: _shingle_occurrences(batch, width), most_words(docs))
-    linkable = (
-        store(shared.select("doc_id", "keys"))
-        .repartition("doc_id")
-        .join(members.where(F.col("doc_id") == F.col("set_id")), "doc_id")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.flatten(F.collect_list("keys")).alias("shingles"))
-        .toDF("set_id", "size", "shingles")
-        .where(F.size("shingles") >= similarity.least_overlap(F.col("size")))
-    )
-    return members, store(_rarest_first(store(linkable), similarity, store))
+    shared = store(shared.select("doc_id", "key").toDF("set_id", "shingle"))
+    sizes = members.where(F.col("doc_id") == F.col("set_id")).select("set_id", F.col("n_shingles").alias("size"))
+    counted = shared.groupBy("set_id").count().join(sizes, "set_id")
+    linkable = store(counted.where(F.col("count") >= similarity.least_overlap(F.col("size"))).drop("count"))
+    return members, store(_rarest_first(store(shared.join(linkable, "set_id")), similarity, store))
 
 
 def _members(docs: DataFrame, width: int, store: Store) -> DataFrame:
@@ -148,9 +143,8 @@ def _shingle_occurrences(batch: pa.RecordBatch, width: int) -> Occurrences:
     return Occurrences(keys, keys, ids, np.zeros(len(keys), np.int32))
 
 
-def _rarest_first(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _rarest_first(held: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Order each set's shared shingles, and add its prefix ``matches`` and how ``typical`` it is."""
-    held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counts = store(held.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
     least_overlap = similarity.least_overlap(F.col("size"))
     ranked = (

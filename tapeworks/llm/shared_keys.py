@@ -25,7 +25,7 @@ _FOLD_KEYS = 500_000
 _ALONE, _FIRST, _LATER = 0, 1, 2
 _FIELDS = {"key": np.uint64, "doc_id": np.int64, "position": np.int32, "state": np.int8}
 _PACKS = ", ".join(["bucket bigint", *(f"{name} binary" for name in _FIELDS)])
-_FINDINGS = "doc_id bigint, is_first boolean, keys array<bigint>, positions array<int>"
+_FINDINGS = "doc_id bigint, is_first boolean, key bigint, position int"
 
 _Columns = dict[str, np.ndarray]
 
@@ -45,10 +45,10 @@ def most_words(docs: DataFrame) -> int:
 
 
 def find_shared_keys(docs: DataFrame, extract: Callable[[pa.RecordBatch], Occurrences], most_keys: int) -> DataFrame:
-    """``(doc_id, is_first, keys, positions)``: the occurrences whose key another document has as well.
+    """``(doc_id, is_first, key, position)``: the occurrences whose key another document has as well.
 
-    A document may have many such rows. ``is_first`` says that no document with a smaller id has
-    these keys. ``most_keys`` bounds what ``extract`` finds in all, and sets the number of buckets.
+    ``is_first`` says that no document with a smaller id has the key. ``most_keys`` bounds what
+    ``extract`` finds in all, and sets the number of buckets.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(most_keys / KEYS_PER_BUCKET), 2 * partitions)
@@ -110,14 +110,14 @@ def _judge(columns: _Columns) -> np.ndarray:
 
 def _findings(columns: _Columns, state: int) -> pa.RecordBatch:
     chosen = np.flatnonzero(columns["state"] == state)
+    # Rows in document order compress better.
     chosen = chosen[np.argsort(columns["doc_id"][chosen])]
-    bounds = run_bounds(columns["doc_id"][chosen]).astype(np.int32)
     return pa.record_batch(
         {
-            "doc_id": columns["doc_id"][chosen[bounds[:-1]]],
-            "is_first": np.full(len(bounds) - 1, state == _FIRST),
-            "keys": pa.ListArray.from_arrays(bounds, columns["key"][chosen].view(np.int64)),
-            "positions": pa.ListArray.from_arrays(bounds, columns["position"][chosen]),
+            "doc_id": columns["doc_id"][chosen],
+            "is_first": np.full(len(chosen), state == _FIRST),
+            "key": columns["key"][chosen].view(np.int64),
+            "position": columns["position"][chosen],
         }
     )
 

@@ -67,11 +67,11 @@ def repeated_spans(docs: DataFrame, window: int, cover: DifferenceCover) -> Data
     most_anchors = math.ceil(most_words(docs) * len(cover.residues) / cover.period)
     with working_tables(docs.sparkSession) as store:
         anchors = find_shared_keys(docs, lambda batch: _anchors(batch, window, cover), most_anchors)
-        anchors = store(anchors.select("doc_id", "positions"))
-        most_windows = cover.period * (anchors.agg(F.sum(F.size("positions"))).first()[0] or 0)
+        anchors = store(anchors.select("doc_id", "position"))
+        most_windows = cover.period * anchors.count()
         anchored = docs.join(_positions_by_document(anchors), "doc_id")
         windows = find_shared_keys(anchored, lambda batch: _extensions(batch, window, cover), most_windows)
-        repeats = _positions_by_document(store(windows.where(~F.col("is_first")).select("doc_id", "positions")))
+        repeats = _positions_by_document(store(windows.where(~F.col("is_first")).select("doc_id", "position")))
         spans = let(F.sort_array("positions"), lambda starts: _merged_spans(starts, window))
         return materialize(repeats.select("doc_id", spans.alias("removed_spans")))
 
@@ -103,8 +103,7 @@ def _extensions(batch: pa.RecordBatch, window: int, cover: DifferenceCover) -> O
 
 
 def _positions_by_document(findings: DataFrame) -> DataFrame:
-    gathered = F.flatten(F.collect_list("positions")).alias("positions")
-    return findings.repartition("doc_id").groupBy("doc_id").agg(gathered)
+    return findings.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
 
 
 def _merged_spans(starts: Column, window: int) -> Column:
