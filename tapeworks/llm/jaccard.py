@@ -2,8 +2,9 @@
 
 With shingles ordered from rare to common, two similar sets share one shingle in short prefixes of
 both. If the prefixes are ``m - 1`` longer they share ``m`` (Wang, Li and Feng, "Can we beat the prefix
-filtering?", 2012). Each set takes the ``m`` with the least estimated cost, and a pair is verified
-only if it has as many matches as the less demanding of the two asks for.
+filtering?", 2012). Each set takes the ``m`` with the least estimated cost. A pair is found by a match
+in the short prefixes, and is verified only if the longer ones have as many matches as the less
+demanding of the two sets asks for.
 
 Three things keep large groups cheap. Equal sets are joined once. Shingles that no other document
 has are only counted. And for components, each set is first tried against the most typical holder of
@@ -28,8 +29,6 @@ from tapeworks.operators.components import component_labels
 from tapeworks.operators.relational import join_groups
 from tapeworks.sources.scratch import Store, materialize, working_tables
 
-# Verifying a pair costs, for each shingle, about this share of what one prefix match costs.
-_VERIFY_COST = 0.05
 _PAIRS_PER_TASK = 1_000_000
 
 
@@ -70,10 +69,10 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with working_tables(docs.sparkSession) as store:
         members, sets = _index(docs, similarity, store)
-        postings = _prefix_postings(sets, similarity)
+        prefixes = _prefixes(sets, similarity)
         groups = sets.select("set_id", F.col("set_id").alias("group"))
         for find_matches in (_matches_with_leaders, _matches_across_groups):
-            matches = find_matches(postings.join(groups, "set_id"), store)
+            matches = find_matches(prefixes.join(groups, "set_id"), store)
             groups = store(_merge_groups(groups, store(_links(matches, sets, similarity))))
 
         least = store(groups.groupBy("group").agg(F.min("set_id").alias("least"), F.count("*").alias("sets")))
@@ -89,8 +88,8 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     with working_tables(docs.sparkSession) as store:
         members, sets = _index(docs, similarity, store)
-        postings = _prefix_postings(sets, similarity).withColumn("group", F.col("set_id"))
-        links = _links(_matches_across_groups(postings, store), sets, similarity)
+        prefixes = _prefixes(sets, similarity).withColumn("group", F.col("set_id"))
+        links = _links(_matches_across_groups(prefixes, store), sets, similarity)
         ends = F.least("left", "right").alias("left_id"), F.greatest("left", "right").alias("right_id")
         return materialize(links.select(*ends, "jaccard")), materialize(members)
 
@@ -158,56 +157,59 @@ def _rarest_first(held: DataFrame, similarity: Similarity, store: Store) -> Data
         .where(F.size("ranked") >= least_overlap)
     )
     matches = let(F.col("ranked.holders"), lambda holders: cheapest_matches(holders, least_overlap, similarity))
-    return ranked.select("set_id", "size", "typical", matches.alias("matches"), F.col("ranked.shingle").alias("shingles"))
+    return ranked.withColumns({"matches": matches, "shingles": F.col("ranked.shingle")}).drop("ranked")
 
 
 def cheapest_matches(holders: Column, least_overlap: Column, similarity: Similarity) -> Column:
     """How many prefix matches a set should ask for, given the ascending ``holders`` of its shared shingles.
 
-    Each other holder of a prefix shingle is one hit to process. A candidate uses up as many hits as
-    it needs matches, which bounds the candidates that are left to verify.
+    Every candidate costs a comparison of prefixes, and each that survives one of whole sets. Each
+    other holder of a prefix shingle is a hit, and a survivor uses up as many hits as it has matches.
+    So a longer prefix pays off unless the shingles that it adds are common.
     """
 
+    def length(matches: int) -> Column:
+        return (F.size(holders) - least_overlap + matches).cast("int")
+
     def hits(matches: int) -> Column:
-        prefix = F.slice(holders, 1, (F.size(holders) - least_overlap + matches).cast("int"))
-        return F.aggregate(prefix, F.lit(0.0), lambda total, count: total + count - 1)
+        return F.aggregate(F.slice(holders, 1, length(matches)), F.lit(0.0), lambda total, count: total + count - 1)
 
     def option(matches: int) -> Column:
-        candidates = F.least(hits(1), hits(matches) / matches)
-        cost = hits(matches) + candidates * F.size(holders) * _VERIFY_COST
+        survivors = F.least(hits(1), hits(matches) / matches)
+        cost = hits(1) * length(matches) + survivors * F.size(holders)
         return F.when(least_overlap >= matches, F.struct(cost.alias("cost"), F.lit(matches).alias("matches")))
 
     return F.array_min(F.array(*map(option, range(1, similarity.max_matches + 1))))["matches"]
 
 
-def _prefix_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's ``prefix``, less the unshared shingles that come first, and the count of ``shared`` ones."""
     length = F.size("shingles") - similarity.least_overlap(F.col("size")) + F.col("matches")
     prefixes = {"prefix": F.slice("shingles", 1, length.cast("int")), "shared": F.size("shingles")}
     return sets.withColumns(prefixes).drop("shingles")
 
 
-def _by_shingle(postings: DataFrame) -> DataFrame:
+def _by_shingle(prefixes: DataFrame) -> DataFrame:
     """``(shingle, b)``, where ``b`` describes a holder and its shingles from this one on, the ``rest``."""
-    spread = postings.select("*", F.posexplode("prefix").alias("rank", "shingle"))
+    spread = prefixes.select("*", F.posexplode("prefix").alias("rank", "shingle"))
     rest = (F.col("shared") - F.col("rank")).alias("rest")
-    return spread.select("shingle", F.struct("typical", "set_id", "group", "size", "matches", rest).alias("b"))
+    return spread.select("shingle", F.struct("typical", "set_id", "group", "size", rest).alias("b"))
 
 
-def _matches_with_leaders(postings: DataFrame, store: Store) -> DataFrame:
+def _matches_with_leaders(prefixes: DataFrame, store: Store) -> DataFrame:
     """``(a, b)`` for each holder ``b`` of a prefix shingle and its most typical holder ``a``."""
-    holders = _by_shingle(postings)
+    holders = _by_shingle(prefixes)
     leaders = holders.groupBy("shingle").agg(F.max("b").alias("a"), F.count("*").alias("holders"))
     return join_groups(holders, store(leaders.where(F.col("holders") > 1)), ["shingle"], "holders")
 
 
-def _matches_across_groups(postings: DataFrame, store: Store) -> DataFrame:
+def _matches_across_groups(prefixes: DataFrame, store: Store) -> DataFrame:
     """``(a, b)`` once for each prefix shingle of two sets, unless both are in its largest group.
 
     Only the holders outside that group probe a shingle's list, which is cut into as many parts as
     keep the pairs of one task bounded.
     """
-    holders = _by_shingle(postings)
+    holders = _by_shingle(prefixes)
     contested = store(
         holders.groupBy("shingle", "b.group")
         .count()
@@ -231,27 +233,32 @@ def _matches_across_groups(postings: DataFrame, store: Store) -> DataFrame:
 
 
 def _links(matches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The groups ``(left, right)`` and the ``jaccard`` of each linked pair that has enough prefix matches."""
+    """The groups ``(left, right)`` and the ``jaccard`` of each linked pair of sets among the matches."""
     needed = similarity.needed_overlap(F.col("a.size"), F.col("b.size"))
-    asked = F.least("a.matches", "b.matches")
-    # A linked pair's first matches leave room for the rest of its overlap behind them.
-    early_enough = F.least("a.rest", "b.rest") + asked > needed
-    sizes_fit = F.least("a.size", "b.size") >= needed
-    candidates = (
-        matches.where((F.col("a.group") != F.col("b.group")) & sizes_fit & early_enough)
-        .groupBy(*(F.col(f"{end}.{field}").alias(f"{end}_{field}") for end in "ab" for field in ("set_id", "group")))
-        .agg((F.count("*") >= F.min(asked)).alias("enough"))
-        .where("enough")
-    )
+    # The first shingle that a linked pair shares leaves room for the rest of its overlap behind it.
+    first_matches = matches.where((F.col("a.group") != F.col("b.group")) & (F.least("a.rest", "b.rest") >= needed))
+    candidates = first_matches.select(
+        *(F.col(f"{end}.{field}").alias(f"{end}_{field}") for end in "ab" for field in ("set_id", "group", "size")),
+        needed.alias("needed"),
+    ).distinct()
+
+    asked = F.least("a_matches", "b_matches")
+    behind = (F.col("needed") - asked).cast("int")
+    heads = (F.slice(f"{end}_prefix", 1, F.col(f"{end}_shared") - behind) for end in "ab")
+    prefixed = _with_both_sides(candidates, _prefixes(sets, similarity), "prefix", "shared", "matches")
+    survivors = prefixed.where(F.size(F.array_intersect(*heads)) >= asked).select(candidates.columns)
+
+    overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    jaccard = overlap / (F.col("a_size") + F.col("b_size") - overlap)
+    linked = _with_both_sides(survivors, sets, "shingles").where(overlap >= F.col("needed"))
+    return linked.select("a_group", "b_group", jaccard).toDF("left", "right", "jaccard")
+
+
+def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     for end in "ab":
-        side = sets.select(*(F.col(name).alias(f"{end}_{name}") for name in ("set_id", "size", "shingles")))
-        candidates = candidates.join(side, f"{end}_set_id")
-    sizes, overlap = (F.col("a_size"), F.col("b_size")), F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return candidates.where(overlap >= similarity.needed_overlap(*sizes)).select(
-        F.col("a_group").alias("left"),
-        F.col("b_group").alias("right"),
-        (overlap / (sum(sizes) - overlap)).alias("jaccard"),
-    )
+        side = sets.select(*(F.col(name).alias(f"{end}_{name}") for name in ("set_id", *columns)))
+        pairs = pairs.join(side, f"{end}_set_id")
+    return pairs
 
 
 def _merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
