@@ -72,8 +72,8 @@ def fit_license_classifier(
         fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=50).fit(
             vectorizer.transform(examples.where(~F.col("held_out")))
         )
-        weights = fitted.coefficientMatrix.toArray().T.tolist()
-        model = LicenseClassifier(families, list(fitted.interceptVector), list(map(int, vectorizer.vocabulary)), weights)
+        ngrams, weights = list(map(int, vectorizer.vocabulary)), fitted.coefficientMatrix.toArray().T.tolist()
+        model = LicenseClassifier(families, fitted.interceptVector.toArray().tolist(), ngrams, weights)
         return _calibrated(model, examples.where("held_out"))
 
 
@@ -118,7 +118,8 @@ def scan_licenses(
             lambda ngrams: let(_softmax(classifier.logits(ngrams)), lambda chances: judge(ngrams, chances, paragraph)),
         )
 
-    return with_fields(docs, let(F.array_compact(F.transform(F.split(or_empty("text"), separator), classify)), _verdict))
+    notices = F.array_compact(F.transform(F.split(or_empty("text"), separator), classify))
+    return with_fields(docs, let(notices, _verdict))
 
 
 def paragraph_ngrams(text: Column) -> Column:
@@ -169,7 +170,8 @@ def _examples(wordings: DataFrame, ordinary: DataFrame, seed: int) -> DataFrame:
     return (
         varied.union(plain)
         .withColumn("ngrams", _among(paragraph_ngrams(F.col("text")), vocabulary))
-        .withColumns({"terms": F.col("ngrams").cast("array<string>"), "held_out": F.col("draw") % _HELD_OUT_ONE_IN == 0})
+        .withColumn("terms", F.col("ngrams").cast("array<string>"))
+        .withColumn("held_out", F.col("draw") % _HELD_OUT_ONE_IN == 0)
         .drop("text")
         .repartition(1)
         .sortWithinPartitions("draw")
@@ -178,9 +180,8 @@ def _examples(wordings: DataFrame, ordinary: DataFrame, seed: int) -> DataFrame:
 
 def _calibrated(model: LicenseClassifier, held_out: DataFrame) -> LicenseClassifier:
     """Apply the temperature, and the shift of the unknown class, that make the held-out labels likeliest."""
-    adjusted = F.transform(
-        "logits", lambda score, family: (score + F.when(family == 0, F.col("shift")).otherwise(0)) / F.col("temperature")
-    )
+    shifted = F.transform("logits", lambda score, family: F.when(family == 0, score + F.col("shift")).otherwise(score))
+    adjusted = F.transform(shifted, lambda score: score / F.col("temperature"))
     best = (
         held_out.select("label", model.logits(F.col("ngrams")).alias("logits"))
         .withColumn("temperature", F.explode(F.lit(list(_TEMPERATURES))))
@@ -193,7 +194,7 @@ def _calibrated(model: LicenseClassifier, held_out: DataFrame) -> LicenseClassif
     temperature, shift = best[:2] if best else (1.0, 0.0)
     return replace(
         model,
-        intercepts=[float(value) / temperature for value in (model.intercepts[0] + shift, *model.intercepts[1:])],
+        intercepts=[value / temperature for value in (model.intercepts[0] + shift, *model.intercepts[1:])],
         weights=[[weight / temperature for weight in row] for row in model.weights],
     )
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tapeworks.session import scoped_settings
@@ -9,6 +11,12 @@ def odd_corpus(tmp_path_factory) -> str:
     return write_odd_corpus(tmp_path_factory.mktemp("corpus"))
 
 
+@pytest.fixture(scope="session")
+def tokenizer():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of vocabulary files")
+
+
 @pytest.fixture
 def awkward(spark):
     return awkward_documents(spark)

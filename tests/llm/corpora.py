@@ -76,9 +76,9 @@ def write_odd_corpus(folder: Path) -> str:
     texts = [
         *(None, "", " \t\r\n", "one", "ONE", "É", "é", "a b c d", "a\tb\x0bc\x0cd", "a b c d e", "a b c\x1fd"),
         *("\U0001f600 \x00 #*$%&|<>", "x\x00", "x", "la " * 49, "la " * 50, "la " * 400, "tick tock " * 90),
-        *(f"{prose(n, n % 37)} {' '.join(passage.split()[n % 9 :][: 47 + n % 7])} {prose(-n, 9)}" for n in range(100, 140)),
+        *(" ".join([prose(n, n % 37), *passage.split()[n % 9 :][: 47 + n % 7], str(n)]) for n in range(100, 140)),
         *(edited(base, n, n % 6) for n in range(60)),
-        *(f"{prose(n, 30 + n % 50)}\nPage  {n} of our SITE\r\n\nsame\nsame\n{passage * (n % 2)}" for n in range(200, 240)),
+        *(f"{prose(n, 30 + n % 50)}\nPage  {n} of ALL\r\n\nsame\nsame\n{passage * (n % 2)}" for n in range(200, 240)),
         *[prose(12, 70)] * 30,
         base.upper().replace(" ", " \n "),
         f"{prose(13, 60)} {prose(13, 60)}",

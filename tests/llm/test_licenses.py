@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeworks.llm.license_notices import labelled_wordings
 from tapeworks.llm.licenses import fit_license_classifier, scan_licenses
 from tapeworks.llm.queries import license_scan, read_corpus
+from tapeworks.sources.scratch import materialize
 from tests.comparison import rows_of
 from tests.llm.corpora import documents, prose
 
@@ -71,12 +72,15 @@ def test_a_scan_shuffles_nothing_and_runs_no_python(spark, odd_corpus, classifie
 
 
 def test_awkward_rows(awkward):
-    scanned = scan_licenses(awkward, fit_license_classifier(awkward)).select("doc_id", "license", F.size("notices"), "key")
-    assert rows_of(scanned) == [(doc_id, "unknown", 0, "mine") for doc_id in (None, 1, 1, 2, 3, 3, 4, 5, 6, 7)]
+    stored = materialize(awkward)
+    scanned = scan_licenses(stored, fit_license_classifier(stored))
+    found = rows_of(scanned.select("doc_id", "license", F.size("notices"), "key"))
+    assert found == [(doc_id, "unknown", 0, "mine") for doc_id in (None, 1, 1, 2, 3, 3, 4, 5, 6, 7)]
 
 
 def test_no_rows_still_give_a_classifier_of_ones_own_families(spark, no_documents):
     wordings = [("house", "Shared under the house rules."), ("unknown", "The house is shared.")] * 5
     classifier, templates = fit_license_classifier(no_documents, wordings), {"house": ["house rules"]}
     assert scan_licenses(no_documents, classifier, templates).collect() == []
-    assert scan_licenses(documents(spark, ["Use under the house rules"]), classifier, templates).first().license == "house"
+    scanned = scan_licenses(documents(spark, ["Use under the house rules"]), classifier, templates)
+    assert scanned.first().license == "house"

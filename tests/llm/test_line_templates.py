@@ -55,9 +55,9 @@ def test_variable_fields_are_generalised_and_templates_in_one_leaf_kept_apart(sp
         hidden = f"Posted by a member who wishes to {prose(n, 1)}"
         return own, "\n".join([posted, own, *[hidden] * (n < 10), *["Thanks for reading"] * (n < 9)])
 
-    pages = list(map(page, range(40)))
-    cleaned = rows_of(drop_template_lines(documents(spark, [text for _, text in pages])).select("doc_id", "text", "templates"))
-    assert [text for _, text, _ in cleaned] == [own + "\nThanks for reading" * (n < 9) for n, (own, _) in enumerate(pages)]
+    owns, texts = zip(*map(page, range(40)), strict=True)
+    cleaned = rows_of(drop_template_lines(documents(spark, texts)).select("doc_id", "text", "templates"))
+    assert [text for _, text, _ in cleaned] == [own + "\nThanks for reading" * (n < 9) for n, own in enumerate(owns)]
     assert cleaned[0][2] == ["Posted by <*> on <*> in the forum", "Posted by a member who wishes to <*>"]
 
 

@@ -57,7 +57,7 @@ def test_blocks_are_full_fill_their_quotas_and_follow_the_seed(spark):
     rng = random.Random(2)
     rows = [(n, "w " * rng.randrange(90), None, "hot" if n % 10 else f"small {n % 3}", 0) for n in range(300)]
     docs = frame(spark, rows, DOCUMENTS)
-    weights = frame(spark, [("hot", 2.0), ("small 0", 1.0), ("small 1", 0.1), ("small 2", None), ("gone", 9.0)], WEIGHTS)
+    weights = frame(spark, {"hot": 2.0, "small 0": 1.0, "small 1": 0.1, "small 2": None, "gone": 9.0}.items(), WEIGHTS)
     mix = mix_sources(docs, weights, MixPlan(shards=4, shard_blocks=50))
 
     blocks, uses = defaultdict(list), defaultdict(list)

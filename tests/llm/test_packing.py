@@ -20,7 +20,7 @@ from tests.made_up import frame
 
 
 @pytest.fixture(scope="module")
-def count_tokens():
+def count_tokens(tokenizer):
     encoding = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
@@ -46,8 +46,8 @@ def test_counting_by_pieces_equals_tokenising_whole_texts(spark, count_tokens):
 
 
 def test_the_query_packs_every_token_once(spark, odd_corpus, count_tokens):
-    covered = defaultdict(list)
-    for doc_id, start, size in rows_of(length_bucket_packing(spark, odd_corpus).select("doc_id", "token_start", "n_tokens")):
+    packed, covered = length_bucket_packing(spark, odd_corpus), defaultdict(list)
+    for doc_id, start, size in rows_of(packed.select("doc_id", "token_start", "n_tokens")):
         covered[doc_id] += range(start, start + size)
     texts = rows_of(read_corpus(spark, odd_corpus).select("doc_id", "text"))
     assert covered == {doc_id: list(range(count_tokens(text))) for doc_id, text in texts}
@@ -94,5 +94,5 @@ def test_awkward_rows(awkward):
     ]
 
 
-def test_no_rows(no_documents):
+def test_no_rows(no_documents, tokenizer):
     assert pack_into_batches(no_documents, token_count("text")).collect() == []

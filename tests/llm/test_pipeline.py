@@ -11,6 +11,8 @@ from tests.comparison import rows_of
 from tests.llm.corpora import DOCUMENTS, edited, prose
 from tests.made_up import arrow_table, frame
 
+pytestmark = pytest.mark.usefixtures("tokenizer")
+
 CLEAN = [prose(n, 200) for n in range(30)]
 ROWS = [
     *((n, f"{text}\nFiled under {prose(-n, 1)} by the desk", "en", "abc"[n % 3], 0) for n, text in enumerate(CLEAN)),

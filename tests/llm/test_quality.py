@@ -36,7 +36,8 @@ def test_a_large_host_may_repeat_a_line_in_a_small_share_of_its_pages(spark):
 def test_losing_over_half_of_its_words_depletes_a_document(spark):
     texts = [f"{prose(99, 40)}\n{prose(own, own)}" for own in (39, 40, 41, 42, 9)]
     judged = apply_quality_rules(documents(spark, texts)).select("doc_id", "base_failed", "depleted", "kept")
-    assert [row[1:] for row in rows_of(judged)] == [(False, True, False), *[(False, False, True)] * 3, (True, True, False)]
+    expected = [(False, True, False), *[(False, False, True)] * 3, (True, True, False)]
+    assert [row[1:] for row in rows_of(judged)] == expected
 
 
 def test_awkward_rows(awkward):

@@ -27,8 +27,8 @@ def read_in_ranges(archive: bytes, split: int) -> list[bytes]:
 
 @pytest.mark.parametrize("split", [1, 2, 61, 1000, 10**6])
 def test_each_record_is_owned_once_although_payloads_look_like_records(split):
-    nested = member(b"inner") + member(b"archive")
-    blocks = [b"", b"\x1f\x8b\x08" * 9, gzip.compress(b"WARC/1.1 or not"), nested, b"\r\n\r\n", random.Random(1).randbytes(300)]
+    nested, noise = member(b"inner") + member(b"archive"), random.Random(1).randbytes(300)
+    blocks = [b"", b"\x1f\x8b\x08" * 9, gzip.compress(b"WARC/1.1 or not"), nested, b"\r\n\r\n", noise]
     archive = b"".join(member(block, level) for level in (0, 6) for block in blocks)
     assert read_in_ranges(archive, split) == blocks * 2
 
@@ -65,7 +65,8 @@ def test_pages_come_back_whatever_the_split(spark, tmp_path):
 
 def test_a_foreign_archive_is_read_and_a_damaged_one_named(spark, tmp_path):
     (tmp_path / "empty.warc.gz").write_bytes(b"")
-    (tmp_path / "theirs.warc.gz").write_bytes(encode_record({"warc-type": "warcinfo", "Note": "two\r\n lines"}, b"x", 9))
+    headers = {"warc-type": "warcinfo", "Note": "two\r\n lines"}
+    (tmp_path / "theirs.warc.gz").write_bytes(encode_record(headers, b"x", 9))
     (record,) = read_warc(spark, str(tmp_path)).collect()
     assert (record.offset, record.headers["note"], record.http_headers, record.payload) == (0, "two lines", {}, b"x")
     (tmp_path / "cut.warc.gz").write_bytes(member(b"block")[:-3])
@@ -79,8 +80,8 @@ def test_an_existing_folder_is_refused(spark, tmp_path):
 
 
 def test_awkward_rows(spark, tmp_path):
-    rows = [(-1, "a\r\nb é", STORY), (-1, "a\r\nb é", STORY), (2, None, STORY), (3, "", None), (4, "u", ""), (5, "u", EPIC)]
-    pages = with_clashing_columns(frame(spark, [*rows, (5, "u", ""), (None, "u", "x")], PAGES))
+    rows = [(-1, "a\r\nb é", STORY), (-1, "a\r\nb é", STORY), (2, None, STORY), (3, "", None), (4, "u", "")]
+    pages = with_clashing_columns(frame(spark, [*rows, (5, "u", EPIC), (5, "u", ""), (None, "u", "x")], PAGES))
     write_warc(pages, str(tmp_path / "archive"))
     read = archived_pages(read_warc(spark, str(tmp_path / "archive"), 200_000))
     assert rows_of(read.select("page_id", "url", "payload_bytes", "record_type", "refers_to")) == [
