@@ -106,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("alarm-status", _alarm_status, "metrics", "table", "checkpoint", shared=[trigger])
     fold = add("compact-log", _compact_log, "table")
     fold.add_argument("kind", choices=sorted(_CHANGE_LOGS))
-    fold.add_argument("partitions", nargs="+", metavar="PARTITION", help="a past hour (2025-01-01T09) or, for jumps, day")
+    fold.add_argument("partitions", nargs="+", metavar="PARTITION", help="an hour (2025-01-01T09) or, for jumps, a day")
 
     scheduled = add("refresh", _refresh, "warehouse", shared=[raw, clock, strategy])
     scheduled.add_argument("--lookback-days", type=int, help="landing days to restage besides today")

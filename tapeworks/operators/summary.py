@@ -70,8 +70,8 @@ def hourly_summary(facts: DataFrame) -> DataFrame:
 def changed_hours(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """``(symbol, trade_hour, trade_month)`` wherever two summaries do not have one row each, equal but for rounding."""
     both = stored.select(*fresh.columns, F.lit(-1).alias("side")).union(fresh.withColumn("side", F.lit(1)))
-    agrees = (F.count("*") == 2) & (F.sum("side") == 0)
-    for name in SUMMARY_COLUMNS[SUMMARY_COLUMNS.index("trade_count") :]:
+    agrees = (F.count("*") == 2) & (F.sum("side") == 0) & (F.min("trade_count") == F.max("trade_count"))
+    for name in (name for name, kind in fresh.dtypes if kind == "double"):
         low, high = F.min(name), F.max(name)
         close = (low == high) | (high - low <= _ROUNDING * F.least(F.abs(low), F.abs(high)))
         agrees &= (F.count(name) == 0) | ((F.count(name) == 2) & close)

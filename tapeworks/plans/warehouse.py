@@ -180,7 +180,8 @@ class Warehouse:
 
     def summary_of(self, trades: DataFrame) -> DataFrame:
         """The stored summary rows of the symbols and hours in which ``trades`` lie."""
-        return self.summary.read(map(_month_of, self._days_of(trades))).join(_hours_of(trades), SYMBOL_HOUR, "left_semi")
+        months = map(_month_of, self._days_of(trades))
+        return self.summary.read(months).join(_hours_of(trades), SYMBOL_HOUR, "left_semi")
 
     def compact_facts(self, days: Iterable[date] | None = None) -> None:
         """Rewrite the small files that frequent loads leave in these days, or in all, as few large ones.

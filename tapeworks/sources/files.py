@@ -49,7 +49,8 @@ class Folder:
         matches = self._file_system.globStatus(Folder(self._spark, f"{_escaped(self.path)}/{pattern}")._location)
         for source in (match.getPath() for match in matches or ()):
             destination = (target / "/".join(source.toString().split("/")[-depth:]))._location
-            if not (self._file_system.mkdirs(destination.getParent()) and self._file_system.rename(source, destination)):
+            self._file_system.mkdirs(destination.getParent())
+            if not self._file_system.rename(source, destination):
                 raise OSError(f"cannot move {source.toString()} to {destination.toString()}")
 
     def create_child(self, name: str) -> "OwnedFolder":

@@ -130,12 +130,14 @@ class ParquetTable:
             self.upsert(no_rows(self.spark, self.schema()), keys, drop=rows)
 
     def compact(self, partitions: Sequence[Partition], order: Sequence[str], keep: Rewrite = _unchanged) -> None:
-        """Rewrite the partitions, or what is to ``keep`` of them, as files that each hold a sorted range of ``order``."""
-        self.recover()
+        """Rewrite the partitions, or what is to ``keep`` of them, as files with a sorted range of ``order`` each."""
         keys = [self.partition_column, *order]
-        self._replace_from_copy(
-            keep(self.read(partitions)), partitions, lambda rows: rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        )
+
+        def in_sorted_ranges(rows: DataFrame) -> DataFrame:
+            return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+        self.recover()
+        self._replace_from_copy(keep(self.read(partitions)), partitions, in_sorted_ranges)
 
     def recover(self) -> None:
         """Put back any partition that was lost when an upsert or compaction died while swapping it.
@@ -153,7 +155,9 @@ class ParquetTable:
         """Arrange rows so that a small partition becomes one file and a large one is split by size."""
         return rows.hint("rebalance", self.partition_column)
 
-    def _replace_from_copy(self, rows: DataFrame, partitions: Iterable[Partition], arrange: Rewrite = _unchanged) -> None:
+    def _replace_from_copy(
+        self, rows: DataFrame, partitions: Iterable[Partition], arrange: Rewrite = _unchanged
+    ) -> None:
         """Spark deletes a partition before it moves the new one in, so a copy outlasts that moment."""
         folder = Folder(self.spark, f"{self.path}/{_SAFETY_COPIES}").create_child(str(time.time_ns()))
         self._at(folder).append(rows)

@@ -64,6 +64,6 @@ def _keep_first_copies(candidates: DataFrame, facts: ParquetTable) -> None:
     same_trade = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in TRADE_KEY]
     new_arrival, old_arrival = (F.struct(*(f"{side}.{name}" for name in _ARRIVAL_ORDER)) for side in ("new", "old"))
 
-    facts.append(firsts.join(stored, [*same_trade, old_arrival <= new_arrival], "left_anti"))
+    facts.append(facts.rebalanced(firsts.join(stored, [*same_trade, old_arrival <= new_arrival], "left_anti")))
     displaced = stored.join(firsts, [*same_trade, old_arrival > new_arrival], "left_semi")
     facts.delete(displaced, [*TRADE_KEY, *_ARRIVAL_ORDER])

@@ -32,6 +32,8 @@ def start_landing(
     moves what is left of them. No log lists the archive's files, so readers of one day see no other.
     """
     spark = records.sparkSession
+    if (Folder(spark, archive) / "_spark_metadata").exists():
+        raise ValueError(f"the file log in {archive} would hide new files; compact it into a new archive first")
     declare_lines(spark, archive)
 
     @cache

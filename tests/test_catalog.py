@@ -19,7 +19,8 @@ def test_a_reader_sees_days_loaded_after_it_first_looked(spark, feed, tmp_path):
     reader = spark.newSession()
 
     def counts() -> list[int]:
-        return [reader.table(f"growing.{name}").count() for name in ("raw", "staging", "facts", "summary", "quarantine")]
+        names = ("raw", "staging", "facts", "summary", "quarantine")
+        return [reader.table(f"growing.{name}").count() for name in names]
 
     assert counts() == [0] * 5
     for day in (1, 40):

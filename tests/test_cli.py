@@ -49,8 +49,9 @@ def test_a_bucket_is_replayed_corrected_and_named(spark, run, tmp_path):
     run("replay --bucket ~/bucket --stream ~/stream --format json --quarantine ~/unreadable")
     assert rows_of(spark.read.parquet(f"{tmp_path}/unreadable").drop("written_at")) == [("errors/file", 1, '{"cut')]
 
-    run("land-and-refresh --stream ~/stream --format json --archive ~/archive --checkpoint ~/state --warehouse ~/tables")
-    run("register --archive ~/archive --warehouse ~/tables desk")
+    folders = "--archive ~/archive --warehouse ~/tables"
+    run(f"land-and-refresh --stream ~/stream --format json --checkpoint ~/state {folders}")
+    run(f"register {folders} desk")
     write_tables(tmp_path, raw_trades=[trade(1, 0, "11")])
     run("correct --raw-table ~/raw_trades.parquet --warehouse ~/tables")
     assert rows_of(spark.newSession().sql("SELECT avg_price_usd FROM desk.summary")) == [(11.0,)]

@@ -17,7 +17,8 @@ IN_MICROSECONDS = trade(2, 0, e_time=T0 * 1000, t_time=T0 * 1000)
 def data_dir(tmp_path_factory):
     early = [trade(1, 0, "10", t_time=-T0 * 1000), trade(2, 0, "20", t_time=-25_000), trade(3, 0, "30", t_time=-1)]
     stream = [(row["t"], payload_of(row).encode(), "key", at(0)) for row in early]
-    return write_tables(tmp_path_factory.mktemp("clocks"), raw_trades=[trade(1, 0), IN_MICROSECONDS], stream_records=stream)
+    folder = tmp_path_factory.mktemp("clocks")
+    return write_tables(folder, raw_trades=[trade(1, 0), IN_MICROSECONDS], stream_records=stream)
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import DAY
+from tapeworks.operators.backtest import crossover_backtest
 from tapeworks.operators.components import component_sizes, solve_pieces
 from tapeworks.operators.ordered import (
     order_statistics,
@@ -22,10 +23,12 @@ from tapeworks.operators.ordered import (
 from tapeworks.operators.price_series import exponential_smoothing
 from tapeworks.operators.relational import ROWS_PER_TASK, as_lookup, join_groups, repeat_rows
 from tapeworks.operators.ticks import WINDOW_MS
+from tapeworks.operators.trades import market_trades
 from tapeworks.operators.value_bars import noted_stretches, value_bars
 from tapeworks.queries import market
-from tapeworks.queries.sql import shared_statement
+from tapeworks.queries.sql import shared_statement, statements
 from tapeworks.session import scoped_settings
+from tapeworks.sources.datasets import read_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import at, frame
 
@@ -105,6 +108,12 @@ def test_a_lookup_spreads_a_hot_key_whether_or_not_it_is_broadcast(spark, max_ro
     assert max(Counter(task for _, task in tasks).values()) < 6000
 
 
+@pytest.mark.parametrize("block_closes", [7, 60])
+def test_a_backtest_does_not_depend_on_where_its_blocks_end(spark, odd_data, block_closes):
+    results = crossover_backtest(market_trades(read_table(spark, odd_data, "raw_trades")), block_closes=block_closes)
+    assert_same_rows(results, run_sql(odd_data, statements()["backtest_average_crossover"]))
+
+
 def plain_bars(trades, threshold):
     bars = []
     ordered = sorted(trades, key=lambda row: (*row[:2], row[2] is not None, row[2] or 0, *row[3:]))
@@ -223,7 +232,8 @@ def test_smoothing_equals_the_recurrence(spark, weight):
 def test_smoothing_holds_over_the_whole_range_of_doubles(spark):
     series = {"tiny": [1e-250] * 5, "huge": [1e308] * 5, "rising": [1e-300, 2e-300, 1.0, 1e300]}
     averages = [(name, at(n * WINDOW_MS), price) for name, prices in series.items() for n, price in enumerate(prices)]
-    found = rows_of(exponential_smoothing(frame(spark, averages, "symbol string, window_start timestamp, avg_price double")))
+    rows = frame(spark, averages, "symbol string, window_start timestamp, avg_price double")
+    found = rows_of(exponential_smoothing(rows))
     assert [row[3] for row in found] == pytest.approx([row[3] for row in plain_smoothing(averages, 0.1)], 1e-9, abs=0)
 
 

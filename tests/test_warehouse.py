@@ -129,7 +129,7 @@ def test_corrections_move_trades_empty_hours_and_survive_a_stop(spark, warehouse
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(ParquetTable, "upsert", stop)
         apply_corrections(warehouse, raw)
-    restated = apply_corrections(warehouse, raw).select("trade_hour", "corrected_trades", "trade_count", "total_volume_usd")
+    restated = apply_corrections(warehouse, raw).drop("symbol", "total_quantity", "previous_volume_usd")
     assert rows_of(restated) == [(at(HOUR), 1, 0, None), (at(40 * DAY), 1, 1, 120.0)]
     assert fact_ids(warehouse) == [1, 2, 3, 4, 5, 6]
     assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))

@@ -198,7 +198,8 @@ def test_largest_trades_count_a_repeat_once(run):
 
 
 def test_volatility_uses_minute_closes_within_one_day(run):
-    trades = [trade(1, -1, "7"), trade(2, 0, "999"), trade(3, 1, "100"), trade(4, HOUR, "200"), trade(5, 2 * HOUR, "50")]
+    prices = {-1: "7", 0: "999", 1: "100", HOUR: "200", 2 * HOUR: "50"}
+    trades = [trade(1, ms, price) for ms, price in prices.items()]
     expected = [("AAA", date(2024, 12, 31), 1, None, 1.0), ("AAA", NEW_YEAR, 3, math.log(2) * math.sqrt(5), 0.25)]
     assert_same_rows(run(market.realized_volatility, raw_trades=trades), expected)
 
@@ -206,7 +207,7 @@ def test_volatility_uses_minute_closes_within_one_day(run):
 def test_beta_is_the_power_of_the_median_symbols_price(run):
     powers = {"CONTRARY": -1, "FLAT": 0, "MEDIAN": 1, "DOUBLE": 2, "TRIPLE": 3}
     levels = [1, 2, 4, 2, 8, 4, 1, 2, 1, 4, 8]
-    trades = [trade(n, n * HOUR, str(level**power), s=s) for s, power in powers.items() for n, level in enumerate(levels)]
+    trades = [trade(n, n * HOUR, str(x**power), s=s) for s, power in powers.items() for n, x in enumerate(levels)]
     expected = [(symbol, 10, float(power), 1.0 if power else None) for symbol, power in powers.items()]
     assert_same_rows(run(market.symbol_market_beta, raw_trades=trades), expected)
 
