@@ -57,7 +57,9 @@ def find_shared_keys(docs: DataFrame, extract: Callable[[pa.RecordBatch], Occurr
         for batch in small_slices(batches):
             yield _pack(extract(batch), buckets)
 
-    return docs.mapInArrow(deal, _PACKS).groupBy("bucket").applyInArrow(_settle_bucket, _FINDINGS)
+    # Where an occurrence is sent depends on its batch, so a retried task must form the same batches.
+    packs = docs.sortWithinPartitions("doc_id").mapInArrow(deal, _PACKS)
+    return packs.groupBy("bucket").applyInArrow(_settle_bucket, _FINDINGS)
 
 
 def _pack(found: Occurrences, buckets: int) -> pa.RecordBatch:

@@ -78,7 +78,7 @@ def write_warc(
         if first := next(members, None):
             yield pa.RecordBatch.from_pylist([_write_file(target, chain([first], members))])
 
-    records = payloads.join(_revisits(payloads, min_revisit_bytes), "page_id", "left")
+    records = payloads.join(_revisits(payloads, min_revisit_bytes), "page_id", "left").sortWithinPartitions("page_id")
     return materialize(records.mapInArrow(write, "file string, records bigint, bytes bigint"))
 
 
