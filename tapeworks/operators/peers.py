@@ -33,7 +33,7 @@ _SEED = 7
 _FIRST_TABLES = 4
 # A code is the one of 16 random directions along which a series reaches furthest, and the sign.
 _DIRECTIONS, _CODE_BITS, _CODES = 16, 5, 6
-# Were only 90 percent of all symbols served well, a sample this large would show 96 once in 100,000 tries.
+# A share of misses near 2 percent is measured on this many symbols with a standard error of 0.7 points.
 _AUDITED_SYMBOLS = 400
 # Series are made dense for hashing about 64 MB at a time, however long the history is.
 _DENSE_CELLS = 1 << 23
@@ -45,7 +45,7 @@ logger = logging.getLogger(__name__)
 
 
 def closest_peers(
-    returns: DataFrame, tile_size: int = 64, tolerance: float = 0.05, miss_rate: float = 0.04
+    returns: DataFrame, tile_size: int = 64, tolerance: float = 0.05, miss_rate: float = 0.02
 ) -> DataFrame:
     """``(symbol, return_count, peer, correlation)`` for each symbol with enough, varying returns.
 
