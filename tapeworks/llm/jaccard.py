@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from tapeworks.llm.documents import one_row_per_id
 from tapeworks.llm.shared_keys import Occurrences, find_shared_keys, most_words
 from tapeworks.llm.text import let
-from tapeworks.llm.word_arrays import Words, expand, offsets_of, run_bounds, small_slices, window_hashes
+from tapeworks.llm.word_arrays import (
+    Words,
+    expand,
+    offsets_of,
+    run_bounds,
+    small_slices,
+    small_transfers,
+    window_hashes,
+)
 from tapeworks.operators.components import component_labels
 from tapeworks.operators.relational import join_groups
 from tapeworks.sources.scratch import Store, materialize, working_tables
@@ -67,7 +75,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     Rows without an id are left out and a repeated id counts once. Other columns are ignored. No rows
     give no rows.
     """
-    with working_tables(docs.sparkSession) as store:
+    with working_tables(docs.sparkSession) as store, small_transfers(docs.sparkSession):
         members, sets = _index(docs, similarity, store)
         prefixes = _prefixes(sets, similarity)
         groups = sets.select("set_id", F.col("set_id").alias("group"))
@@ -86,7 +94,7 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     A set goes by the smallest id that has it. Input is read as by :func:`jaccard_components`, which
     is the one to use where near copies are very many, as their links grow with the square.
     """
-    with working_tables(docs.sparkSession) as store:
+    with working_tables(docs.sparkSession) as store, small_transfers(docs.sparkSession):
         members, sets = _index(docs, similarity, store)
         prefixes = _prefixes(sets, similarity).withColumn("group", F.col("set_id"))
         links = _links(_matches_across_groups(prefixes, store), sets, similarity)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.llm.documents import with_seeded_offset
+from tapeworks.llm.word_arrays import small_transfers
 from tapeworks.operators.relational import repeat_rows
 from tapeworks.sources.scratch import materialize
 
@@ -38,7 +39,8 @@ def pack_into_batches(docs: DataFrame, length: Column, shape: BatchShape = Batch
     one row with no tokens and no batch. Every row is packed, also with a null or repeated id, and
     ``copy`` numbers those that agree in id and length. Other columns are ignored. No rows give no rows.
     """
-    sequences = materialize(_sequences(docs, length, shape.max_length))
+    with small_transfers(docs.sparkSession):
+        sequences = materialize(_sequences(docs, length, shape.max_length))
     filled = sequences.where(F.col("n_tokens") > 0)
     # The histogram has at most one row for each length up to the longest.
     histogram = dict(filled.groupBy("n_tokens").count().collect())

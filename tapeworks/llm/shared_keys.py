@@ -21,6 +21,7 @@ from tapeworks.llm.word_arrays import mix, run_bounds, small_slices
 KEYS_PER_BUCKET = 4_000_000
 
 _FOLD_KEYS = 500_000
+_FINDINGS_PER_BATCH = 50_000
 # What is known of an occurrence: no other document has its key, only later ones do, or an earlier one does.
 _ALONE, _FIRST, _LATER = 0, 1, 2
 _FIELDS = {"key": np.uint64, "doc_id": np.int64, "position": np.int32, "state": np.int8}
@@ -80,10 +81,10 @@ def _settle_bucket(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for arrivals in _unpack(packs):
         held = {name: np.concatenate([held[name], arrivals[name]]) for name in _FIELDS}
         held["state"] = _judge(held)
-        yield _findings(held, _LATER)
+        yield from _findings(held, _LATER)
         unsettled = held["state"] != _LATER
         held = {name: values[unsettled] for name, values in held.items()}
-    yield _findings(held, _FIRST)
+    yield from _findings(held, _FIRST)
 
 
 def _unpack(packs: Iterator[pa.RecordBatch]) -> Iterator[_Columns]:
@@ -110,18 +111,18 @@ def _judge(columns: _Columns) -> np.ndarray:
     return state
 
 
-def _findings(columns: _Columns, state: int) -> pa.RecordBatch:
+def _findings(columns: _Columns, state: int) -> list[pa.RecordBatch]:
     chosen = np.flatnonzero(columns["state"] == state)
     # Rows in document order compress better.
     chosen = chosen[np.argsort(columns["doc_id"][chosen])]
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": columns["doc_id"][chosen],
             "is_first": np.full(len(chosen), state == _FIRST),
             "key": columns["key"][chosen].view(np.int64),
             "position": columns["position"][chosen],
         }
-    )
+    ).to_batches(_FINDINGS_PER_BATCH)
 
 
 def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -1,10 +1,14 @@
 """The words of an Arrow batch of texts as flat arrays, for operators that hash every word."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tapeworks.session import left_unset, scoped_settings
 
 # Splitting text takes about twenty times its size in temporary arrays.
 _SLICE_BYTES = 2 << 20
@@ -85,6 +89,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark hands rows to Python a slice at a time, which spares memory on both sides."""
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_SLICE_BYTES)}
+    return scoped_settings(spark, left_unset(spark, limit))
+
+
 def small_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a few megabytes of ``text``, or more if a single text is longer."""
     for batch in batches:
