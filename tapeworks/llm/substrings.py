@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tapeworks.llm.documents import annotate, one_row_per_id, with_fields
 from tapeworks.llm.shared_keys import Occurrences, find_shared_keys, most_words
 from tapeworks.llm.text import let
-from tapeworks.llm.word_arrays import Words, combine, expand, small_slices, window_hashes
-from tapeworks.sources.scratch import materialize, working_tables
+from tapeworks.llm.word_arrays import Words, combine, expand, small_slices, small_transfers, window_hashes
+from tapeworks.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,9 @@ def remove_repeated_passages(
     others pass through, null or not. No rows give no rows.
     """
     docs = one_row_per_id(docs)
-    spanned = annotate(docs, repeated_spans(docs.select("doc_id", "text"), window, cover))
+    # Extending anchors and cutting spans both join the bare texts by id, so Spark shuffles those once.
+    texts = docs.select("doc_id", "text")
+    spanned = annotate(docs, texts.join(repeated_spans(texts, window, cover), "doc_id", "left"), how="inner")
     spanned = spanned.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     cut = F.arrow_udf(_cut_spans, "text string, n_words bigint, n_removed bigint")
     return with_fields(spanned, cut("text", "removed_spans"))
@@ -65,15 +67,14 @@ def repeated_spans(docs: DataFrame, window: int, cover: DifferenceCover) -> Data
     if window < cover.period:
         raise ValueError(f"a window of {window} words needs a cover whose period is no longer")
     most_anchors = math.ceil(most_words(docs) * len(cover.residues) / cover.period)
-    with working_tables(docs.sparkSession) as store:
-        anchors = find_shared_keys(docs, lambda batch: _anchors(batch, window, cover), most_anchors)
-        anchors = store(anchors.select("doc_id", "position"))
-        most_windows = cover.period * anchors.count()
-        anchored = docs.join(_positions_by_document(anchors), "doc_id")
-        windows = find_shared_keys(anchored, lambda batch: _extensions(batch, window, cover), most_windows)
-        repeats = _positions_by_document(store(windows.where(~F.col("is_first")).select("doc_id", "position")))
-        spans = let(F.sort_array("positions"), lambda starts: _merged_spans(starts, window))
-        return materialize(repeats.select("doc_id", spans.alias("removed_spans")))
+    anchors = find_shared_keys(docs, lambda batch: _anchors(batch, window, cover), most_anchors)
+    with small_transfers(docs.sparkSession):
+        anchors = materialize(anchors.select("doc_id", "position"))
+    anchored = docs.join(_positions_by_document(anchors), "doc_id")
+    most_windows = cover.period * anchors.count()
+    windows = find_shared_keys(anchored, lambda batch: _extensions(batch, window, cover), most_windows)
+    spans = let(F.sort_array("positions"), lambda starts: _merged_spans(starts, window))
+    return _positions_by_document(windows.where(~F.col("is_first"))).select("doc_id", spans.alias("removed_spans"))
 
 
 def _anchors(batch: pa.RecordBatch, window: int, cover: DifferenceCover) -> Occurrences:

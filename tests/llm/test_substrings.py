@@ -2,7 +2,9 @@
 
 import pytest
 
+from tapeworks.llm.queries import read_corpus
 from tapeworks.llm.substrings import DifferenceCover, remove_repeated_passages
+from tapeworks.session import scoped_settings
 from tests.comparison import rows_of
 from tests.llm.corpora import EPIC, OTHER_STORY, STORY, documents, prose
 
@@ -30,6 +32,14 @@ def test_spans_merge_and_leave_the_other_white_space(spark):
     ]
 
 
+def test_the_texts_are_shuffled_only_once(spark, odd_corpus, capsys):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cut = remove_repeated_passages(read_corpus(spark, odd_corpus))
+        cut.collect()
+    cut.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("text:string") == 1
+
+
 def test_a_cover_must_cover_and_fit_the_window(spark):
     with pytest.raises(ValueError, match="no difference cover"):
         DifferenceCover(7, (0, 1, 2))
