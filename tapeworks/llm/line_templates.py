@@ -19,7 +19,7 @@ from tapeworks.sources.scratch import Store, materialize, working_tables
 WILDCARD = "<*>"
 
 # A token with a digit, an at sign or a slash is a number, a date, an address or a path.
-_PLAINLY_VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@/]*+[0-9@/][^\x20\x09-\x0D]*"
+_PLAINLY_VARIABLE = "[0-9@/]"
 _VARIANT = ["leaf", "variant"]
 
 
@@ -39,10 +39,10 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     ``keep_first`` a template stays in the text with the smallest id. Adds ``removed_lines`` (numbers
     from 0) and the ``templates`` of those lines.
 
-    Null and empty texts and blank lines stay as they are, and long texts and lines are read whole.
-    A text that loses every line becomes empty. Rows without an id are left out and a repeated id
-    counts once. Added columns replace those of the same name, and the others pass through, null or
-    not. No rows give no rows.
+    Null and empty texts, blank lines and lines of nothing but numbers or addresses stay as they are.
+    Long texts and lines are read whole, and a text that loses every line becomes empty. Rows without
+    an id are left out and a repeated id counts once. Added columns replace those of the same name, and
+    the others pass through, null or not. No rows give no rows.
     """
     docs = one_row_per_id(docs)
     texts = docs.select("doc_id", "text")
@@ -63,25 +63,25 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     return annotate(docs, removals).withColumns({"text": without_lines(F.col("text"), F.col("removed_lines")), **lists})
 
 
-def _tokens(line: Column | str) -> Column:
-    return words(F.regexp_replace(line, _PLAINLY_VARIABLE, WILDCARD))
+def _masked(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.when(token.rlike(_PLAINLY_VARIABLE), WILDCARD).otherwise(token))
 
 
 def _route(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's ``leaf`` and a hash of all its tokens, its ``variant``. Lines need one literal token."""
+    """Each line's ``leaf``, and as its ``variant`` a hash of all its tokens."""
     split = evaluate_once(texts, text_hash=F.xxhash64("text")).select(
         "doc_id", "text_hash", F.posexplode(lines("text")).alias("number", "line")
     )
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens)))
     return (
-        evaluate_once(split, tokens=_tokens("line"))
-        .where(F.exists("tokens", lambda token: token != WILDCARD))
+        evaluate_once(split, tokens=words("line"))
+        .where(F.size("tokens") > 0)
         .select("doc_id", "text_hash", "number", leaf.alias("leaf"), F.xxhash64("tokens").alias("variant"))
     )
 
 
 def _busy_variants(routed: DataFrame, texts: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
-    """The ``tokens`` of each variant in a leaf that has enough documents for a recurring template."""
+    """The masked ``tokens`` of each variant in a leaf that has enough documents for a recurring template."""
     leaves = routed.groupBy("leaf").agg(F.count_distinct("text_hash").alias("documents"), F.count("*").alias("lines"))
     busy = store(leaves.where(F.col("documents") >= tree.min_documents))
     examples = (
@@ -93,7 +93,7 @@ def _busy_variants(routed: DataFrame, texts: DataFrame, tree: TemplateTree, stor
     )
 
     def fetch(found: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("tokens", _tokens(found[line["number"]])))
+        return F.transform("wanted", lambda line: line.withField("tokens", _masked(words(found[line["number"]]))))
 
     return texts.join(examples, "doc_id").select(F.inline(let(lines("text"), fetch))).drop("number")
 
@@ -107,6 +107,7 @@ def _generalise(variants: DataFrame, tree: TemplateTree, store: Store) -> DataFr
         join_groups(cells, supports, cell, "variants")
         .groupBy(*_VARIANT, "occurrences")
         .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("cells"))
+        .where(F.exists("cells.token", lambda token: token != WILDCARD))
     )
     templated = evaluate_once(supported, template=let(F.col("cells"), lambda found: _template(found, tree)))
     return templated.drop("cells").withColumn("template_hash", F.xxhash64("template"))
