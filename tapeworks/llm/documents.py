@@ -29,6 +29,14 @@ def annotate(rows: DataFrame, results: DataFrame, on: str = "doc_id", how: str =
     return rows.drop(*(name for name in results.columns if name != on)).join(results, on, how)
 
 
+def per_document(results: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for a join to the texts.
+
+    It is never broadcast. Each task hashes its share, so the texts stream past without being sorted.
+    """
+    return results.hint("shuffle_hash")
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, replacing those of the same names.
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.documents import one_row_per_id
+from tapeworks.llm.documents import one_row_per_id, per_document
 from tapeworks.llm.shared_keys import Occurrences, find_shared_keys, most_words
 from tapeworks.llm.text import let
 from tapeworks.llm.word_arrays import (
@@ -106,7 +106,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The document with the smallest id of each of the :func:`jaccard_components`, with all its columns."""
     docs = one_row_per_id(docs)
     duplicates = jaccard_components(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(duplicates, "doc_id", "left_anti")
+    return docs.join(per_document(duplicates), "doc_id", "left_anti")
 
 
 def _index(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:

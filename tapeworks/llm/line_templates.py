@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.documents import annotate, one_row_per_id
+from tapeworks.llm.documents import annotate, one_row_per_id, per_document
 from tapeworks.llm.text import let, lines, without_lines, words
 from tapeworks.operators.relational import evaluate_once, join_groups
 from tapeworks.sources.scratch import Store, materialize, working_tables
@@ -60,7 +60,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
             .select("doc_id", F.col("lost.number").alias("removed_lines"), F.col("lost.template").alias("templates"))
         )
     lists = {name: F.coalesce(name, F.array()) for name in ("removed_lines", "templates")}
-    return annotate(docs, removals).withColumns({"text": without_lines(F.col("text"), F.col("removed_lines")), **lists})
+    cleaned = without_lines(F.col("text"), F.col("removed_lines"))
+    return annotate(docs, per_document(removals)).withColumns({"text": cleaned, **lists})
 
 
 def _masked(tokens: Column) -> Column:
@@ -95,7 +96,7 @@ def _busy_variants(routed: DataFrame, texts: DataFrame, tree: TemplateTree, stor
     def fetch(found: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("tokens", _masked(words(found[line["number"]]))))
 
-    return texts.join(examples, "doc_id").select(F.inline(let(lines("text"), fetch))).drop("number")
+    return texts.join(per_document(examples), "doc_id").select(F.inline(let(lines("text"), fetch))).drop("number")
 
 
 def _generalise(variants: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.llm.documents import annotate, one_row_per_id, with_seeded_offset
+from tapeworks.llm.documents import annotate, one_row_per_id, per_document, with_seeded_offset
 from tapeworks.llm.text import word_count
 from tapeworks.operators.relational import join_groups, repeat_rows
 from tapeworks.sources.scratch import materialize
@@ -86,7 +86,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     uses = mix.spans.groupBy("doc_id", "epoch").agg(F.sum("words").alias("words"))
     whole = uses.join(mix.documents.select("doc_id", "size"), "doc_id").where(2 * F.col("words") >= F.col("size"))
-    return annotate(one_row_per_id(docs), whole.select("doc_id", "epoch"), how="inner")
+    return annotate(one_row_per_id(docs), per_document(whole.select("doc_id", "epoch")), how="inner")
 
 
 def rotating_weights(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:

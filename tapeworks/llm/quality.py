@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeworks.llm.documents import annotate, one_row_per_id, with_fields
+from tapeworks.llm.documents import annotate, one_row_per_id, per_document, with_fields
 from tapeworks.llm.text import WORD, let, lines, ngram_hashes, or_empty, without_lines, words
 from tapeworks.operators.relational import evaluate_once, join_groups
 from tapeworks.sources.scratch import materialize, working_tables
@@ -46,7 +46,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     n_words, n_removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     depleted = 100 * n_removed > limits.max_removed_percent * n_words
-    return annotate(with_fields(docs, text_statistics(F.col("text"))), removals).withColumns(
+    return annotate(with_fields(docs, text_statistics(F.col("text"))), per_document(removals)).withColumns(
         {
             "text": without_lines(F.col("text"), F.col("removed_lines")),
             "removed_lines": F.coalesce("removed_lines", F.array()),
