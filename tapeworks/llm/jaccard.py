@@ -38,6 +38,7 @@ from tapeworks.operators.relational import join_groups
 from tapeworks.sources.scratch import Store, materialize, working_tables
 
 _PAIRS_PER_TASK = 1_000_000
+_SIGNATURE_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -161,6 +162,7 @@ def _rarest_first(held: DataFrame, similarity: Similarity, store: Store) -> Data
         .agg(
             F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"),
             (F.sum("holders") / F.col("size")).alias("typical"),
+            _signature(F.col("shingle")).alias("signature"),
         )
         .where(F.size("ranked") >= least_overlap)
     )
@@ -168,6 +170,16 @@ def _rarest_first(held: DataFrame, similarity: Similarity, store: Store) -> Data
     return ranked.withColumns({"matches": matches, "shingles": F.col("ranked.shingle")}).drop("ranked")
 
 
+def _signature(shingle: Column) -> Column:
+    """An aggregate in which each shingle flips one bit (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+
+    Two sets differ in at least as many shingles as their signatures do in bits.
+    """
+    word = F.pmod(F.shiftright(shingle, 6), F.lit(_SIGNATURE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), shingle.bitwiseAND(63).cast("int"))
+    return F.array(*(F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_SIGNATURE_WORDS)))
+
+
 def cheapest_matches(holders: Column, least_overlap: Column, similarity: Similarity) -> Column:
     """How many prefix matches a set should ask for, given the ascending ``holders`` of its shared shingles.
 
@@ -201,7 +213,8 @@ def _by_shingle(prefixes: DataFrame) -> DataFrame:
     """``(shingle, b)``, where ``b`` describes a holder and its shingles from this one on, the ``rest``."""
     spread = prefixes.select("*", F.posexplode("prefix").alias("rank", "shingle"))
     rest = (F.col("shared") - F.col("rank")).alias("rest")
-    return spread.select("shingle", F.struct("typical", "set_id", "group", "size", rest).alias("b"))
+    holder = F.struct("typical", "set_id", "group", "size", "shared", "signature", rest)
+    return spread.select("shingle", holder.alias("b"))
 
 
 def _matches_with_leaders(prefixes: DataFrame, store: Store) -> DataFrame:
@@ -245,7 +258,7 @@ def _links(matches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     needed = similarity.needed_overlap(F.col("a.size"), F.col("b.size"))
     # The first shingle that a linked pair shares leaves room for the rest of its overlap behind it.
     first_matches = matches.where((F.col("a.group") != F.col("b.group")) & (F.least("a.rest", "b.rest") >= needed))
-    candidates = first_matches.select(
+    candidates = first_matches.where(_most_overlap() >= needed).select(
         *(F.col(f"{end}.{field}").alias(f"{end}_{field}") for end in "ab" for field in ("set_id", "group", "size")),
         needed.alias("needed"),
     ).distinct()
@@ -262,6 +275,12 @@ def _links(matches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     return linked.select("a_group", "b_group", jaccard).toDF("left", "right", "jaccard")
 
 
+def _most_overlap() -> Column:
+    """A bound on what the sets ``a`` and ``b`` have in common, from their signatures."""
+    flipped = (F.col("a.signature")[word].bitwiseXOR(F.col("b.signature")[word]) for word in range(_SIGNATURE_WORDS))
+    return (F.col("a.shared") + F.col("b.shared") - sum(map(F.bit_count, flipped))) / 2
+
+
 def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     for end in "ab":
         side = sets.select(*(F.col(name).alias(f"{end}_{name}") for name in ("set_id", *columns)))
