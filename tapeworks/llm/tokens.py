@@ -1,4 +1,4 @@
-"""Counting the tokens of texts under a byte-level BPE vocabulary."""
+"""The tokens of texts, and their number, under a byte-level BPE vocabulary."""
 
 import base64
 import os
@@ -17,9 +17,12 @@ from tapeworks.llm.word_arrays import offsets_of, small_slices
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How vocabularies of the GPT-2 kind split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher notes a way back for each repetition and fails at a million. Strides give the same matches.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s+(?!\S)")
 
 _CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 32
+_ID_LIST = pa.list_(pa.int32())
 
 
 def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
@@ -41,11 +44,28 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     return F.arrow_udf(count, "bigint")(text)
 
 
+def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The ids of the tokens that :func:`token_count` counts. Names of special tokens are ordinary text."""
+    ranks = read_ranks(vocabulary)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = _encoding(ranks)
+        for texts in batches:
+            decoded = (text.decode(errors="replace") for text in texts.fill_null("").cast(pa.binary()).to_pylist())
+            yield pa.array([np.array(encoding.encode_ordinary(text), np.int32) for text in decoded], _ID_LIST)
+
+    return F.arrow_udf(encode, "array<int>")(text)
+
+
+def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class _PieceSizes(dict[bytes, int]):
     """The tokens in each piece of text, remembered because most words recur."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = _encoding(ranks)
 
     def __missing__(self, piece: bytes) -> int:
         size = len(self._encoding.encode_ordinary(piece.decode(errors="replace")))
