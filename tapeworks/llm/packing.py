@@ -1,6 +1,6 @@
 """Batching sequences by length, with the bucket boundaries that need the least padding."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tapeworks.llm.documents import with_seeded_offset
 from tapeworks.llm.word_arrays import small_transfers
-from tapeworks.operators.relational import repeat_rows
-from tapeworks.sources.scratch import materialize
+from tapeworks.operators.relational import join_groups, repeat_rows
+from tapeworks.sources.scratch import materialize, working_tables
 
 _SEQUENCE = ["doc_id", "doc_tokens", "copy", "token_start"]
 
@@ -41,27 +41,36 @@ def pack_into_batches(docs: DataFrame, length: Column, shape: BatchShape = Batch
     """
     with small_transfers(docs.sparkSession):
         sequences = materialize(_sequences(docs, length, shape.max_length))
-    filled = sequences.where(F.col("n_tokens") > 0)
-    # The histogram has at most one row for each length up to the longest.
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
+    placed = _place(sequences.where(F.col("n_tokens") > 0), _SEQUENCE, shape, seed)
+    return placed.unionByName(sequences.where(F.col("n_tokens") == 0), allowMissingColumns=True)
 
-    bucket, first_batch, shorter = F.lit(None).cast("struct<bucket_length: bigint, first_batch: bigint>"), 0, 0
-    for longest in optimal_boundaries(histogram, shape.buckets):
-        fields = F.struct(F.lit(longest).alias("bucket_length"), F.lit(first_batch).alias("first_batch"))
-        bucket = F.when(F.col("n_tokens") > shorter, fields).otherwise(bucket)
-        members = sum(count for size, count in histogram.items() if shorter < size <= longest)
-        first_batch, shorter = first_batch - (-members // (shape.token_budget // longest)), longest
 
-    bucketed = filled.withColumn("bucket", bucket).select(*sequences.columns, "bucket.*")
-    capacity = f"({shape.token_budget} div bucket_length)"
-    placed = with_seeded_offset(bucketed, ["bucket_length"], _SEQUENCE, seed, "turn").select(
-        *sequences.columns,
-        "bucket_length",
-        (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
-        F.expr(f"first_batch + turn div {capacity}").alias("batch_id"),
-        F.expr(f"turn % {capacity}").alias("slot"),
-    )
-    return placed.unionByName(sequences.where(F.col("n_tokens") == 0), allowMissingColumns=True)
+def token_batches(
+    docs: DataFrame, tokens: Column, pad_id: int, shape: BatchShape = BatchShape(), seed: int = 0
+) -> DataFrame:
+    """The batches themselves, one in a row, as a trainer reads them. ``tokens`` gives a row's token ids.
+
+    Returns ``(batch_id, bucket_length, doc_ids, token_starts, lengths, input_ids)``. The four lists have
+    an entry for each slot, and each of ``input_ids`` is filled up to ``bucket_length`` with ``pad_id``.
+    The token budget bounds a row. Buckets and batch sizes are those of :func:`pack_into_batches`.
+
+    Null and empty token lists give nothing, and long ones several sequences. Every row is packed, also
+    with a null or repeated id, and the seed settles ties. Other columns are ignored. No rows give no rows.
+    """
+    with working_tables(docs.sparkSession) as store, small_transfers(docs.sparkSession):
+        pieces = store(_distinct_pieces(docs, tokens, shape.max_length))
+        sequences = store(repeat_rows(pieces.drop("tokens"), F.col("count"), "copy").drop("count"))
+        placed = _place(sequences, ["piece", "copy"], shape, seed)
+        padded = F.concat("tokens", F.array_repeat(F.lit(pad_id), F.col("padding").cast("int"))).alias("input_ids")
+        fields = {"doc_ids": "piece.doc_id", "token_starts": "piece.token_start", "lengths": "n_tokens"}
+        slot = F.struct("slot", *(F.col(field).alias(name) for name, field in fields.items()), padded)
+        return materialize(
+            join_groups(placed, pieces.drop("n_tokens"), ["piece"], "count")
+            .repartition("batch_id")
+            .groupBy("batch_id", "bucket_length")
+            .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+            .select("batch_id", "bucket_length", *(f"slots.{name}" for name in (*fields, "input_ids")))
+        )
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -86,6 +95,43 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return boundaries[::-1]
 
 
+def _place(sequences: DataFrame, identity: Sequence[str], shape: BatchShape, seed: int) -> DataFrame:
+    """Add ``bucket_length``, ``padding``, ``batch_id`` and ``slot`` to stored sequences of some ``n_tokens``."""
+    # The histogram has at most one row for each length up to the longest.
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+
+    bucket, first_batch, shorter = F.lit(None).cast("struct<bucket_length: bigint, first_batch: bigint>"), 0, 0
+    for longest in optimal_boundaries(histogram, shape.buckets):
+        fields = F.struct(F.lit(longest).alias("bucket_length"), F.lit(first_batch).alias("first_batch"))
+        bucket = F.when(F.col("n_tokens") > shorter, fields).otherwise(bucket)
+        members = sum(count for size, count in histogram.items() if shorter < size <= longest)
+        first_batch, shorter = first_batch - (-members // (shape.token_budget // longest)), longest
+
+    bucketed = sequences.withColumn("bucket", bucket).select(*sequences.columns, "bucket.*")
+    capacity = f"({shape.token_budget} div bucket_length)"
+    return with_seeded_offset(bucketed, ["bucket_length"], identity, seed, "turn").select(
+        *sequences.columns,
+        "bucket_length",
+        (F.col("bucket_length") - F.col("n_tokens")).alias("padding"),
+        F.expr(f"first_batch + turn div {capacity}").alias("batch_id"),
+        F.expr(f"turn % {capacity}").alias("slot"),
+    )
+
+
+def _distinct_pieces(docs: DataFrame, tokens: Column, max_length: int) -> DataFrame:
+    """``(piece, n_tokens, count, tokens)``: the sequences, with those of repeated rows counted as one."""
+
+    def cut(start: Column) -> Column:
+        part = F.slice("ids", start + 1, max_length)
+        return F.struct(start.cast("bigint").alias("token_start"), part.alias("tokens"))
+
+    starts = F.when(F.size("ids") > 0, F.sequence(F.lit(0), F.size("ids") - 1, F.lit(max_length)))
+    pieces = docs.select("doc_id", tokens.alias("ids")).select("doc_id", F.inline(F.transform(starts, cut)))
+    piece = F.struct("doc_id", "token_start", F.xxhash64("tokens").alias("digest")).alias("piece")
+    counted = pieces.groupBy(pieces.columns).count()
+    return counted.select(piece, F.size("tokens").cast("bigint").alias("n_tokens"), "count", "tokens")
+
+
 def _sequences(docs: DataFrame, length: Column, max_length: int) -> DataFrame:
     measured = docs.select("doc_id", F.greatest(length.cast("bigint"), F.lit(0)).alias("doc_tokens"))
     copies = repeat_rows(measured.groupBy("doc_id", "doc_tokens").count(), F.col("count"), "copy")

@@ -10,19 +10,24 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tapeworks.llm.packing import BatchShape, optimal_boundaries, pack_into_batches
+from tapeworks.llm.packing import BatchShape, optimal_boundaries, pack_into_batches, token_batches
 from tapeworks.llm.queries import length_bucket_packing, read_corpus
 from tapeworks.llm.text import word_count
-from tapeworks.llm.tokens import SPLIT_PATTERN, read_ranks, token_count
+from tapeworks.llm.tokens import SPLIT_PATTERN, read_ranks, token_count, token_ids
 from tests.comparison import rows_of
 from tests.llm.corpora import documents
 from tests.made_up import frame
 
 
 @pytest.fixture(scope="module")
-def count_tokens(tokenizer):
+def encode(tokenizer):
     encoding = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text or ""))
+    return lambda text: encoding.encode_ordinary(text or "")
+
+
+@pytest.fixture(scope="module")
+def count_tokens(encode):
+    return lambda text: len(encode(text))
 
 
 @settings(deadline=None, derandomize=True, database=None)
@@ -45,6 +50,40 @@ def test_counting_by_pieces_equals_tokenising_whole_texts(spark, count_tokens):
     assert [count for _, count in rows_of(counted)] == list(map(count_tokens, texts))
 
 
+def test_white_space_of_any_length_is_tokenised(spark, encode):
+    lengths = (1, 2, 4095, 4096, 4097, 4098, 8192, 8193)
+    texts = [f"x{blank * length}{end}" for blank in " \n　" for length in lengths for end in ("", "y")]
+    endless = encode("x") + encode("\n\n") * 600_000 + encode("\ny")
+    docs = documents(spark, [*texts, "x" + "\n" * 1_200_001 + "y"])
+    tokenised = rows_of(docs.select("doc_id", token_count("text"), token_ids("text")))
+    assert tokenised == [(doc_id, len(ids), ids) for doc_id, ids in enumerate([*map(encode, texts), endless])]
+
+
+def test_token_batches_hold_every_token_of_awkward_rows_once(awkward, encode):
+    shape, pad_id, found, sizes = BatchShape(max_length=500, buckets=3, token_budget=2000), -1, Counter(), []
+    for batch_id, bucket_length, *slots in rows_of(token_batches(awkward, token_ids("text"), pad_id, shape)):
+        sizes.append((batch_id, bucket_length, len(slots[0])))
+        for doc_id, start, length, ids in zip(*slots, strict=True):
+            assert ids[length:] == [pad_id] * (bucket_length - length)
+            found[doc_id, start, tuple(ids[:length])] += 1
+
+    rows = [(doc_id, encode(text)) for doc_id, text in rows_of(awkward.select("doc_id", "text"))]
+    cut = ((doc_id, at, tuple(ids[at : at + 500])) for doc_id, ids in rows for at in range(0, len(ids), 500))
+    assert found == Counter(cut)
+    planned = pack_into_batches(awkward, token_count("text"), shape).where("n_tokens > 0")
+    assert sizes == rows_of(planned.groupBy("batch_id", "bucket_length").count())
+
+
+def test_token_batches_depend_on_the_seed_and_not_on_partitions(spark):
+    lists = F.when(F.col("id") > 0, F.sequence(F.lit(0), F.col("id") % 7))
+    docs = spark.range(200).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), lists.alias("ids"))
+
+    def batches(rows, seed):
+        return rows_of(token_batches(rows, F.col("ids"), -1, BatchShape(4, 2, 16), seed))
+
+    assert batches(docs, 0) == batches(docs.repartition(3), 0) != batches(docs, 1)
+
+
 def test_the_query_packs_every_token_once(spark, odd_corpus, count_tokens):
     packed, covered = length_bucket_packing(spark, odd_corpus), defaultdict(list)
     for doc_id, start, size in rows_of(packed.select("doc_id", "token_start", "n_tokens")):
@@ -96,3 +135,4 @@ def test_awkward_rows(awkward):
 
 def test_no_rows(no_documents, tokenizer):
     assert pack_into_batches(no_documents, token_count("text")).collect() == []
+    assert token_batches(no_documents, token_ids("text"), pad_id=0).collect() == []
