@@ -13,10 +13,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeworks.llm.documents import one_row_per_id, with_seeded_offset
+from tapeworks.llm.documents import annotate, one_row_per_id, per_document, with_seeded_offset
 from tapeworks.llm.text import or_empty
 from tapeworks.operators.ordered import with_earlier_sum
 from tapeworks.operators.relational import join_groups
+from tapeworks.sources.parquet import write_parquet
 from tapeworks.sources.scratch import Store, materialize, working_tables
 
 # What a record takes in a shard besides its text.
@@ -67,6 +68,18 @@ def assign_shards(docs: DataFrame, links: DataFrame, plan: ShardPlan = ShardPlan
         return materialize(slotted.select("doc_id", "size", "shard", "slot"))
 
 
+def write_shards(docs: DataFrame, places: DataFrame, folder: str) -> None:
+    """Store the documents at the ``places`` that :func:`assign_shards` gave them, in a new Parquet folder.
+
+    Each shard is a subfolder ``shard=N``. Many tasks write it, and its files hold the slots in order
+    when read by name. Rows are taken as for the assignment and keep all their columns, null or not,
+    except that ``shard`` and ``slot`` replace those of the same name. No rows give no shards.
+    """
+    placed = annotate(one_row_per_id(docs), per_document(places.select("doc_id", "shard", "slot")), how="inner")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    write_parquet(ordered, folder, ["shard"], mode="errorifexists")
+
+
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """``(left, right)``: a link from each text's smallest id to each of its copies. Null equals empty."""
     docs = one_row_per_id(docs.select("doc_id", "text"))

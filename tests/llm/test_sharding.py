@@ -4,13 +4,19 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
+
 from tapeworks.llm.queries import balanced_sharding, read_corpus
-from tapeworks.llm.sharding import ShardPlan, assign_shards, equal_text_links
+from tapeworks.llm.sharding import ShardPlan, assign_shards, equal_text_links, write_shards
+from tapeworks.session import scoped_settings
 from tests.comparison import rows_of
-from tests.llm.corpora import documents
+from tests.llm.corpora import EPIC, OTHER_STORY, STORY, documents
 from tests.made_up import frame
 
 LINKS = "left bigint, right bigint"
+PLACES = "doc_id bigint, shard int, slot bigint"
 
 
 def shard_loads(placed):
@@ -59,5 +65,27 @@ def test_awkward_rows_and_links(spark, awkward):
     assert rows_of(assign_shards(awkward.repartition(3), links, ShardPlan(shards=2))) == placed
 
 
-def test_no_rows(spark, no_documents):
-    assert assign_shards(no_documents, frame(spark, [], LINKS)).collect() == []
+def test_a_shard_written_by_many_tasks_reads_back_in_slot_order(spark, tmp_path):
+    docs = documents(spark, map(str, range(600)))
+    places = frame(spark, [(599 - n, n % 2, n // 2) for n in range(600)], PLACES)
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(docs, places, str(tmp_path / "shards"))
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        texts = [text for file in files for text in pq.read_table(file)["text"].to_pylist()]
+        assert len(files) > 1 and texts == [str(599 - n) for n in range(shard, 600, 2)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(docs, places, str(tmp_path / "shards"))
+
+
+def test_awkward_rows_are_written_once_with_their_columns(spark, awkward, tmp_path):
+    write_shards(awkward, frame(spark, [(n, n % 2, n // 2) for n in range(1, 8)], PLACES), str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "shard", "text", "size")
+    texts = [STORY, STORY, OTHER_STORY, None, "", " \n\t", EPIC]
+    assert rows_of(stored) == [(doc_id, doc_id % 2, text, "mine") for doc_id, text in enumerate(texts, 1)]
+
+
+def test_no_rows(spark, no_documents, tmp_path):
+    places = assign_shards(no_documents, frame(spark, [], LINKS))
+    write_shards(no_documents, places, str(tmp_path / "shards"))
+    assert places.collect() == [] and not list(tmp_path.glob("shards/shard=*"))
