@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeworks.operators.ordered import with_earlier_sum
+from tapeworks.operators.relational import as_lookup
+from tapeworks.sources.scratch import materialize
 
 # A series in seeded order is summed in 4,096 independent ranges of its draws.
 _DRAW_RANGE_SHIFT = 52
@@ -14,14 +16,19 @@ _DRAW_RANGE_SHIFT = 52
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that with the greatest content.
 
-    Only the ids are read to find out whether any repeats. A table that has none is not shuffled.
+    Only the ids are read to find those that repeat. As long as a count shows them to be few enough to
+    broadcast, no other rows are shuffled.
     """
     named = rows.where(F.col(id_column).isNotNull()).withColumn(id_column, F.col(id_column).cast("bigint"))
-    if named.groupBy(id_column).count().where(F.col("count") > 1).isEmpty():
+    repeated = named.groupBy(id_column).count().where(F.col("count") > 1).select(id_column)
+    if repeated.isEmpty():
         return named
-    row = F.struct("*")
-    order = F.struct(content, F.to_json(row))
-    return named.groupBy(id_column).agg(F.max_by(row, order).alias("row")).select("row.*")
+    repeated = as_lookup(materialize(repeated))
+    packed = named.select(id_column, F.struct("*").alias("row"))
+    greatest = F.max_by("row", F.struct(F.col("row")[content], F.to_json("row"))).alias("row")
+    settled = packed.join(repeated, id_column, "left_semi").groupBy(id_column).agg(greatest)
+    unrivalled = named.join(repeated, id_column, "left_anti").select(*map(_quoted, named.columns))
+    return unrivalled.union(settled.select("row.*"))
 
 
 def annotate(rows: DataFrame, results: DataFrame, on: str = "doc_id", how: str = "left") -> DataFrame:
@@ -44,8 +51,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """
     spread = F.inline(F.array(fields))
     added = {name.lower() for name in rows.select(spread).columns}
-    others = (name.replace("`", "``") for name in rows.columns if name.lower() not in added)
-    return rows.select(*(f"`{name}`" for name in others), spread)
+    return rows.select(*(_quoted(name) for name in rows.columns if name.lower() not in added), spread)
 
 
 def with_seeded_offset(
@@ -60,3 +66,7 @@ def with_seeded_offset(
     drawn = rows.withColumn("_turn", F.struct(draw.alias("draw"), *identity))
     block = F.shiftright("_turn.draw", _DRAW_RANGE_SHIFT)
     return with_earlier_sum(drawn, keys, "_turn", block, name, F.lit(size)).drop("_turn")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
