@@ -25,6 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # spreads the links of an id that has very many.
 _ID_RANGE_BITS = 14
 
+# After one pass a hub goes by the lowest draw around it, so in a second with the same draws all of its
+# neighbours follow it. With fresh draws only half of them would.
+_PASSES_PER_DRAW = 2
+
 
 def component_sizes(links: DataFrame, links_per_piece: int = ROWS_PER_TASK) -> DataFrame:
     """Reduce distinct ``(symbol, left, right)`` links to ``(symbol, least_node, nodes, links)``."""
@@ -54,7 +58,7 @@ def component_labels(links: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     with working_tables(links.sparkSession) as store:
         levels = []
         while not levels or not links.isEmpty():
-            levels.append(store(_leaders(links, keys, draw=len(levels))))
+            levels.append(store(_leaders(links, keys, draw=len(levels) // _PASSES_PER_DRAW)))
             links = store(_contract(links, levels[-1], keys))
 
         labels = levels.pop().select(*keys, "node", F.col("leader").alias("label"))

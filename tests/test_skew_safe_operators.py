@@ -4,14 +4,16 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import groupby
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import DAY
+from tapeworks.operators import components
 from tapeworks.operators.backtest import crossover_backtest
-from tapeworks.operators.components import component_sizes, solve_pieces
+from tapeworks.operators.components import component_labels, component_sizes, solve_pieces
 from tapeworks.operators.ordered import (
     order_statistics,
     percentile_rank,
@@ -198,6 +200,15 @@ def test_components_survive_long_scattered_chains_and_hubs(spark):
         assert_same_rows(found, plain_components(links))
 
 
+def test_stars_of_any_size_take_two_passes(spark):
+    stars = spark.range(20_000).select((F.col("id") % 10).alias("left"), F.col("id").alias("right"))
+    with mock.patch.object(components, "_contract", wraps=components._contract) as contract:
+        labels = component_labels(stars)
+    assert contract.call_count == 2
+    assert rows_of(labels.groupBy("label").count().select("count")) == [(2000,)] * 10
+    assert labels.where(F.col("label") % 10 != F.col("node") % 10).isEmpty()
+
+
 def test_reordered_links_give_the_same_pieces(spark):
     rng = random.Random(6)
     links = list({("AAA", rng.randrange(300), rng.randrange(300)) for _ in range(400)})
