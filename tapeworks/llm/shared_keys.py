@@ -25,7 +25,7 @@ _FINDINGS_PER_BATCH = 50_000
 # What is known of an occurrence: no other document has its key, only later ones do, or an earlier one does.
 _ALONE, _FIRST, _LATER = 0, 1, 2
 _FIELDS = {"key": np.uint64, "doc_id": np.int64, "position": np.int32, "state": np.int8}
-_PACKS = ", ".join(["bucket bigint", *(f"{name} binary" for name in _FIELDS)])
+_PACKS = ", ".join(["bucket int", *(f"{name} binary" for name in _FIELDS)])
 _FINDINGS = "doc_id bigint, is_first boolean, key bigint, position int"
 
 _Columns = dict[str, np.ndarray]
@@ -52,7 +52,7 @@ def find_shared_keys(docs: DataFrame, extract: Callable[[pa.RecordBatch], Occurr
     ``extract`` finds in all, and sets the number of buckets.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(most_keys / KEYS_PER_BUCKET), 2 * partitions)
+    buckets = partitions * max(math.ceil(most_keys / KEYS_PER_BUCKET / partitions), 2)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
@@ -60,7 +60,8 @@ def find_shared_keys(docs: DataFrame, extract: Callable[[pa.RecordBatch], Occurr
 
     # Where an occurrence is sent depends on its batch, so a retried task must form the same batches.
     packs = docs.sortWithinPartitions("doc_id").mapInArrow(deal, _PACKS)
-    return packs.groupBy("bucket").applyInArrow(_settle_bucket, _FINDINGS)
+    # Tasks take the buckets in turn. With so few each, hashing would give some several times their share.
+    return packs.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(_settle_bucket, _FINDINGS)
 
 
 def _pack(found: Occurrences, buckets: int) -> pa.RecordBatch:
@@ -72,7 +73,7 @@ def _pack(found: Occurrences, buckets: int) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     bounds = run_bounds(bucket[order])
     packed = {name: _as_binary(columns[name].astype(kind, copy=False)[order], bounds) for name, kind in _FIELDS.items()}
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int64), **packed})
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **packed})
 
 
 def _settle_bucket(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
