@@ -6,6 +6,8 @@ behind. Null languages and sources pass through, long texts are read whole, and
 Up to the mix, rows without an id are left out and a repeated id counts once.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tapeworks.llm.quality import apply_quality_rules
 from tapeworks.llm.queries import read_corpus
 from tapeworks.llm.text import WORD
 from tapeworks.llm.tokens import token_count
+from tapeworks.sources.files import Folder
+from tapeworks.sources.parquet import write_parquet
 from tapeworks.sources.scratch import materialize, working_tables
 
 
@@ -68,5 +72,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def run_and_keep(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """As :func:`run`, but keep every stage's result under ``folder`` and return them all by name.
+
+    Called again, it goes on after the last stage that was finished, so a folder serves one corpus
+    only. Each attempt at a stage has a subfolder named for its start, and counts only if it is whole
+    and newer than its input. Nothing is overwritten or removed.
+    """
+    docs, attempt, results = read_corpus(spark, sf_dir), "", {}
+    for name, stage in STAGES:
+        attempts = Folder(spark, folder) / name
+        usable = [found for found in attempts.names() if found > attempt and (attempts / found / "_SUCCESS").exists()]
+        attempt = max(usable, default=str(time.time_ns()))
+        if not usable:
+            write_parquet(stage(spark, docs, sf_dir), (attempts / attempt).path, mode="errorifexists")
+        docs = results[name] = spark.read.parquet((attempts / attempt).path)
+    return results
+
+
 def _as_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "lang", "source", F.length("text").cast("bigint").alias("n_chars"))

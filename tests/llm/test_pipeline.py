@@ -4,8 +4,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_and_keep
 from tapeworks.sources.scratch import materialize
 from tests.comparison import rows_of
 from tests.llm.corpora import DOCUMENTS, edited, prose
@@ -39,6 +40,32 @@ def test_every_stage_takes_effect_and_the_run_chains_them(spark, tmp_path):
 
     pq.write_table(arrow_table(ROWS, DOCUMENTS), tmp_path / "documents.parquet")
     assert rows_of(run(spark, str(tmp_path))) == rows_of(packed)
+    kept = run_and_keep(spark, str(tmp_path), str(tmp_path / "stages"))
+    assert list(map(rows_of, kept.values())) == list(map(rows_of, results[1:]))
+
+
+def test_a_kept_run_goes_on_where_it_failed_and_redoes_what_follows_a_redone_stage(spark, tmp_path, monkeypatch):
+    pq.write_table(arrow_table(ROWS, DOCUMENTS), tmp_path / "documents.parquet")
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def kept_ids(first, second):
+        monkeypatch.setattr("corpus_pipeline.STAGES", [keeping("first", first), keeping("second", second)])
+        return rows_of(run_and_keep(spark, str(tmp_path), str(tmp_path / "stages"))["second"].select("doc_id"))
+
+    with pytest.raises(Exception, match="made-up fault"):
+        kept_ids("doc_id < 3", F.assert_true(F.col("doc_id") < 2, "made-up fault").isNull())
+    assert kept_ids("doc_id < 3", "doc_id > 0") == kept_ids("doc_id < 3", "doc_id > 0") == [(1,), (2,)]
+    assert started == ["first", "second", "second"]
+
+    next(tmp_path.glob("stages/first/*/_SUCCESS")).unlink()
+    assert kept_ids("doc_id < 2", "doc_id > 0") == [(1,)]
 
 
 @pytest.mark.parametrize(
