reconcile_trade_facts: note the staged dates while writing them

Symptom: Every load after the first scanned all of staging twice only to learn which few days it holds.
Evidence: On 2.5 million raw trades, those six scans made up 8.9 million of the 31.1 million rows read.
Fix: The staging write gathers its landing days and event dates, and the quarantine and the lookup of stored trades take their partitions from those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1165 -> 1274 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 4.09 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4960 -> 3556 s, shuffle 25.08 -> 25.08 GB, spill 0.00 -> 0.00 GB, read 25.56 -> 25.19 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1248 -> 702 s, shuffle 4.14 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.12 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, time, timedelta
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -39,14 +40,18 @@ def load_facts(
     as_of: datetime | None,
     strategy: Strategy = Strategy.RECONCILE,
     lookback_days: int | None = None,
-) -> None:
-    """Stage the landing days that end at ``as_of``, or all if it is None, and load the facts."""
+) -> DataFrame:
+    """Stage the landing days that end at ``as_of``, or all if it is None, and load the facts.
+
+    Returns the dates that :meth:`Warehouse.stage` noted.
+    """
     reconciling = strategy is Strategy.RECONCILE
     lookback_days = strategy.lookback_days if lookback_days is None else lookback_days
     warehouse.facts.recover()
-    warehouse.stage(raw, as_of, lookback_days, require_identity=reconciling)
-    load = warehouse.reconcile_facts if reconciling else warehouse.append_facts
-    write_together(warehouse.spark, load, warehouse.quarantine_staged)
+    dates = warehouse.stage(raw, as_of, lookback_days, require_identity=reconciling)
+    load = partial(warehouse.reconcile_facts, dates) if reconciling else warehouse.append_facts
+    write_together(warehouse.spark, load, partial(warehouse.quarantine_staged, dates))
+    return dates
 
 
 def refresh(

@@ -23,7 +23,7 @@ from tapeworks.operators.trades import (
 )
 from tapeworks.schemas import FOLDER, FOLDER_COLUMNS
 from tapeworks.sources.id_ranges import possible_copies
-from tapeworks.sources.parquet import write_together
+from tapeworks.sources.parquet import write_noting, write_together
 from tapeworks.sources.scratch import working_tables
 from tapeworks.sources.tables import ParquetTable, Partition, Rewrite
 
@@ -87,18 +87,23 @@ class Warehouse:
         as_of: datetime | None = None,
         lookback_days: int = 0,
         require_identity: bool = False,
-    ) -> None:
+    ) -> DataFrame:
         """Replace staging with the trades that landed on the day of ``as_of``, or on any if None.
 
         Accepted and rejected rows are written side by side, so the raw text is parsed only once.
+        Returns each staged ``landing_day`` with each ``event_date`` of its accepted trades. A later
+        step that is given these ``dates`` need not scan staging to learn its partitions.
         """
         if as_of is not None:
             raw = landed_recently(raw, as_of, lookback_days)
-        self.staging.replace(_with_verdict(raw, require_identity))
+        screened = _with_verdict(raw, require_identity)
+        event_date = F.when(F.col("verdict") == ACCEPTED, utc_date(F.unix_millis("event_timestamp")))
+        _, dates = write_noting(self.staging.replace, screened, landing_day=folder_date(), event_date=event_date)
+        return dates
 
-    def quarantine_staged(self) -> None:
+    def quarantine_staged(self, dates: DataFrame | None = None) -> None:
         """Copy the rows that :meth:`stage` rejected to the quarantine, which outlasts the run."""
-        self._keep_rejected(self.staging.read())
+        self._keep_rejected(self.staging.read(), dates)
 
     def quarantine_raw(self, raw: DataFrame, require_identity: bool = False) -> None:
         """Quarantine the rows that cannot be loaded, for loads that do not go through staging."""
@@ -143,10 +148,10 @@ class Warehouse:
             days = [day for day in days if day is not None and time_order(day) >= time_order(mark.day)]
         self.summary.append(hourly_summary(self.facts.read(days).where(_is_past(mark, self.summary))))
 
-    def reconcile_facts(self) -> None:
+    def reconcile_facts(self, dates: DataFrame | None = None) -> None:
         """Insert each staged trade that is not stored yet, however old it is."""
         staged = self.staging.read([ACCEPTED]).select(*STAGED_COLUMNS, "e_time", "arrival_ts")
-        unseen = first_copies(staged).join(self.stored_keys(staged), list(TRADE_KEY), "left_anti")
+        unseen = first_copies(staged).join(self.stored_keys(staged, dates), list(TRADE_KEY), "left_anti")
         self.facts.append(self._as_facts(unseen))
 
     def reconcile_summary(self) -> None:
@@ -191,9 +196,9 @@ class Warehouse:
         partitions = self.facts.partitions() if days is None else [day.isoformat() for day in days]
         self.facts.compact(partitions, order=["symbol", "event_timestamp"])
 
-    def stored_keys(self, incoming: DataFrame) -> DataFrame:
+    def stored_keys(self, incoming: DataFrame, dates: DataFrame | None = None) -> DataFrame:
         """The distinct keys of the stored facts that ``incoming`` trades might repeat."""
-        return possible_copies(self.facts, trade_facts(incoming)).select(*TRADE_KEY).distinct()
+        return possible_copies(self.facts, trade_facts(incoming), dates).select(*TRADE_KEY).distinct()
 
     def _as_facts(self, trades: DataFrame) -> DataFrame:
         return self.facts.rebalanced(trade_facts(trades, *FOLDER_COLUMNS))
@@ -215,11 +220,11 @@ class Warehouse:
             revised = fresh.where(F.col("trade_month").cast("string").isin(*months))
             self.summary.replace(self.summary.rebalanced(revised.unionByName(kept, allowMissingColumns=True)), months)
 
-    def _keep_rejected(self, screened: DataFrame) -> None:
+    def _keep_rejected(self, screened: DataFrame, dates: DataFrame | None = None) -> None:
         """Runs screen whole landing days. Each of those is replaced, also if it no longer has a rejected row."""
         dated = screened.withColumn("landing_day", folder_date())
         rejected = dated.where(F.col("verdict") == REJECTED).select(self.quarantine.declared().names)
-        days = self.quarantine.partitions() and self.quarantine.partitions_of(dated)
+        days = self.quarantine.partitions() and self.quarantine.partitions_of(dated if dates is None else dates)
         self.quarantine.replace(self.quarantine.rebalanced(rejected), days)
 
 

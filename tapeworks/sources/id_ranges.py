@@ -21,12 +21,15 @@ _SYMBOL_SLOTS = 65_536
 _ID_BLOCK_BITS = 12
 
 
-def possible_copies(facts: ParquetTable, incoming: DataFrame) -> DataFrame:
-    """Stored facts that include every one with the symbol and trade id of an ``incoming`` fact."""
+def possible_copies(facts: ParquetTable, incoming: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Stored facts that include every one with the symbol and trade id of an ``incoming`` fact.
+
+    ``dates``, a small table with each ``event_date`` of the incoming facts, spares a scan of them.
+    """
     stored_days = facts.partitions()
     if not stored_days:
         return facts.read()
-    always_read = {None, *facts.partitions_of(incoming)}
+    always_read = {None, *facts.partitions_of(incoming if dates is None else dates)}
     overlapping = _overlapping_days(facts, [day for day in stored_days if day not in always_read], incoming)
     return _within_ranges(facts.read([*always_read, *overlapping]), incoming)
 

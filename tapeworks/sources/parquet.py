@@ -3,15 +3,18 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tapeworks.session import left_unset, scoped_settings
 from tapeworks.sources.files import Folder
 
+Written = TypeVar("Written")
+
 WRITE_DEFAULTS = {
     # Unlike the legacy INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -43,6 +46,20 @@ def write_together(spark: SparkSession, *writes: Callable[[], None]) -> None:
         outcome.result()
 
 
+def write_noting(
+    write: Callable[[DataFrame], Written], rows: DataFrame, **columns: Column
+) -> tuple[Written, DataFrame]:
+    """The result of ``write(rows)``, and the distinct combinations of ``columns`` in those rows, as text.
+
+    They are gathered by the write itself, which spares a second scan. They pass through Spark's
+    driver, so this is for columns with few values, such as days.
+    """
+    texts, observation = [column.cast("string").alias(name) for name, column in columns.items()], Observation()
+    written = write(rows.observe(observation, F.to_json(F.collect_set(F.struct(*texts))).alias("noted")))
+    noted = F.from_json(F.lit(observation.get["noted"]), ArrayType(rows.select(*texts).schema))
+    return written, rows.sparkSession.range(1, numPartitions=1).select(F.inline(noted))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a job's output, which is empty until the job first writes something."""
     if Folder(spark, path).exists():
