@@ -62,9 +62,9 @@ def refresh(
     lookback_days: int | None = None,
 ) -> None:
     """:func:`load_facts`, and then bring the hourly summary up to date."""
-    load_facts(warehouse, raw, as_of, strategy, lookback_days)
+    dates = load_facts(warehouse, raw, as_of, strategy, lookback_days)
     if strategy is Strategy.RECONCILE:
-        warehouse.reconcile_summary()
+        warehouse.reconcile_summary(dates)
     else:
         warehouse.append_summary()
 

@@ -154,25 +154,26 @@ class Warehouse:
         unseen = first_copies(staged).join(self.stored_keys(staged, dates), list(TRADE_KEY), "left_anti")
         self.facts.append(self._as_facts(unseen))
 
-    def reconcile_summary(self) -> None:
+    def reconcile_summary(self, dates: DataFrame | None = None) -> None:
         """Recompute the symbol-hours of the staged trades from the facts, and keep the others.
 
         The hours come from staging and not from the facts just inserted, so that a rerun also
         repairs a run that stopped between the two writes.
         """
-        self.resummarise(trade_facts(self.staged()))
+        self.resummarise(trade_facts(self.staged()), dates)
 
-    def resummarise(self, trades: DataFrame) -> None:
+    def resummarise(self, trades: DataFrame, dates: DataFrame | None = None) -> None:
         """Bring the summary rows of the symbols and hours in which ``trades`` lie in line with the facts.
 
-        Only those hours are aggregated, and a month is written only if one of them has changed. A
+        Only their days are read, and a month is written only if one of those hours has changed. A
         month that the summary lacks, be it new or lost in an interrupted swap, is built in full.
+        ``dates``, a small table with each ``event_date`` of the trades, spares a scan of them.
         """
-        days, stored_months = self._days_of(trades), self.summary.partitions()
+        days, stored_months = self._days_of(trades, dates), self.summary.partitions()
         self._build_absent_months(days)
         if days := [day for day in days if _month_of(day) in stored_months]:
             with working_tables(self.spark) as store:
-                fresh = store(hourly_summary(_in_hours(self.facts.read(days), trades)))
+                fresh = store(_in_hours(hourly_summary(self.facts.read(days)), trades))
                 stored = self.summary.read(map(_month_of, days)).join(fresh, SYMBOL_HOUR, "left_semi")
                 self._replace_hours(fresh, fresh, self.summary.partitions_of(changed_hours(stored, fresh)))
 
@@ -180,7 +181,7 @@ class Warehouse:
         """Replace the summary hours in which ``trades`` lie by those of the corrected facts. Emptied ones go."""
         days = self._days_of(trades)
         self._build_absent_months(days)
-        fresh = hourly_summary(_in_hours(correct(self.facts.read(days)), trades))
+        fresh = _in_hours(hourly_summary(correct(self.facts.read(days))), trades)
         self._replace_hours(_hours_of(trades), fresh, {*map(_month_of, days)})
 
     def summary_of(self, trades: DataFrame) -> DataFrame:
@@ -203,8 +204,8 @@ class Warehouse:
     def _as_facts(self, trades: DataFrame) -> DataFrame:
         return self.facts.rebalanced(trade_facts(trades, *FOLDER_COLUMNS))
 
-    def _days_of(self, trades: DataFrame) -> list[str]:
-        return [day for day in self.facts.partitions_of(trades) if day is not None]
+    def _days_of(self, trades: DataFrame, dates: DataFrame | None = None) -> list[str]:
+        return [day for day in self.facts.partitions_of(trades if dates is None else dates) if day is not None]
 
     def _build_absent_months(self, days: Iterable[str]) -> None:
         self._build_months({*map(_month_of, days)} - {*self.summary.partitions()})
@@ -246,8 +247,9 @@ def _hours_of(trades: DataFrame) -> DataFrame:
     return trades.select("symbol", trade_hour()).distinct()
 
 
-def _in_hours(facts: DataFrame, trades: DataFrame) -> DataFrame:
-    return facts.withColumn("trade_hour", trade_hour()).join(_hours_of(trades), SYMBOL_HOUR, "left_semi")
+def _in_hours(summary: DataFrame, trades: DataFrame) -> DataFrame:
+    """Hours are picked after they are summed. Picking their facts would send all of a busy hour to one task."""
+    return summary.join(_hours_of(trades), SYMBOL_HOUR, "left_semi").select(summary.columns)
 
 
 def _is_past(mark: Mark | None, target: ParquetTable) -> Column:

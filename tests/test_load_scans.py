@@ -4,11 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import DAY, HOUR
+from tapeworks.operators.summary import hourly_summary
 from tapeworks.operators.trades import trade_facts
-from tapeworks.plans.refresh import load_facts
+from tapeworks.plans.refresh import load_facts, refresh
 from tapeworks.plans.warehouse import Warehouse
+from tapeworks.session import scoped_settings
+from tapeworks.sources import scratch, tables
+from tapeworks.sources.parquet import write_parquet
 from tapeworks.sources.tables import ParquetTable
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import at, frame, trade
 
 NOON = at(12 * HOUR)
@@ -33,6 +37,22 @@ def searched(monkeypatch):
     return searches
 
 
+@pytest.fixture
+def written(spark, monkeypatch, capsys):
+    """The path and plan of each write, as with tables too large to broadcast."""
+    writes = []
+
+    def recording(rows, path, *arguments, **options):
+        rows.explain()
+        writes.append((path, capsys.readouterr().out))
+        write_parquet(rows, path, *arguments, **options)
+
+    for module in (scratch, tables):
+        monkeypatch.setattr(module, "write_parquet", recording)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield writes
+
+
 def test_a_load_finds_its_partitions_without_scanning_staging(spark, warehouse, searched):
     load_facts(warehouse, frame(spark, [trade(1, 0, "5"), trade(2, -HOUR, "n/a")]), NOON)
     repeats = [trade(1, HOUR, "6"), trade(3, 0, None), trade(3, 0, None)]
@@ -57,3 +77,24 @@ def test_a_load_of_nothing_notes_no_dates_and_keeps_what_is_stored(spark, wareho
     assert load_facts(warehouse, raw, at(9 * DAY)).isEmpty()
     assert load_facts(warehouse, raw.where(F.lit(False)), NOON).isEmpty()
     assert (warehouse.facts.read().count(), warehouse.quarantine.read().count()) == (1, 1)
+
+
+def test_a_refresh_reuses_the_staged_dates_and_joins_only_hourly_totals(spark, warehouse, searched, written):
+    refresh(warehouse, frame(spark, [trade(1, 0)]), NOON)
+    odd = [trade(2, 0, None), trade(2, 0, None), trade(3, HOUR, "NaN", s=""), trade(4, 0, s=None), trade(None, 0)]
+    refresh(warehouse, frame(spark, odd), NOON)
+
+    scans_of_staging = [files for files in searched if any("/staged_trades/" in file for file in files)]
+    assert not scans_of_staging
+    (plan,) = (plan for _, plan in written if "LeftSemi" in plan and "partial_sum" in plan)
+    assert plan.index("LeftSemi") < plan.index("partial_sum")
+    assert rows_of(warehouse.summary.read().select("symbol", "trade_count")) == [("", 1), ("AAA", 2)]
+    assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))
+
+
+def test_a_refresh_keeps_the_hours_of_its_days_in_which_nothing_is_staged(spark, warehouse):
+    refresh(warehouse, frame(spark, [trade(1, 0), trade(2, HOUR)]), NOON)
+    load_facts(warehouse, frame(spark, [trade(3, HOUR), trade(4, 2 * HOUR)]), NOON)
+    refresh(warehouse, frame(spark, [trade(5, 0)]), NOON)
+    refresh(warehouse, frame(spark, []), NOON)
+    assert rows_of(warehouse.summary.read().select("trade_hour", "trade_count")) == [(at(0), 2), (at(HOUR), 1)]
