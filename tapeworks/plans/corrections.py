@@ -8,9 +8,11 @@ from tapeworks.operators.trades import TRADE_COLUMNS, TRADE_KEY, last_copies, lo
 from tapeworks.plans.warehouse import Warehouse
 from tapeworks.schemas import FOLDER_COLUMNS
 from tapeworks.sources.id_ranges import possible_copies
+from tapeworks.sources.parquet import write_noting
 from tapeworks.sources.scratch import materialize, working_tables
 
 _CONTENTS = ("price_usd", "quantity", "is_buyer_maker", "event_timestamp")
+_PLACE = (*TRADE_KEY, "event_timestamp", "event_date")
 
 
 def apply_corrections(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -24,27 +26,33 @@ def apply_corrections(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     with working_tables(warehouse.spark) as store:
         trades = loadable_trades(raw, require_identity=True)
         copies = trades.select(*TRADE_KEY, *_CONTENTS, *FOLDER_COLUMNS, "arrival_ts", "e_time")
-        changes = store(_changes(warehouse, store(trade_facts(last_copies(copies), *FOLDER_COLUMNS))))
+        day = F.col("event_date")
+        latest, latest_dates = write_noting(store, trade_facts(last_copies(copies), *FOLDER_COLUMNS), event_date=day)
+        changes = store(_changes(warehouse, latest, latest_dates))
         old, new = changes.select("old.*"), changes.select("new.*")
-        touched = old.union(new)
+        touched, dates = write_noting(store, old.union(new.select(*_PLACE)), event_date=day)
         hours = touched.groupBy("symbol", trade_hour()).agg(F.count_distinct("trade_id").alias("corrected_trades"))
 
-        before = warehouse.summary_of(touched).withColumnRenamed("total_volume_usd", "previous_volume_usd")
+        before = warehouse.summary_of(touched, dates).withColumnRenamed("total_volume_usd", "previous_volume_usd")
         before = store(before.select(*SYMBOL_HOUR, "previous_volume_usd"))
-        warehouse.restate_summary(touched, lambda facts: facts.join(old, list(TRADE_KEY), "left_anti").unionByName(new))
+        warehouse.restate_summary(
+            touched, lambda facts: facts.join(old, list(TRADE_KEY), "left_anti").unionByName(new), dates
+        )
         warehouse.facts.upsert(new, TRADE_KEY, drop=old)
 
-        after = warehouse.summary_of(touched).select(*SYMBOL_HOUR, "trade_count", "total_quantity", "total_volume_usd")
+        after = warehouse.summary_of(touched, dates)
+        after = after.select(*SYMBOL_HOUR, "trade_count", "total_quantity", "total_volume_usd")
         report = hours.join(after, SYMBOL_HOUR, "left").join(before, SYMBOL_HOUR, "left")
         return materialize(report.fillna({"trade_count": 0}))
 
 
-def _changes(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
-    """The ``old`` and ``new`` row of each stored trade that differs. Columns that loads have added are kept."""
-    stored = possible_copies(warehouse.facts, latest)
+def _changes(warehouse: Warehouse, latest: DataFrame, dates: DataFrame) -> DataFrame:
+    """The ``old`` place and ``new`` row of each stored trade that differs. Columns that loads have added are kept."""
+    stored = possible_copies(warehouse.facts, latest, dates)
     replaced = {*TRADE_COLUMNS, *FOLDER_COLUMNS, "event_date"}
     same_trade = [F.col(f"stored.{name}") == F.col(f"latest.{name}") for name in TRADE_KEY]
     was, now = (F.struct(*(f"{side}.{name}" for name in _CONTENTS)) for side in ("stored", "latest"))
+    old = F.struct(*(f"stored.{name}" for name in _PLACE))
     new = F.struct(*(f"{'latest' if name in replaced else 'stored'}.{name}" for name in stored.columns))
     differing = stored.alias("stored").join(latest.alias("latest"), [*same_trade, was != now])
-    return differing.select(F.struct("stored.*").alias("old"), new.alias("new"))
+    return differing.select(old.alias("old"), new.alias("new"))

@@ -177,16 +177,16 @@ class Warehouse:
                 stored = self.summary.read(map(_month_of, days)).join(fresh, SYMBOL_HOUR, "left_semi")
                 self._replace_hours(fresh, fresh, self.summary.partitions_of(changed_hours(stored, fresh)))
 
-    def restate_summary(self, trades: DataFrame, correct: Rewrite) -> None:
+    def restate_summary(self, trades: DataFrame, correct: Rewrite, dates: DataFrame | None = None) -> None:
         """Replace the summary hours in which ``trades`` lie by those of the corrected facts. Emptied ones go."""
-        days = self._days_of(trades)
+        days = self._days_of(trades, dates)
         self._build_absent_months(days)
         fresh = _in_hours(hourly_summary(correct(self.facts.read(days))), trades)
         self._replace_hours(_hours_of(trades), fresh, {*map(_month_of, days)})
 
-    def summary_of(self, trades: DataFrame) -> DataFrame:
+    def summary_of(self, trades: DataFrame, dates: DataFrame | None = None) -> DataFrame:
         """The stored summary rows of the symbols and hours in which ``trades`` lie."""
-        months = map(_month_of, self._days_of(trades))
+        months = map(_month_of, self._days_of(trades, dates))
         return self.summary.read(months).join(_hours_of(trades), SYMBOL_HOUR, "left_semi")
 
     def compact_facts(self, days: Iterable[date] | None = None) -> None:

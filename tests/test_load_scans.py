@@ -1,12 +1,15 @@
 """Loads do not scan or shuffle their rows again for what an earlier step has found. All trades are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tapeworks.functions.times import DAY, HOUR
 from tapeworks.operators.summary import hourly_summary
 from tapeworks.operators.trades import trade_facts
-from tapeworks.plans.refresh import load_facts, refresh
+from tapeworks.plans.corrections import apply_corrections
+from tapeworks.plans.refresh import load_facts, rebuild, refresh
 from tapeworks.plans.warehouse import Warehouse
 from tapeworks.session import scoped_settings
 from tapeworks.sources import scratch, tables
@@ -14,6 +17,7 @@ from tapeworks.sources.parquet import write_parquet
 from tapeworks.sources.tables import ParquetTable
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import at, frame, trade
+from tests.test_plans import LARGE_TABLES
 
 NOON = at(12 * HOUR)
 MICROSECOND_CLOCK = 1_735_689_600_000_000
@@ -39,18 +43,18 @@ def searched(monkeypatch):
 
 @pytest.fixture
 def written(spark, monkeypatch, capsys):
-    """The path and plan of each write, as with tables too large to broadcast."""
-    writes = []
+    """The plan of each write, as with tables too large to broadcast."""
+    plans = []
 
     def recording(rows, path, *arguments, **options):
         rows.explain()
-        writes.append((path, capsys.readouterr().out))
+        plans.append(capsys.readouterr().out)
         write_parquet(rows, path, *arguments, **options)
 
     for module in (scratch, tables):
         monkeypatch.setattr(module, "write_parquet", recording)
-    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield writes
+    with scoped_settings(spark, LARGE_TABLES):
+        yield plans
 
 
 def test_a_load_finds_its_partitions_without_scanning_staging(spark, warehouse, searched):
@@ -86,7 +90,7 @@ def test_a_refresh_reuses_the_staged_dates_and_joins_only_hourly_totals(spark, w
 
     scans_of_staging = [files for files in searched if any("/staged_trades/" in file for file in files)]
     assert not scans_of_staging
-    (plan,) = (plan for _, plan in written if "LeftSemi" in plan and "partial_sum" in plan)
+    (plan,) = (plan for plan in written if "LeftSemi" in plan and "partial_sum" in plan)
     assert plan.index("LeftSemi") < plan.index("partial_sum")
     assert rows_of(warehouse.summary.read().select("symbol", "trade_count")) == [("", 1), ("AAA", 2)]
     assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))
@@ -98,3 +102,20 @@ def test_a_refresh_keeps_the_hours_of_its_days_in_which_nothing_is_staged(spark,
     refresh(warehouse, frame(spark, [trade(5, 0)]), NOON)
     refresh(warehouse, frame(spark, []), NOON)
     assert rows_of(warehouse.summary.read().select("trade_hour", "trade_count")) == [(at(0), 2), (at(HOUR), 1)]
+
+
+def test_corrections_reuse_their_dates_and_compare_only_the_contents(spark, warehouse, searched, written):
+    stored = [trade(1, 0, None), trade(2, HOUR), trade(2, HOUR), trade(3, 0, "NaN"), trade(None, 0)]
+    rebuild(warehouse, frame(spark, stored))
+    searched.clear()
+    written.clear()
+    resends = [trade(1, 0, "4", landed_ms=DAY), trade(2, 40 * DAY, "7", landed_ms=DAY), trade(3, 0, "1", s=None)]
+    report = apply_corrections(warehouse, frame(spark, [*stored, *resends])).drop("symbol", "total_quantity")
+
+    nan = float("nan")
+    assert_same_rows(report, [(at(0), 1, 3, nan, nan), (at(HOUR), 1, 0, None, 20.0), (at(40 * DAY), 1, 2, 14.0, None)])
+    assert_same_rows(warehouse.summary.read(), hourly_summary(warehouse.facts.read()))
+    assert sum(map(bool, searched)) == 1
+    (comparison,) = (plan for plan in written if " AS old#" in plan)
+    (stored_columns,) = re.findall(r"FileScan parquet \[([^]]*)\].*/trade_facts", comparison)
+    assert "price_usd" in stored_columns and not re.search("trade_side|trade_value_usd|year", stored_columns)
